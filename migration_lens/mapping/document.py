@@ -1,8 +1,10 @@
 """A whole mapping document, applied to work items as a single projection."""
 
+import operator
 from collections import defaultdict
 from dataclasses import dataclass
 from dataclasses import field as option
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 from migration_lens.functions.fields import NODE_FIELDS, TAGS, TYPE, field, people, with_fields
 from migration_lens.functions.text import translated, trim
 from migration_lens.keys import WORK_ITEM
-from migration_lens.mapping.field_maps import FieldMap, Skip, unix_lines
+from migration_lens.mapping.field_maps import FieldMap, PathToTags, Skip, ToTag, unix_lines
 from migration_lens.mapping.nodes import NodeMap, Replacement
 from migration_lens.mapping.selection import Selection
 from migration_lens.operators.joins import lookup
@@ -75,7 +77,8 @@ class Mapping:
 
     def tags(self) -> Column:
         """The item's own tags, then those of the maps: trimmed, without empty ones and repeats."""
-        lists = F.array_compact(F.array(F.split(field(TAGS), ";"), *self._added_tags()))
+        added = [F.when(rule.applies(), rule.tags()) for rule in self._tag_maps]
+        lists = F.array_compact(F.array(F.split(field(TAGS), ";"), *added))
         return F.array_distinct(F.filter(F.transform(F.flatten(lists), trim), lambda tag: tag != ""))
 
     def changes(self) -> dict[str, Column]:
@@ -86,8 +89,9 @@ class Mapping:
                 offers[name].insert(0, F.when(rule.applies(), value))
         if self.type_map:
             offers[TYPE].insert(0, translated(field(TYPE), self.type_map))
-        if self._added_tags():
-            offers[TAGS].insert(0, F.array_join(self.tags(), TAG_SEPARATOR))
+        if self._tag_maps:
+            tagged = reduce(operator.or_, [rule.applies() for rule in self._tag_maps])
+            offers[TAGS].insert(0, F.when(tagged, F.array_join(self.tags(), TAG_SEPARATOR)))
         return {name: F.coalesce(*values) for name, values in offers.items()}
 
     def values(self, **names: str) -> dict[str, Column]:
@@ -126,9 +130,9 @@ class Mapping:
             fields = with_fields(fields, {name: F.col("_target_users")[name] for name in self.user_fields})
         return items.withColumn("fields", self.without_skipped(fields)).drop("_target_users")
 
-    def _added_tags(self) -> list[Column]:
-        offered = ((rule, rule.tags()) for rule in self.field_maps)
-        return [F.when(rule.applies(), tags) for rule, tags in offered if tags is not None]
+    @property
+    def _tag_maps(self) -> list[ToTag | PathToTags]:
+        return [rule for rule in self.field_maps if isinstance(rule, ToTag | PathToTags)]
 
     def _with_target_users(self, items: DataFrame, user_map: DataFrame) -> DataFrame:
         keys = [*WORK_ITEM, "rev"]

@@ -28,10 +28,6 @@ class FieldMap:
         """New values by target field. A null leaves the field as it is."""
         return {}
 
-    def tags(self) -> Column | None:
-        """An array of tags to append."""
-        return None
-
 
 @dataclass(frozen=True, kw_only=True)
 class Copy(FieldMap):

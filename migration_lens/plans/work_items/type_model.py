@@ -61,8 +61,8 @@ def suggest(items: DataFrame, model: DataFrame) -> DataFrame:
     item = [*WORK_ITEM, "split", "label"]
     words = lookup(items.select(*item, F.explode("words").alias("word")), model, ["word"], "left")
     scores = F.array(*[F.sum(F.col("weights")[index]) for index in range(len(LABELS))])
-    best = F.array_position(scores, F.array_max(scores)).cast("int")
-    return words.groupBy(*item).agg(F.element_at(F.lit(LABELS), best).alias("suggested_type"))
+    best = F.array_position(scores, F.array_max(scores)).cast("int") - 1
+    return words.groupBy(*item).agg(F.get(F.lit(LABELS), best).alias("suggested_type"))
 
 
 def accuracy(suggestions: DataFrame) -> DataFrame:

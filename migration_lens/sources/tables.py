@@ -71,7 +71,7 @@ BY_REPOSITORY = Layout(REPOSITORY[:1], REPOSITORY[1:])
 
 
 class Table:
-    """A table whose newest complete version holds all its rows."""
+    """A table made of its newest whole version and the batches added since."""
 
     def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
         self.spark = spark
@@ -84,7 +84,12 @@ class Table:
 
     def live_folders(self) -> list[str]:
         """The version folders that make up the table now."""
-        return next(([self._folder(version)] for version in self._complete_versions()), [])
+        folders = []
+        for version in self._complete_versions():
+            folders.append(self._folder(version))
+            if version["kind"] != "batch":
+                break
+        return folders
 
     def superseded_folders(self) -> list[str]:
         """The older version folders, which the table no longer needs."""
@@ -170,14 +175,6 @@ class BatchTable(Table):
         """The number of the last batch taken in; -1 if there is none."""
         return next((int(version["batch"] or -1) for version in self._complete_versions()), -1)
 
-    def live_folders(self) -> list[str]:
-        folders = []
-        for version in self._complete_versions():
-            folders.append(self._folder(version))
-            if version["kind"] != "batch":
-                break
-        return folders
-
     def add(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Take in a batch, by default the next one. A batch that is already in changes nothing."""
         self.schema = rows.schema
