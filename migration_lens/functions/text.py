@@ -63,8 +63,8 @@ def sheet_name(name: ColumnLike) -> Column:
 
 def folder_label(name: ColumnLike) -> Column:
     """A folder name that is safe on any file system: the readable end of the name, then its hash."""
-    readable = F.regexp_replace(F.right(name, F.lit(40)), "[^A-Za-z0-9-]+", "_")
-    return F.concat_ws("-", readable, F.hex(F.xxhash64(name)))
+    readable = F.btrim(F.regexp_replace(F.right(name, F.lit(40)), "[^A-Za-z0-9-]+", "_"), F.lit("_-"))
+    return F.concat_ws("-", blank_to_null(readable), F.hex(F.xxhash64(name)))
 
 
 def process_reference_name(name: ColumnLike) -> Column:

@@ -18,26 +18,22 @@ from migration_lens.plans.work_items import sheets as item_sheets
 from migration_lens.sources.estate import Estate, Source
 from migration_lens.sources.output import Report, Sheet
 from migration_lens.sources.pages import bad_pages
-from migration_lens.sources.tables import BY_PROJECT, BY_REPOSITORY, Layout
-
-SHEET_PER_PROJECT = Layout(folders=("collection", "project_name"), sorted_by=("repository_name", "branch_name"))
-SHEET_PER_BRANCH = Layout(folders=("collection", "branch"), sorted_by=("file_path",))
-BY_COLLECTION = Layout(folders=("collection",))
+from migration_lens.sources.tables import BY_COLLECTION, BY_PROJECT, BY_REPOSITORY
 
 
 def collection_discovery_job(
-    spark: SparkSession, source: Source, output: str | None = None, run_id: str | None = None, csv: bool = False
+    spark: SparkSession, source: Source, output: str | None = None, run_id: str | None = None
 ) -> DataFrame:
     """Write an inventory of branches per collection, with a sheet for each project, and return its rows."""
-    estate, report = Estate.open(spark, source), Report(spark, output, run_id, csv)
+    estate, report = Estate.open(spark, source), Report(spark, output, run_id)
     listings = estate.table("api_pages").where("resource IN ('projects', 'repositories', 'tfvc_branches')")
     collections = estate.accepted("collection_scope").select("collection").distinct()
     inventory = report.write(
-        inventory=Sheet(expansion.collection_inventory(estate), headings=headings.INVENTORY),
+        inventory=expansion.collection_inventory(estate),
         rejected_form_rows=estate.rejected("collection_scope"),
         bad_pages=lookup(bad_pages(listings), collections, ["collection"], "semi"),
     )["inventory"].read()
-    report.write(collections=Sheet(inventory, SHEET_PER_PROJECT))
+    report.write_sheets("collections", inventory, ["collection", "project_name"], headings.INVENTORY)
     return inventory
 
 
@@ -48,19 +44,13 @@ def git_discovery_job(
     estate, report = Estate.open(spark, source), Report(spark, output, run_id, csv)
     scope = _publish_scope(report, estate, "git_scope", expansion.git_scope(estate))
 
-    def in_scope(rows: DataFrame) -> DataFrame:
-        return lookup(rows, scope.select(*REPOSITORY), REPOSITORY, "semi")
-
     def on_wanted_branches(rows: DataFrame) -> DataFrame:
         listed = lookup(rows, scope.select(*REPOSITORY, "branches"), REPOSITORY)
         return listed.where("size(branches) = 0 OR array_contains(branches, branch)").drop("branches")
 
     # Commits of all branches are kept, because commit counts and tags belong to the whole repository.
-    scoped = estate.replace(
-        git_items=on_wanted_branches(estate.table("git_items")),
-        git_commits=in_scope(estate.table("git_commits")),
-        git_refs=in_scope(estate.table("git_refs")),
-    )
+    scoped = estate.within(scope.select(*REPOSITORY), "git_commits", "git_refs")
+    scoped = scoped.replace(git_items=on_wanted_branches(estate.table("git_items")))
     sheets = {name: build(scoped) for name, build in git_sheets.REPORT_SHEETS.items()}
     sheets["commits"] = on_wanted_branches(sheets["commits"])
     written = report.write(**{name: Sheet(rows, BY_REPOSITORY, headings.GIT[name]) for name, rows in sheets.items()})
@@ -103,11 +93,11 @@ def tfvc_discovery_job(
     estate, report = Estate.open(spark, source), Report(spark, output, run_id, csv)
     scope = _publish_projects(report, estate, "tfvc_scope")
     projects = scope.select(*PROJECT)
-    scoped = estate.replace(
-        **{name: lookup(estate.table(name), projects, PROJECT, "semi") for name in ("api_pages", "tfvc_items", "tfvc_changesets")}
-    )
+    scoped = estate.within(projects, "api_pages", "tfvc_items", "tfvc_changesets")
     branches = tfvc_sheets.summary(scoped, boundary).withColumn("repo", F.lit(TFVC_REPOSITORY))
-    shelvesets = lookup(tfvc_sheets.shelvesets(estate), projects.select("collection").distinct(), ["collection"], "semi")
+    shelvesets = lookup(
+        tfvc_sheets.shelvesets(estate), projects.select("collection").distinct(), ["collection"], "semi"
+    )
     written = report.write(
         TFVC=Sheet(branches, BY_PROJECT, headings.TFVC_BRANCHES),
         all_files=Sheet(tfvc_sheets.files(scoped, boundary), BY_PROJECT, headings.TFVC_FILES),
@@ -115,6 +105,7 @@ def tfvc_discovery_job(
         shelvesets=Sheet(shelvesets, BY_COLLECTION, headings.TFVC_SHELVESETS),
     )
     files = written["all_files"].read()
+    report.write_sheets("branches", _branch_sheets(files), [*PROJECT, "branch"], headings.TFVC_FILES)
 
     summary = report.summary(
         projects,
@@ -122,7 +113,7 @@ def tfvc_discovery_job(
         title=F.format_string("Project %s TFVC Report.", "project"),
         purpose=F.format_string("The branches, files, changesets and shelvesets of project %s.", "project"),
     )
-    report.write(Summary=summary, branches=Sheet(_branch_sheets(files), SHEET_PER_BRANCH))
+    report.write(Summary=summary)
     totals = _totals(
         PROJECT,
         projects,
@@ -150,7 +141,9 @@ def work_item_discovery_job(
         scope.join(with_items, list(PROJECT), "semi"),
         PROJECT,
         title=F.format_string("Project %s work items Report.", "project"),
-        purpose=F.format_string("The work items of project %s of %s %s.", "project", server_kind("server_url"), "collection"),
+        purpose=F.format_string(
+            "The work items of project %s of %s %s.", "project", server_kind("server_url"), "collection"
+        ),
     )
     return report.write(
         Summary=summary,
@@ -177,10 +170,12 @@ def _branch_sheets(files: DataFrame) -> DataFrame:
         for name, kind in files.select(*headings.TFVC_FILES).dtypes
     ]
     branch = F.concat_ws("", "branch_path", F.when(F.col("is_root"), ROOT_SUFFIX))
-    return files.select("collection", branch.alias("branch"), tfvc_sheets.slice_name().alias("sheet_name"), *shown)
+    return files.select("collection", branch.alias("branch"), *shown)
 
 
 def _totals(keys: Sequence[str], *parts: DataFrame) -> DataFrame:
     """Sum the other columns of all parts per key; what no part gives is 0."""
     rows = union_all(parts)
-    return rows.groupBy(*keys).agg(*[or_default(F.sum(name), 0).alias(name) for name in rows.columns if name not in keys])
+    return rows.groupBy(*keys).agg(
+        *[or_default(F.sum(name), 0).alias(name) for name in rows.columns if name not in keys]
+    )

@@ -26,7 +26,9 @@ def form_validation(spark: SparkSession, source: Source, output: str | None = No
 def git_scope(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Expand the Git form into repositories and branches, as a table and as nested JSON documents."""
     estate, out = Estate.open(spark, source), Output(spark, output)
-    scope = out.write(scope=expansion.git_scope(estate), rows_selecting_nothing=expansion.idle_git_rows(estate))["scope"].read()
+    scope = out.write(
+        scope=expansion.git_scope(estate), rows_selecting_nothing=expansion.idle_git_rows(estate)
+    )["scope"].read()
     out.write(scope_documents=Sheet(expansion.nested_git_scope(scope), file_format="json"))
     return scope
 
@@ -48,7 +50,9 @@ def project_process_job(
     if project is None:
         requests = estate.accepted("workitem_migration").select("row_id", "collection", "project_name")
     else:
-        requests = spark.range(1).select("id", F.lit(collection), F.lit(project)).toDF("row_id", "collection", "project_name")
+        requests = spark.range(1).select("id", F.lit(collection), F.lit(project)).toDF(
+            "row_id", "collection", "project_name"
+        )
     found = out.publish("project_processes", processes.project_processes(estate, requests))
     out.write(processes_to_create=processes.inherited_processes(found))
     return found.select("row_id", "collection", "project", "outcome", "process_type", "process_name", "reference_name")
@@ -57,7 +61,9 @@ def project_process_job(
 def migration_preflight_job(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Decide per row of the work-item form whether its process must be moved and its project created."""
     estate = Estate.open(spark, source)
-    requests = estate.accepted("workitem_migration").withColumn("target_project", F.coalesce("target_project", "project_name"))
+    requests = estate.accepted("workitem_migration").withColumn(
+        "target_project", F.coalesce("target_project", "project_name")
+    )
     actions = processes.preflight(estate, materialize(processes.project_processes(estate, requests)))
     written = Output(spark, output).write(actions=actions, rejected_form_rows=estate.rejected("workitem_migration"))
     return written["actions"].read()

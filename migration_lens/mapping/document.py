@@ -124,11 +124,11 @@ class Mapping:
         if "target_project" in items.columns:
             for kind, name in NODE_FIELDS.items():
                 moved = self.node_maps[kind].target_path(field(name), F.col("target_project"))
-                changes[name] = F.coalesce(changes[name], moved) if name in changes else moved
-        fields = with_fields(F.col("fields"), changes)
-        if maps_users:
-            fields = with_fields(fields, {name: F.col("_target_users")[name] for name in self.user_fields})
-        return items.withColumn("fields", self.without_skipped(fields)).drop("_target_users")
+                changes[name] = F.coalesce(changes.get(name, F.lit(None)), moved)
+        for name in self.user_fields if maps_users else ():
+            changes[name] = F.coalesce(F.col("_target_users")[name], changes.get(name, F.lit(None)))
+        fields = self.without_skipped(with_fields(F.col("fields"), changes))
+        return items.withColumn("fields", fields).drop("_target_users")
 
     @property
     def _tag_maps(self) -> list[ToTag | PathToTags]:

@@ -12,6 +12,7 @@ from pyspark.errors import IllegalArgumentException
 from pyspark.sql import SparkSession
 
 from migration_lens.errors import InvalidSettings
+from migration_lens.mapping.classic import from_classic, is_classic
 from migration_lens.mapping.document import Mapping
 from migration_lens.mapping.field_maps import KINDS, FieldMap
 
@@ -29,6 +30,11 @@ def load_mapping(spark: SparkSession, settings: Settings) -> Mapping:
             settings = json.loads(_document_text(spark, settings))
         except json.JSONDecodeError as error:
             raise InvalidSettings(f"{settings} is not valid JSON: {error}") from error
+    if is_classic(settings):
+        try:
+            settings = from_classic(settings)
+        except (AttributeError, TypeError, ValueError) as error:
+            raise InvalidSettings(f"a section of the settings has the wrong shape: {error}") from error
     mapping = settings if isinstance(settings, Mapping) else _build(Mapping, settings, "settings")
     for rule in _rules_with_patterns(mapping):
         _check_pattern(spark, rule.pattern, getattr(rule, "replacement", ""))

@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 from migration_lens.functions.text import ColumnLike
 
 
-def top_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike], count: int, rank: str
-) -> DataFrame:
+def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike], count: int, rank: str) -> DataFrame:
     """The first ``count`` rows of each key, numbered from 1 in the column ``rank``.
 
     Spark plans this as a group limit on both sides of the shuffle, so each map task sends at most

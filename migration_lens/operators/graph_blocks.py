@@ -122,9 +122,7 @@ def _flood(successors: list[list[int]], starts: Iterable[tuple[int, int]]) -> pa
     return pa.array(reached_by, pa.int64())
 
 
-def _number_vertices(
-    block: pa.RecordBatch, first: str, second: str
-) -> tuple[np.ndarray, np.ndarray, pa.RecordBatch]:
+def _number_vertices(block: pa.RecordBatch, first: str, second: str) -> tuple[np.ndarray, np.ndarray, pa.RecordBatch]:
     """Two vertex columns as numbers from 0, and the ``(scope, vertex)`` that each number stands for."""
     scopes = pa.concat_arrays([block["scope"], block["scope"]])
     vertices = pa.concat_arrays([block[first], block[second]])

@@ -28,7 +28,7 @@ def follow_to_root(vertices: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFra
     vertices = materialize(vertices.select(*VERTEX, "parent"))
     kind = vertices.schema["vertex"].dataType
     result = {"vertex": kind, "parent": kind, "root": kind, "depth": LongType(), "done": BooleanType()}
-    walks = materialize(_per_block(vertices.orderBy(*VERTEX), graph_blocks.climb, block_rows, result))
+    walks = materialize(_per_block(_neighbours_together(vertices, "vertex"), graph_blocks.climb, block_rows, result))
 
     finished, open_before = [], None
     while True:
@@ -101,7 +101,7 @@ def _unite_blocks(edges: DataFrame, level: int, block_rows: int) -> DataFrame:
         "scope", "high.id AS high", "low.id AS low", "high.rank AS high_rank", "low.rank AS low_rank"
     )
     kind = edges.schema["one"].dataType
-    ordered = ranked.orderBy("scope", "high", "low")
+    ordered = _neighbours_together(ranked, "high", "low")
     return _per_block(ordered, graph_blocks.unite, block_rows, {"vertex": kind, "component": kind})
 
 
@@ -110,7 +110,7 @@ def _spread_in_blocks(edges: DataFrame, labels: DataFrame, block_rows: int) -> D
     kind = edges.schema["source"].dataType
     result = {"vertex": kind, "label": labels.schema["label"].dataType, "entry": kind, "sends": BooleanType()}
     carrying = lookup(edges, labels.selectExpr("scope", "vertex AS source", "label"), ["scope", "source"], "left")
-    ordered = carrying.orderBy("scope", "position", "source", "target").drop("position")
+    ordered = _neighbours_together(carrying, "position", "source", "target").drop("position")
     return (
         union_all([_per_block(ordered, graph_blocks.spread, block_rows, result), labels])
         .groupBy(*VERTEX)
@@ -132,6 +132,11 @@ def _take_shortcuts(state: DataFrame) -> DataFrame:
     return joined.selectExpr(*VERTEX, "least(label, offered) AS label", "further AS shortcut")
 
 
+def _neighbours_together(rows: DataFrame, *order: str) -> DataFrame:
+    """Sort by graph and ``order`` across tasks. The leading hash makes most comparisons numeric."""
+    return rows.orderBy(F.hash("scope"), "scope", *order)
+
+
 def _per_block(
     rows: DataFrame, step: graph_blocks.BlockStep, block_rows: int, result: dict[str, DataType]
 ) -> DataFrame:

@@ -13,11 +13,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     Adaptive execution broadcasts the table if its measured size allows, and otherwise splits oversized
     partitions. It splits only joins that read two shuffles directly, which a table just grouped by
     ``keys`` would prevent by reusing its partitioning. Joining on the keys' hash as well gives both
-    sides a shuffle of their own.
+    sides a shuffle of their own, and lets a sort compare numbers instead of long, similar names.
     """
     key_hash = F.expr(f"hash({', '.join(keys)})")
     left, right = rows.withColumn("_key_hash", key_hash), table.withColumn("_key_hash", key_hash)
-    return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
+    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
 def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], salts: int = 16) -> DataFrame:
@@ -33,9 +33,7 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], salts: i
     return dealt.repartition(tasks, *salted_keys).join(copied, salted_keys).drop("_salt")
 
 
-def prefix_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], text: str, prefix: str
-) -> DataFrame:
+def prefix_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], text: str, prefix: str) -> DataFrame:
     """Inner join on ``keys`` where ``rows[text]`` starts with ``table[prefix]``.
 
     Each text is cut at the prefix lengths that occur for its key, so the work per row is bounded by the
@@ -44,9 +42,7 @@ def prefix_join(
     return lookup(_cut(rows, table, keys, text, prefix), table, [*keys, prefix])
 
 
-def with_prefixes(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], text: str, prefix: str
-) -> DataFrame:
+def with_prefixes(rows: DataFrame, table: DataFrame, keys: Sequence[str], text: str, prefix: str) -> DataFrame:
     """Add ``prefixes``: all values of ``table[prefix]`` that ``rows[text]`` starts with, maybe none.
 
     Both inputs must be free of repeats. The array has at most one entry per character of the text.
@@ -56,9 +52,7 @@ def with_prefixes(
     return probed.groupBy(*rows.columns).agg(F.collect_list("_found").alias("prefixes"))
 
 
-def substring_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], text: str, part: str
-) -> DataFrame:
+def substring_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], text: str, part: str) -> DataFrame:
     """Inner join on ``keys`` where the short ``rows[text]`` contains ``table[part]`` literally."""
     pieces = F.transform(
         F.filter("_lengths", lambda size: size <= F.length(text)),

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from migration_lens.operators.joins import lookup
+from migration_lens.operators.joins import lookup, shuffle_partitions
 
 MAX_EDITS = 2
 # A name has about half its length squared deletion variants, so longer names are matched by pieces.
@@ -28,9 +28,7 @@ def near_spellings(names: DataFrame, candidates: DataFrame, keys: Sequence[str])
     signatures = F.when(F.length(candidate) <= SHORT_NAME, _deletions(candidate)).otherwise(
         _pieces(candidate, F.length(candidate), F.lit(0))
     )
-    wanted = names.withColumn("_name", F.lower("name")).withColumn("signature", F.explode(probes))
-    offered = candidates.withColumn("_candidate", F.lower("candidate"))
-    offered = offered.withColumn("signature", F.explode(signatures))
+    wanted, offered = _signed(names, "name", probes), _signed(candidates, "candidate", signatures)
     return (
         lookup(wanted, offered, [*keys, "signature"])
         .select(*keys, "name", "candidate", F.levenshtein(name, candidate, MAX_EDITS).alias("distance"))
@@ -39,18 +37,21 @@ def near_spellings(names: DataFrame, candidates: DataFrame, keys: Sequence[str])
     )
 
 
+def _signed(rows: DataFrame, text: str, signatures: Column) -> DataFrame:
+    """One row per signature. Few bytes become many here, so the rows are first spread over all tasks."""
+    spread = rows.repartition(shuffle_partitions(rows))
+    return spread.withColumn(f"_{text}", F.lower(text)).withColumn("signature", F.explode(signatures))
+
+
 def _deletions(text: Column) -> Column:
-    variants = F.array(text)
-    for _ in range(MAX_EDITS):
-        variants = F.array_distinct(F.flatten(F.transform(variants, _with_one_deletion_at_most)))
-    return F.transform(variants, lambda variant: F.xxhash64(variant))
+    """Hashes of the text without two, one or none of its characters."""
 
+    def shortened(whole: Column, start: Column) -> Column:
+        cuts = F.sequence(F.least(start, F.length(whole)), F.length(whole))
+        return F.transform(cuts, lambda kept: F.concat(F.left(whole, kept), F.substr(whole, kept + 2)))
 
-def _with_one_deletion_at_most(text: Column) -> Column:
-    return F.transform(
-        F.sequence(F.lit(0), F.length(text)),
-        lambda kept: F.concat(F.left(text, kept), F.substr(text, kept + 2)),
-    )
+    variants = F.flatten(F.transform(shortened(text, F.lit(0)), shortened))
+    return F.array_distinct(F.transform(variants, lambda variant: F.xxhash64(variant)))
 
 
 def _pieces(text: Column, candidate_length: Column, shift: Column) -> Column:

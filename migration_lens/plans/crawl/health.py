@@ -62,7 +62,9 @@ def page_figures(api_pages: DataFrame) -> DataFrame:
     objects = F.array_size(F.filter(page_entries(), is_object))
     answered = F.equal_null("status", F.lit(200))
     return api_pages.select(
-        "collection", "resource", hour_start("fetched_at").alias("hour_start"), answered.alias("answered"), objects.alias("objects")
+        "collection", "resource", hour_start(
+            "fetched_at"
+        ).alias("hour_start"), answered.alias("answered"), objects.alias("objects")
     ).selectExpr(
         *HOUR_KEY,
         "1L AS page_count",
@@ -75,7 +77,9 @@ def page_figures(api_pages: DataFrame) -> DataFrame:
 
 def hourly_figures(figures: DataFrame) -> DataFrame:
     """Add up ``page_figures``, or earlier results of this function, per hour."""
-    return figures.groupBy(*HOUR_KEY).agg(*[F.sum(name).alias(name) for name in figures.columns if name not in HOUR_KEY])
+    return figures.groupBy(*HOUR_KEY).agg(
+        *[F.sum(name).alias(name) for name in figures.columns if name not in HOUR_KEY]
+    )
 
 
 def run_summary(estate: Estate) -> DataFrame:

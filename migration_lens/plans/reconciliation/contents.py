@@ -7,7 +7,7 @@ from migration_lens.functions import fields
 from migration_lens.functions.paths import project_root
 from migration_lens.keys import BRANCH, LISTING_ORDER, PROJECT, REPOSITORY
 from migration_lens.operators.joins import lookup
-from migration_lens.plans.reconciliation.sides import both_sides, verdict
+from migration_lens.plans.reconciliation.sides import both_sides, pair_roles, verdict
 from migration_lens.plans.work_items.copies import SOURCE_ITEM, copies
 from migration_lens.sources.estate import Estate
 
@@ -58,6 +58,14 @@ def git_refs(refs: DataFrame, pairs: DataFrame) -> DataFrame:
     return pairs.select(*REPOSITORY).join(counts, list(REPOSITORY), "left").fillna(0).withColumn("status", status)
 
 
+def updated_git_refs(before: DataFrame, refs: DataFrame, pairs: DataFrame, touched: DataFrame) -> DataFrame:
+    """An earlier result of ``git_refs``, compared anew for the pairs with a side among ``touched``."""
+    names = list(REPOSITORY)
+    due = pairs.join(pair_roles(pairs, names).join(touched, names, "semi").select("pair.*"), names, "semi")
+    compared = git_refs(refs.join(pair_roles(due, names), names, "semi"), due)
+    return before.join(due, names, "anti").unionByName(compared)
+
+
 def tfvc_files(estate: Estate) -> DataFrame:
     """The files that are missing, extra or of another or unknown size on the target."""
     root = F.concat(project_root("project"), F.lit("/"))

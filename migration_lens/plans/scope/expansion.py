@@ -56,7 +56,9 @@ def git_scope(estate: Estate) -> DataFrame:
 
 def idle_git_rows(estate: Estate) -> DataFrame:
     """The accepted rows of the Git form that select no repository."""
-    idle = lookup(_git_selectors(estate), _selectable_repositories(estate).select(*SELECTOR).distinct(), SELECTOR, "anti")
+    idle = lookup(
+        _git_selectors(estate), _selectable_repositories(estate).select(*SELECTOR).distinct(), SELECTOR, "anti"
+    )
     return idle.select(*estate.accepted("git_scope").columns)
 
 

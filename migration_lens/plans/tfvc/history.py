@@ -51,7 +51,9 @@ def path_versions(estate: Estate) -> DataFrame:
     Contents are compared by digest, so they are read once and never shuffled.
     """
     state = F.when(is_removal("change_type"), REMOVED).otherwise(F.sha2("content", 256))
-    states = estate.table("tfvc_changes").select(*CHANGE, "path", state.alias("state"), size_of("content").alias("size_bytes"))
+    states = estate.table("tfvc_changes").select(
+        *CHANGE, "path", state.alias("state"), size_of("content").alias("size_bytes")
+    )
     states = materialize(first_row(states.where("state IS NOT NULL"), [*PATH, "changeset_id"], [F.desc("ordinal")]))
 
     block = counter_block("changeset_id")

@@ -134,7 +134,8 @@ def check_in_requests(manifest: DataFrame, request_bytes: int = REQUEST_BYTES) -
     change = F.expr(
         """struct(
             change_type AS changeType,
-            struct(target_path AS path, version, IF(content IS NULL, NULL, struct(encoding)) AS contentMetadata) AS item,
+            struct(target_path AS path, version,
+                   IF(content IS NULL, NULL, struct(encoding)) AS contentMetadata) AS item,
             IF(content IS NULL, NULL, struct(content, content_type AS contentType)) AS newContent)"""
     )
     return (

@@ -30,7 +30,7 @@ def summary(estate: Estate, boundary: bool = False) -> DataFrame:
         ]
     )
     return slices.groupBy(*SLICE).agg(
-        slice_name().alias("branch_name"),
+        _slice_name().alias("branch_name"),
         F.expr("count(is_folder) AS item_count"),
         F.expr("count_if(NOT is_folder) AS file_count"),
         F.expr("count_if(is_folder) AS folder_count"),
@@ -107,7 +107,7 @@ def owning_branch(estate: Estate) -> DataFrame:
     )
 
 
-def slice_name() -> Column:
+def _slice_name() -> Column:
     """The sheet name of a slice. It is only a label; the branch path is the key."""
     root_name = F.concat("project", F.lit(ROOT_SUFFIX))
     return sheet_name(F.when(F.col("is_root"), root_name).otherwise(last_segment("branch_path")))

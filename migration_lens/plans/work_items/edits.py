@@ -28,7 +28,9 @@ def editable_items(estate: Estate, edited_before: DataFrame | None = None) -> Da
 def apply_once(items: DataFrame, mapping: Mapping) -> DataFrame:
     """All items, with a new rev for those that the mapping selects and has not edited yet."""
     name = F.lit(_edit_name(mapping))
-    marked = items.withColumns({"due": mapping.selects() & ~F.map_contains_key("edits", name), "before": F.col("fields")})
+    marked = items.withColumns(
+        {"due": mapping.selects() & ~F.map_contains_key("edits", name), "before": F.col("fields")}
+    )
     replaced = F.transform_values(changed_values("before", "fields"), lambda _, change: change["old_value"])
     due = F.col("due")
     outcome = {

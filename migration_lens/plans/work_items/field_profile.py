@@ -26,7 +26,11 @@ def column_types(estate: Estate) -> DataFrame:
     )
     first_fit = " ".join(f"WHEN fits & {bit} > 0 THEN '{name}'" for name, bit in TYPE_BITS.items())
     return lookup(seen, sizes, PROJECT).selectExpr(
-        *PROJECT, "field", f"CASE {first_fit} ELSE 'TEXT' END AS column_type", "value_count", "value_count < items AS nullable"
+        *PROJECT,
+        "field",
+        f"CASE {first_fit} ELSE 'TEXT' END AS column_type",
+        "value_count",
+        "value_count < items AS nullable",
     )
 
 

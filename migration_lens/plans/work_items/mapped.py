@@ -81,7 +81,9 @@ def node_paths(estate: Estate, mapping: Mapping) -> DataFrame:
     areas, iterations = mapping.areas, mapping.iterations
     return lookup(used, estate.pairs("workitem_migration").select(*PROJECT, *TARGET_PROJECT), PROJECT).withColumns(
         {
-            "target_path": F.when(is_area, areas.target_path(path, project)).otherwise(iterations.target_path(path, project)),
+            "target_path": F.when(is_area, areas.target_path(path, project)).otherwise(
+                iterations.target_path(path, project)
+            ),
             "included": F.when(is_area, areas.includes(path)).otherwise(iterations.includes(path)),
         }
     )

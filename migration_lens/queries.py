@@ -11,7 +11,7 @@ from migration_lens.functions.paths import HOSTED_DOMAIN
 from migration_lens.mapping import Selection, Settings, load_mapping
 from migration_lens.mapping.selection import STOCK_SELECTIONS
 from migration_lens.operators.profile import profile_columns
-from migration_lens.plans.crawl import health
+from migration_lens.plans.crawl import gaps, health
 from migration_lens.plans.git import history as git_history
 from migration_lens.plans.git import sheets as git_sheets
 from migration_lens.plans.git import storage
@@ -47,6 +47,11 @@ def run_summary_sheet(spark: SparkSession, source: Source) -> DataFrame:
     return health.run_summary(Estate.open(spark, source))
 
 
+def listing_gap_audit(spark: SparkSession, source: Source) -> DataFrame:
+    """Which landed listings lack pages, and should be fetched again before a report is trusted."""
+    return gaps.missing_pages(Estate.open(spark, source))
+
+
 def git_source_code_sheet(spark: SparkSession, source: Source) -> DataFrame:
     """Every file and folder of every branch, with size, commit count and the branch's latest commit."""
     return git_sheets.source_code(Estate.open(spark, source))
@@ -158,9 +163,7 @@ def work_item_comment_text(spark: SparkSession, source: Source) -> DataFrame:
     return item_sheets.comment_text(Estate.open(spark, source))
 
 
-def work_item_id_batches(
-    spark: SparkSession, source: Source, size: int = item_sheets.IDS_PER_REQUEST
-) -> DataFrame:
+def work_item_id_batches(spark: SparkSession, source: Source, size: int = item_sheets.IDS_PER_REQUEST) -> DataFrame:
     """Each project's work-item ids, cut into batches for fetching."""
     return item_sheets.id_batches(Estate.open(spark, source), size)
 
@@ -187,9 +190,7 @@ def field_copy_maps(spark: SparkSession, source: Source, settings: Settings = "c
     return mapped.copied_fields(Estate.open(spark, source), load_mapping(spark, settings))
 
 
-def field_value_maps(
-    spark: SparkSession, source: Source, settings: Settings = "translate_values"
-) -> DataFrame:
+def field_value_maps(spark: SparkSession, source: Source, settings: Settings = "translate_values") -> DataFrame:
     """What value maps, the type map and conditional maps make of each item."""
     return mapped.translated_values(Estate.open(spark, source), load_mapping(spark, settings))
 
@@ -240,9 +241,12 @@ def commit_link_map(spark: SparkSession, source: Source) -> DataFrame:
     return links.commit_links(Estate.open(spark, source))
 
 
-def validate_target_types(
-    spark: SparkSession, source: Source, settings: Settings = "validation"
-) -> DataFrame:
+def changeset_link_map(spark: SparkSession, source: Source) -> DataFrame:
+    """The changeset links of work items, which lose their own changeset in a snapshot migration."""
+    return links.changeset_links(Estate.open(spark, source))
+
+
+def validate_target_types(spark: SparkSession, source: Source, settings: Settings = "validation") -> DataFrame:
     """The work-item types in use that the target project lacks."""
     return validation.missing_types(Estate.open(spark, source), load_mapping(spark, settings))
 
@@ -252,6 +256,11 @@ def validate_node_paths(spark: SparkSession, source: Source, settings: Settings
     return validation.missing_nodes(Estate.open(spark, source), load_mapping(spark, settings))
 
 
+def node_creation_plan(spark: SparkSession, source: Source, settings: Settings = "validation") -> DataFrame:
+    """The area and iteration nodes to create on each target so that every path in use exists there."""
+    return validation.nodes_to_create(Estate.open(spark, source), load_mapping(spark, settings))
+
+
 def validate_users(spark: SparkSession, source: Source) -> DataFrame:
     """The people in source work items whom the target does not know."""
     return validation.missing_users(Estate.open(spark, source)).drop("target_collection")

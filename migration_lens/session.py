@@ -13,23 +13,34 @@ AT_START = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every expression triples the time spent building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job that writes several sheets compiles more than the 100 classes that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # JSON allows a member to be named twice; Spark's parser does only when told so.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    # Split a join partition once it is twice the usual size, not only at five times and 256 MB.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
+    # Hash a join's smaller side instead of sorting both, if each of its partitions was measured to fit.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or start a session. The library's defaults apply where neither cluster nor ``settings`` differ."""
+    """Get or start a session that suits the library's jobs."""
     builder = SparkSession.builder.appName("migration_lens").config(map={**AT_START, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
+    apply_defaults(spark)
+    return spark
+
+
+def apply_defaults(spark: SparkSession) -> None:
+    """Set the library's defaults where neither the cluster nor the caller has chosen a value."""
     for name, value in DEFAULTS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
-    return spark
 
 
 def concurrently(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:
@@ -38,7 +49,5 @@ def concurrently(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) ->
     All actions run to their end; the first failure is then raised.
     """
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        running = {
-            name: pool.submit(inheritable_thread_target(spark)(action)) for name, action in actions.items()
-        }
+        running = {name: pool.submit(inheritable_thread_target(spark)(action)) for name, action in actions.items()}
     return {name: future.result() for name, future in running.items()}

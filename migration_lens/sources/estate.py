@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from migration_lens.keys import BRANCH, LISTING_ORDER, PROJECT, REPOSITORY, WORK_ITEM
 from migration_lens.operators.dedup import first_row
+from migration_lens.operators.joins import lookup
+from migration_lens.session import apply_defaults
 from migration_lens.sources import forms, pages
 from migration_lens.sources.schemas import LANDED
 
@@ -26,8 +28,7 @@ class Estate:
         self.folder = folder
         self._tables = tables
         self._views: dict[tuple[str, str], DataFrame] = {}
-        # JSON allows a member to be named twice; Spark's parser does only when told so.
-        spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+        apply_defaults(spark)
 
     @classmethod
     def open(cls, spark: SparkSession, source: Source) -> Estate:
@@ -36,6 +37,10 @@ class Estate:
     def replace(self, **tables: DataFrame) -> Estate:
         return Estate(self.spark, self.folder, **{**self._tables, **tables})
 
+    def within(self, scope: DataFrame, *tables: str) -> Estate:
+        """The estate with some tables narrowed to the distinct projects or repositories in ``scope``."""
+        return self.replace(**{name: lookup(self.table(name), scope, scope.columns, "semi") for name in tables})
+
     def table(self, name: str) -> DataFrame:
         """A table as it was landed."""
         if name not in self._tables:

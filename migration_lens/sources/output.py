@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from migration_lens.errors import InputError
 from migration_lens.functions.dates import clock_text, duration_text
+from migration_lens.functions.text import folder_label
 from migration_lens.scratch import scratch_folder
 from migration_lens.session import concurrently
-from migration_lens.sources.tables import PLAIN, BatchTable, Layout, Merge, Table
+from migration_lens.sources.file_tree import write_csv_sheets
+from migration_lens.sources.tables import BatchTable, Layout, Merge, Table
 
 RUN_ID_FORMAT = "%Y%m%d%H%M%S"
 
@@ -23,7 +25,7 @@ class Sheet:
     """Rows to write, how to lay them out, and the headings under which people read their columns."""
 
     rows: DataFrame
-    layout: Layout = PLAIN
+    layout: Layout | None = None
     headings: Mapping[str, str] | None = None
     file_format: str = "parquet"
 
@@ -46,7 +48,7 @@ class Output:
         sheets = {name: rows if isinstance(rows, Sheet) else Sheet(rows) for name, rows in tables.items()}
         return concurrently(self.spark, {name: partial(self._write, name, sheet) for name, sheet in sheets.items()})
 
-    def publish(self, name: str, rows: DataFrame, layout: Layout = PLAIN) -> DataFrame:
+    def publish(self, name: str, rows: DataFrame, layout: Layout | None = None) -> DataFrame:
         """Replace one table and return its rows as they were stored."""
         return self._write(name, Sheet(rows, layout)).read()
 
@@ -86,6 +88,13 @@ class Report(Output):
         wide = subjects.select(*keys, *[value.alias(label) for label, value in lines.items()])
         return wide.unpivot(list(keys), None, "label", "value")
 
+    def write_sheets(self, name: str, rows: DataFrame, per: Sequence[str], headings: Mapping[str, str]) -> None:
+        """Write one CSV sheet for each value of the ``per`` columns, in folders nested in their order."""
+        table = self.table(name)
+        if not table.exists():
+            placed = rows.withColumn("_sheet", F.concat_ws("/", *map(folder_label, per)))
+            write_csv_sheets(with_headings(placed, {"_sheet": "sheet", **headings}), table.next_folder())
+
     def _write(self, name: str, sheet: Sheet) -> Table:
         table = self.table(name, sheet.file_format)
         if not table.exists():

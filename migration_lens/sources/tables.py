@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 from migration_lens.errors import InputError
 from migration_lens.functions.text import folder_label
-from migration_lens.keys import PROJECT, REPOSITORY
-from migration_lens.operators.joins import shuffle_partitions
 from migration_lens.scratch import file_system
 
 Merge = Callable[[DataFrame], DataFrame]
@@ -40,34 +38,27 @@ FORMAT_OPTIONS = {
 class Layout:
     """Where a table's rows go, so that one project or repository can be read without the rest.
 
-    Each column of ``folders`` adds a level of folders named ``<column>_label=<label>``. Rows with equal
-    ``sorted_by`` values lie together inside the files, where Parquet's statistics find them.
+    Each value of the column ``folder`` gets a folder named ``<column>_label=<label>``. Rows with equal
+    ``sorted_by`` values lie together inside its files, where Parquet's statistics find them; a folder
+    for each of those would mean millions of tiny files.
     """
 
-    folders: tuple[str, ...] = ()
+    folder: str
     sorted_by: tuple[str, ...] = ()
 
     @property
-    def labels(self) -> list[str]:
-        return [column + LABEL for column in self.folders]
+    def label(self) -> str:
+        return self.folder + LABEL
 
     def arrange(self, rows: DataFrame) -> DataFrame:
-        """Label and cluster rows for writing. Either way of clustering splits a hot project."""
-        if not self.folders:
-            return rows
-        keys = [*self.folders, *self.sorted_by]
-        if len(self.folders) > 1:
-            # Opening many small folders takes longer than filling them, so all tasks share that work.
-            clustered = rows.repartitionByRange(shuffle_partitions(rows), *keys)
-        else:
-            clustered = rows.hint("rebalance", *keys)
-        labelled = clustered.withColumns(dict(zip(self.labels, map(folder_label, self.folders))))
-        return labelled.sortWithinPartitions(*self.labels, *self.sorted_by)
+        """Gather each folder's rows in as many tasks as their size calls for, and sort them."""
+        labelled = rows.hint("rebalance", self.folder).withColumn(self.label, folder_label(self.folder))
+        return labelled.sortWithinPartitions(self.label, *self.sorted_by)
 
 
-PLAIN = Layout()
-BY_PROJECT = Layout(PROJECT[:1], PROJECT[1:])
-BY_REPOSITORY = Layout(REPOSITORY[:1], REPOSITORY[1:])
+BY_COLLECTION = Layout("collection")
+BY_PROJECT = Layout("collection", ("project",))
+BY_REPOSITORY = Layout("collection", ("project", "repo"))
 
 
 class Table:
@@ -78,6 +69,7 @@ class Table:
         self.path = path
         self.file_format = file_format
         self.schema = None
+        self._written: set[str] = set()
 
     def exists(self) -> bool:
         return bool(self.live_folders())
@@ -97,16 +89,23 @@ class Table:
         live = self.live_folders()
         return folders[folders.index(live[-1]) + 1 :] if live else []
 
+    def release_superseded(self) -> None:
+        """Delete the superseded versions that this object wrote. Those of other runs are left alone."""
+        for folder in self._written.intersection(self.superseded_folders()):
+            system, location = file_system(self.spark, folder)
+            system.delete(location, True)
+            self._written.remove(folder)
+
     def next_folder(self, suffix: str = "") -> str:
         number = max((int(version["number"]) for version in self._versions()), default=0) + 1
         return f"{self.path}/v{number:06d}{suffix}"
 
-    def write(self, rows: DataFrame, layout: Layout = PLAIN) -> "Table":
+    def write(self, rows: DataFrame, layout: Layout | None = None) -> "Table":
         """Replace the table's rows."""
         folder = self.next_folder()
-        self._save(layout.arrange(rows), folder, layout.labels)
+        self._save(rows, folder, layout)
         self.schema = rows.schema
-        if layout.folders and not self._has_folders(folder):
+        if layout and not self._has_folders(folder):
             # An empty table in folders has no file to take its columns from.
             return self.write(rows.limit(0))
         return self
@@ -125,10 +124,11 @@ class Table:
                 rows = rows.where(F.col(column + LABEL) == folder_label(F.lit(value)))
         return rows.drop(*labels)
 
-    def _save(self, rows: DataFrame, folder: str, labels: list[str] | None = None) -> None:
-        writer = rows.write.options(**FORMAT_OPTIONS[self.file_format])
+    def _save(self, rows: DataFrame, folder: str, layout: Layout | None = None) -> None:
+        writer = layout.arrange(rows).write.partitionBy(layout.label) if layout else rows.write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.save(folder, self.file_format, partitionBy=labels or None)
+        writer.options(**FORMAT_OPTIONS[self.file_format]).save(folder, self.file_format)
+        self._written.add(folder)
 
     def _folder(self, version: re.Match) -> str:
         return f"{self.path}/{version[0]}"
@@ -185,6 +185,8 @@ class BatchTable(Table):
         kind = "batch"
         if self.merge:
             if len(self.live_folders()) >= self.compact_after:
+                # What the previous compaction replaced has had a whole cycle for its readers to finish.
+                self.release_superseded()
                 kind, rows = "through", super().read().unionByName(rows)
             rows = self.merge(rows)
         self._save(rows, self.next_folder(f"-{kind}-{batch_id}"))

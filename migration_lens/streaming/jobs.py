@@ -89,12 +89,16 @@ def stream_tfvc_snapshot(
 
     def apply_changes(batch: DataFrame, batch_id: int) -> None:
         changes = batch.withColumn("deleted", is_removal("change_type")).where("deleted OR content IS NOT NULL")
-        kept = changes.selectExpr("collection", "path", "changeset_id", "ordinal", "deleted", "IF(deleted, NULL, content) AS content")
+        kept = changes.selectExpr(
+            "collection", "path", "changeset_id", "ordinal", "deleted", "IF(deleted, NULL, content) AS content"
+        )
         snapshot.add(kept, batch_id)
 
     follow(estate, "tfvc_changes", out, apply_changes, files_per_batch, every)
     return snapshot.read().select(
-        "collection", "path", "changeset_id", "deleted", size_of("content").alias("size_bytes"), F.sha2("content", 256).alias("sha256")
+        "collection", "path", "changeset_id", "deleted", size_of("content").alias("size_bytes"), F.sha2(
+            "content", 256
+        ).alias("sha256")
     )
 
 
@@ -108,7 +112,9 @@ def stream_work_item_sync(
     """Keep each paired work item on the target at the highest revision that has arrived."""
     estate, out = Estate.open(spark, source), Output(spark, output)
     pairs = estate.pairs("workitem_migration").select(*PROJECT, *TARGET_PROJECT)
-    target, seen = out.batch_table("target_items", _highest_revisions), out.batch_table("revisions_seen")
+    target = out.batch_table("target_items", _highest_revisions)
+    # Only unseen revisions are added, so compacting this table has nothing to reduce.
+    seen = out.batch_table("revisions_seen", lambda rows: rows)
 
     def apply_revisions(batch: DataFrame, batch_id: int) -> None:
         slim = batch.select(
@@ -143,11 +149,19 @@ def stream_reconciliation(
     estate, out = Estate.open(spark, source), Output(spark, output)
     pairs = materialize(estate.pairs("git_migration"))
     refs = out.batch_table("refs", lambda rows: first_seen(rows, REPOSITORY, "name"))
-    status = out.table("status")
+    status, is_current = out.table("status"), False
 
     def update_status(batch: DataFrame, batch_id: int) -> None:
+        """A run's first batch compares all pairs, as the form may have changed; later ones those they touch."""
+        nonlocal is_current
         refs.add(batch.select(*REPOSITORY, "name", *LISTING_ORDER, "object_id"), batch_id)
-        status.write(contents.git_refs(refs.read(), pairs))
+        if is_current:
+            with staged(batch.select(*REPOSITORY).distinct(), spark) as touched:
+                status.release_superseded()
+                status.write(contents.updated_git_refs(status.read(), refs.read(), pairs, touched))
+        else:
+            status.write(contents.git_refs(refs.read(), pairs))
+        is_current = True
 
     follow(estate, "git_refs", out, update_status, files_per_batch, every)
     return status.read()

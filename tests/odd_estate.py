@@ -68,7 +68,9 @@ FIELD_VALUES = {
     **dict.fromkeys(["System.AssignedTo", "System.ChangedBy", "System.CreatedBy"], IDENTITIES),
     **{f"Microsoft.VSTS.Common.{verb}By": IDENTITIES for verb in ("Activated", "Resolved", "Closed")},
 }
-REVISION_FIELDS = [f"System.{name}" for name in ("Title", "State", "AssignedTo", "ChangedBy", "AreaPath", "IterationPath")]
+REVISION_FIELDS = [
+    f"System.{name}" for name in ("Title", "State", "AssignedTo", "ChangedBy", "AreaPath", "IterationPath")
+]
 # Counters on both sides of the places where ordered groups are cut into blocks.
 COUNTERS = [*range(1, 40), 65_535, 65_536, 65_537, 200_000, 2**31 - 1, 2**31, 2**40]
 REVS = [0, 1, 2, 3, 5, 8, 65_535, 65_536, 300_000]
@@ -147,12 +149,24 @@ class _Maker(random.Random):
                 "name": self.choice(NAMES),
                 **{
                     "projects": {"name": self.pick(*PROJECTS, "")},
-                    "processes": {"typeId": self.pick("t1", "t2", "t3", ""), "name": self.pick("Agile", "SYS-tem é", "x", "")},
+                    "processes": {
+                        "typeId": self.pick("t1", "t2", "t3", ""),
+                        "name": self.pick("Agile", "SYS-tem é", "x", ""),
+                    },
                     "users": {"displayName": self.pick("ADA LUND", "Ada Lunt", "B", "Ø", ""), "uniqueName": "u"},
                     "shelvesets": {"owner": {"displayName": self.pick("Bo", 3)}, "createdDate": "now", "comment": ""},
-                    "repositories": {"name": self.pick(*REPOS, ""), "defaultBranch": self.pick("refs/heads/main", "Main")},
-                    "properties": {"name": "System.ProcessTemplateType", "value": self.pick("t1", "t2", "t3", "t4", "")},
-                    "tfvc_branches": {"path": f"$/{project}{self.choice(BRANCH_ENDINGS)}", "name": self.pick("", "Main")},
+                    "repositories": {
+                        "name": self.pick(*REPOS, ""),
+                        "defaultBranch": self.pick("refs/heads/main", "Main"),
+                    },
+                    "properties": {
+                        "name": "System.ProcessTemplateType",
+                        "value": self.pick("t1", "t2", "t3", "t4", ""),
+                    },
+                    "tfvc_branches": {
+                        "path": f"$/{project}{self.choice(BRANCH_ENDINGS)}",
+                        "name": self.pick("", "Main"),
+                    },
                     "workitem_types": {"name": self.choice(TYPES), "fields": [7, None, MARKER]},
                     "nodes": {"structureType": self.pick("area", "iteration"), "path": root + self.choice(LEVELS)},
                     "teams": {},
@@ -176,7 +190,9 @@ class _Maker(random.Random):
             body = json.dumps({"count": 1, "value": value}, ensure_ascii=self.pick(True, False))
             if self.random() < 0.25:
                 spoiled = [body[:-1], body + "]", body + "}", f"{body},{body}", f"[{body}]", body.replace('"', "'")]
-                body = self.pick(*spoiled, json.dumps({"value": json.dumps(value)}), '{"Value": []}', "<html>", "", None)
+                body = self.pick(
+                    *spoiled, json.dumps({"value": json.dumps(value)}), '{"Value": []}', "<html>", "", None
+                )
             tokens = [None, None, "", "a", "b", "c", "d"]
             return {
                 **place,
@@ -195,7 +211,11 @@ class _Maker(random.Random):
     def git_refs(self):
         def ref():
             tagger = self.pick(None, *[{"name": self.choice(NAMES), "date": self.choice(DATES[:7])}] * 4)
-            annotation = {"message": self.pick("m", None), "tagged_object_id": self.pick(*COMMITS, None), "tagged_by": tagger}
+            annotation = {
+                "message": self.pick("m", None),
+                "tagged_object_id": self.pick(*COMMITS, None),
+                "tagged_by": tagger,
+            }
             names = [f"refs/tags/{tag}" for tag in ("v1", "v2", "v3", "refs/tags/v1")]
             return {
                 **self.repository(),
@@ -248,7 +268,9 @@ class _Maker(random.Random):
             place = self.project()
             return {
                 **place,
-                "path": self.pick(*[self.tfvc_path(place["project"])] * 20, self.tfvc_path(), "", "Unnamed Branch/x", "$"),
+                "path": self.pick(
+                    *[self.tfvc_path(place["project"])] * 20, self.tfvc_path(), "", "Unnamed Branch/x", "$"
+                ),
                 "is_folder": self.pick(None, None, False, True),
                 "size": self.pick(None, 0, 4, 4, 9),
                 "version": self.pick(None, self.choice(COUNTERS), self.choice(COUNTERS)),
@@ -284,7 +306,10 @@ class _Maker(random.Random):
         return self.unique(1100, change, "collection", "changeset_id", "ordinal")
 
     def fields(self, project):
-        pools = {**FIELD_VALUES, **dict.fromkeys(REVISION_FIELDS[-2:], ["", "Sprint 1", *[project + end for end in LEVELS]])}
+        pools = {
+            **FIELD_VALUES,
+            **dict.fromkeys(REVISION_FIELDS[-2:], ["", "Sprint 1", *[project + end for end in LEVELS]]),
+        }
         return {name: self.pick(*pool, *pool, None) for name, pool in pools.items() if self.random() < 0.8}
 
     def relation(self):
@@ -295,6 +320,7 @@ class _Maker(random.Random):
         return self.pick(
             *[{"rel": self.choice(kinds), "url": f"https://one.example/_apis/wit/workItems/{number}"}] * 2,
             {"rel": "ArtifactLink", "url": self.pick(*[f"vstfs:///Git/Commit/{commit}"] * 6, "vstfs:///Other/1", None)},
+            {"rel": "ArtifactLink", "url": f"vstfs:///VersionControl/Changeset/{number}"},
             {"rel": "AttachedFile", "name": self.pick("a.png", None), "resource_size": size},
             None,
         )
@@ -307,14 +333,18 @@ class _Maker(random.Random):
                 "id": self.choice(COUNTERS),
                 "rev": self.choice(REVS),
                 "fields": self.pick(*[self.fields(place["project"])] * 15, {}),
-                "relations": self.pick(None, *[[self.relation() for _ in range(self.randint(0, 6))] * self.pick(1, 2)] * 5),
+                "relations": self.pick(
+                    None, *[[self.relation() for _ in range(self.randint(0, 6))] * self.pick(1, 2)] * 5
+                ),
             }
 
         items = self.unique(200, item, "collection", "id", "rev")
         current = {(row["collection"], row["id"]): row for row in sorted(items, key=lambda row: row["rev"])}
         for copy_id, source in enumerate(self.choices(list(current.values()), k=420), start=1000):
             address = f"{self.url(source['collection'])}/{source['project']}/_workitems/edit/"
-            marker = self.pick(*[f"{address}{source['id']}"] * 9, f"{address}0{source['id']}", f"{address}{source['id']}\n", "")
+            marker = self.pick(
+                *[f"{address}{source['id']}"] * 9, f"{address}0{source['id']}", f"{address}{source['id']}\n", ""
+            )
             copy = {**item(), "collection": self.pick("new-org", "new-org", "Old"), "id": copy_id}
             items.append({**copy, "fields": {**self.pick(copy, source)["fields"], MARKER: marker}})
         return items
@@ -329,7 +359,9 @@ class _Maker(random.Random):
                 "rev": self.choice(REVS),
                 "work_item_type": self.pick("Bug", "Task", None),
                 "changed_date": self.choice(DATES),
-                "fields": {name: value for name, value in self.fields(place["project"]).items() if name in REVISION_FIELDS},
+                "fields": {
+                    name: value for name, value in self.fields(place["project"]).items() if name in REVISION_FIELDS
+                },
             }
 
         return self.unique(500, revision, "collection", "id", "rev")

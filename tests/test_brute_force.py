@@ -157,7 +157,9 @@ def test_suggestions_use_only_training_labels_and_ignore_case(spark, estate_of):
             titled(8, "", "Bug"),
         ]
     )
-    suggested = {row["id"]: (row["split"], row["suggested_type"]) for row in records(work_item_type_suggestion(spark, estate))}
+    suggested = {
+        row["id"]: (row["split"], row["suggested_type"]) for row in records(work_item_type_suggestion(spark, estate))
+    }
     assert suggested == {
         1: ("train", "Bug"),
         2: ("train", "Story"),
@@ -185,8 +187,8 @@ def test_attachment_links(spark, any_estate, tmp_path):
         project = (item["collection"], item["project"])
         if project not in pairs:
             continue
-        server = pairs[project]["target_url"]
-        home = f"{server if '://' in server else 'https://' + server}/{quote(pairs[project]['target_project'], safe='*')}"
+        server, target = pairs[project]["target_url"], quote(pairs[project]["target_project"], safe="*")
+        home = f"{server}/{target}" if "://" in server else f"https://{server}/{target}"
         texts = {None: dict(item["fields"]).get("System.Description"), **threads[item["collection"], item["id"]]}
         for ordinal, text in texts.items():
             if found := list(address.finditer(text or "")):

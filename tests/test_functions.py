@@ -16,7 +16,9 @@ def check(spark):
 
     def run(function, cases, kind="string"):
         values = frame(spark, f"value {kind}", [(value,) for value in cases])
-        assert [row["result"] for row in records(values.select(function("value").alias("result")))] == list(cases.values())
+        assert [
+            row["result"] for row in records(values.select(function("value").alias("result")))
+        ] == list(cases.values())
 
     return run
 
@@ -49,7 +51,10 @@ def test_paths(check):
 
 def test_only_valid_iso_texts_have_an_instant(check):
     invalid = ["2023-02-29T00:00:00Z", "2023-01-01T00:00:60Z", "2023-01-01T00:00:00", "2023-01-01T00:00:00Z\n", ""]
-    check(dates.instant, {"2024-02-29T01:02:03.5Z": datetime(2024, 2, 29, 1, 2, 3, 500_000, UTC), **dict.fromkeys(invalid)})
+    check(
+        dates.instant,
+        {"2024-02-29T01:02:03.5Z": datetime(2024, 2, 29, 1, 2, 3, 500_000, UTC), **dict.fromkeys(invalid)},
+    )
 
 
 def test_clock_text_is_in_utc(check):
@@ -72,7 +77,9 @@ def test_seconds_of_a_duration_do_not_carry_over(spark):
 def test_display_names_come_only_from_whole_json_objects(check):
     # Made-up people.
     unchanged = ['{"displayName": 7}', '{"displayName": "Bo"}]', '{"displayName": "Bo"', "{'displayName': 'Bo'}", "Bo"]
-    check(fields.display_name, {'{"displayName": "B\\u00f8"}': "Bø", **{value: value for value in unchanged}, None: None})
+    check(
+        fields.display_name, {'{"displayName": "B\\u00f8"}': "Bø", **{value: value for value in unchanged}, None: None}
+    )
 
 
 def test_plain_text(check):
@@ -97,4 +104,6 @@ def test_base64_has_no_line_breaks(check):
 
 
 def test_removals(check):
-    check(content.is_removal, {"delete": True, "merge,\xa0delete ": True, "undelete": False, "Delete": False, None: False})
+    check(
+        content.is_removal, {"delete": True, "merge,\xa0delete ": True, "undelete": False, "Delete": False, None: False}
+    )

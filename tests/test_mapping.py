@@ -54,7 +54,12 @@ def test_a_whole_document_is_applied_in_order(spark, estate_of, tmp_path):
         "type_map": {"Bug": "Defect"},
         "field_maps": [
             {"kind": "copy_many", "fields": {"System.Title": "System.State", "System.State": "System.Title"}},
-            {"kind": "conditional", "apply_to": ["Bug"], "when": {"System.State": "New"}, "then": {"System.State": "Open"}},
+            {
+                "kind": "conditional",
+                "apply_to": ["Bug"],
+                "when": {"System.State": "New"},
+                "then": {"System.State": "Open"},
+            },
             {"kind": "to_tag", "apply_to": ["Bug"], "source": "System.State", "format": "was {0}"},
             {"kind": "skip", "apply_to": ["Bug"], "target": "System.Reason"},
         ],
@@ -86,7 +91,9 @@ def test_a_whole_document_is_applied_in_order(spark, estate_of, tmp_path):
     bug, task = (dict(row["fields"]) for row in records(stored(spark, tmp_path / "mapped_items").orderBy("id")))
     both = {"Title": "New", "CreatedBy": "Zo"}
     moved = {"AreaPath": "Né$1\\x", "IterationPath": "Né$1\\1"}
-    assert bug == item(1, WorkItemType="Defect", AssignedTo="Zoë Å", State="Open", Tags="was New", **moved, **both)["fields"]
+    assert bug == item(
+        1, WorkItemType="Defect", AssignedTo="Zoë Å", State="Open", Tags="was New", **moved, **both
+    )["fields"]
     kept = {"WorkItemType": "Task", "AssignedTo": "Kit", "Tags": "a;a", "Reason": "r"}
     assert task == item(2, State="t", AreaPath="Unpaired\\x", **kept, **both)["fields"]
 
@@ -120,3 +127,37 @@ def test_selections_by_project_and_id_list(spark, estate_of):
     assert bag(queries.work_item_selection(spark, estate, selections)) == bag(
         [("listed", "C", "P", 2, 1), ("listed", "C", "P", 1, 2), ("other", "C", "Q", 4, 1)]
     )
+
+
+def test_a_classic_configuration_gives_the_same_mapping_as_its_translation(spark):
+    merge = {"sourceField1": "a", "sourceField2": "b", "targetField": "a", "formatExpression": "{0}{1}"}
+    classic = {
+        "Tools": {
+            "WorkItemTypeMappingTool": {"Enabled": True, "Mappings": {"Bug": "Defect"}},
+            "Fields": {
+                "FieldMaps": [
+                    {"FieldMapType": "FieldtoFieldMap", "ApplyTo": ["Bug"], "sourceField": "a", "targetField": "b"},
+                    {"$type": "Some.Space.FieldMergeMapOptions", "WorkItemTypeName": "*", **merge},
+                    {"$type": "TreeToTagMapConfig", "toSkip": 2, "timeTravel": 1},
+                ]
+            },
+            "Nodes": {"Areas": {"Filters": [" *\\A,*\\A\\**"], "Mappings": {"^Old(.*)$": "New$1"}}},
+            "Strings": {"MaxStringLength": 9, "Manipulators": [{"Pattern": "x"}, {"Enabled": False, "Pattern": "y"}]},
+            "Users": {"Enabled": False, "IdentityFieldsToCheck": ["System.AssignedTo"]},
+        },
+        "Processors": [{"ReplayRevisions": True, "MaxRevisions": 5, "WorkItemIDs": [4], "WIQLQuery": "SELECT ..."}],
+    }
+    own = {
+        "select": {"ids": [4]},
+        "clean": {"replacements": [{"pattern": "x"}], "max_length": 9},
+        "type_map": {"Bug": "Defect"},
+        "field_maps": [
+            {"kind": "copy", "apply_to": ["Bug"], "source": "a", "target": "b"},
+            {"kind": "merge", "sources": ["a", "b"], "target": "a", "format": "{0}{1}"},
+            {"kind": "path_to_tags", "skip": 2},
+        ],
+        "areas": {"filters": ["*\\A", "*\\A\\**"], "rules": [{"pattern": "^Old(.*)$", "replacement": "New$1"}]},
+        "max_revisions": 5,
+    }
+    with pytest.warns(UserWarning, match="query text"):
+        assert load_mapping(spark, classic) == load_mapping(spark, own)

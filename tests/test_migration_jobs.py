@@ -29,7 +29,9 @@ def test_mirrored_targets_equal_their_sources_however_often_the_changes_are_appl
     assert bag(mirror.apply_ref_changes(mirrored, changes)) == bag(mirrored)
     sources = {row[:3] for row in bag(changes)}
     refs = defined(odd_estate, "seen_refs").select(["collection", "project", "repo", "name", "object_id"])
-    assert bag(row for row in bag(mirrored).elements() if row[:3] in sources) == bag(r for r in bag(refs) if r[:3] in sources)
+    assert bag(row for row in bag(mirrored).elements() if row[:3] in sources) == bag(
+        r for r in bag(refs) if r[:3] in sources
+    )
 
 
 def test_a_rerun_of_a_tfvc_migration_starts_from_a_clean_snapshot(spark, estate_of, tmp_path):
@@ -46,7 +48,9 @@ def test_a_large_manifest_is_split_into_requests_of_bounded_size(spark, odd_esta
     totals = tfvc.tfvc_manifest_json(spark, odd_estate, tmp_path, request_bytes=2000)
     assert bag(totals) == bag(defined(odd_estate, "tfvc_manifest_json"))
     assert bag(stored(spark, tmp_path / "skipped_deletes")) == bag(defined(odd_estate, "tfvc_skipped_deletes"))
-    requests = [json.loads(line) for path in tmp_path.glob("requests/v*/*/*.json") for line in path.read_bytes().splitlines()]
+    requests = [
+        json.loads(line) for path in tmp_path.glob("requests/v*/*/*.json") for line in path.read_bytes().splitlines()
+    ]
     assert len(requests) > 2 * totals.count()
     for request in requests:
         assert request.keys() == {"changes", "comment"}
@@ -90,7 +94,9 @@ def test_a_stopped_work_item_migration_moves_only_what_is_left(spark, estate_of,
         assert bag(moved.select("load_order", "title", "reflected_id")) == bag(
             [(1, "first", "https://h/C/P/_workitems/edit/1"), (2, "second", "https://h/C/P/_workitems/edit/2")]
         )
-    assert bag(stored(spark, tmp_path / "target_revisions").select("id", "rev")) == bag([(1, 2), (1, 3), (2, 2), (2, 3)])
+    assert bag(stored(spark, tmp_path / "target_revisions").select("id", "rev")) == bag(
+        [(1, 2), (1, 3), (2, 2), (2, 3)]
+    )
     for row in records(stored(spark, tmp_path / "target_items")):
         assert dict(row["fields"])["Custom.ReflectedWorkItemId"] == row["reflected_id"]
 

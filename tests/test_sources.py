@@ -51,7 +51,9 @@ def test_bad_pages_give_nothing_and_say_why(estate_of):
     )
     assert bag(estate.listed("projects").select("page_id", "position", "id", "name")) == bag([(0, 1, None, "P")])
     assert bag(pages.bad_pages(estate.table("api_pages")).select("page_id", "reason")) == bag(
-        enumerate(["no answer", "status 503", *["no complete JSON object with a value"] * 2, "value is no array"], start=1)
+        enumerate(
+            ["no answer", "status 503", *["no complete JSON object with a value"] * 2, "value is no array"], start=1
+        )
     )
 
 
@@ -113,6 +115,26 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
 
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    assert shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///x"})) == "hdfs:///x"
+    assert shared_folder(
+        SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///x"})
+    ) == "hdfs:///x"
     with pytest.raises(InputError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_long_run_frees_only_the_versions_that_it_wrote_itself(spark, tmp_path):
+    BatchTable(spark, str(tmp_path)).add(spark.range(1))
+    table = BatchTable(spark, str(tmp_path), lambda rows: rows.distinct(), compact_after=1)
+    for size in (2, 3, 4):
+        table.add(spark.range(size))
+    assert sorted(path.name[:7] for path in tmp_path.iterdir()) == ["v000001", "v000003", "v000004"]
+    assert stored(spark, tmp_path).count() == 4
+
+
+def test_a_long_sheet_is_written_in_parts(spark, tmp_path):
+    rows = spark.range(25_000).selectExpr("IF(id < 3, 'short', 'long') AS sheet", "id AS `Row (no.)`")
+    root = Path(file_tree.write_csv_sheets(rows, str(tmp_path)))
+    parts = [path.read_text().splitlines() for path in sorted(root.glob("long/*.csv"))]
+    assert len(parts) >= 3
+    assert {part[0] for part in parts} == {'"Row (no.)"'}
+    assert [int(line) for part in parts for line in part[1:]] == list(range(3, 25_000))
