@@ -15,6 +15,7 @@ from migration_lens.plans.git import sheets as git_sheets
 from migration_lens.plans.scope import expansion
 from migration_lens.plans.tfvc import sheets as tfvc_sheets
 from migration_lens.plans.work_items import sheets as item_sheets
+from migration_lens.scratch import materialize
 from migration_lens.sources.estate import Estate, Source
 from migration_lens.sources.output import Report, Sheet
 from migration_lens.sources.pages import bad_pages
@@ -94,13 +95,12 @@ def tfvc_discovery_job(
     scope = _publish_projects(report, estate, "tfvc_scope")
     projects = scope.select(*PROJECT)
     scoped = estate.within(projects, "api_pages", "tfvc_items", "tfvc_changesets")
-    branches = tfvc_sheets.summary(scoped, boundary).withColumn("repo", F.lit(TFVC_REPOSITORY))
-    shelvesets = lookup(
-        tfvc_sheets.shelvesets(estate), projects.select("collection").distinct(), ["collection"], "semi"
-    )
+    sliced = materialize(tfvc_sheets.sliced_items(scoped, boundary))
+    branches = tfvc_sheets.summary(scoped, sliced).withColumn("repo", F.lit(TFVC_REPOSITORY))
+    shelvesets = tfvc_sheets.shelvesets(estate.within(projects.select("collection").distinct(), "api_pages"))
     written = report.write(
         TFVC=Sheet(branches, BY_PROJECT, headings.TFVC_BRANCHES),
-        all_files=Sheet(tfvc_sheets.files(scoped, boundary), BY_PROJECT, headings.TFVC_FILES),
+        all_files=Sheet(tfvc_sheets.files(scoped, sliced), BY_PROJECT, headings.TFVC_FILES),
         all_changesets=Sheet(tfvc_sheets.changesets(scoped), BY_PROJECT, headings.TFVC_CHANGESETS),
         shelvesets=Sheet(shelvesets, BY_COLLECTION, headings.TFVC_SHELVESETS),
     )

@@ -50,9 +50,7 @@ def project_process_job(
     if project is None:
         requests = estate.accepted("workitem_migration").select("row_id", "collection", "project_name")
     else:
-        requests = spark.range(1).select("id", F.lit(collection), F.lit(project)).toDF(
-            "row_id", "collection", "project_name"
-        )
+        requests = spark.sql("SELECT 0L AS row_id, ? AS collection, ? AS project_name", [collection, project])
     found = out.publish("project_processes", processes.project_processes(estate, requests))
     out.write(processes_to_create=processes.inherited_processes(found))
     return found.select("row_id", "collection", "project", "outcome", "process_type", "process_name", "reference_name")

@@ -9,9 +9,12 @@ WITH projects AS (
       AND EXISTS (FROM listed l WHERE resource = 'repositories' AND l.collection = r.collection
                                   AND l.project = r.project AND l.name = r.repo)
     UNION ALL
-    SELECT DISTINCT collection, project, 'TFVC', '$/' || project || ' [root]' FROM good_pages WHERE resource = 'tfvc_branches'
+    SELECT DISTINCT collection, project, 'TFVC',
+           '$/' || project || ' [root]' FROM good_pages WHERE resource = 'tfvc_branches'
     UNION ALL
     SELECT collection, project, 'TFVC', coalesce(nullif(name, ''), nullif(path, ''), 'Unnamed Branch')
-    FROM (SELECT DISTINCT collection, project, name, text{element -> 'path'} AS path FROM listed WHERE resource = 'tfvc_branches')
+    FROM (SELECT DISTINCT collection, project, name,
+        text{element -> 'path'} AS path FROM listed WHERE resource = 'tfvc_branches')
 )
-SELECT collection, project AS project_name, repository_name, branch_name FROM found JOIN projects USING (collection, project)
+SELECT collection, project AS project_name, repository_name,
+       branch_name FROM found JOIN projects USING (collection, project)

@@ -6,5 +6,6 @@ WITH points AS (
            avg(y) - ms_per_kchar * avg(x) AS base_ms
     FROM points GROUP BY resource
 )
-SELECT resource, count(*) AS page_count, base_ms, ms_per_kchar, sqrt(avg((y - base_ms - ms_per_kchar * x) ** 2)) AS rmse_ms
+SELECT resource, count(*) AS page_count, base_ms, ms_per_kchar,
+       sqrt(avg((y - base_ms - ms_per_kchar * x) ** 2)) AS rmse_ms
 FROM points JOIN fitted USING (resource) GROUP BY ALL

@@ -1,5 +1,6 @@
 WITH RECURSIVE steps AS (
-    SELECT [collection, project, resource] AS listing, page_id, nullif(page_token, '') AS sent, nullif(next_token, '') AS received
+    SELECT [collection, project, resource] AS listing, page_id, nullif(page_token, '') AS sent,
+           nullif(next_token, '') AS received
     FROM good_pages
 ), reached AS (
     SELECT * FROM steps WHERE sent IS NULL
@@ -9,7 +10,8 @@ WITH RECURSIVE steps AS (
     SELECT [collection, project, resource] AS listing, 'listing' AS finding FROM api_pages
     UNION ALL SELECT listing, if(page_id IN (SELECT page_id FROM reached), 'reached', 'stranded') FROM steps
     UNION ALL SELECT listing, 'open'
-              FROM (SELECT listing, received FROM reached WHERE received IS NOT NULL EXCEPT SELECT listing, sent FROM steps)
+              FROM (SELECT listing, received FROM reached WHERE received IS NOT NULL EXCEPT SELECT listing,
+                  sent FROM steps)
 )
 SELECT listing[1] AS collection, listing[2] AS project, listing[3] AS resource,
        count(*) FILTER (finding = 'reached') AS reached_pages,

@@ -1,7 +1,8 @@
 WITH named AS (
     SELECT row_id, collection,
            (SELECT arg_min(name, place) FROM listed l
-            WHERE resource = 'projects' AND l.collection = f.collection AND lower(name) = lower(project_name)) AS project
+            WHERE resource = 'projects' AND l.collection = f.collection AND lower(name) = lower(project_name))
+                AS project
     FROM accepted_rows f WHERE form = 'workitem_migration'
 ), templated AS (
     SELECT *, (SELECT nullif(arg_min_null(text{element -> 'value'}, place), '') FROM listed l

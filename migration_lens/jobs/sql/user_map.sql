@@ -1,4 +1,5 @@
-SELECT collection, id, field, source_user, coalesce(mapped_user, source_user) AS target_user, mapped_user IS NOT NULL AS mapped
+SELECT collection, id, field, source_user, coalesce(mapped_user, source_user) AS target_user,
+       mapped_user IS NOT NULL AS mapped
 FROM (
     SELECT *, display_name{value} AS source_user FROM field_values
     WHERE field IN ('System.AssignedTo', 'System.ChangedBy', 'System.CreatedBy', 'Microsoft.VSTS.Common.ActivatedBy',

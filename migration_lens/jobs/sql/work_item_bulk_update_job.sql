@@ -7,9 +7,12 @@ WITH selected AS (
     FROM editable_items WHERE marker = '' AND coalesce(fields['Microsoft.VSTS.Common.ClosedDate'], '') = ''
 )
 SELECT collection, id, rev + 1 AS new_rev,
-       CASE WHEN old_state IN ('Approved', 'To Do') THEN 'New' WHEN old_state IN ('Committed', 'In Progress') THEN 'Active'
+       CASE WHEN old_state IN ('Approved', 'To Do') THEN 'New'
+           WHEN old_state IN ('Committed', 'In Progress') THEN 'Active'
             WHEN old_state = 'Done' THEN 'Closed' ELSE old_state END AS state,
-       coalesce(fields['Microsoft.VSTS.Common.BacklogPriority'], fields['Microsoft.VSTS.Common.StackRank']) AS stack_rank,
+       coalesce(fields['Microsoft.VSTS.Common.BacklogPriority'], fields['Microsoft.VSTS.Common.StackRank'])
+           AS stack_rank,
        fields['Microsoft.VSTS.Scheduling.Effort'] AS story_points,
-       coalesce(array_to_string([tag FOR tag, n IN offered IF tag <> '' AND list_position(offered, tag) = n], '; '), '') AS tags
+       coalesce(array_to_string([tag FOR tag, n IN offered IF tag <> '' AND list_position(offered, tag) = n], '; '),
+           '') AS tags
 FROM selected

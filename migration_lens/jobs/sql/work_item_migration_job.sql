@@ -1,5 +1,6 @@
 WITH waiting AS (
-    SELECT *, map(map_keys(fields), [left(regexp_replace(v, '[^ -~\t\r\n]', '', 'g'), 1000000) FOR v IN map_values(fields)]) AS clean
+    SELECT *, map(map_keys(fields),
+        [left(regexp_replace(v, '[^ -~\t\r\n]', '', 'g'), 1000000) FOR v IN map_values(fields)]) AS clean
     FROM work_item_pairs JOIN current_items USING (collection, project) ANTI JOIN item_copies USING (collection, id)
 )
 SELECT collection, project, id, w.target_collection, w.target_project,

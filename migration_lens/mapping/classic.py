@@ -59,9 +59,13 @@ def from_classic(document: dict) -> dict:
             own[name] = _node_map(section.get("mappings"), section.get("filters"))
         elif name.endswith("typemappingtool"):
             own["type_map"] = section.get("mappings") or {}
+        elif name.endswith("repositorytool"):
+            own["repository_map"] = section.get("mappings") or {}
 
         if section.get("workitemtypedefinition"):
             own["type_map"] = section["workitemtypedefinition"]
+        if section.get("gitrepomapping"):
+            own["repository_map"] = section["gitrepomapping"]
         for kind in ("area", "iteration"):
             if section.get(f"{kind}maps"):
                 own[f"{kind}s"] = _node_map(section[f"{kind}maps"], None)

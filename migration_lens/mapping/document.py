@@ -55,6 +55,7 @@ class Mapping:
     areas: NodeMap = NodeMap()
     iterations: NodeMap = NodeMap()
     user_fields: tuple[str, ...] = ()
+    repository_map: dict[str, str] = option(default_factory=dict)
     max_revisions: int = 0
 
     def __post_init__(self) -> None:

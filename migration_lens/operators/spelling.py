@@ -25,9 +25,8 @@ def near_spellings(names: DataFrame, candidates: DataFrame, keys: Sequence[str])
         F.when(F.length(name) <= SHORT_NAME + MAX_EDITS, _deletions(name)).otherwise(no_signatures),
         F.when(F.length(name) > SHORT_NAME - MAX_EDITS, _shifted_pieces(name)).otherwise(no_signatures),
     )
-    signatures = F.when(F.length(candidate) <= SHORT_NAME, _deletions(candidate)).otherwise(
-        _pieces(candidate, F.length(candidate), F.lit(0))
-    )
+    length = F.length(candidate)
+    signatures = F.when(length <= SHORT_NAME, _deletions(candidate)).otherwise(_pieces(candidate, length, F.lit(0)))
     wanted, offered = _signed(names, "name", probes), _signed(candidates, "candidate", signatures)
     return (
         lookup(wanted, offered, [*keys, "signature"])

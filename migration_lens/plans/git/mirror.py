@@ -14,23 +14,17 @@ PAIR_REF = [*REPOSITORY, "ref_name"]
 
 def ref_changes(estate: Estate) -> DataFrame:
     """One action per pair and ref. A source without refs gives none, so a failed fetch empties nothing."""
-    fetched = estate.table("git_refs").where("name != ''").select(*REPOSITORY).distinct()
-    pairs = estate.pairs("git_migration")
+    refs, pairs = estate.table("git_refs").where("name != ''"), estate.pairs("git_migration")
+    fetched = pairs.join(refs.select(*REPOSITORY).distinct(), list(REPOSITORY), "semi")
     remote = F.format_string("https://%s/%s/_git/%s", without_scheme("target_url"), "target_project", "target_repo")
-    remotes = pairs.join(fetched, list(REPOSITORY), "semi").select(*REPOSITORY, remote.alias("target_remote"))
-    compared = both_sides(estate.git_refs, pairs, REPOSITORY, ["name"], "object_id")
-    action = (
-        F.when(~F.col("in_target"), "create")
-        .when(~F.col("in_source"), "delete")
-        .when(F.equal_null("source_object_id", "target_object_id"), "keep")
-        .otherwise("update")
-    )
-    return lookup(compared, remotes, REPOSITORY).select(
+    sides = both_sides(refs, pairs, REPOSITORY, ["name"], ["object_id"])
+    return lookup(sides, fetched.select(*REPOSITORY, remote.alias("target_remote")), REPOSITORY).selectExpr(
         *REPOSITORY,
-        F.col("name").alias("ref_name"),
-        action.alias("action"),
-        "source_object_id",
-        "target_object_id",
+        "name AS ref_name",
+        """CASE WHEN target IS NULL THEN 'create' WHEN source IS NULL THEN 'delete'
+                WHEN source.object_id <=> target.object_id THEN 'keep' ELSE 'update' END AS action""",
+        "source.object_id AS source_object_id",
+        "target.object_id AS target_object_id",
         "target_remote",
     )
 

@@ -55,8 +55,11 @@ def commits(estate: Estate) -> DataFrame:
 
 def tags(estate: Estate) -> DataFrame:
     """The annotated tags of known commits. The author is the person who tagged."""
-    annotated = tag_refs(estate).withColumn("commit_id", F.col("annotation.tagged_object_id"))
-    return lookup(annotated, estate.repository_commits.select(*COMMIT, "comment"), COMMIT).select(
+    tagged_id = F.col("annotation.tagged_object_id").alias("commit_id")
+    # Few commits are tagged, so the others are dropped before repeats are looked for.
+    tagged = estate.within(estate.table("git_refs").select(*REPOSITORY, tagged_id).distinct(), "git_commits")
+    messages = tagged.repository_commits.select(*COMMIT, "comment")
+    return lookup(tag_refs(estate).select("*", tagged_id), messages, COMMIT).select(
         *REPOSITORY,
         F.expr("name AS ref_name"),
         without("name", TAG_REFS).alias("tag_name"),

@@ -6,6 +6,7 @@ WITH RECURSIVE contained AS (
     SELECT collection, project, repo, unnest(parents), name, released
     FROM contained JOIN repository_commits USING (collection, project, repo, commit_id)
 )
-SELECT collection, project, repo, commit_id, first(name ORDER BY released, name) AS tag_name, min(released) AS released_at
+SELECT collection, project, repo, commit_id, first(name ORDER BY released, name) AS tag_name,
+       min(released) AS released_at
 FROM repository_commits LEFT JOIN contained USING (collection, project, repo, commit_id)
 GROUP BY ALL

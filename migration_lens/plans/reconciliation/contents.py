@@ -9,46 +9,45 @@ from migration_lens.keys import BRANCH, LISTING_ORDER, PROJECT, REPOSITORY
 from migration_lens.operators.joins import lookup
 from migration_lens.plans.reconciliation.sides import both_sides, pair_roles, verdict
 from migration_lens.plans.work_items.copies import SOURCE_ITEM, copies
-from migration_lens.sources.estate import Estate
+from migration_lens.sources.estate import IS_GIT_FOLDER, IS_TFVC_FOLDER, Estate
 
 COMPARED_FIELDS = (fields.CREATED_DATE, fields.STATE, fields.TAGS, fields.TITLE, fields.TYPE)
 
 
 def git_files(estate: Estate) -> DataFrame:
     """The files that are missing, extra or changed on the target, per branch."""
-    compared = both_sides(estate.git_files, estate.pairs("git_migration"), REPOSITORY, ["branch", "path"], "object_id")
-    difference = _one_sided().when(~F.equal_null("source_object_id", "target_object_id"), "changed")
-    return compared.select(
-        *BRANCH, "path", difference.alias("difference"), "source_object_id", "target_object_id"
-    ).where("difference IS NOT NULL")
+    items = estate.table("git_items").where("path != ''").withColumn("is_folder", F.expr(IS_GIT_FOLDER))
+    sides = both_sides(items, estate.pairs("git_migration"), REPOSITORY, ["branch", "path"], ["object_id", "is_folder"])
+    changed = F.when(~F.equal_null("source.object_id", "target.object_id"), "changed")
+    return _file_differences(sides, "object_id", changed)
 
 
 def git_commits(estate: Estate) -> DataFrame:
     """Per branch, how many commits each side has that the other lacks."""
-    commits = estate.branch_commits.withColumn("place", F.struct(*LISTING_ORDER))
+    commits = estate.table("git_commits").where("branch IS NOT NULL AND commit_id != ''")
     return (
-        both_sides(commits, estate.pairs("git_migration"), REPOSITORY, ["branch", "commit_id"], "place")
+        both_sides(commits, estate.pairs("git_migration"), REPOSITORY, ["branch", "commit_id"], LISTING_ORDER)
         .groupBy(*BRANCH)
         .agg(
-            F.expr("count_if(in_source) AS source_commits"),
-            F.expr("count_if(in_target) AS target_commits"),
-            F.expr("count_if(NOT in_target) AS missing"),
-            F.expr("count_if(NOT in_source) AS extra"),
-            F.expr("min_by(commit_id, source_place) FILTER (WHERE NOT in_target) AS newest_missing"),
+            F.expr("count(source) AS source_commits"),
+            F.expr("count(target) AS target_commits"),
+            F.expr("count_if(target IS NULL) AS missing"),
+            F.expr("count_if(source IS NULL) AS extra"),
+            F.expr("min_by(commit_id, source) FILTER (WHERE target IS NULL) AS newest_missing"),
         )
         .withColumn("status", verdict(F.expr("missing + extra = 0")))
     )
 
 
 def git_refs(refs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Per pair, how many first-seen refs each side has and how many are equal."""
+    """Per pair, how many refs each side has and how many are equal."""
     counts = (
-        both_sides(refs, pairs, REPOSITORY, ["name"], "object_id")
+        both_sides(refs.where("name != ''"), pairs, REPOSITORY, ["name"], ["object_id"])
         .groupBy(*REPOSITORY)
         .agg(
-            F.expr("count_if(in_source) AS source_refs"),
-            F.expr("count_if(in_target) AS target_refs"),
-            F.expr("count_if(in_source AND in_target AND source_object_id <=> target_object_id) AS equal_refs"),
+            F.expr("count(source) AS source_refs"),
+            F.expr("count(target) AS target_refs"),
+            F.expr("count_if(source = target) AS equal_refs"),
         )
     )
     status = verdict(
@@ -69,19 +68,14 @@ def updated_git_refs(before: DataFrame, refs: DataFrame, pairs: DataFrame, touch
 def tfvc_files(estate: Estate) -> DataFrame:
     """The files that are missing, extra or of another or unknown size on the target."""
     root = F.concat(project_root("project"), F.lit("/"))
-    files = estate.tfvc_items.where(~F.col("is_folder") & F.startswith("path", root)).withColumn(
-        "relative_path", F.substr("path", F.length(root) + 1)
-    )
-    difference = (
-        _one_sided()
-        .when(F.expr("source_size IS NULL OR target_size IS NULL"), "unknown size")
-        .when(F.expr("source_size != target_size"), "size")
-    )
-    return (
-        both_sides(files, estate.pairs("tfvc_migration"), PROJECT, ["relative_path"], "size")
-        .select(*PROJECT, "relative_path", difference.alias("difference"), "source_size", "target_size")
-        .where("difference IS NOT NULL")
+    items = (
+        estate.table("tfvc_items")
+        .where(F.startswith("path", root))
+        .withColumns({"relative_path": F.substr("path", F.length(root) + 1), "is_folder": F.expr(IS_TFVC_FOLDER)})
     )
+    sides = both_sides(items, estate.pairs("tfvc_migration"), PROJECT, ["relative_path"], ["size", "is_folder"])
+    unequal = F.col("source.size") != F.col("target.size")
+    return _file_differences(sides, "size", F.when(unequal.isNull(), "unknown size").when(unequal, "size"))
 
 
 def work_items(estate: Estate, compared: tuple[str, ...] = COMPARED_FIELDS) -> DataFrame:
@@ -108,5 +102,11 @@ def work_items(estate: Estate, compared: tuple[str, ...] = COMPARED_FIELDS) -> D
     )
 
 
-def _one_sided() -> Column:
-    return F.when(~F.col("in_target"), "missing").when(~F.col("in_source"), "extra")
+def _file_differences(sides: DataFrame, value: str, where_both: Column) -> DataFrame:
+    """The rows of ``both_sides`` that differ, with each side's ``value``. A folder counts as absent."""
+    files = sides.withColumns({side: F.expr(f"IF({side}.is_folder, NULL, {side})") for side in ("source", "target")})
+    in_source, in_target = F.isnotnull("source"), F.isnotnull("target")
+    difference = F.when(in_source & in_target, where_both).when(in_source, "missing").when(in_target, "extra")
+    shown = {f"{side}_{value}": F.col(side)[value] for side in ("source", "target")}
+    compared = files.withColumns({"difference": difference, **shown})
+    return compared.where("difference IS NOT NULL").drop("source", "target")

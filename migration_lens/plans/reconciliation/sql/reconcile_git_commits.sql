@@ -2,7 +2,8 @@ WITH source AS (
     SELECT row_id, branch, commit_id, page, ordinal FROM pairs JOIN seen_commits USING (collection, project, repo)
 ), target AS (
     SELECT row_id, branch, commit_id
-    FROM pairs JOIN seen_commits c ON c.collection = target_collection AND c.project = target_project AND c.repo = target_repo
+    FROM pairs JOIN seen_commits c
+        ON c.collection = target_collection AND c.project = target_project AND c.repo = target_repo
 )
 SELECT collection, project, repo, branch, count(s.commit_id) AS source_commits, count(t.commit_id) AS target_commits,
        count(*) - count(t.commit_id) AS missing, count(*) - count(s.commit_id) AS extra,

@@ -2,7 +2,8 @@ WITH source AS (
     SELECT row_id, branch, path, object_id FROM pairs JOIN seen_git_files USING (collection, project, repo)
 ), target AS (
     SELECT row_id, branch, path, object_id
-    FROM pairs JOIN seen_git_files f ON f.collection = target_collection AND f.project = target_project AND f.repo = target_repo
+    FROM pairs JOIN seen_git_files f
+        ON f.collection = target_collection AND f.project = target_project AND f.repo = target_repo
 )
 SELECT collection, project, repo, branch, path,
        CASE WHEN t.path IS NULL THEN 'missing' WHEN s.path IS NULL THEN 'extra' ELSE 'changed' END AS difference,

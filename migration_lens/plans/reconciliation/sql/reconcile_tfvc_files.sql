@@ -4,7 +4,8 @@ WITH files AS (
 ), source AS (
     SELECT row_id, relative_path, size FROM pairs JOIN files USING (collection, project)
 ), target AS (
-    SELECT row_id, relative_path, size FROM pairs JOIN files f ON f.collection = target_collection AND f.project = target_project
+    SELECT row_id, relative_path,
+           size FROM pairs JOIN files f ON f.collection = target_collection AND f.project = target_project
 )
 SELECT collection, project, relative_path,
        CASE WHEN t.row_id IS NULL THEN 'missing' WHEN s.row_id IS NULL THEN 'extra'

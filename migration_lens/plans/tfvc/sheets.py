@@ -20,13 +20,21 @@ from migration_lens.sources.estate import Estate
 SLICE = (*PROJECT, "is_root", "branch_path")
 
 
-def summary(estate: Estate, boundary: bool = False) -> DataFrame:
+def sliced_items(estate: Estate, boundary: bool = False) -> DataFrame:
+    """Each item once for every slice that it belongs to."""
+    placed = _with_branches(estate, _reported_branches(estate), boundary)
+    items = lookup(placed, estate.tfvc_projects, PROJECT, "semi").withColumn("branch", F.explode_outer("prefixes"))
+    slice_of = {"is_root": F.isnull("branch"), "branch_path": F.coalesce("branch", project_root("project"))}
+    return items.withColumns(slice_of).drop("prefixes", "branch")
+
+
+def summary(estate: Estate, sliced: DataFrame) -> DataFrame:
     """The number of items, files and folders in each slice, empty slices included."""
     slices = union_all(
         [
             _reported_branches(estate).withColumn("is_root", F.lit(False)),
             estate.tfvc_projects.withColumns({"branch_path": project_root("project"), "is_root": F.lit(True)}),
-            _sliced_items(estate, boundary).select(*SLICE, "is_folder"),
+            sliced.select(*SLICE, "is_folder"),
         ]
     )
     return slices.groupBy(*SLICE).agg(
@@ -37,11 +45,11 @@ def summary(estate: Estate, boundary: bool = False) -> DataFrame:
     )
 
 
-def files(estate: Estate, boundary: bool = False) -> DataFrame:
+def files(estate: Estate, sliced: DataFrame) -> DataFrame:
     """The items of each slice, except the project's own folder, with their latest changeset."""
     latest = estate.table("tfvc_changes").groupBy("collection", "path").agg(F.max("changeset_id").alias("changeset_id"))
     details = estate.tfvc_changesets.select(*PROJECT, "changeset_id", "created_date", "author", "comment")
-    items = _sliced_items(estate, boundary).where(F.col("path") != project_root("project"))
+    items = sliced.where(F.col("path") != project_root("project"))
     items = lookup(items, latest, ["collection", "path"], "left")
     return lookup(items, details, [*PROJECT, "changeset_id"], "left").select(
         *SLICE,
@@ -114,7 +122,8 @@ def _slice_name() -> Column:
 
 
 def _branches(estate: Estate) -> DataFrame:
-    return estate.listed("tfvc_branches").where("path != ''").selectExpr(*PROJECT, "path AS branch_path").distinct()
+    listed = estate.listed("tfvc_branches").where("project IS NOT NULL AND path != ''")
+    return listed.selectExpr(*PROJECT, "path AS branch_path").distinct()
 
 
 def _reported_branches(estate: Estate) -> DataFrame:
@@ -129,10 +138,3 @@ def _with_branches(estate: Estate, branches: DataFrame, boundary: bool) -> DataF
     if not boundary:
         return found
     return found.withColumn("prefixes", F.filter("prefixes", lambda branch: lies_in("path", branch)))
-
-
-def _sliced_items(estate: Estate, boundary: bool) -> DataFrame:
-    items = lookup(_with_branches(estate, _reported_branches(estate), boundary), estate.tfvc_projects, PROJECT, "semi")
-    return items.withColumn("branch", F.explode_outer("prefixes")).withColumns(
-        {"is_root": F.isnull("branch"), "branch_path": F.coalesce("branch", project_root("project"))}
-    )

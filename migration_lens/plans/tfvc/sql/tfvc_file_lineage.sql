@@ -5,7 +5,8 @@ WITH RECURSIVE moves AS (
                WHERE e.collection = m.collection AND e.path = m.source_path AND e.place < m.place) AS predecessor
     FROM moves m
 ), traced AS (
-    SELECT collection, changeset_id, ordinal, path, source_path AS origin_path, changeset_id AS origin_changeset_id, 1 AS hops
+    SELECT collection, changeset_id, ordinal, path, source_path AS origin_path, changeset_id AS origin_changeset_id,
+           1 AS hops
     FROM linked WHERE predecessor IS NULL
     UNION ALL
     SELECT m.collection, m.changeset_id, m.ordinal, m.path, origin_path, origin_changeset_id, hops + 1

@@ -79,14 +79,10 @@ def node_paths(estate: Estate, mapping: Mapping) -> DataFrame:
     )
     path, project, is_area = F.col("source_path"), F.col("target_project"), F.col("kind") == "area"
     areas, iterations = mapping.areas, mapping.iterations
-    return lookup(used, estate.pairs("workitem_migration").select(*PROJECT, *TARGET_PROJECT), PROJECT).withColumns(
-        {
-            "target_path": F.when(is_area, areas.target_path(path, project)).otherwise(
-                iterations.target_path(path, project)
-            ),
-            "included": F.when(is_area, areas.includes(path)).otherwise(iterations.includes(path)),
-        }
-    )
+    target_path = F.when(is_area, areas.target_path(path, project)).otherwise(iterations.target_path(path, project))
+    included = F.when(is_area, areas.includes(path)).otherwise(iterations.includes(path))
+    pairs = estate.pairs("workitem_migration").select(*PROJECT, *TARGET_PROJECT)
+    return lookup(used, pairs, PROJECT).withColumns({"target_path": target_path, "included": included})
 
 
 def named_people(estate: Estate) -> DataFrame:

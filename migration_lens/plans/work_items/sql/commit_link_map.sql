@@ -2,7 +2,8 @@ WITH links AS (
     SELECT DISTINCT collection, id, relation.url, regexp_split_to_array(substr(relation.url, 21), '%2[Ff]') AS pieces
     FROM item_relations WHERE relation.rel = 'ArtifactLink' AND starts_with(relation.url, 'vstfs:///Git/Commit/')
 ), repositories AS (
-    SELECT collection, project, name AS repo, text{element -> 'id'} AS repo_id FROM listed WHERE resource = 'repositories'
+    SELECT collection, project, name AS repo,
+           text{element -> 'id'} AS repo_id FROM listed WHERE resource = 'repositories'
     QUALIFY row_number() OVER (PARTITION BY collection, repo_id ORDER BY place) = 1
 )
 SELECT collection, id, url, pieces[3] AS commit_id, repo AS source_repo, target_project, target_repo,

@@ -5,6 +5,7 @@ WITH counted AS (
     FROM current_items GROUP BY ALL
 )
 SELECT collection, work_item_type, field, sum(uses)::BIGINT AS filled, sum(uses) / max(items) AS fill_rate,
-       count(*) AS distinct_values, max(length(value))::INT AS max_length, first(value ORDER BY uses DESC, value) AS top_value
+       count(*) AS distinct_values, max(length(value))::INT AS max_length,
+       first(value ORDER BY uses DESC, value) AS top_value
 FROM counted JOIN sizes USING (collection, work_item_type)
 GROUP BY ALL

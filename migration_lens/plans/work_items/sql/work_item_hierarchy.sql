@@ -4,6 +4,8 @@ WITH RECURSIVE tree AS (
 ), rooted AS (
     SELECT collection, id, id AS root_id, 0 AS depth FROM tree WHERE parent_id IS NULL
     UNION ALL
-    SELECT t.collection, t.id, root_id, depth + 1 FROM rooted r JOIN tree t ON t.collection = r.collection AND t.parent_id = r.id
+    SELECT t.collection, t.id, root_id,
+           depth + 1 FROM rooted r JOIN tree t ON t.collection = r.collection AND t.parent_id = r.id
 )
-SELECT collection, id, parent_id, root_id, depth, root_id IS NULL AS cyclic FROM tree LEFT JOIN rooted USING (collection, id)
+SELECT collection, id, parent_id, root_id, depth,
+       root_id IS NULL AS cyclic FROM tree LEFT JOIN rooted USING (collection, id)

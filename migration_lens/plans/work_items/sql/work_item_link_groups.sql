@@ -5,7 +5,9 @@ WITH RECURSIVE edges AS (
     UNION
     SELECT collection, linked_id, start FROM reached JOIN edges USING (collection, id) WHERE linked_id > start
 ), members AS (
-    SELECT collection, project, id, min(start) AS group_id FROM current_items JOIN reached USING (collection, id) GROUP BY ALL
+    SELECT collection, project, id,
+           min(start) AS group_id FROM current_items JOIN reached USING (collection, id) GROUP BY ALL
 )
-SELECT collection, id, group_id, count(*) OVER same_group AS group_size, count(DISTINCT project) OVER same_group AS project_count
+SELECT collection, id, group_id, count(*) OVER same_group AS group_size,
+       count(DISTINCT project) OVER same_group AS project_count
 FROM members WINDOW same_group AS (PARTITION BY collection, group_id)

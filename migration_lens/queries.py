@@ -109,12 +109,14 @@ def forked_repositories(spark: SparkSession, source: Source, threshold: float =
 
 def tfvc_summary_sheet(spark: SparkSession, source: Source, boundary: bool = False) -> DataFrame:
     """Item counts per TFVC branch and for what lies outside all branches."""
-    return tfvc_sheets.summary(Estate.open(spark, source), boundary)
+    estate = Estate.open(spark, source)
+    return tfvc_sheets.summary(estate, tfvc_sheets.sliced_items(estate, boundary))
 
 
 def tfvc_files_sheet(spark: SparkSession, source: Source, boundary: bool = False) -> DataFrame:
     """Every item of every TFVC branch with its latest changeset."""
-    return tfvc_sheets.files(Estate.open(spark, source), boundary)
+    estate = Estate.open(spark, source)
+    return tfvc_sheets.files(estate, tfvc_sheets.sliced_items(estate, boundary))
 
 
 def tfvc_changesets_sheet(spark: SparkSession, source: Source, newest: int | None = None) -> DataFrame:
@@ -236,9 +238,9 @@ def work_item_link_groups(spark: SparkSession, source: Source) -> DataFrame:
     return links.link_groups(Estate.open(spark, source))
 
 
-def commit_link_map(spark: SparkSession, source: Source) -> DataFrame:
+def commit_link_map(spark: SparkSession, source: Source, settings: Settings = "migration") -> DataFrame:
     """The commit links of work items, their target repository, and whether the commit is there."""
-    return links.commit_links(Estate.open(spark, source))
+    return links.commit_links(Estate.open(spark, source), load_mapping(spark, settings))
 
 
 def changeset_link_map(spark: SparkSession, source: Source) -> DataFrame:

@@ -11,10 +11,15 @@ from pyspark.sql import functions as F
 from migration_lens.keys import BRANCH, LISTING_ORDER, PROJECT, REPOSITORY, WORK_ITEM
 from migration_lens.operators.dedup import first_row
 from migration_lens.operators.joins import lookup
+from migration_lens.scratch import materialize
 from migration_lens.session import apply_defaults
 from migration_lens.sources import forms, pages
 from migration_lens.sources.schemas import LANDED
 
+# The servers often leave the folder flag out. A Git item's type then decides, and a TFVC item's size.
+IS_GIT_FOLDER = "coalesce(is_folder, git_object_type <=> 'tree')"
+IS_TFVC_FOLDER = "coalesce(is_folder, size <=> 0)"
+
 
 class Estate:
     """A folder of ``<table>.parquet`` files or folders. Tables passed by name replace the folder's.
@@ -38,7 +43,7 @@ class Estate:
         return Estate(self.spark, self.folder, **{**self._tables, **tables})
 
     def within(self, scope: DataFrame, *tables: str) -> Estate:
-        """The estate with some tables narrowed to the distinct projects or repositories in ``scope``."""
+        """The estate with some tables narrowed to the keys in ``scope``, which holds each once."""
         return self.replace(**{name: lookup(self.table(name), scope, scope.columns, "semi") for name in tables})
 
     def table(self, name: str) -> DataFrame:
@@ -88,8 +93,7 @@ class Estate:
     @cached_property
     def git_items(self) -> DataFrame:
         """The files and folders of each branch; ``is_folder`` is never null."""
-        is_folder = F.expr("coalesce(is_folder, git_object_type <=> 'tree')")
-        return first_seen(self.table("git_items").withColumn("is_folder", is_folder), BRANCH, "path")
+        return first_seen(self.table("git_items").withColumn("is_folder", F.expr(IS_GIT_FOLDER)), BRANCH, "path")
 
     @cached_property
     def git_files(self) -> DataFrame:
@@ -107,9 +111,8 @@ class Estate:
 
     @cached_property
     def tfvc_items(self) -> DataFrame:
-        """The files and folders of each project. An unflagged item of size 0 counts as a folder."""
-        is_folder = F.expr("coalesce(is_folder, size <=> 0)")
-        return first_seen(self.table("tfvc_items").withColumn("is_folder", is_folder), PROJECT, "path")
+        """The files and folders of each project; ``is_folder`` is never null."""
+        return first_seen(self.table("tfvc_items").withColumn("is_folder", F.expr(IS_TFVC_FOLDER)), PROJECT, "path")
 
     @cached_property
     def tfvc_changesets(self) -> DataFrame:
@@ -120,10 +123,18 @@ class Estate:
 
         Derived columns are computed before the shuffle, so large fields travel only if they are needed.
         """
-        items = self.table("work_items").select(
-            *PROJECT, "id", "rev", *columns, *[value.alias(name) for name, value in derived.items()]
-        )
-        return first_row(items, WORK_ITEM, [F.desc("rev")])
+        wanted = [*PROJECT, "id", "rev", *columns, *[value.alias(name) for name, value in derived.items()]]
+        if "current_items" in self._tables:
+            return self._tables["current_items"].select(wanted)
+        return first_row(self.table("work_items").select(wanted), WORK_ITEM, [F.desc("rev")])
+
+    def with_only_fields(self, *names: str) -> Estate:
+        """The estate with its current items worked out once and cut down to some fields.
+
+        For plans that read the items many times; the long texts in other fields are then read only once.
+        """
+        slim = self.current_items("relations", fields=F.map_filter("fields", lambda name, _: name.isin(*names)))
+        return self.replace(current_items=materialize(slim))
 
     def _view(self, build: Callable[[DataFrame, str], DataFrame], table: str, name: str) -> DataFrame:
         key = (build.__name__, name)

@@ -67,7 +67,8 @@ def stream_commit_inventory(
         commits.add(dated.where("commit_id != ''"), batch_id)
 
     follow(estate, "git_commits", out, add_commits, files_per_batch, every)
-    return commits.read().groupBy(*REPOSITORY).agg(
+    per_repository = commits.read().groupBy(*REPOSITORY)
+    return per_repository.agg(
         F.count_distinct("commit_id").alias("commit_count"),
         F.count_distinct("branch").alias("branch_count"),
         F.count("branch").alias("branch_commit_count"),

@@ -32,6 +32,7 @@ DATES = [
     *["2024-03-10T05:30:00Z", "2024-03-10T05:30:00.5Z", "2024-03-10T05:30:00.500000Z", "2021-12-31T23:59:59.999999Z"],
     *["1969-07-20T20:17:40Z", "2023-02-30T00:00:00Z", "2023-01-01T24:00:00Z", "2023-01-01T10:00:00.1234567Z"],
     *["2023-01-01T10:00:00Z\n", "2023-01-01 10:00:00", "2023-01-01T10:00:00+01:00", "ZT", "", None],
+    *["0001-01-02T00:00:00Z", "1582-10-10T00:00:00Z", "9999-01-01T00:00:00Z"],
 ]
 NAMES = ["Ada Lund", "ada lund", "Ada Lunde", "Adé Lun", "Bo", "Ø😀", "Kit Orr", " Kit Orr", "Nobody Known"]
 IDENTITIES = [

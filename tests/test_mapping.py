@@ -129,6 +129,25 @@ def test_selections_by_project_and_id_list(spark, estate_of):
     )
 
 
+def test_commit_links_follow_the_repository_map_where_the_git_form_is_silent(spark, estate_of):
+    pair = {"server_url": "h/C", "project_name": "P", "target_url": "h/T"}
+    names = ["formed", "mapped", "neither"]
+    body = json.dumps({"value": [{"id": name, "name": name} for name in names]})
+    relations = [{"rel": "ArtifactLink", "url": f"vstfs:///Git/Commit/p%2F{name}%2Fc1"} for name in names]
+    estate = estate_of(
+        form_rows=[
+            {"row_id": 1, "form": "workitem_migration", **pair},
+            {"row_id": 2, "form": "git_migration", "repo_name": "formed", **pair},
+        ],
+        api_pages=[{"collection": "C", "project": "P", "resource": "repositories", "status": 200, "body": body}],
+        git_commits=[{"collection": "T", "project": "P", "repo": "renamed", "commit_id": "c1"}],
+        work_items=[{**item(1), "relations": relations}],
+    )
+    links = queries.commit_link_map(spark, estate, {"repository_map": {"formed": "renamed", "mapped": "renamed"}})
+    expected = [("formed", "formed", "commit missing"), ("mapped", "renamed", "ok"), ("neither", None, "unmapped")]
+    assert bag(links.select("source_repo", "target_repo", "status")) == bag(expected)
+
+
 def test_a_classic_configuration_gives_the_same_mapping_as_its_translation(spark):
     merge = {"sourceField1": "a", "sourceField2": "b", "targetField": "a", "formatExpression": "{0}{1}"}
     classic = {
