@@ -5,7 +5,7 @@ operators in ``graphs`` join up whatever crosses blocks.
 """
 
 import sys
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +38,25 @@ def in_blocks(step: BlockStep, block_rows: int) -> Callable[[Batches], Batches]:
     return run
 
 
+def in_whole_graphs(step: BlockStep, block_rows: int) -> Callable[[Batches], Batches]:
+    """Like ``in_blocks``, for rows sorted by the number ``graph``, which no block may split."""
+
+    def run(batches: Batches) -> Batches:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(piece.num_rows for piece in held) > block_rows:
+                rows = pa.concat_batches(held)
+                graphs = rows["graph"].to_numpy()
+                if last_start := int(np.searchsorted(graphs, graphs[-1])):
+                    yield step(rows.slice(0, last_start))
+                held = [rows.slice(last_start)]
+        if held:
+            yield step(pa.concat_batches(held))
+
+    return run
+
+
 def climb(block: pa.RecordBatch) -> pa.RecordBatch:
     """Follow each row's parents until a root, a loop or the edge of the block is reached."""
     vertex, parent, known = _number_vertices(block, "vertex", "parent")
@@ -84,41 +103,41 @@ def unite(block: pa.RecordBatch) -> pa.RecordBatch:
     return known.append_column("component", known["vertex"].take(by_rank[leader[place]]))
 
 
-def spread(block: pa.RecordBatch) -> pa.RecordBatch:
+def spread(block: pa.RecordBatch, with_borders: bool = False) -> pa.RecordBatch:
     """Give each vertex the least label that reaches it along this block's edges.
 
-    ``entry`` is a vertex that reaches it and that no edge of the block leads to.
+    ``with_borders`` adds where a path through the vertex comes into the block (``upstream``) and leaves
+    it (``downstream``).
     """
     source, target, known = _number_vertices(block, "source", "target")
-    count = known.num_rows
-    successors = [[] for _ in range(count)]
-    for tail, head in zip(source.tolist(), target.tolist()):
-        successors[tail].append(head)
-
-    labels = block["label"]
+    count, labels = known.num_rows, block["label"]
     sortable = pa.table({str(index): part for index, part in enumerate(_parts(labels))})
     by_label = pc.sort_indices(sortable, [(name, "ascending") for name in sortable.column_names]).to_numpy()
     labelled_rows = by_label[_mask(labels.is_valid())[by_label]]
-    entry_rows = np.flatnonzero(np.bincount(target, minlength=count)[source] == 0)
-    label_row = _flood(successors, zip(labelled_rows.tolist(), source[labelled_rows].tolist()))
-    entry_row = _flood(successors, zip(entry_rows.tolist(), target[entry_rows].tolist()))
-    return (
-        known.append_column("label", labels.take(label_row))
-        .append_column("entry", block["source"].take(entry_row))
-        .append_column("sends", pa.array(np.bincount(source, minlength=count) > 0))
-    )
-
-
-def _flood(successors: list[list[int]], starts: Iterable[tuple[int, int]]) -> pa.Array:
-    """For each vertex, the row of the first ``(row, vertex)`` start that reaches it."""
-    reached_by = [None] * len(successors)
-    for row, start in starts:
+    known = known.append_column("label", labels.take(_flood(source, target, count, labelled_rows)))
+    if not with_borders:
+        return known
+    for name, tails, heads, column in (
+        ("upstream", source, target, "source"),
+        ("downstream", target, source, "target"),
+    ):
+        border_rows = np.flatnonzero(np.bincount(heads, minlength=count)[tails] == 0)
+        known = known.append_column(name, block[column].take(_flood(tails, heads, count, border_rows)))
+    return known
+
+
+def _flood(tails: np.ndarray, heads: np.ndarray, count: int, start_rows: np.ndarray) -> pa.Array:
+    """For each vertex, the first of the edges in ``start_rows`` from which a path leads to it."""
+    by_tail = np.argsort(tails, kind="stable")
+    bounds, onward = np.searchsorted(tails[by_tail], np.arange(count + 1)).tolist(), heads[by_tail].tolist()
+    reached_by = [None] * count
+    for row, start in zip(start_rows.tolist(), heads[start_rows].tolist()):
         waiting = [start]
         while waiting:
             vertex = waiting.pop()
             if reached_by[vertex] is None:
                 reached_by[vertex] = row
-                waiting.extend(successors[vertex])
+                waiting += onward[bounds[vertex] : bounds[vertex + 1]]
     return pa.array(reached_by, pa.int64())
 
 

@@ -7,6 +7,9 @@ large one is spread over many tasks. Every pass ends in a table on shared storag
 ``scope`` names the graph that a row belongs to. It and the vertices may be scalars or flat structs.
 """
 
+import itertools
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, LongType, StructField, StructType
@@ -75,24 +78,20 @@ def spread_least_label(edges: DataFrame, seeds: DataFrame, block_rows: int = BLO
     """Carry the labels of ``(scope, vertex, label)`` along ``(scope, source, target, position)``.
 
     Returns ``(scope, vertex, label)`` with the least label that reaches each vertex, its own included.
-    ``position`` only guides speed: edges that follow each other should have similar ones. Only graphs
-    in which a label still has to cross into another block take part in the next pass.
+    A graph that is counted to fit into one block takes one pass. A larger one is cut by ``position``,
+    which only guides speed: edges that follow each other should have similar ones.
     """
-    edges = materialize(edges)
-    kind = edges.schema["source"].dataType
-    labels = materialize(seeds.groupBy(*VERTEX).agg(F.min("label").alias("label")))
-    labels = labels.withColumn("shortcut", F.lit(None).cast(kind))
-
-    settled, open_edges = [], edges
-    while True:
-        state = materialize(_spread_in_blocks(open_edges, labels, block_rows))
-        waiting = state.where("waiting").select("scope")
-        if waiting.isEmpty():
-            return union_all([*settled, state]).where("label IS NOT NULL").select(*VERTEX, "label")
-        open_scopes = waiting.distinct()
-        settled.append(lookup(state, open_scopes, ["scope"], "anti"))
-        open_edges = lookup(edges, open_scopes, ["scope"], "semi")
-        labels = materialize(_take_shortcuts(lookup(state, open_scopes, ["scope"], "semi")))
+    edges, labels = materialize(edges), materialize(_least_labels(seeds))
+    large = edges.groupBy("scope").count().where(F.col("count") > block_rows)
+    largest = large.agg(F.max("count")).first()[0]
+    if largest is None:
+        return _spread_within_blocks(edges, labels, block_rows)
+    large = materialize(large.select("scope"))
+    small_part, large_part = (
+        [lookup(rows, large, ["scope"], how) for rows in (edges, labels)] for how in ("anti", "semi")
+    )
+    spread = _spread_across_blocks(*large_part, block_rows, sweep=largest.bit_length())
+    return spread.unionByName(_spread_within_blocks(*small_part, block_rows))
 
 
 def _unite_blocks(edges: DataFrame, level: int, block_rows: int) -> DataFrame:
@@ -105,31 +104,67 @@ def _unite_blocks(edges: DataFrame, level: int, block_rows: int) -> DataFrame:
     return _per_block(ordered, graph_blocks.unite, block_rows, {"vertex": kind, "component": kind})
 
 
-def _spread_in_blocks(edges: DataFrame, labels: DataFrame, block_rows: int) -> DataFrame:
-    """One pass. A vertex is ``waiting`` if some block sent on less than the best that it received."""
-    kind = edges.schema["source"].dataType
-    result = {"vertex": kind, "label": labels.schema["label"].dataType, "entry": kind, "sends": BooleanType()}
-    carrying = lookup(edges, labels.selectExpr("scope", "vertex AS source", "label"), ["scope", "source"], "left")
-    ordered = _neighbours_together(carrying, "position", "source", "target").drop("position")
-    return (
-        union_all([_per_block(ordered, graph_blocks.spread, block_rows, result), labels])
-        .groupBy(*VERTEX)
-        .agg(
-            F.min("label").alias("label"),
-            F.expr("coalesce(min(shortcut), min(entry)) AS shortcut"),
-            F.expr(
-                "min(label) IS NOT NULL AND (bool_or(sends AND label IS NULL)"
-                " OR max(label) FILTER (WHERE sends) > min(label)) AS waiting"
-            ),
+def _spread_within_blocks(edges: DataFrame, labels: DataFrame, block_rows: int) -> DataFrame:
+    carrying = _with_source_label(edges.drop("position"), labels).withColumn("graph", F.xxhash64("scope"))
+    step = graph_blocks.in_whole_graphs(graph_blocks.spread, block_rows)
+    spread = carrying.repartition("graph").sortWithinPartitions("graph").mapInArrow(step, labels.schema)
+    return _least_labels(spread.where("label IS NOT NULL").unionByName(labels))
+
+
+def _spread_across_blocks(edges: DataFrame, labels: DataFrame, block_rows: int, sweep: int) -> DataFrame:
+    """Spread within blocks until no label improves, and let labels leap ahead between the passes.
+
+    The leaps double in length for ``sweep`` passes and then start short again, for labels that have only
+    just turned into a side branch.
+    """
+    kind = labels.schema["vertex"].dataType
+    result = {"vertex": kind, "label": labels.schema["label"].dataType, "upstream": kind, "downstream": kind}
+    step = partial(graph_blocks.spread, with_borders=True)
+    for number in itertools.count():
+        ordered = _neighbours_together(_with_source_label(edges, labels), "position", "source", "target")
+        found = _per_block(ordered.drop("position"), step, block_rows, result).withColumn("fresh", F.lit(True))
+        leaps = "fresh" if number % sweep == 0 else "fresh IS NULL"
+        state = materialize(
+            union_all([found, labels])
+            .groupBy("vertex", "scope")
+            .agg(
+                F.expr("min(label) AS label"),
+                F.expr("NOT min(label) <=> min(label) FILTER (WHERE fresh IS NULL) AS improved"),
+                F.expr(f"min(upstream) FILTER (WHERE {leaps}) AS upstream"),
+                F.expr(f"min(downstream) FILTER (WHERE {leaps}) AS downstream"),
+            )
         )
-    )
+        if state.where("improved").isEmpty():
+            return state.where("label IS NOT NULL").select(*VERTEX, "label")
+        labels = materialize(_leap(state))
+
 
+def _leap(state: DataFrame) -> DataFrame:
+    """Fetch each vertex's label from upstream, send it downstream, and double both distances.
 
-def _take_shortcuts(state: DataFrame) -> DataFrame:
-    """Pull labels from a vertex upstream whose distance doubles with each pass."""
-    upstream = state.selectExpr("scope", "vertex AS shortcut", "label AS offered", "shortcut AS further")
-    joined = lookup(state, upstream, ["scope", "shortcut"], "left")
-    return joined.selectExpr(*VERTEX, "least(label, offered) AS label", "further AS shortcut")
+    Fetching suits graphs that fan out from one start, sending those that run together into one end.
+    """
+    above = state.selectExpr("scope", "vertex AS upstream", "label", "upstream AS further")
+    below = state.selectExpr("scope", "vertex AS downstream", "downstream AS further")
+    fetched = lookup(state.select(*VERTEX, "upstream"), above, ["scope", "upstream"])
+    extended = lookup(state.select(*VERTEX, "downstream"), below, ["scope", "downstream"])
+    news = [
+        state.select(*VERTEX, "label"),
+        state.where("downstream IS NOT NULL").selectExpr("scope", "downstream AS vertex", "label"),
+        fetched.selectExpr(*VERTEX, "label", "further AS upstream"),
+        extended.selectExpr(*VERTEX, "further AS downstream"),
+    ]
+    least = [F.min(name).alias(name) for name in ("label", "upstream", "downstream")]
+    return union_all(news).groupBy("vertex", "scope").agg(*least)
+
+
+def _with_source_label(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    known = labels.where("label IS NOT NULL").selectExpr("scope", "vertex AS source", "label")
+    return lookup(edges, known, ["scope", "source"], "left")
+
+
+def _least_labels(labels: DataFrame) -> DataFrame:
+    return labels.groupBy("vertex", "scope").agg(F.min("label").alias("label")).select(*VERTEX, "label")
 
 
 def _neighbours_together(rows: DataFrame, *order: str) -> DataFrame:
