@@ -24,6 +24,9 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
 }
 
+# In Python these may be left out to work in scratch space, which a command would lose as it ends.
+FOLDERS = {"output": "where the job writes its tables", "store": "where the sheets are staged"}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Returns 0, or 2 if the input was refused or a strict validation failed."""
@@ -55,7 +58,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("source", help="the folder that holds the landed tables")
         command.add_argument("--form", help="a .csv, .json or .parquet form to use instead of form_rows")
-        command.add_argument("--form-name", choices=REQUIRED, help="which form that file is, if it does not say")
+        command.add_argument("--form-name", metavar="NAME", help=f"which form that file is: {', '.join(REQUIRED)}")
         command.add_argument("--save", metavar="FOLDER", help="write the returned rows as a table")
         command.add_argument("--save-format", choices=FORMAT_OPTIONS, default="parquet")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to print")
@@ -71,5 +74,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     accepted = annotation.__args__ if isinstance(annotation, UnionType) else (annotation,)
     if annotation is bool:
         command.add_argument(flag, action="store_true")
+    elif parameter.name in FOLDERS:
+        command.add_argument(flag, required=True, metavar="FOLDER", help=FOLDERS[parameter.name])
     elif kind := next((kind for kind in (int, float, str) if kind in accepted), None):
         command.add_argument(flag, type=kind, default=parameter.default, help="default: %(default)s")

@@ -45,7 +45,7 @@ def lies_in(path: ColumnLike, folder: ColumnLike) -> Column:
 
 def relative_to(path: ColumnLike, prefix: ColumnLike) -> Column:
     """The rest of a path after its prefix, without leading slashes."""
-    return F.ltrim(F.substr(path, F.length(prefix) + 1), F.lit("/"))
+    return F.regexp_replace(F.substr(path, F.length(prefix) + 1), "^/+", "")
 
 
 def project_root(project: ColumnLike) -> Column:
@@ -54,7 +54,7 @@ def project_root(project: ColumnLike) -> Column:
 
 
 def clean_url(url: ColumnLike) -> Column:
-    return F.rtrim(trim(url), F.lit("/"))
+    return F.regexp_replace(trim(url), r"/+\z", "")
 
 
 def without_scheme(url: ColumnLike) -> Column:

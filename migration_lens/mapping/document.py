@@ -46,6 +46,16 @@ class Mapping:
 
     Every map reads the input item, never another map's result. Where several set one field the last
     wins, and tags are appended in the order of their maps.
+
+    Attributes:
+        select: which items the job acts on.
+        clean: what is done to every source value before any map reads it.
+        field_maps: the rules for single fields and tags, in order.
+        type_map: source work-item type -> target type; other types stay.
+        areas, iterations: the rules and filters for the two kinds of node path.
+        user_fields: the identity fields whose people the user-map form translates.
+        repository_map: source repository name -> target name, for commit links.
+        max_revisions: how many of an item's highest revisions move with it; 0 means all.
     """
 
     select: Selection = Selection()

@@ -30,7 +30,9 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], salts: i
     tasks = shuffle_partitions(left)
     dealt = left.withColumn("_salt", F.pmod(F.hash(*left.columns), F.lit(salts)))
     copied = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return dealt.repartition(tasks, *salted_keys).join(copied, salted_keys).drop("_salt")
+    # Both sides are spread, since either may turn out to be the one that Spark broadcasts.
+    dealt, copied = (side.repartition(tasks, *salted_keys) for side in (dealt, copied))
+    return dealt.join(copied, salted_keys).drop("_salt")
 
 
 def prefix_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], text: str, prefix: str) -> DataFrame:

@@ -18,6 +18,11 @@ def file_system(spark: SparkSession, path: str) -> tuple:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = file_system(spark, path)
+    return system.exists(location)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may go without naming one."""
     context = spark.sparkContext

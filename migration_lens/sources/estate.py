@@ -8,10 +8,11 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from migration_lens.errors import InputError
 from migration_lens.keys import BRANCH, LISTING_ORDER, PROJECT, REPOSITORY, WORK_ITEM
 from migration_lens.operators.dedup import first_row
 from migration_lens.operators.joins import lookup
-from migration_lens.scratch import materialize
+from migration_lens.scratch import exists, materialize
 from migration_lens.session import apply_defaults
 from migration_lens.sources import forms, pages
 from migration_lens.sources.schemas import LANDED
@@ -50,6 +51,8 @@ class Estate:
         """A table as it was landed."""
         if name not in self._tables:
             path = f"{self.folder}/{name}.parquet"
+            if not exists(self.spark, path):
+                raise InputError(f"the estate has no table {path}")
             if name == "form_rows":
                 self._tables[name] = forms.read_form(self.spark, path)
             else:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from migration_lens.errors import InputError
 from migration_lens.functions.text import folder_label
-from migration_lens.scratch import file_system
+from migration_lens.scratch import exists, file_system
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -101,7 +101,9 @@ class Table:
         return f"{self.path}/v{number:06d}{suffix}"
 
     def write(self, rows: DataFrame, layout: Layout | None = None) -> "Table":
-        """Replace the table's rows."""
+        """Replace the table's rows. In CSV, arrays, maps and structs are written as JSON text."""
+        if self.file_format == "csv":
+            rows = rows.withColumns({name: F.to_json(name) for name, kind in rows.dtypes if kind.endswith(">")})
         folder = self.next_folder()
         self._save(rows, folder, layout)
         self.schema = rows.schema
@@ -142,10 +144,7 @@ class Table:
         return sorted(filter(None, found), key=lambda version: int(version["number"]), reverse=True)
 
     def _complete_versions(self) -> Iterator[re.Match]:
-        for version in self._versions():
-            system, marker = file_system(self.spark, f"{self._folder(version)}/_SUCCESS")
-            if system.exists(marker):
-                yield version
+        return (version for version in self._versions() if exists(self.spark, f"{self._folder(version)}/_SUCCESS"))
 
     def _has_folders(self, folder: str) -> bool:
         system, location = file_system(self.spark, folder)

@@ -65,7 +65,9 @@ def test_a_large_manifest_is_split_into_requests_of_bounded_size(spark, odd_esta
 
 def test_paths_that_cannot_be_files_are_set_aside(spark, odd_estate, tmp_path):
     exported = tfvc.tfvc_file_tree_scan(spark, odd_estate, tmp_path).count()
-    assert exported == sum(path.is_file() for path in (tmp_path / "tree").rglob("*"))
+    tree = tmp_path / "tree" / "v000001"
+    assert exported == sum(path.is_file() for path in (tree / "files").rglob("*"))
+    assert (tree / "_SUCCESS").exists() and not list((tree / "_incoming").iterdir())
     obstacles = Counter(row["obstacle"] for row in records(stored(spark, tmp_path / "set_aside")))
     assert obstacles.keys() == {"control character", "unsafe name", "name too long", "also a folder"}
     assert exported + obstacles.total() == defined(odd_estate, "tfvc_migration_job").num_rows

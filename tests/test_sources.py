@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from migration_lens import Estate
 from migration_lens.errors import InputError, MissingColumns
 from migration_lens.scratch import materialize, shared_folder
 from migration_lens.sources import file_tree, forms, pages
@@ -138,3 +139,13 @@ def test_a_long_sheet_is_written_in_parts(spark, tmp_path):
     assert len(parts) >= 3
     assert {part[0] for part in parts} == {'"Row (no.)"'}
     assert [int(line) for part in parts for line in part[1:]] == list(range(3, 25_000))
+
+
+def test_arrays_reach_csv_as_json(spark, tmp_path):
+    Table(spark, str(tmp_path), "csv").write(frame(spark, "name string, branches array<string>", [(" a\nb", ["x,y"])]))
+    assert bag(stored(spark, tmp_path, "csv")) == bag([(" a\nb", '["x,y"]')])
+
+
+def test_a_missing_table_is_named(spark, tmp_path):
+    with pytest.raises(InputError, match="no table .*git_refs.parquet"):
+        Estate(spark, str(tmp_path)).table("git_refs")

@@ -1,6 +1,8 @@
 """The streaming jobs end at the same result whatever the order, batching and restarts."""
 
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
@@ -47,3 +49,23 @@ def test_every_page_is_landed_or_quarantined(spark, odd_estate, tmp_path):
     assert bag(stored(spark, tmp_path / "elements").select(places)) == bag(defined(odd_estate, "listed").select(places))
     pages = pq.read_metadata(f"{odd_estate}/api_pages.parquet").num_rows
     assert stored(spark, tmp_path / "quarantined_pages").count() == pages - defined(odd_estate, "good_pages").num_rows
+
+
+def test_a_watching_stream_takes_up_files_that_arrive_while_it_runs(spark, odd_estate, tmp_path):
+    landing, commits = tmp_path / "tfvc_changes.parquet", tmp_path / "output" / "checkpoint" / "commits"
+    landing.mkdir()
+    rows = pq.read_table(f"{odd_estate}/tfvc_changes.parquet")
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        running = pool.submit(jobs.stream_tfvc_snapshot, spark, tmp_path, tmp_path / "output", every="1 second")
+        try:
+            for number, part in enumerate([rows.slice(500), rows.slice(0, 500)]):
+                pq.write_table(part, landing / "_arriving")
+                (landing / "_arriving").rename(landing / f"{number}.parquet")
+                deadline = time.monotonic() + 120
+                while not (commits / str(number)).exists():
+                    assert time.monotonic() < deadline and not running.done()
+                    time.sleep(0.1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert bag(running.result()) == bag(defined(odd_estate, "stream_tfvc_snapshot"))
