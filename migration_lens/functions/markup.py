@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from migration_lens.functions.text import ColumnLike, as_column
 
+# A link whose text stays on one line, and any tag.
 LINK = r"<a [^>]*>([^\n]*?)</a>"
 TAG = r"<[^<]+?>"
 

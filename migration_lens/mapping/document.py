@@ -48,6 +48,7 @@ class Mapping:
     wins, and tags are appended in the order of their maps.
 
     Attributes:
+        description: what the document is for; it has no effect.
         select: which items the job acts on.
         clean: what is done to every source value before any map reads it.
         field_maps: the rules for single fields and tags, in order.
@@ -58,6 +59,7 @@ class Mapping:
         max_revisions: how many of an item's highest revisions move with it; 0 means all.
     """
 
+    description: str = option(default="", repr=False, compare=False)
     select: Selection = Selection()
     clean: Cleaning = Cleaning()
     field_maps: tuple[FieldMap, ...] = ()

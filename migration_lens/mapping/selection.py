@@ -43,6 +43,7 @@ class Selection:
         return or_default(reduce(operator.and_, tests), False) if tests else F.lit(True)
 
 
+# The usual selections. Open items leave out the types that belong to testing and feedback.
 STOCK_SELECTIONS = {
     "open": Selection(
         blank_fields=(CLOSED_DATE,),

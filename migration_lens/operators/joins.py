@@ -41,7 +41,7 @@ def prefix_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], text: st
     Each text is cut at the prefix lengths that occur for its key, so the work per row is bounded by the
     length of the text and not by the number of prefixes.
     """
-    return lookup(_cut(rows, table, keys, text, prefix), table, [*keys, prefix])
+    return lookup(_cut(rows, table, keys, text, prefix).drop("_cut"), table, [*keys, prefix])
 
 
 def with_prefixes(rows: DataFrame, table: DataFrame, keys: Sequence[str], text: str, prefix: str) -> DataFrame:
@@ -51,7 +51,9 @@ def with_prefixes(rows: DataFrame, table: DataFrame, keys: Sequence[str], text:
     """
     known = table.select(*keys, prefix, F.col(prefix).alias("_found"))
     probed = lookup(_cut(rows, table, keys, text, prefix), known, [*keys, prefix], "left")
-    return probed.groupBy(*rows.columns).agg(F.collect_list("_found").alias("prefixes"))
+    # Of the cuts that found nothing, one is enough to keep the row.
+    kept = probed.where("_found IS NOT NULL OR coalesce(_cut, 0) = 0")
+    return kept.groupBy(*rows.columns).agg(F.collect_list("_found").alias("prefixes"))
 
 
 def substring_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], text: str, part: str) -> DataFrame:
@@ -83,5 +85,5 @@ def _lengths(table: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
 def _cut(rows: DataFrame, table: DataFrame, keys: Sequence[str], text: str, prefix: str) -> DataFrame:
     sized = lookup(rows, _lengths(table, keys, prefix), keys, "left")
     fitting = F.filter("_lengths", lambda size: size <= F.length(text))
-    cut = sized.withColumn("_length", F.explode_outer(fitting)).withColumn(prefix, F.left(text, "_length"))
-    return cut.drop("_lengths", "_length")
+    cuts = sized.select(*rows.columns, F.posexplode_outer(fitting).alias("_cut", "_length"))
+    return cuts.withColumn(prefix, F.left(text, "_length")).drop("_length")

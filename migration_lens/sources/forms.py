@@ -30,6 +30,7 @@ CELLS = (
 )
 SCHEMA = {"row_id": "bigint", "form": "string", **dict.fromkeys(CELLS, "string")}
 
+# The cells that a row of each form must fill, and those that it may.
 REQUIRED = {
     "collection_scope": ("server_url",),
     "git_scope": ("server_url",),

@@ -15,7 +15,7 @@ from migration_lens.functions.text import folder_label
 from migration_lens.scratch import scratch_folder
 from migration_lens.session import concurrently
 from migration_lens.sources.file_tree import write_csv_sheets
-from migration_lens.sources.tables import BatchTable, Layout, Merge, Table
+from migration_lens.sources.tables import BatchTable, Layout, Table
 
 RUN_ID_FORMAT = "%Y%m%d%H%M%S"
 
@@ -40,8 +40,8 @@ class Output:
     def table(self, name: str, file_format: str = "parquet") -> Table:
         return Table(self.spark, f"{self.folder}/{name}", file_format)
 
-    def batch_table(self, name: str, merge: Merge | None = None) -> BatchTable:
-        return BatchTable(self.spark, f"{self.folder}/{name}", merge)
+    def batch_table(self, name: str) -> BatchTable:
+        return BatchTable(self.spark, f"{self.folder}/{name}")
 
     def write(self, **tables: DataFrame | Sheet) -> dict[str, Table]:
         """Replace several tables at once."""

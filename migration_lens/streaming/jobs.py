@@ -11,8 +11,7 @@ from migration_lens.functions.dates import instant
 from migration_lens.functions.fields import display_name, field
 from migration_lens.functions.json_values import is_object
 from migration_lens.functions.paths import swap_root
-from migration_lens.keys import BRANCH, LISTING_ORDER, PROJECT, REPOSITORY, TARGET_PROJECT, WORK_ITEM
-from migration_lens.operators.dedup import first_row
+from migration_lens.keys import BRANCH, LISTING_ORDER, PROJECT, REPOSITORY, TARGET_PROJECT
 from migration_lens.operators.joins import lookup
 from migration_lens.plans.crawl import health
 from migration_lens.plans.reconciliation import contents
@@ -21,9 +20,10 @@ from migration_lens.plans.work_items.mapped import with_target_user
 from migration_lens.scratch import materialize, staged
 from migration_lens.session import concurrently
 from migration_lens.sources import pages
-from migration_lens.sources.estate import Estate, Source, first_seen
+from migration_lens.sources.estate import Estate, Source
 from migration_lens.sources.output import Output
 from migration_lens.streaming.arrivals import follow
+from migration_lens.streaming.tables import live_table
 
 
 def stream_page_landing(
@@ -35,11 +35,11 @@ def stream_page_landing(
 ) -> DataFrame:
     """Land the elements of arriving pages, quarantine bad pages, and keep hourly figures on the crawl."""
     estate, out = Estate.open(spark, source), Output(spark, output)
-    figures = out.batch_table("hourly_figures", health.hourly_figures)
+    figures = live_table(spark, out.folder, "hourly_figures")
     feeds = {
         figures: health.page_figures,
-        out.batch_table("elements"): _elements_as_text,
-        out.batch_table("quarantined_pages"): pages.bad_pages,
+        live_table(spark, out.folder, "elements"): _elements_as_text,
+        live_table(spark, out.folder, "quarantined_pages"): pages.bad_pages,
     }
 
     def land(batch: DataFrame, batch_id: int) -> None:
@@ -58,8 +58,7 @@ def stream_commit_inventory(
 ) -> DataFrame:
     """Keep each commit of each branch once while overlapping pages arrive, and sum them up per repository."""
     estate, out = Estate.open(spark, source), Output(spark, output)
-    span = (F.min("first_commit_at").alias("first_commit_at"), F.max("last_commit_at").alias("last_commit_at"))
-    commits = out.batch_table("branch_commits", lambda rows: rows.groupBy(*BRANCH, "commit_id").agg(*span))
+    commits = live_table(spark, out.folder, "branch_commits")
 
     def add_commits(batch: DataFrame, batch_id: int) -> None:
         authored = instant("author.date")
@@ -72,7 +71,8 @@ def stream_commit_inventory(
         F.count_distinct("commit_id").alias("commit_count"),
         F.count_distinct("branch").alias("branch_count"),
         F.count("branch").alias("branch_commit_count"),
-        *span,
+        F.min("first_commit_at").alias("first_commit_at"),
+        F.max("last_commit_at").alias("last_commit_at"),
     )
 
 
@@ -85,8 +85,7 @@ def stream_tfvc_snapshot(
 ) -> DataFrame:
     """Keep the newest content of every path. A delete stays as a marker, so no late change revives it."""
     estate, out = Estate.open(spark, source), Output(spark, output)
-    newest_first = [F.desc("changeset_id"), F.desc("ordinal")]
-    snapshot = out.batch_table("snapshot", lambda rows: first_row(rows, ["collection", "path"], newest_first))
+    snapshot = live_table(spark, out.folder, "snapshot")
 
     def apply_changes(batch: DataFrame, batch_id: int) -> None:
         changes = batch.withColumn("deleted", is_removal("change_type")).where("deleted OR content IS NOT NULL")
@@ -113,9 +112,8 @@ def stream_work_item_sync(
     """Keep each paired work item on the target at the highest revision that has arrived."""
     estate, out = Estate.open(spark, source), Output(spark, output)
     pairs = estate.pairs("workitem_migration").select(*PROJECT, *TARGET_PROJECT)
-    target = out.batch_table("target_items", _highest_revisions)
-    # Only unseen revisions are added, so compacting this table has nothing to reduce.
-    seen = out.batch_table("revisions_seen", lambda rows: rows)
+    target = live_table(spark, out.folder, "target_items")
+    seen = live_table(spark, out.folder, "revisions_seen")
 
     def apply_revisions(batch: DataFrame, batch_id: int) -> None:
         slim = batch.select(
@@ -149,7 +147,7 @@ def stream_reconciliation(
     """Keep a verdict per repository pair while the refs of both sides are still being fetched."""
     estate, out = Estate.open(spark, source), Output(spark, output)
     pairs = materialize(estate.pairs("git_migration"))
-    refs = out.batch_table("refs", lambda rows: first_seen(rows, REPOSITORY, "name"))
+    refs = live_table(spark, out.folder, "refs")
     status, is_current = out.table("status"), False
 
     def update_status(batch: DataFrame, batch_id: int) -> None:
@@ -184,11 +182,3 @@ def _as_target_items(revisions: DataFrame, user_map: DataFrame) -> DataFrame:
         F.expr("target_user AS assignee"),
         F.expr("1L AS revisions_seen"),
     )
-
-
-def _highest_revisions(items: DataFrame) -> DataFrame:
-    values = [name for name in items.columns if name not in (*WORK_ITEM, "revisions_seen")]
-    merged = items.groupBy(*WORK_ITEM).agg(
-        F.max_by(F.struct(*values), "rev").alias("highest"), F.sum("revisions_seen").alias("revisions_seen")
-    )
-    return merged.select(*WORK_ITEM, "highest.*", "revisions_seen")

@@ -1,0 +1,46 @@
+"""The tables that the streaming jobs keep, and how the batches of each one merge."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from migration_lens.keys import BRANCH, REPOSITORY, WORK_ITEM
+from migration_lens.operators.dedup import first_row
+from migration_lens.plans.crawl.health import hourly_figures
+from migration_lens.sources.estate import first_seen
+from migration_lens.sources.tables import BatchTable, Merge
+
+
+def live_table(spark: SparkSession, output: str, name: str) -> BatchTable:
+    """A table in the output folder of a streaming job. It can be read while the job runs."""
+    return BatchTable(spark, f"{output}/{name}", MERGES[name])
+
+
+def _each_commit_once(commits: DataFrame) -> DataFrame:
+    return commits.groupBy(*BRANCH, "commit_id").agg(
+        F.min("first_commit_at").alias("first_commit_at"), F.max("last_commit_at").alias("last_commit_at")
+    )
+
+
+def _newest_changes(changes: DataFrame) -> DataFrame:
+    return first_row(changes, ["collection", "path"], [F.desc("changeset_id"), F.desc("ordinal")])
+
+
+def _highest_revisions(items: DataFrame) -> DataFrame:
+    values = [name for name in items.columns if name not in (*WORK_ITEM, "revisions_seen")]
+    merged = items.groupBy(*WORK_ITEM).agg(
+        F.max_by(F.struct(*values), "rev").alias("highest"), F.sum("revisions_seen").alias("revisions_seen")
+    )
+    return merged.select(*WORK_ITEM, "highest.*", "revisions_seen")
+
+
+MERGES: dict[str, Merge | None] = {
+    "elements": None,
+    "quarantined_pages": None,
+    "hourly_figures": hourly_figures,
+    "branch_commits": _each_commit_once,
+    "snapshot": _newest_changes,
+    "target_items": _highest_revisions,
+    # Only unseen revisions are added, so compacting this table has nothing to reduce.
+    "revisions_seen": lambda revisions: revisions,
+    "refs": lambda refs: first_seen(refs, REPOSITORY, "name"),
+}

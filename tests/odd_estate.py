@@ -114,7 +114,7 @@ class _Maker(random.Random):
         return list({tuple(row[key] for key in keys): row for row in (make() for _ in range(count))}.values())
 
     def url(self, collection):
-        return self.pick("https://one.example/tfs/", "http://two.example:8080/", "hosted.example/", "") + collection
+        return self.pick("https://one.example/scm/", "http://two.example:8080/", "hosted.example/", "") + collection
 
     def form_rows(self):
         def row(row_id):

@@ -98,7 +98,9 @@ def test_batches_count_once_across_compactions(spark, tmp_path):
 def test_files_come_back_from_a_tree_unchanged(spark, tmp_path):
     names = [".hidden", "_x/.a.crc", "a/b/c/d/e:f.gz", "a/é %41 [*]", *[f"wide/{n}/f" for n in range(8)]]
     files = [(name, name.encode() * index) for index, name in enumerate(names)]
-    root = file_tree.write_tree(frame(spark, "path string, content binary", files), str(tmp_path / "my tree"))
+    # The second write stands for tasks that run again after their executor was lost.
+    for _ in range(2):
+        root = file_tree.write_tree(frame(spark, "path string, content binary", files), str(tmp_path / "my tree"))
     assert (Path(root) / names[2]).read_bytes() == files[2][1]
     assert bag(file_tree.scan_tree(spark, root, entries_per_walk=3)) == bag(files)
 

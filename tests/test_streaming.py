@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from migration_lens.streaming import jobs
+from migration_lens.streaming.tables import live_table
 from tests.support import bag, defined, stored
 
 STREAMS = {
@@ -42,6 +43,17 @@ def test_restarts_and_a_replayed_batch_change_nothing(spark, odd_estate, tmp_pat
     assert bag(job(spark, source, output, files_per_batch=1)) == bag(defined(odd_estate, job.__name__))
 
 
+def test_the_commit_table_holds_each_commit_of_a_branch_once(spark, odd_estate, tmp_path):
+    landing = tmp_path / "git_commits.parquet"
+    landing.mkdir()
+    for name in ("first.parquet", "again.parquet"):
+        shutil.copy(f"{odd_estate}/git_commits.parquet", landing / name)
+    jobs.stream_commit_inventory(spark, tmp_path, tmp_path / "output", files_per_batch=1)
+    commits = live_table(spark, tmp_path / "output", "branch_commits").read().where("branch IS NOT NULL")
+    key = ["collection", "project", "repo", "branch", "commit_id"]
+    assert bag(commits.select(key)) == bag(defined(odd_estate, "seen_commits").select(key))
+
+
 def test_every_page_is_landed_or_quarantined(spark, odd_estate, tmp_path):
     for _ in range(2):
         jobs.stream_page_landing(spark, odd_estate, tmp_path)
