@@ -60,17 +60,12 @@ def resume_points(tokens: DataFrame) -> DataFrame:
 def page_figures(api_pages: DataFrame) -> DataFrame:
     """What each page adds to the figures of its hour."""
     objects = F.array_size(F.filter(page_entries(), is_object))
-    answered = F.equal_null("status", F.lit(200))
-    return api_pages.select(
-        "collection", "resource", hour_start(
-            "fetched_at"
-        ).alias("hour_start"), answered.alias("answered"), objects.alias("objects")
-    ).selectExpr(
+    return api_pages.withColumns({"hour_start": hour_start("fetched_at"), "objects": objects}).selectExpr(
         *HOUR_KEY,
         "1L AS page_count",
         "bigint(objects IS NOT NULL) AS good",
-        "bigint(answered AND objects IS NULL) AS malformed",
-        "bigint(NOT answered) AS failed",
+        "bigint(status <=> 200 AND objects IS NULL) AS malformed",
+        "bigint(NOT status <=> 200) AS failed",
         "coalesce(objects, 0L) AS element_count",
     )
 

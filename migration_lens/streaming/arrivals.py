@@ -4,6 +4,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from migration_lens.errors import InputError
+from migration_lens.scratch import exists, file_system
 from migration_lens.sources.estate import Estate
 from migration_lens.sources.output import Output
 from migration_lens.sources.schemas import LANDED
@@ -33,10 +35,19 @@ def follow(
     arriving = reader.parquet(f"{estate.folder}/{{{table}.parquet}}")
     query = (
         arriving.writeStream.foreachBatch(lambda batch, batch_id: handle(batch, batch_id + 1))
-        .option("checkpointLocation", f"{out.folder}/checkpoint")
+        .option("checkpointLocation", _checkpoint(out, table))
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .start()
     )
     query.awaitTermination()
     if not any(progress.numInputRows for progress in query.recentProgress):
         handle(estate.table(table).limit(0), 0)
+
+
+def _checkpoint(out: Output, table: str) -> str:
+    """A new checkpoint numbers its batches anew, and tables from before would take them for repeats."""
+    checkpoint = f"{out.folder}/checkpoint/{table}"
+    system, folder = file_system(out.spark, out.folder)
+    if not exists(out.spark, checkpoint) and system.exists(folder) and len(system.listStatus(folder)):
+        raise InputError(f"{out.folder} is not empty and holds no checkpoint of this stream")
+    return checkpoint

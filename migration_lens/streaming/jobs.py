@@ -96,9 +96,12 @@ def stream_tfvc_snapshot(
 
     follow(estate, "tfvc_changes", out, apply_changes, files_per_batch, every)
     return snapshot.read().select(
-        "collection", "path", "changeset_id", "deleted", size_of("content").alias("size_bytes"), F.sha2(
-            "content", 256
-        ).alias("sha256")
+        "collection",
+        "path",
+        "changeset_id",
+        "deleted",
+        size_of("content").alias("size_bytes"),
+        F.sha2("content", 256).alias("sha256"),
     )
 
 

@@ -38,7 +38,7 @@ def test_restarts_and_a_replayed_batch_change_nothing(spark, odd_estate, tmp_pat
     job(spark, source, output, files_per_batch=1)
     # Without its commit record, Spark hands the last batch over a second time.
     for name in ("1", ".1.crc"):
-        (output / "checkpoint" / "commits" / name).unlink()
+        (output / "checkpoint" / table / "commits" / name).unlink()
     arrive(1)
     assert bag(job(spark, source, output, files_per_batch=1)) == bag(defined(odd_estate, job.__name__))
 
@@ -54,6 +54,12 @@ def test_the_commit_table_holds_each_commit_of_a_branch_once(spark, odd_estate,
     assert bag(commits.select(key)) == bag(defined(odd_estate, "seen_commits").select(key))
 
 
+def test_tables_without_their_checkpoint_are_refused(spark, odd_estate, tmp_path):
+    (tmp_path / "snapshot").mkdir()
+    with pytest.raises(InputError, match="no checkpoint"):
+        jobs.stream_tfvc_snapshot(spark, odd_estate, tmp_path)
+
+
 def test_every_page_is_landed_or_quarantined(spark, odd_estate, tmp_path):
     for _ in range(2):
         jobs.stream_page_landing(spark, odd_estate, tmp_path)
@@ -64,7 +70,8 @@ def test_every_page_is_landed_or_quarantined(spark, odd_estate, tmp_path):
 
 
 def test_a_watching_stream_takes_up_files_that_arrive_while_it_runs(spark, odd_estate, tmp_path):
-    landing, commits = tmp_path / "tfvc_changes.parquet", tmp_path / "output" / "checkpoint" / "commits"
+    landing = tmp_path / "tfvc_changes.parquet"
+    commits = tmp_path / "output" / "checkpoint" / "tfvc_changes" / "commits"
     landing.mkdir()
     rows = pq.read_table(f"{odd_estate}/tfvc_changes.parquet")
     with ThreadPoolExecutor(max_workers=1) as pool:
