@@ -1,6 +1,13 @@
 """Spark jobs that inventory, move and reconcile a source-control and work-item estate."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from migration_lens.session import build_session
 from migration_lens.sources.estate import Estate
 
 __all__ = ["Estate", "build_session"]
+
+# Tasks receive the package's functions with the job, so executors need no copy of it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

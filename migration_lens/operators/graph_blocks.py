@@ -4,16 +4,11 @@ A block is any bounded slice of the input. No step assumes that a block holds a
 operators in ``graphs`` join up whatever crosses blocks.
 """
 
-import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
-
-# Tasks receive these functions with the job, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Batches = Iterator[pa.RecordBatch]
 BlockStep = Callable[[pa.RecordBatch], pa.RecordBatch]
@@ -38,25 +33,6 @@ def in_blocks(step: BlockStep, block_rows: int) -> Callable[[Batches], Batches]:
     return run
 
 
-def in_whole_graphs(step: BlockStep, block_rows: int) -> Callable[[Batches], Batches]:
-    """Like ``in_blocks``, for rows sorted by the number ``graph``, which no block may split."""
-
-    def run(batches: Batches) -> Batches:
-        held = []
-        for batch in batches:
-            held.append(batch)
-            if sum(piece.num_rows for piece in held) > block_rows:
-                rows = pa.concat_batches(held)
-                graphs = rows["graph"].to_numpy()
-                if last_start := int(np.searchsorted(graphs, graphs[-1])):
-                    yield step(rows.slice(0, last_start))
-                held = [rows.slice(last_start)]
-        if held:
-            yield step(pa.concat_batches(held))
-
-    return run
-
-
 def climb(block: pa.RecordBatch) -> pa.RecordBatch:
     """Follow each row's parents until a root, a loop or the edge of the block is reached."""
     vertex, parent, known = _number_vertices(block, "vertex", "parent")
@@ -92,22 +68,25 @@ def unite(block: pa.RecordBatch) -> pa.RecordBatch:
     rank[high], rank[low] = block["high_rank"].to_numpy(), block["low_rank"].to_numpy()
     by_rank = np.argsort(rank, kind="stable")
     place = np.argsort(by_rank)
+    leader = least_connected(place[high], place[low], known.num_rows)
+    return known.append_column("component", known["vertex"].take(by_rank[leader[place]]))
+
 
-    leader = np.arange(known.num_rows)
-    one, other = place[high], place[low]
+def least_connected(one: np.ndarray, other: np.ndarray, count: int) -> np.ndarray:
+    """For each of the vertices 0 to ``count`` - 1, the least vertex that the edges connect it with."""
+    leader = np.arange(count)
     while (one != other).any():
         np.minimum.at(leader, np.maximum(one, other), np.minimum(one, other))
         while (leader != leader[leader]).any():
             leader = leader[leader]
         one, other = leader[one], leader[other]
-    return known.append_column("component", known["vertex"].take(by_rank[leader[place]]))
+    return leader
 
 
-def spread(block: pa.RecordBatch, with_borders: bool = False) -> pa.RecordBatch:
-    """Give each vertex the least label that reaches it along this block's edges.
+def spread(block: pa.RecordBatch) -> pa.RecordBatch:
+    """Give each vertex the least label that it has or that reaches it along this block's edges.
 
-    ``with_borders`` adds where a path through the vertex comes into the block (``upstream``) and leaves
-    it (``downstream``).
+    Adds where a path through the vertex comes into the block (``upstream``) and leaves it (``downstream``).
     """
     source, target, known = _number_vertices(block, "source", "target")
     count, labels = known.num_rows, block["label"]
@@ -115,8 +94,6 @@ def spread(block: pa.RecordBatch, with_borders: bool = False) -> pa.RecordBatch:
     by_label = pc.sort_indices(sortable, [(name, "ascending") for name in sortable.column_names]).to_numpy()
     labelled_rows = by_label[_mask(labels.is_valid())[by_label]]
     known = known.append_column("label", labels.take(_flood(source, target, count, labelled_rows)))
-    if not with_borders:
-        return known
     for name, tails, heads, column in (
         ("upstream", source, target, "source"),
         ("downstream", target, source, "target"),
@@ -127,18 +104,30 @@ def spread(block: pa.RecordBatch, with_borders: bool = False) -> pa.RecordBatch:
 
 
 def _flood(tails: np.ndarray, heads: np.ndarray, count: int, start_rows: np.ndarray) -> pa.Array:
-    """For each vertex, the first of the edges in ``start_rows`` from which a path leads to it."""
-    by_tail = np.argsort(tails, kind="stable")
-    bounds, onward = np.searchsorted(tails[by_tail], np.arange(count + 1)).tolist(), heads[by_tail].tolist()
-    reached_by = [None] * count
-    for row, start in zip(start_rows.tolist(), heads[start_rows].tolist()):
-        waiting = [start]
-        while waiting:
-            vertex = waiting.pop()
-            if reached_by[vertex] is None:
-                reached_by[vertex] = row
-                waiting += onward[bounds[vertex] : bounds[vertex + 1]]
-    return pa.array(reached_by, pa.int64())
+    """For each vertex, the first of the edges in ``start_rows`` from whose tail a path leads to it.
+
+    A sweep crosses every edge once, and then runs down and up the longest chains known so far by doubling.
+    """
+    unreached = len(start_rows)
+    first = np.full(count, unreached)
+    np.minimum.at(first, tails[start_rows], np.arange(unreached))
+    ahead = behind = np.zeros(count, np.int64)
+    while (first[tails] < first[heads]).any():
+        np.minimum.at(first, heads, first[tails])
+        down, ahead = _step_to_longest(tails, heads, ahead)
+        up, behind = _step_to_longest(heads, tails, behind)
+        for _ in range(count.bit_length()):
+            fetched = np.minimum(first, first[up])
+            np.minimum.at(fetched, down, first)
+            first, ahead, down, behind, up = fetched, ahead + ahead[down], down[down], behind + behind[up], up[up]
+    return pa.array(start_rows).take(pa.array(first, mask=first == unreached))
+
+
+def _step_to_longest(tails: np.ndarray, heads: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each vertex's neighbour with the greatest of ``lengths``, or itself, and the steps that lead there."""
+    best = np.full(len(lengths), -1)
+    np.maximum.at(best, tails, lengths[heads] * len(lengths) + heads)
+    return np.where(best < 0, np.arange(len(lengths)), best % len(lengths)), (best >= 0).astype(np.int64)
 
 
 def _number_vertices(block: pa.RecordBatch, first: str, second: str) -> tuple[np.ndarray, np.ndarray, pa.RecordBatch]:

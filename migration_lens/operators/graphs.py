@@ -2,12 +2,14 @@
 
 Each operator sorts its edges so that neighbours tend to lie together, settles what it can inside
 bounded blocks, and then repeats joins over what crosses blocks. A small graph is done in one pass; a
-large one is spread over many tasks. Every pass ends in a table on shared storage.
+large one is spread over many tasks. Every pass ends in a table on shared storage, which is freed once
+a later pass has superseded it.
 
 ``scope`` names the graph that a row belongs to. It and the vertices may be scalars or flat structs.
 """
 
 import itertools
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -16,7 +18,7 @@ from pyspark.sql.types import BooleanType, DataType, LongType, StructField, Stru
 
 from migration_lens.operators import graph_blocks
 from migration_lens.operators.joins import lookup, union_all
-from migration_lens.scratch import materialize
+from migration_lens.scratch import Workspace
 
 BLOCK_ROWS = 250_000
 VERTEX = ("scope", "vertex")
@@ -28,26 +30,28 @@ def follow_to_root(vertices: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFra
     Every parent must itself be a vertex. Adds ``root`` and ``depth``, which are null
     where the walk never ends. The distance covered doubles with each pass.
     """
-    vertices = materialize(vertices.select(*VERTEX, "parent"))
+    space = Workspace(vertices.sparkSession)
+    vertices = space.hold(vertices.select(*VERTEX, "parent"))
     kind = vertices.schema["vertex"].dataType
     result = {"vertex": kind, "parent": kind, "root": kind, "depth": LongType(), "done": BooleanType()}
-    walks = materialize(_per_block(_neighbours_together(vertices, "vertex"), graph_blocks.climb, block_rows, result))
+    ordered = _neighbours_together(vertices, _blocks(vertices, block_rows), "vertex")
+    walks = space.hold(_per_block(ordered, graph_blocks.climb, block_rows, result))
+    space.free(vertices)
 
-    finished, open_before = [], None
+    open_before = None
     while True:
-        finished.append(walks.where("done"))
-        walking = walks.where("NOT done")
+        finished, walking = walks.where("done"), walks.where("NOT done")
         open_now = walking.count()
         # Of the walks that can end, the shortest does so in every pass. The rest are in loops.
         if open_now in (0, open_before):
-            return union_all([*finished, walking.drop("root", "depth")]).drop("done")
-        open_before = open_now
-        onward = union_all([*finished, walking]).selectExpr(
-            "scope", "vertex AS reached", "root", "depth AS further", "done"
-        )
+            return union_all([finished, walking.drop("root", "depth")]).drop("done")
+        onward = walks.selectExpr("scope", "vertex AS reached", "root", "depth AS further", "done")
         so_far = walking.selectExpr(*VERTEX, "parent", "root AS reached", "depth")
-        joined = lookup(so_far, onward, ["scope", "reached"])
-        walks = materialize(joined.selectExpr(*VERTEX, "parent", "root", "depth + further AS depth", "done"))
+        longer = lookup(so_far, onward, ["scope", "reached"]).selectExpr(
+            *VERTEX, "parent", "root", "depth + further AS depth", "done"
+        )
+        superseded, walks, open_before = walks, space.hold(finished.unionByName(longer)), open_now
+        space.free(superseded)
 
 
 def connected_components(edges: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -57,16 +61,22 @@ def connected_components(edges: DataFrame, block_rows: int = BLOCK_ROWS) -> Data
     Each level contracts what is connected within blocks. Ranking vertices by a fresh hash makes the
     graph shrink by a constant factor per level even when the blocks connect little.
     """
+    space = Workspace(edges.sparkSession)
     levels = []
-    edges = materialize(edges)
-    while not levels or not edges.isEmpty():
-        pieces = materialize(_unite_blocks(edges, len(levels), block_rows))
-        chosen = pieces.groupBy(*VERTEX).agg(F.min("component").alias("one"), F.count("*").alias("blocks"))
+    edges = space.hold(edges)
+    while True:
+        blocks = _blocks(edges, block_rows)
+        pieces = space.hold(_unite_blocks(edges, len(levels), blocks, block_rows))
+        space.free(edges)
+        if blocks == 1:
+            break
+        chosen = space.hold(pieces.groupBy(*VERTEX).agg(F.min("component").alias("one"), F.count("*").alias("blocks")))
         levels.append(chosen.selectExpr(*VERTEX, "one AS component"))
         touching = lookup(pieces, chosen.where("blocks > 1"), VERTEX).where("component != one")
-        edges = materialize(touching.selectExpr("scope", "one", "component AS other").distinct())
+        edges = space.hold(touching.selectExpr("scope", "one", "component AS other").distinct())
+        space.free(pieces)
 
-    components = levels.pop()
+    components = pieces
     for level in reversed(levels):
         merged = components.selectExpr("scope", "vertex AS component", "component AS merged")
         joined = lookup(level, merged, ["scope", "component"], "left")
@@ -78,65 +88,55 @@ def spread_least_label(edges: DataFrame, seeds: DataFrame, block_rows: int = BLO
     """Carry the labels of ``(scope, vertex, label)`` along ``(scope, source, target, position)``.
 
     Returns ``(scope, vertex, label)`` with the least label that reaches each vertex, its own included.
-    A graph that is counted to fit into one block takes one pass. A larger one is cut by ``position``,
-    which only guides speed: edges that follow each other should have similar ones.
+    Edges are cut into blocks by ``position``, which only guides speed: edges that follow each other
+    should have similar ones.
+
+    Labels spread within blocks until all blocks that share a vertex agree on its label, which takes at
+    most one pass more than a label's way changes blocks. Between the passes labels leap ahead. The leaps
+    double in length and then start short again, for labels that have only just turned into a side branch.
     """
-    edges, labels = materialize(edges), materialize(_least_labels(seeds))
-    large = edges.groupBy("scope").count().where(F.col("count") > block_rows)
-    largest = large.agg(F.max("count")).first()[0]
-    if largest is None:
-        return _spread_within_blocks(edges, labels, block_rows)
-    large = materialize(large.select("scope"))
-    small_part, large_part = (
-        [lookup(rows, large, ["scope"], how) for rows in (edges, labels)] for how in ("anti", "semi")
-    )
-    spread = _spread_across_blocks(*large_part, block_rows, sweep=largest.bit_length())
-    return spread.unionByName(_spread_within_blocks(*small_part, block_rows))
+    space = Workspace(edges.sparkSession)
+    edges, labels = space.hold(edges), space.hold(_least_labels(seeds))
+    blocks = _blocks(edges, block_rows)
+    sweep = (blocks * block_rows).bit_length()
+    kind = labels.schema["vertex"].dataType
+    result = {"vertex": kind, "label": labels.schema["label"].dataType, "upstream": kind, "downstream": kind}
+    for number in itertools.count():
+        ordered = _neighbours_together(_with_source_label(edges, labels), blocks, "position", "source", "target")
+        found = _per_block(ordered.drop("position"), graph_blocks.spread, block_rows, result)
+        state = space.hold(_reconcile_blocks(found, labels, restart_leaps=number % sweep == 0))
+        space.free(labels)
+        if state.where("disputed").isEmpty():
+            space.free(edges)
+            return state.where("label IS NOT NULL").select(*VERTEX, "label")
+        labels = space.hold(_leap(state))
+        space.free(state)
 
 
-def _unite_blocks(edges: DataFrame, level: int, block_rows: int) -> DataFrame:
+def _unite_blocks(edges: DataFrame, level: int, blocks: int, block_rows: int) -> DataFrame:
     ends = [F.struct(F.xxhash64(end, F.lit(level)).alias("rank"), F.col(end).alias("id")) for end in ("one", "other")]
     ranked = edges.select("scope", F.greatest(*ends).alias("high"), F.least(*ends).alias("low")).selectExpr(
         "scope", "high.id AS high", "low.id AS low", "high.rank AS high_rank", "low.rank AS low_rank"
     )
     kind = edges.schema["one"].dataType
-    ordered = _neighbours_together(ranked, "high", "low")
+    ordered = _neighbours_together(ranked, blocks, "high", "low")
     return _per_block(ordered, graph_blocks.unite, block_rows, {"vertex": kind, "component": kind})
 
 
-def _spread_within_blocks(edges: DataFrame, labels: DataFrame, block_rows: int) -> DataFrame:
-    carrying = _with_source_label(edges.drop("position"), labels).withColumn("graph", F.xxhash64("scope"))
-    step = graph_blocks.in_whole_graphs(graph_blocks.spread, block_rows)
-    spread = carrying.repartition("graph").sortWithinPartitions("graph").mapInArrow(step, labels.schema)
-    return _least_labels(spread.where("label IS NOT NULL").unionByName(labels))
-
-
-def _spread_across_blocks(edges: DataFrame, labels: DataFrame, block_rows: int, sweep: int) -> DataFrame:
-    """Spread within blocks until no label improves, and let labels leap ahead between the passes.
-
-    The leaps double in length for ``sweep`` passes and then start short again, for labels that have only
-    just turned into a side branch.
-    """
-    kind = labels.schema["vertex"].dataType
-    result = {"vertex": kind, "label": labels.schema["label"].dataType, "upstream": kind, "downstream": kind}
-    step = partial(graph_blocks.spread, with_borders=True)
-    for number in itertools.count():
-        ordered = _neighbours_together(_with_source_label(edges, labels), "position", "source", "target")
-        found = _per_block(ordered.drop("position"), step, block_rows, result).withColumn("fresh", F.lit(True))
-        leaps = "fresh" if number % sweep == 0 else "fresh IS NULL"
-        state = materialize(
-            union_all([found, labels])
-            .groupBy("vertex", "scope")
-            .agg(
-                F.expr("min(label) AS label"),
-                F.expr("NOT min(label) <=> min(label) FILTER (WHERE fresh IS NULL) AS improved"),
-                F.expr(f"min(upstream) FILTER (WHERE {leaps}) AS upstream"),
-                F.expr(f"min(downstream) FILTER (WHERE {leaps}) AS downstream"),
-            )
+def _reconcile_blocks(found: DataFrame, labels: DataFrame, restart_leaps: bool) -> DataFrame:
+    """Each vertex's least label so far, whether some block lacks it, and the ends of its next leaps."""
+    leaps = "fresh" if restart_leaps else "fresh IS NULL"
+    worst_in_a_block = "IF(bool_or(fresh AND label IS NULL), NULL, max(label) FILTER (WHERE fresh))"
+    return (
+        union_all([found.withColumn("fresh", F.lit(True)), labels])
+        .groupBy("vertex", "scope")
+        .agg(
+            F.expr("min(label) AS label"),
+            F.expr(f"count(fresh) > 1 AND NOT min(label) <=> {worst_in_a_block} AS disputed"),
+            F.expr(f"min(upstream) FILTER (WHERE {leaps}) AS upstream"),
+            F.expr(f"min(downstream) FILTER (WHERE {leaps}) AS downstream"),
         )
-        if state.where("improved").isEmpty():
-            return state.where("label IS NOT NULL").select(*VERTEX, "label")
-        labels = materialize(_leap(state))
+    )
 
 
 def _leap(state: DataFrame) -> DataFrame:
@@ -167,9 +167,16 @@ def _least_labels(labels: DataFrame) -> DataFrame:
     return labels.groupBy("vertex", "scope").agg(F.min("label").alias("label")).select(*VERTEX, "label")
 
 
-def _neighbours_together(rows: DataFrame, *order: str) -> DataFrame:
-    """Sort by graph and ``order`` across tasks. The leading hash makes most comparisons numeric."""
-    return rows.orderBy(F.hash("scope"), "scope", *order)
+def _blocks(rows: DataFrame, block_rows: int) -> int:
+    return max(1, math.ceil(rows.count() / block_rows))
+
+
+def _neighbours_together(rows: DataFrame, blocks: int, *order: str) -> DataFrame:
+    """Sort by graph and ``order`` across tasks, of which there are no more than blocks to fill.
+
+    The leading hash makes most comparisons numeric.
+    """
+    return rows.orderBy(F.hash("scope"), "scope", *order).coalesce(blocks)
 
 
 def _per_block(

@@ -2,8 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,15 +23,18 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may go without naming one."""
+    """The folder that all executors can reach.
+
+    Only a session that runs in a single process may go without naming one. It works in the system's
+    temporary folder, where it leaves nothing behind.
+    """
     context = spark.sparkContext
     named = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if named:
         return named
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise InputError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="migration-lens-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -50,20 +52,37 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors. Unlike a row checkpoint it lets
     readers prune columns and tells the planner the true size.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return Workspace(rows.sparkSession).hold(rows)
+
+
+class Workspace:
+    """Materialized tables whose space is given back once they are superseded.
+
+    Used in a ``with`` statement, it frees all its tables when the block ends.
+    """
 
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self._folders: dict[DataFrame, str] = {}
 
-@contextmanager
-def staged(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
-    """Hold rows on shared storage, for reading in ``spark``, and free the space when the block ends."""
-    folder = scratch_folder(spark)
-    try:
+    def hold(self, rows: DataFrame) -> DataFrame:
+        """Write rows to a new scratch folder and read them from there, in this workspace's session."""
+        folder = scratch_folder(self.spark)
         rows.write.parquet(f"{folder}/rows")
-        yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")
-    finally:
-        system, location = file_system(spark, folder)
-        system.cancelDeleteOnExit(location)
-        system.delete(location, True)
+        table = self.spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+        self._folders[table] = folder
+        return table
+
+    def free(self, *tables: DataFrame) -> None:
+        """Delete those of ``tables`` that ``hold`` returned. Nothing may read them afterwards."""
+        for table in tables:
+            if folder := self._folders.pop(table, None):
+                system, location = file_system(self.spark, folder)
+                system.cancelDeleteOnExit(location)
+                system.delete(location, True)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_error: object) -> None:
+        self.free(*self._folders)

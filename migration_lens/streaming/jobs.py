@@ -17,7 +17,7 @@ from migration_lens.plans.crawl import health
 from migration_lens.plans.reconciliation import contents
 from migration_lens.plans.work_items.history import REVISION
 from migration_lens.plans.work_items.mapped import with_target_user
-from migration_lens.scratch import materialize, staged
+from migration_lens.scratch import Workspace, materialize
 from migration_lens.session import concurrently
 from migration_lens.sources import pages
 from migration_lens.sources.estate import Estate, Source
@@ -129,8 +129,8 @@ def stream_work_item_sync(
             display_name(field(fields.ASSIGNED_TO)).alias("source_user"),
         )
         # Joins run in the job's own session, where adaptive execution can split a hot project.
-        with staged(slim.distinct(), spark) as arrived:
-            fresh = lookup(arrived, pairs, PROJECT)
+        with Workspace(spark) as space:
+            fresh = lookup(space.hold(slim.distinct()), pairs, PROJECT)
             if seen.exists():
                 fresh = fresh.join(seen.read(), list(REVISION), "anti")
             target.add(_as_target_items(fresh, estate.user_map), batch_id)
@@ -158,7 +158,8 @@ def stream_reconciliation(
         nonlocal is_current
         refs.add(batch.select(*REPOSITORY, "name", *LISTING_ORDER, "object_id"), batch_id)
         if is_current:
-            with staged(batch.select(*REPOSITORY).distinct(), spark) as touched:
+            with Workspace(spark) as space:
+                touched = space.hold(batch.select(*REPOSITORY).distinct())
                 status.release_superseded()
                 status.write(contents.updated_git_refs(status.read(), refs.read(), pairs, touched))
         else:
