@@ -10,23 +10,42 @@ from pyspark.sql import functions as F
 from migration_lens.functions.text import ColumnLike, as_column
 
 # A link whose text stays on one line, and any tag.
-LINK = r"<a [^>]*>([^\n]*?)</a>"
+LINK = r"<a [^>]*+>([^\n]*?)</a>"
 TAG = r"<[^<]+?>"
+# After a link that its line does not close, no link that opens on that line can close. Stepping over
+# them all at once keeps the search linear.
+UNCLOSED_LINKS = r"(<a [^>]*+(?:>(?:[^\n]*>)?)?)"
+
+REFERENCE = re.compile(r"&(?:#([0-9]+)|#[xX]([0-9a-fA-F]+)|[A-Za-z0-9]{1,32});?")
 
 
 def plain_text(markup: ColumnLike) -> Column:
     """Decode entities, replace links by their text and delete the remaining tags."""
-    return F.regexp_replace(F.regexp_replace(decode_entities(markup), LINK, "$1"), TAG, "")
+    unlinked = F.regexp_replace(decode_entities(markup), f"{LINK}|{UNCLOSED_LINKS}", "$1$2")
+    return F.regexp_replace(unlinked, TAG, "")
 
 
 def decode_entities(markup: ColumnLike) -> Column:
     """Decode HTML5 entities. Spark has no such function, so texts with an ampersand visit Python."""
 
     @F.pandas_udf("string")
-    def unescape(texts: pd.Series) -> pd.Series:
-        # Eight digits are already beyond Unicode, and Python refuses to read thousands of them.
-        overlong = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
-        return texts.map(lambda text: html.unescape(overlong.sub(r"&#\1", text)), na_action="ignore")
+    def decoded(texts: pd.Series) -> pd.Series:
+        return texts.map(decode_references, na_action="ignore")
 
     markup = as_column(markup)
-    return F.coalesce(unescape(F.when(markup.contains("&"), markup)), markup)
+    return F.coalesce(decoded(F.when(markup.contains("&"), markup)), markup)
+
+
+def decode_references(text: str) -> str:
+    """Decode named and numeric character references in one pass, as HTML5 does in running text."""
+    return REFERENCE.sub(_referenced, text)
+
+
+def _referenced(reference: re.Match) -> str:
+    decimal, hexadecimal = reference.groups()
+    if not (decimal or hexadecimal):
+        return html.unescape(reference[0])
+    # Eight digits are already beyond Unicode, and Python refuses to read thousands of them.
+    number = int((decimal or hexadecimal).lstrip("0")[:8] or "0", 10 if decimal else 16)
+    # Python deletes control characters and non-characters, which HTML5 keeps.
+    return html.unescape(f"&#{number};") or chr(number)
