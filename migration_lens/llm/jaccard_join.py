@@ -243,7 +243,8 @@ def _classes(space: LeanWorkspace, groups: DataFrame, rule: JaccardRule) -> Data
     rough = space.hold(merge_classes(within, _open(first_tries, groups, rule)))
     contested = space.hold(_contested(probes.drop("target_id").join(rough, "set_id")))
     rest = _remaining_tries(contested).join(first_tries, first_tries.columns, "anti")
-    classes = space.hold(merge_classes(rough, _open(rest, groups, rule)))
+    known = rough.selectExpr("set_id AS one", "class_id AS other").where("one != other")
+    classes = space.hold(merge_classes(rough, known.union(_open(rest, groups, rule))))
     space.free(probes, rough, contested)
     return classes
 
@@ -268,7 +269,7 @@ def _remaining_tries(contested: DataFrame) -> DataFrame:
 
 
 def _open(tries: DataFrame, groups: DataFrame, rule: JaccardRule) -> DataFrame:
-    """The links ``(one, other)`` between class ids that the sets ``(group_id, member)`` have into ``target_id``."""
+    """Links ``(one, other)`` of set ids that join each set ``(group_id, member)`` to its like in ``target_id``."""
     threshold = rule.fraction
 
     def links(batches: Batches) -> Batches:
