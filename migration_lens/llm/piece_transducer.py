@@ -14,6 +14,7 @@ weighs its negative log probability. A BPE piece weighs one, and the filter leav
 """
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from pathlib import Path
 
@@ -61,9 +62,9 @@ def compile_model(model: ModelProto) -> "PieceTransducer":
     start = {}
     for number, (text, cost) in sorted(pieces.items(), key=lambda entry: len(entry[1][0])):
         state = start
-        for character in text[:-1]:
+        for character in reversed(text[1:]):
             state = state.setdefault(character, ({}, NO_PIECE, math.inf))[0]
-        state[text[-1]] = ({}, number, 1.0 if merges else cost)
+        state[text[0]] = ({}, number, 1.0 if merges else cost)
     numbers = {piece.piece: number for number, piece in enumerate(model.pieces)}
     return PieceTransducer(
         squeezes_spaces=model.normalizer_spec.remove_extra_whitespaces,
@@ -79,8 +80,8 @@ def compile_model(model: ModelProto) -> "PieceTransducer":
 class PieceTransducer:
     """The compiled cascade. The merge filter is too large to build, so its arcs are found when first met.
 
-    A state of ``lexicon`` maps a character to the next state, and to the id and weight of the piece that
-    ends there. Where none does, the weight is infinite.
+    The trie holds its pieces from their end. A state of ``lexicon`` maps a character to the next state,
+    and to the id and weight of the piece that starts there, if one does.
     """
 
     squeezes_spaces: bool
@@ -101,37 +102,48 @@ class PieceTransducer:
             texts = pc.if_else(pc.equal(texts, ""), texts, pc.utf8_replace_slice(texts, 0, 0, " "))
         return texts
 
-    def shortest_path(self, text: str) -> list[int]:
-        """The output of the least path through the composition of a normalised text with the cascade.
+    def shortest_paths(self, texts: Iterable[str]) -> Iterator[list[int]]:
+        """For each normalised text, the output of the least path through its composition with the cascade.
 
-        The composition has no cycles, so its arcs are relaxed in the order of the text. One state per
-        position is enough, since the filter lets only one path reach each.
+        The composition has no cycles, so its states are settled in the order of the text, each from the
+        arcs that end in it. One state per position is enough, since the filter lets only one path reach
+        each. A text takes over the states of the prefix that it shares with the text before it.
         """
-        size, lexicon, arcs = len(text), self.lexicon, self.filter_arcs
-        cost = [0.0] + [math.inf] * size
-        last = [NO_PIECE] * (size + 1)
-        for start in range(size):
-            so_far, previous, state, end = cost[start], last[start], lexicon, start
-            while end < size and (arc := state.get(text[end])):
-                state, piece, weight = arc
-                end += 1
-                if so_far + weight < cost[end]:
-                    allowed = arcs.get(previous << 32 | piece)
-                    if allowed or (allowed is None and self._add_filter_arc(previous, piece)):
-                        cost[end], last[end] = so_far + weight, piece
-            if end == start:
-                # Every path takes the fallback arc here, so it needs no weight.
-                cost[start + 1] = so_far
-
-        backwards = []
-        while size:
-            if last[size] == NO_PIECE:
-                size -= 1
-                backwards += [self.byte_ids[byte] for byte in reversed(text[size].encode())]
+        lexicon, arcs = self.lexicon, self.filter_arcs
+        cost, last, before = [0.0], [NO_PIECE], ""
+        for text in texts:
+            settled = 0
+            for own, other in zip(text, before):
+                if own != other:
+                    break
+                settled += 1
+            del cost[settled + 1 :], last[settled + 1 :]
+            for position in range(settled, len(text)):
+                best, winner, state, start = math.inf, NO_PIECE, lexicon, position
+                while start >= 0 and (arc := state.get(text[start])):
+                    state, piece, weight = arc
+                    if piece != NO_PIECE and cost[start] + weight <= best:
+                        allowed = arcs.get(last[start] << 32 | piece)
+                        if allowed or (allowed is None and self._add_filter_arc(last[start], piece)):
+                            best, winner = cost[start] + weight, piece
+                    start -= 1
+                # Where no piece ends, every path takes the fallback arc, which therefore needs no weight.
+                cost.append(cost[position] if winner == NO_PIECE else best)
+                last.append(winner)
+            before = text
+            yield self._output(text, last)
+
+    def _output(self, text: str, last: list[int]) -> list[int]:
+        ids, end = [], len(text)
+        while end:
+            if (piece := last[end]) == NO_PIECE:
+                end -= 1
+                ids += [self.byte_ids[byte] for byte in reversed(text[end].encode())]
             else:
-                backwards.append(last[size])
-                size -= len(self.spellings[last[size]])
-        return backwards[::-1]
+                end -= len(self.spellings[piece])
+                ids.append(piece)
+        ids.reverse()
+        return ids
 
     def _add_filter_arc(self, previous: int, piece: int) -> bool:
         if len(self.filter_arcs) >= REMEMBERED_ARCS:

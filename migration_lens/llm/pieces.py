@@ -67,11 +67,11 @@ def text_encoder(transducer: PieceTransducer) -> Callable[[pa.Array], pa.ListArr
         return cuts
 
     def shortest_paths(words: pa.Array) -> pa.ListArray:
-        ids, offsets = array("i"), [0]
-        for word in words.to_numpy(zero_copy_only=False):
-            ids.extend(transducer.shortest_path(word))
+        order, ids, offsets = pc.sort_indices(words).to_numpy(), array("i"), [0]
+        for path in transducer.shortest_paths(words.take(order).to_numpy(zero_copy_only=False)):
+            ids.fromlist(path)
             offsets.append(len(ids))
-        return lists_of(np.asarray(ids, np.int32), np.asarray(offsets))
+        return lists_of(np.asarray(ids, np.int32), np.asarray(offsets)).take(np.argsort(order))
 
     by_word = ChunkEncoder(word_starts, shortest_paths)
     return lambda texts: by_word(transducer.normalise(texts))
@@ -100,7 +100,7 @@ class Speller:
     """Turns lists of ids into texts.
 
     Attributes:
-        spellings: the bytes of every id, and after them those that it spells when it opens a text.
+        spellings: the bytes of every id, and after them those that it spells before a text has begun.
         opens_text: whether the text has begun after an id.
     """
 
@@ -113,8 +113,9 @@ class Speller:
         ids = lists.flatten().fill_null(self.unknown_id).to_numpy()
         ids = np.where((ids >= 0) & (ids < size), ids, self.unknown_id).astype(np.int32)
         openers = np.append(np.flatnonzero(self.opens_text[ids]), len(ids))
-        firsts = openers[np.searchsorted(openers, offsets[:-1])]
-        ids[firsts[firsts < offsets[1:]]] += size
+        begun = np.minimum(openers[np.searchsorted(openers, offsets[:-1])] + 1, offsets[1:])
+        for opening in map(slice, offsets.tolist(), begun.tolist()):
+            ids[opening] += size
         spelled = pc.binary_join(lists_of(self.spellings.take(ids), offsets), b"")
         try:
             return spelled.cast(pa.string())
