@@ -31,7 +31,9 @@ def folded_words(text: str) -> list[bytes]:
     Accents that are part of a letter stay, since they tell words apart in most languages.
     """
     plain = UNUSUAL.sub(_usual, unicodedata.normalize("NFKC", text).lower())
-    return SIGNS_IN_WORD.sub(lambda signs: signs[0].translate(SIGNS), plain).encode().translate(ASCII_FOLDING).split()
+    if any(chr(sign) in plain for sign in SIGNS):
+        plain = SIGNS_IN_WORD.sub(lambda signs: signs[0].translate(SIGNS), plain)
+    return plain.encode().translate(ASCII_FOLDING).split()
 
 
 def _usual(match: re.Match) -> str:

@@ -1,8 +1,8 @@
 """Learning a toxicity lexicon from documents that are labelled as a whole.
 
 Words and word stems are counted by label. A term enters the lexicon if it leans to toxic documents more
-than chance would let any of that many terms, and if it still does so without the documents of any one
-better term. The second test keeps out the ordinary words of a toxic text that was copied many times.
+than chance would let any of that many terms. Near copies of a toxic text share one vote, or all its
+ordinary words would look toxic too.
 """
 
 import math
@@ -19,17 +19,19 @@ from pyspark.sql import functions as F
 from migration_lens.llm.batches import bounded_slices, sliced_udf
 from migration_lens.llm.lexicon import STEM_MARK, Matcher, folded_words
 from migration_lens.llm.storage import LeanWorkspace
-from migration_lens.llm.toxicity import ToxicityModel
+from migration_lens.llm.toxicity import MATCHES, ToxicityModel
 from migration_lens.llm.training import SampleBound, Sigmoid, labelled_texts
+from migration_lens.llm.words import WHITE_SPACE_SEPARATES, Words, mix
 from migration_lens.operators.graph_blocks import Batches
 
-STEM_LETTERS = (4, 5, 6)
+STEM_LETTERS = (4, 5, 6, 7)
 # A word repeated all through one document is not that much more evidence.
 COUNTED_PER_DOCUMENT = 4
-MIN_TOXIC_SHARE = 0.8
-MIN_TOXIC_COUNT = COUNTED_PER_DOCUMENT + 1
-# The part of the required evidence that must remain without the documents of a better term.
-OWN_EVIDENCE = 1 / 3
+MIN_COUNT = COUNTED_PER_DOCUMENT + 1
+# Shares of a word's occurrences that are in toxic documents.
+MIN_TOXIC_SHARE, MAX_INNOCENT_SHARE = 0.5, 0.25
+MIN_HASHES = 9
+PADDINGS = (20, 50, 100, 200)
 
 
 def learn_toxicity(
@@ -42,22 +44,25 @@ def learn_toxicity(
     """Learn terms, weights, exceptions and scale from the ``labelled_texts`` within ``bound``.
 
     A term weighs the share of its occurrences that are in toxic documents. The exceptions are the words
-    that start with a toxic stem but were seen only in clean documents. There are at most ``max_terms`` of
-    either. Without examples of both labels the lexicon is empty, and nothing is toxic.
+    that start with a toxic stem but were seen mostly in clean documents. There are at most ``max_terms``
+    of either. Without examples of both labels the lexicon is empty, and nothing is toxic.
     """
     with LeanWorkspace(docs.sparkSession) as space:
         examples = labelled_texts(space, docs, labels, label, bound).select("text", "label")
         counted = examples.mapInArrow(_count_terms, "term string, toxic bigint, clean bigint").groupBy("term")
         counts = space.hold(counted.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
-        terms, toxic, clean = counts.agg(F.count("*"), F.sum("toxic"), F.sum("clean")).first()
-        if not (toxic and clean):
+        testable = F.count_if(F.col("toxic") + F.col("clean") >= MIN_COUNT)
+        terms, toxic, clean = counts.agg(testable, F.sum("toxic"), F.sum("clean")).first()
+        if not (terms and toxic and clean):
             return ToxicityModel({})
 
-        leaning = counts.where(f"toxic >= {MIN_TOXIC_COUNT} AND toxic >= {MIN_TOXIC_SHARE} * (toxic + clean)")
-        candidates = leaning.orderBy(F.desc("toxic"), "term").limit(max_terms).toArrow()
-        weights = _choose_terms(candidates, examples.where("label = 1"), toxic / (toxic + clean), math.log(terms))
+        leaning = counts.where(f"toxic >= {MIN_COUNT} AND toxic >= {MIN_TOXIC_SHARE} * (toxic + clean)")
+        candidates = leaning.orderBy(F.desc("toxic"), "term").limit(max_terms).toArrow().to_pydict()
+        votes = _votes(candidates["term"], examples.where("label = 1"))
+        tallies = dict(zip(candidates["term"], zip(votes, candidates["clean"])))
+        weights = _choose_terms(tallies, toxic / (toxic + clean), math.log(1 + terms))
         model = ToxicityModel(weights, _innocent_words(counts, weights, max_terms))
-        return replace(model, scale=_fit_scale(model, examples)) if weights else model
+        return _calibrated(model, examples) if weights else model
 
 
 def _count_terms(batches: Batches) -> Batches:
@@ -81,53 +86,77 @@ def _count_terms(batches: Batches) -> Batches:
                 yield counts.filter(by_label.any(axis=0))
 
 
-def _choose_terms(candidates: pa.Table, toxic_texts: DataFrame, base_rate: float, needed: float) -> dict[str, float]:
-    """Take the candidates from the best evidence down, the more specific of equals first."""
+def _votes(terms: list[str], examples: DataFrame) -> list[float]:
+    """Count the terms again, with each example divided by its number of near copies.
 
-    def evidence(toxic: int, clean: int) -> float:
+    That number is the median, over some min-hashes, of how many examples have the same one.
+    """
+
+    def describe(matcher: Matcher, texts: pa.Array) -> pa.StructArray:
+        found = [Counter(term for _, term in matcher.find(text)[1]) for text in texts.to_pylist()]
+        counted = [[term for term in own for _ in range(min(own[term], COUNTED_PER_DOCUMENT))] for own in found]
+        words = Words.of(texts, WHITE_SPACE_SEPARATES)
+        firsts, _, hashes = words.shingles(2)
+        least = np.full((MIN_HASHES, len(texts)), np.iinfo(np.int64).max)
+        for row in least:
+            hashes = mix(hashes)
+            np.minimum.at(row, words.owners[firsts], hashes.view(np.int64))
+        columns = [pa.array(lists, pa.list_(pa.int64())) for lists in (counted, least.T.tolist())]
+        return pa.StructArray.from_arrays(columns, ["terms", "min_hashes"])
+
+    kind = "struct<terms: array<bigint>, min_hashes: array<bigint>>"
+    described = sliced_udf(lambda: partial(describe, Matcher(terms)), kind, F.col("text")).alias("example")
+    found, min_hashes = examples.select(described).toArrow()["example"].combine_chunks().flatten()
+    alike = []
+    for column in min_hashes.flatten().to_numpy().reshape(-1, MIN_HASHES).T:
+        _, places, counts = np.unique(column, return_inverse=True, return_counts=True)
+        alike.append(counts[places])
+    shares = 1 / np.median(alike, axis=0)[pc.list_parent_indices(found).to_numpy()]
+    return np.bincount(found.flatten().to_numpy(), shares, len(terms)).round(6).tolist()
+
+
+def _choose_terms(tallies: dict[str, tuple[float, int]], base_rate: float, needed: float) -> dict[str, float]:
+    """Weigh the terms whose toxic and clean counts give enough evidence.
+
+    A stem must give it without its most frequent longer term, or it would only blur that one.
+    """
+
+    def evidence(toxic: float, clean: int) -> float:
         """The log-likelihood ratio of the counts' own toxic share against the base rate."""
         if toxic <= max(MIN_TOXIC_SHARE, base_rate) * (toxic + clean):
             return 0.0
         rates = ((toxic, base_rate), (clean, 1 - base_rate))
         return sum(count * math.log(count / (toxic + clean) / rate) for count, rate in rates if count)
 
-    significant = [row for row in zip(*candidates.to_pydict().values()) if evidence(*row[1:]) >= needed]
-    significant.sort(key=lambda row: (-evidence(*row[1:]), row[0].endswith(STEM_MARK), -len(row[0]), row[0]))
-    found, documents, times = _occurrences([row[0] for row in significant], toxic_texts)
-
-    weights, taken = {}, np.zeros(len(significant), bool)
-    for number, (term, toxic, clean) in enumerate(significant):
-        own = np.bincount(documents, times * (found == number))
-        better = taken[found]
-        explained = np.bincount(found[better], own[documents[better]]).max(initial=0)
-        if evidence(toxic - explained, clean) >= OWN_EVIDENCE * needed:
-            weights[term], taken[number] = toxic / (toxic + clean + 1), True
-    return weights
-
-
-def _occurrences(terms: list[str], examples: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each term in each example that has it: the term's number, the example's, and how often it counts."""
-
-    def count(matcher: Matcher, texts: pa.Array) -> pa.Array:
-        counts = [Counter(term for _, term in matcher.find(text)[1]) for text in texts.to_pylist()]
-        return pa.array(counts, pa.map_(pa.int32(), pa.int32()))
-
-    counts = sliced_udf(lambda: partial(count, Matcher(terms)), "map<int, int>", F.col("text"))
-    found = F.map_entries(counts).alias("found")
-    lists = examples.select(found).toArrow()["found"].combine_chunks()
-    numbers, times = (column.to_numpy() for column in lists.flatten().flatten())
-    return numbers, pc.list_parent_indices(lists).to_numpy(), np.minimum(times, COUNTED_PER_DOCUMENT)
+    longer = {
+        term[:size] + STEM_MARK: tallies[term]
+        for term in sorted(tallies, key=tallies.get)
+        for size in STEM_LETTERS
+        if size <= len(term) and term != term[:size] + STEM_MARK
+    }
+    return {
+        term: toxic / (toxic + clean + 1)
+        for term, (toxic, clean) in tallies.items()
+        if evidence(*np.subtract((toxic, clean), longer.get(term, 0))) >= needed
+    }
 
 
 def _innocent_words(counts: DataFrame, weights: dict[str, float], max_terms: int) -> list[str]:
     stems = [term.removesuffix(STEM_MARK) for term in weights if term.endswith(STEM_MARK)]
     starts = F.array(*[F.left("term", F.lit(size)) for size in STEM_LETTERS])
-    words = counts.where("toxic = 0").where(~F.col("term").endswith(STEM_MARK))
+    words = counts.where(f"toxic <= {MAX_INNOCENT_SHARE} * (toxic + clean)").where(~F.col("term").endswith(STEM_MARK))
     caught = words.where(F.arrays_overlap(starts, F.lit(stems).cast("array<string>")))
     return caught.orderBy(F.desc("clean"), "term").limit(max_terms).toArrow()["term"].to_pylist()
 
 
-def _fit_scale(model: ToxicityModel, examples: DataFrame) -> Sigmoid:
-    scored = examples.select(sliced_udf(model.densities, "double", F.col("text")).alias("density"), "label").toArrow()
-    scored = scored.sort_by([("density", "ascending"), ("label", "ascending")])
-    return Sigmoid.fit(scored["density"].to_numpy(), scored["label"].to_numpy())
+def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
+    """The model with the padding and scale under which its scores come nearest to the labels."""
+    matched = examples.select(sliced_udf(model.matcher, MATCHES, F.col("text")).alias("matches"), "label")
+    table = matched.select("matches.*", "label").toArrow()
+    table = table.sort_by([(name, "ascending") for name in table.column_names])
+    weight, words, labels = (column.to_numpy() for column in table.columns)
+    models = []
+    for padding in PADDINGS:
+        padded = replace(model, padding_words=padding)
+        models.append(replace(padded, scale=Sigmoid.fit(padded.density(weight, words), labels)))
+    return min(models, key=lambda each: ((each.scale(each.density(weight, words)) - labels) ** 2).sum())

@@ -15,8 +15,7 @@ from migration_lens.llm.batches import sliced_udf, whole_text
 from migration_lens.llm.lexicon import Matcher
 from migration_lens.llm.training import Sigmoid
 
-# Added to every text's words, so that one match in a text of two words is not a thousand times the usual.
-PADDING_WORDS = 20
+MATCHES = "struct<weight: double, words: double>"
 REJECT_FROM = 0.3
 
 
@@ -27,32 +26,41 @@ class ToxicityModel:
     Attributes:
         weights: words or phrases, or stems that end in ``*``, each with a weight of about 0 to 1.
         exceptions: words or phrases inside which a term does not count.
+        padding_words: added to every text's length, so that one match in a few words is not extreme.
         scale: by default, three full weights in a thousand words score 0.5.
     """
 
     weights: Mapping[str, float]
     exceptions: Sequence[str] = ()
+    padding_words: int = 20
     scale: Sigmoid = Sigmoid(slope=4.0, intercept=-5.545)
 
-    def densities(self) -> Callable[[pa.Array], pa.Array]:
-        """A function from texts to the logarithm of one plus their weight per thousand words."""
+    def matcher(self) -> Callable[[pa.Array], pa.StructArray]:
+        """A function from texts to the ``weight`` of their matches and their number of ``words``."""
         terms = sorted(self.weights, key=self.weights.get)
-        matcher = Matcher(terms, self.exceptions)
+        automaton = Matcher(terms, self.exceptions)
 
-        def density(text: str) -> float:
-            words, matches = matcher.find(text)
+        def weighed(text: str) -> tuple[float, int]:
+            words, matches = automaton.find(text)
             # Of the terms that start at one place, the heaviest counts.
-            heaviest = dict(sorted(matches)).values()
-            return 1000 * sum(self.weights[terms[term]] for term in heaviest) / (words + PADDING_WORDS)
+            return sum(self.weights[terms[term]] for term in dict(sorted(matches)).values()), words
 
-        return lambda texts: pa.array(np.log1p([density(text) for text in texts.to_pylist()]))
+        def match(texts: pa.Array) -> pa.StructArray:
+            columns = np.array([weighed(text) for text in texts.to_pylist()], float).T
+            return pa.StructArray.from_arrays(list(columns), ["weight", "words"])
+
+        return match
+
+    def density(self, weight: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """The logarithm of one plus the weight per thousand words."""
+        return np.log1p(1000 * weight / np.maximum(1, words + self.padding_words))
 
     def score(self, text: str = "text") -> Column:
         """The probability, from 0 to 1, that the whole text in that column is toxic. Null counts as empty."""
 
         def prepare() -> Callable[[pa.Array], pa.Array]:
-            densities = self.densities()
-            return lambda texts: pa.array(self.scale(densities(texts).to_numpy()))
+            match = self.matcher()
+            return lambda texts: pa.array(self.scale(self.density(*map(np.asarray, match(texts).flatten()))))
 
         return sliced_udf(prepare, "double", whole_text(text))
 
