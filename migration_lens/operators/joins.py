@@ -3,9 +3,11 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+BLOOM_WORDS = 1 << 22
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a table with few rows per key.
@@ -20,6 +22,20 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def probably_in(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose keys are in a stored ``table``, and a few more: a Bloom filter to go before a shuffle.
+
+    The filter is broadcast as at most ``BLOOM_WORDS`` words of 64 bits. For a table of more than some
+    hundred million keys it lets most rows through.
+    """
+    key_hash = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(key_hash, 18), F.lit(min(BLOOM_WORDS, 1 + table.count() // 4)))
+    bits = [F.call_function("shiftleft", F.lit(1).cast("bigint"), _bits(key_hash, start)) for start in (0, 6, 12)]
+    mask = reduce(Column.bitwiseOR, bits)
+    words = table.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_mask"))
+    return rows.join(F.broadcast(words), (word == F.col("_word")) & (mask.bitwiseAND(F.col("_mask")) == mask), "semi")
+
+
 def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], salts: int = 16) -> DataFrame:
     """An inner join whose result can be far larger than its inputs.
 
@@ -78,6 +94,10 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _bits(number: Column, start: int) -> Column:
+    return F.shiftright(number, start).bitwiseAND(63).cast("int")
+
+
 def _lengths(table: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
     return table.groupBy(*keys).agg(F.collect_set(F.length(text)).alias("_lengths"))
 
