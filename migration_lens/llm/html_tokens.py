@@ -31,8 +31,8 @@ FURNITURE_NAMES = frozenset(
     share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
 )
 HEADER_NAMES = frozenset({"header", "masthead", "topbar"})
-# How classes start that describe a wrapper's layout or topic, as in "has-sidebar".
-DESCRIBING = ("has-", "with-", "no-", "tag-", "category-")
+# The part of a class that describes a wrapper's layout or topic, as in "content-with-sidebar".
+DESCRIBING = re.compile(r"(?<![a-z])(?:has|with|without|no|tag|category)[-_]\S*")
 
 MARKUP = re.compile(
     r"""<(?:!--(?:-?>|.*?(?:--!?>|\Z))"""
@@ -168,7 +168,6 @@ class _Reader:
                 return True
             # Highlighted source code has classes such as "comment".
             if attribute in ("class", "id", "role") and not (self._open["pre"] or self._open["code"]):
-                naming = " ".join(word for word in value.split() if not word.startswith(DESCRIBING))
-                names.update(part.lower() for part in NAME_PART.findall(naming))
+                names.update(part.lower() for part in NAME_PART.findall(DESCRIBING.sub("", value)))
         is_page_header = not (names.isdisjoint(HEADER_NAMES) or self._open["article"])
         return name in FURNITURE or is_page_header or not names.isdisjoint(FURNITURE_NAMES)

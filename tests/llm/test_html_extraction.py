@@ -36,7 +36,7 @@ def test_the_best_run_against_brute_force():
         (f"<p class=cookie>{BODY * 3}<p>{BODY}<aside>{BODY * 3}</aside><div hidden>{BODY * 3}</div>", BODY),
         (f"<ul><li><a>Home</a><li><a>About us</a></ul><p>{BODY} <a>More</a></p>", f"{BODY} More"),
         (f"<form><nav>Menu</nav><article>{BODY}</article><footer>Legal</footer></form>", BODY),
-        (f"<body class=sidebar><div class='has-sidebar'><pre><i class=comment>{BODY}</i></pre>", BODY),
+        (f"<body class=sidebar><div class='page-with-ads'><pre><i class=comment>{BODY}</i></pre>", BODY),
         (f"<p>{BODY}</p><a href='cut off", BODY),
         ("<nav>Only a menu</nav>", ""),
         ("plain text", "plain text"),
