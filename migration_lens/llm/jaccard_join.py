@@ -34,7 +34,7 @@ from migration_lens.llm.classes import merge_classes
 from migration_lens.llm.storage import LeanWorkspace
 from migration_lens.llm.token_groups import CELL, GROUP, PARCEL, Columns, Group, TokenSets
 from migration_lens.operators.graph_blocks import Batches
-from migration_lens.operators.joins import lookup, salted_join
+from migration_lens.operators.joins import lookup, probably_in, salted_join
 
 # Tells the rows of the input apart even where an id is null or is used for several texts.
 ROW = ("row_high", "row_low")
@@ -138,16 +138,17 @@ def _stored_groups(space: LeanWorkspace, texts: DataFrame, sets: DataFrame, rule
     top, bottom = rule.fraction.as_integer_ratio()
     hopeful = sets.join(shared, "group_id", "left").where(f"NOT alone OR shared * {bottom} >= size * {top}")
     hopeful = space.hold(hopeful.select(*ROW, "set_id", "group_id"))
-    live = space.hold(cells.join(hopeful, "group_id", "semi").distinct())
+    live = space.hold(probably_in(cells, hopeful, ["group_id"]).distinct())
     space.free(cells)
 
     spread = live.groupBy("column").agg(F.count("*").alias("spread")).where("spread > 1")
     per_group = lookup(live, spread, ["column"]).groupBy("group_id")
-    spreads = space.hold(per_group.agg(F.collect_list(F.struct("column", "spread")).alias("cells")))
+    spreads = per_group.agg(F.collect_list(F.struct("column", "spread")).alias("cells"))
+    spreads = space.hold(spreads.join(hopeful, "group_id", "semi"))
     space.free(live)
 
-    members = lookup(texts, hopeful, ROW).select("group_id", "set_id", "text")
-    headers = spreads.selectExpr("group_id", "cells.column AS columns", "cells.spread AS spreads")
+    members = lookup(probably_in(texts, hopeful, ROW), hopeful, ROW).select("group_id", "set_id", "text")
+    headers = spreads.select("group_id", F.col("cells.column").alias("columns"), F.col("cells.spread").alias("spreads"))
     together = headers.unionByName(members, allowMissingColumns=True).repartition("group_id")
     groups = space.hold(_build_groups(together.sortWithinPartitions("group_id", "set_id"), columns, rule))
     space.free(hopeful, spreads)
@@ -281,6 +282,7 @@ def _open(tries: DataFrame, groups: DataFrame, rule: JaccardRule) -> DataFrame:
             yield pa.record_batch(list(np.concatenate(found).T), ["one", "other"])
 
     pairs = tries.distinct().groupBy("group_id", "target_id").agg(F.collect_list("member").alias("queries"))
+    groups = groups.where("size(probes) > 0")
     sources = lookup(pairs, groups.selectExpr("group_id", "group AS source"), ["group_id"])
     both = lookup(sources, groups.selectExpr("group_id AS target_id", "group AS target"), ["target_id"])
     return both.select("queries", "source", "target").mapInArrow(links, "one bigint, other bigint")
