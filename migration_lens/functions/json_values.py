@@ -1,7 +1,7 @@
 """Strict reading of JSON text inside the JVM.
 
-``from_json`` and ``get_json_object`` accept cut-off documents and turn numbers into strings. Here a
-document must be complete, and a member of another type than the declared one is null.
+Left to themselves, ``from_json`` and ``get_json_object`` accept cut-off documents and turn numbers into
+strings. Here a document must be complete, and a member of another type than the declared one is null.
 """
 
 from collections.abc import Callable
@@ -12,23 +12,30 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 
 from migration_lens.functions.text import ColumnLike
 
-_END = "end of document"
+# By default the parser calls a string of over 20 million characters, or a very long number, malformed.
+ANY_LENGTH = dict.fromkeys(("maxStringLen", "maxNumLen"), str(2**31 - 1))
+STRICT = {**ANY_LENGTH, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# A variant holds 128 MiB and can be four times its text, so a longer text may fail although it is valid.
+CERTAIN_BYTES = 32 * 2**20
 
 
 def json_member(text: ColumnLike, name: str) -> Column:
     """A member, as a variant, of the one complete JSON object that the text holds; else null.
 
-    The parser stops silently after the first value. The text is therefore read as the first entry of
-    an array whose second entry is a marker, which is found only if nothing trails the value.
+    The parser stops silently after the first value. The text is therefore read as the first entry of an
+    array whose second entry is the text's digest, which is found there only if nothing trails the value.
+    A text that fails to parse and may only be too large stops the job instead of passing as malformed.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
-    return _once(
-        wrapped,
-        lambda parsed: F.when(
-            F.try_variant_get(parsed, "$[1]", "string") == _END,
-            F.try_variant_get(parsed, f"$[0].{name}", "variant"),
-        ),
-    )
+    digest = F.md5(text)
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')), "array<variant>", STRICT)
+
+    def member(read: Column) -> Column:
+        complete = F.try_variant_get(F.get(read["entries"], 1), "$", "string") == read["digest"]
+        found = F.when(complete, F.try_variant_get(F.get(read["entries"], 0), f"$.{name}", "variant"))
+        refusal = F.format_string("a JSON text of %d bytes is malformed or too large to read", read["size"])
+        return found.when(read["size"] > CERTAIN_BYTES, F.raise_error(refusal))
+
+    return _once(F.struct(wrapped.alias("entries"), digest.alias("digest"), F.octet_length(text).alias("size")), member)
 
 
 def json_string_member(text: ColumnLike, name: str) -> Column:

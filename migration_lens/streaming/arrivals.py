@@ -12,6 +12,9 @@ from migration_lens.sources.schemas import LANDED
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+# Spark passes over files that are a week older than the newest, as copied or moved ones often are.
+ANY_AGE = "365000d"
+
 
 def follow(
     estate: Estate,
@@ -28,7 +31,7 @@ def follow(
     under the same number. Batches count from 1; if there was none, ``handle`` gets an empty batch 0, so
     that the job's tables exist.
     """
-    reader = estate.spark.readStream.schema(LANDED[table])
+    reader = estate.spark.readStream.schema(LANDED[table]).option("maxFileAge", ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # As a pattern, the path may name a single file as well as a folder.

@@ -1,6 +1,9 @@
 """Column expressions on the values where Spark's defaults differ from what is wanted."""
 
 import base64
+import random
+import re
+import time
 from datetime import UTC, datetime, timedelta
 
 import pytest
@@ -88,11 +91,22 @@ def test_plain_text(check):
         "&lt;b&gt;bold&lt;/b&gt;&nbsp;": "bold\xa0",
         '<a href="<">x\ry</a>': "x\ry",
         "&#0000000065;&#" + "9" * 5000 + ";": "A\N{REPLACEMENT CHARACTER}",
+        "&#1;&#11;&#x7F;&#xFFFF;&#xFDD0&#x81;": "\x01\x0b\x7f\uffff\ufdd0\x81",
+        "&#0;&#xD800;&#x110000;&#128;&#13;&#;&#x;&notit;": "\ufffd\ufffd\ufffd€\r&#;&#x;¬it;",
         None: None,
     }
     check(markup.plain_text, cases)
 
 
+def test_unclosed_links_are_cleaned_in_linear_time_and_like_any_others(check):
+    rng = random.Random(1)
+    scrambled = ["".join(rng.choices(["<a ", "</a>", "<", ">", "\n", "x"], k=12)) for _ in range(3000)]
+    cases = {text: re.sub("<[^<]+?>", "", re.sub("<a [^>]*>(.*?)</a>", r"\1", text)) for text in scrambled}
+    started = time.monotonic()
+    check(markup.plain_text, {**cases, "<a x>y" * 200_000: "y" * 200_000, "<a " * 400_000: "<a " * 400_000})
+    assert time.monotonic() - started < 60
+
+
 def test_every_byte_is_classified(check):
     control = {*range(7), 11, *range(14, 27), *range(28, 32), 127}
     cases = {bytes([byte]): byte in control for byte in range(256)}
