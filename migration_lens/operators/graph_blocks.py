@@ -93,24 +93,24 @@ def spread(block: pa.RecordBatch) -> pa.RecordBatch:
     sortable = pa.table({str(index): part for index, part in enumerate(_parts(labels))})
     by_label = pc.sort_indices(sortable, [(name, "ascending") for name in sortable.column_names]).to_numpy()
     labelled_rows = by_label[_mask(labels.is_valid())[by_label]]
-    known = known.append_column("label", labels.take(_flood(source, target, count, labelled_rows)))
+    known = known.append_column("label", labels.take(_flood(source, target, count, labelled_rows, source)))
     for name, tails, heads, column in (
         ("upstream", source, target, "source"),
         ("downstream", target, source, "target"),
     ):
         border_rows = np.flatnonzero(np.bincount(heads, minlength=count)[tails] == 0)
-        known = known.append_column(name, block[column].take(_flood(tails, heads, count, border_rows)))
+        known = known.append_column(name, block[column].take(_flood(tails, heads, count, border_rows, heads)))
     return known
 
 
-def _flood(tails: np.ndarray, heads: np.ndarray, count: int, start_rows: np.ndarray) -> pa.Array:
-    """For each vertex, the first of the edges in ``start_rows`` from whose tail a path leads to it.
+def _flood(tails: np.ndarray, heads: np.ndarray, count: int, start_rows: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """For each vertex, the first of the edges in ``start_rows`` from whose end in ``ends`` a path leads to it.
 
     A sweep crosses every edge once, and then runs down and up the longest chains known so far by doubling.
     """
     unreached = len(start_rows)
     first = np.full(count, unreached)
-    np.minimum.at(first, tails[start_rows], np.arange(unreached))
+    np.minimum.at(first, ends[start_rows], np.arange(unreached))
     ahead = behind = np.zeros(count, np.int64)
     while (first[tails] < first[heads]).any():
         np.minimum.at(first, heads, first[tails])

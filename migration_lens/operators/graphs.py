@@ -10,7 +10,6 @@ a later pass has superseded it.
 
 import itertools
 import math
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -91,8 +90,8 @@ def spread_least_label(edges: DataFrame, seeds: DataFrame, block_rows: int = BLO
     Edges are cut into blocks by ``position``, which only guides speed: edges that follow each other
     should have similar ones.
 
-    Labels spread within blocks until all blocks that share a vertex agree on its label, which takes at
-    most one pass more than a label's way changes blocks. Between the passes labels leap ahead. The leaps
+    Labels spread within blocks until none improves on a vertex that several blocks share, which takes at
+    most two passes more than a label's way changes blocks. Between the passes labels leap ahead. The leaps
     double in length and then start short again, for labels that have only just turned into a side branch.
     """
     space = Workspace(edges.sparkSession)
@@ -106,7 +105,7 @@ def spread_least_label(edges: DataFrame, seeds: DataFrame, block_rows: int = BLO
         found = _per_block(ordered.drop("position"), graph_blocks.spread, block_rows, result)
         state = space.hold(_reconcile_blocks(found, labels, restart_leaps=number % sweep == 0))
         space.free(labels)
-        if state.where("disputed").isEmpty():
+        if state.where("unsettled").isEmpty():
             space.free(edges)
             return state.where("label IS NOT NULL").select(*VERTEX, "label")
         labels = space.hold(_leap(state))
@@ -124,15 +123,14 @@ def _unite_blocks(edges: DataFrame, level: int, blocks: int, block_rows: int) ->
 
 
 def _reconcile_blocks(found: DataFrame, labels: DataFrame, restart_leaps: bool) -> DataFrame:
-    """Each vertex's least label so far, whether some block lacks it, and the ends of its next leaps."""
+    """Each vertex's least label so far, whether that is news to a block, and the ends of its next leaps."""
     leaps = "fresh" if restart_leaps else "fresh IS NULL"
-    worst_in_a_block = "IF(bool_or(fresh AND label IS NULL), NULL, max(label) FILTER (WHERE fresh))"
     return (
         union_all([found.withColumn("fresh", F.lit(True)), labels])
         .groupBy("vertex", "scope")
         .agg(
             F.expr("min(label) AS label"),
-            F.expr(f"count(fresh) > 1 AND NOT min(label) <=> {worst_in_a_block} AS disputed"),
+            F.expr("count(fresh) > 1 AND NOT min(label) <=> min(label) FILTER (WHERE fresh IS NULL) AS unsettled"),
             F.expr(f"min(upstream) FILTER (WHERE {leaps}) AS upstream"),
             F.expr(f"min(downstream) FILTER (WHERE {leaps}) AS downstream"),
         )

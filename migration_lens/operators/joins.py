@@ -23,7 +23,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
 
 def probably_in(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose keys are in a stored ``table``, and a few more: a Bloom filter to go before a shuffle.
+    """The ``rows`` whose keys are in ``table``, and a few more: a Bloom filter to go before a shuffle.
 
     The filter is broadcast as at most ``BLOOM_WORDS`` words of 64 bits. For a table of more than some
     hundred million keys it lets most rows through.

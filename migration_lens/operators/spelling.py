@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from migration_lens.operators.joins import lookup, shuffle_partitions
+from migration_lens.operators.joins import salted_join, shuffle_partitions
 
 MAX_EDITS = 2
 # A name has about half its length squared deletion variants, so longer names are matched by pieces.
@@ -29,7 +29,7 @@ def near_spellings(names: DataFrame, candidates: DataFrame, keys: Sequence[str])
     signatures = F.when(length <= SHORT_NAME, _deletions(candidate)).otherwise(_pieces(candidate, length, F.lit(0)))
     wanted, offered = _signed(names, "name", probes), _signed(candidates, "candidate", signatures)
     return (
-        lookup(wanted, offered, [*keys, "signature"])
+        salted_join(wanted, offered, [*keys, "signature"])
         .select(*keys, "name", "candidate", F.levenshtein(name, candidate, MAX_EDITS).alias("distance"))
         .where("distance >= 0")
         .distinct()
