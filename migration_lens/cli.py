@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from migration_lens import queries
 from migration_lens.errors import InputError
-from migration_lens.jobs import crawl, discovery, forms, git, reconciliation, tfvc, validation, work_items
+from migration_lens.jobs import crawl, discovery, forms, git, moves, reconciliation, tfvc, validation, work_items
 from migration_lens.session import build_session
 from migration_lens.sources.estate import Estate
 from migration_lens.sources.forms import REQUIRED, read_form
@@ -19,7 +19,7 @@ from migration_lens.streaming import jobs as streams
 
 COMMANDS: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in (discovery, forms, crawl, git, tfvc, work_items, validation, reconciliation, streams, queries)
+    for module in (discovery, forms, crawl, git, tfvc, moves, work_items, validation, reconciliation, streams, queries)
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
 }
@@ -57,7 +57,7 @@ def _parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(function)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("source", help="the folder that holds the landed tables")
-        command.add_argument("--form", help="a .csv, .json or .parquet form to use instead of form_rows")
+        command.add_argument("--form", help="a form file, table or folder of two sheets to use instead of form_rows")
         command.add_argument("--form-name", metavar="NAME", help=f"which form that file is: {', '.join(REQUIRED)}")
         command.add_argument("--save", metavar="FOLDER", help="write the returned rows as a table")
         command.add_argument("--save-format", choices=FORMAT_OPTIONS, default="parquet")

@@ -19,6 +19,10 @@ SHORTHANDS = {
         r"CASE WHEN regexp_full_match(@, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?Z')"
         " AND @ NOT LIKE '0000%' THEN TRY_CAST(rtrim(@, 'Z') AS TIMESTAMP) END"
     ),
+    "attachment_ids": (
+        r"""list_transform(regexp_extract_all(@, '[hH][tT][tT][pP][sS]?://[^\x00-\x20\x7F-\x{10FFFF}"''<>?#]*?"""
+        "(?i:/_apis/wit/attachments/)([A-Za-z0-9-]+)', 1), lambda found: lower(found))"
+    ),
     "text": "CASE WHEN json_type(@) = 'VARCHAR' THEN (@) ->> '$' END",
     "display_name": (
         "coalesce(CASE WHEN json_valid(@) THEN CASE WHEN json_type(@, '$.displayName') = 'VARCHAR'"
@@ -31,12 +35,12 @@ def names() -> set[str]:
     return set(_files())
 
 
-def statement(name: str) -> str:
-    """One complete statement: the named file, preceded by the files that it reads."""
+def statement(name: str, own_text: str | None = None) -> str:
+    """One complete statement: the named file, or ``own_text`` under that name, preceded by the files that it reads."""
     parts: dict[str, str] = {}
 
     def include(part: str) -> None:
-        text = _files()[part].read_text(encoding="utf-8")
+        text = own_text if own_text and part == name else _files()[part].read_text(encoding="utf-8")
         for used in re.findall(r"\b(?:FROM|JOIN) (\w+)", text):
             if used in _files() and used not in parts:
                 include(used)

@@ -75,6 +75,11 @@ def people(names: tuple[str, ...] = IDENTITY_FIELDS) -> Column:
     return F.map_filter(named, lambda _, person: person != "")
 
 
+def node_paths_by_kind() -> Column:
+    """A map from 'area' and 'iteration' to the item's path of that kind."""
+    return F.create_map(*[part for kind, name in NODE_FIELDS.items() for part in (F.lit(kind), field(name))])
+
+
 def item_links() -> Column:
     """The distinct ``(rel, linked_id)`` of the relations that point at other work items."""
     links = F.filter(

@@ -65,10 +65,20 @@ def with_scheme(url: ColumnLike) -> Column:
     return F.regexp_replace(url, "^(?!https?://)", "https://")
 
 
+def git_remote(scheme: str, url: ColumnLike, project: ColumnLike, repo: ColumnLike) -> Column:
+    return F.format_string(f"{scheme}://%s/%s/_git/%s", without_scheme(url), project, repo)
+
+
 def server_kind(url: ColumnLike, hosted_domain: str = HOSTED_DOMAIN) -> Column:
     return F.when(as_column(url).contains(hosted_domain), "organization").otherwise("collection")
 
 
+def node_lineage(node_path: ColumnLike) -> Column:
+    """An area or iteration path cut before each of its backslashes, and then the whole of it."""
+    levels = F.split(node_path, r"\\")
+    return F.transform(levels, lambda _, depth: F.array_join(F.slice(levels, 1, depth + 1), "\\"))
+
+
 def swap_root(node_path: ColumnLike, project: ColumnLike) -> Column:
     """Put an area or iteration path below another project."""
     old_root = F.substring_index(node_path, "\\", 1)

@@ -10,7 +10,7 @@ from migration_lens.sources.pages import bad_pages
 from migration_lens.sources.schemas import ELEMENTS
 from migration_lens.sources.tables import Layout
 
-BY_RESOURCE = Layout("resource", sorted_by=("collection", "project"))
+BY_RESOURCE = Layout(("resource",), sorted_by=("collection", "project"))
 
 
 def page_landing_job(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

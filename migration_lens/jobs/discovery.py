@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from migration_lens.functions.paths import server_kind
+from migration_lens.functions.paths import HOSTED_DOMAIN, server_kind
 from migration_lens.functions.text import or_default
 from migration_lens.jobs import headings
 from migration_lens.keys import PROJECT, REPOSITORY
@@ -19,14 +19,17 @@ from migration_lens.scratch import materialize
 from migration_lens.sources.estate import Estate, Source
 from migration_lens.sources.output import Report, Sheet
 from migration_lens.sources.pages import bad_pages
-from migration_lens.sources.tables import BY_COLLECTION, BY_PROJECT, BY_REPOSITORY
+from migration_lens.sources.tables import BY_COLLECTION, BY_PROJECT, BY_REPOSITORY, Layout
+
+SHEET_PER_PROJECT = Layout(("collection", "project_name"), ("repository_name", "branch_name"))
+SHEET_PER_BRANCH = Layout((*PROJECT, "branch"), ("file_path",))
 
 
 def collection_discovery_job(
     spark: SparkSession, source: Source, output: str | None = None, run_id: str | None = None
 ) -> DataFrame:
     """Write an inventory of branches per collection, with a sheet for each project, and return its rows."""
-    estate, report = Estate.open(spark, source), Report(spark, output, run_id)
+    estate, report = Estate.open(spark, source), Report(spark, "collection", output, run_id)
     listings = estate.table("api_pages").where("resource IN ('projects', 'repositories', 'tfvc_branches')")
     collections = estate.accepted("collection_scope").select("collection").distinct()
     inventory = report.write(
@@ -34,20 +37,29 @@ def collection_discovery_job(
         rejected_form_rows=estate.rejected("collection_scope"),
         bad_pages=lookup(bad_pages(listings), collections, ["collection"], "semi"),
     )["inventory"].read()
-    report.write_sheets("collections", inventory, ["collection", "project_name"], headings.INVENTORY)
+    report.write_sheets("collections", inventory, SHEET_PER_PROJECT, headings.INVENTORY)
     return inventory
 
 
 def git_discovery_job(
-    spark: SparkSession, source: Source, output: str | None = None, run_id: str | None = None, csv: bool = False
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    run_id: str | None = None,
+    csv: bool = False,
+    hosted_domain: str = HOSTED_DOMAIN,
 ) -> DataFrame:
-    """Write the files, commits and tags of each repository in scope, and return what was written of each."""
-    estate, report = Estate.open(spark, source), Report(spark, output, run_id, csv)
+    """Write the files, commits and tags of each repository in scope, and return what was written of each.
+
+    The summary calls a server an organization if its address contains ``hosted_domain``.
+    """
+    estate, report = Estate.open(spark, source), Report(spark, "git", output, run_id, csv)
     scope = _publish_scope(report, estate, "git_scope", expansion.git_scope(estate))
 
     def on_wanted_branches(rows: DataFrame) -> DataFrame:
-        listed = lookup(rows, scope.select(*REPOSITORY, "branches"), REPOSITORY)
-        return listed.where("size(branches) = 0 OR array_contains(branches, branch)").drop("branches")
+        wanted = scope.select(F.struct(*REPOSITORY).alias("repository"), F.explode_outer("branches").alias("wanted"))
+        matches = (F.struct(*REPOSITORY) == F.col("repository")) & F.expr("wanted IS NULL OR wanted = branch")
+        return rows.join(wanted, matches, "semi")
 
     # Commits of all branches are kept, because commit counts and tags belong to the whole repository.
     scoped = estate.within(scope.select(*REPOSITORY), "git_commits", "git_refs")
@@ -64,7 +76,7 @@ def git_discovery_job(
             "The files, commits and tags of repository %s in project %s of %s %s.",
             "repo",
             "project",
-            server_kind("server_url"),
+            server_kind("server_url", hosted_domain),
             "collection",
         ),
         given=F.format_string("Server URL: %s, Project Name: %s, Repository Name: %s", "server_url", "project", "repo"),
@@ -91,7 +103,7 @@ def tfvc_discovery_job(
 
     With ``boundary`` a branch holds only what lies in its own folder, so ``Main`` does not take ``Main2``.
     """
-    estate, report = Estate.open(spark, source), Report(spark, output, run_id, csv)
+    estate, report = Estate.open(spark, source), Report(spark, "tfvc", output, run_id, csv)
     scope = _publish_projects(report, estate, "tfvc_scope")
     projects = scope.select(*PROJECT)
     scoped = estate.within(projects, "api_pages", "tfvc_items", "tfvc_changesets")
@@ -105,7 +117,7 @@ def tfvc_discovery_job(
         shelvesets=Sheet(shelvesets, BY_COLLECTION, headings.TFVC_SHELVESETS),
     )
     files = written["all_files"].read()
-    report.write_sheets("branches", _branch_sheets(files), [*PROJECT, "branch"], headings.TFVC_FILES)
+    report.write_sheets("branches", _branch_sheets(files), SHEET_PER_BRANCH, headings.TFVC_FILES)
 
     summary = report.summary(
         projects,
@@ -128,10 +140,18 @@ def tfvc_discovery_job(
 
 
 def work_item_discovery_job(
-    spark: SparkSession, source: Source, output: str | None = None, run_id: str | None = None, csv: bool = False
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    run_id: str | None = None,
+    csv: bool = False,
+    hosted_domain: str = HOSTED_DOMAIN,
 ) -> DataFrame:
-    """Write the work items of each project in scope, and return their counts by type."""
-    estate, report = Estate.open(spark, source), Report(spark, output, run_id, csv)
+    """Write the work items of each project in scope, and return their counts by type.
+
+    The summary calls a server an organization if its address contains ``hosted_domain``.
+    """
+    estate, report = Estate.open(spark, source), Report(spark, "work-item", output, run_id, csv)
     scope = _publish_projects(report, estate, "workitem_scope")
     sheet = item_sheets.items(estate, scope.select(*PROJECT))
     items = report.write(work_items=Sheet(sheet, BY_PROJECT, headings.WORK_ITEMS))["work_items"].read()
@@ -142,7 +162,7 @@ def work_item_discovery_job(
         PROJECT,
         title=F.format_string("Project %s work items Report.", "project"),
         purpose=F.format_string(
-            "The work items of project %s of %s %s.", "project", server_kind("server_url"), "collection"
+            "The work items of project %s of %s %s.", "project", server_kind("server_url", hosted_domain), "collection"
         ),
     )
     return report.write(

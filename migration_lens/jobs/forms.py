@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from migration_lens.errors import InputError
-from migration_lens.plans.scope import expansion, processes
+from migration_lens.plans.scope import expansion, processes, split_form
 from migration_lens.scratch import materialize
 from migration_lens.sources.estate import Estate, Source
-from migration_lens.sources.forms import checked_rows
+from migration_lens.sources.forms import checked_rows, first_entries, read_split_form, rejected_rows
 from migration_lens.sources.output import Output, Sheet
 
 SHOWN_CELLS = ("server_url", "project_name", "repo_name", "branch_name", "target_url", "target_project")
@@ -23,6 +23,25 @@ def form_validation(spark: SparkSession, source: Source, output: str | None = No
     return rows.select("row_id", "form", "status", "missing", *SHOWN_CELLS)
 
 
+def two_sheet_form_job(
+    spark: SparkSession, source: Source, output: str | None = None, kind: str = "git_migration"
+) -> DataFrame:
+    """Turn the source and the target sheet of a Git or TFVC form into the table ``pairs``, without tokens.
+
+    The source is the folder that holds the two sheets. The migration jobs take ``pairs`` as their form.
+    Returns what became of each line.
+    """
+    if kind not in ("git_migration", "tfvc_migration"):
+        raise InputError("the kind of the form must be git_migration or tfvc_migration")
+    rows = materialize(read_split_form(spark, Estate.open(spark, source).folder, kind))
+    pairs = first_entries(rows, kind).withColumnsRenamed({"project": "project_name", "repo": "repo_name"})
+    Output(spark, output).write(
+        pairs=pairs.withColumn("form", F.lit(kind)),
+        rejected_lines=rejected_rows(rows, kind).join(rows.select("row_id", "lacking_sheet"), "row_id"),
+    )
+    return split_form.line_outcomes(rows, kind)
+
+
 def git_scope(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Expand the Git form into repositories and branches, as a table and as nested JSON documents."""
     estate, out = Estate.open(spark, source), Output(spark, output)

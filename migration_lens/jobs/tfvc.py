@@ -13,7 +13,7 @@ from migration_lens.scratch import materialize
 from migration_lens.sources import file_tree
 from migration_lens.sources.estate import Estate, Source
 from migration_lens.sources.output import Output, Sheet
-from migration_lens.sources.tables import BY_PROJECT
+from migration_lens.sources.tables import BY_PROJECT, FORMAT_OPTIONS
 
 
 def tfvc_migration_job(
@@ -53,7 +53,7 @@ def tfvc_manifest_json(
     bodies = requests.select(_pair_folder().alias("pair"), "changes", "comment")
     bodies.write.partitionBy("pair").json(folder, ignoreNullFields=True)
 
-    stored = spark.read.json(folder, f"{replay.REQUEST_SCHEMA}, pair string", mode="FAILFAST")
+    stored = spark.read.options(**FORMAT_OPTIONS["json"]).json(folder, f"{replay.REQUEST_SCHEMA}, pair string")
     totals = replay.request_totals(stored, ["pair"])
     return _pair_folders(estate).join(totals, "pair").drop("pair")
 

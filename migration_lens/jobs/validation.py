@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from migration_lens.errors import ValidationFailed
+from migration_lens.mapping.document import MAX_ATTACHMENT_BYTES
 from migration_lens.plans.work_items import type_model, validation
+from migration_lens.plans.work_items.attachments import attached_files
 from migration_lens.scratch import materialize
 from migration_lens.sources.estate import Estate, Source
 from migration_lens.sources.output import Output
@@ -18,15 +20,15 @@ def validate_reflected_field(spark: SparkSession, source: Source, strict: bool =
 
 
 def validate_attachments(
-    spark: SparkSession, source: Source, output: str | None = None, max_bytes: int = validation.MAX_ATTACHMENT_BYTES
+    spark: SparkSession, source: Source, output: str | None = None, max_bytes: int = MAX_ATTACHMENT_BYTES
 ) -> DataFrame:
     """Write the attachments that can be moved, and quarantine those that are too large or of unknown size."""
-    found = materialize(validation.attachments(Estate.open(spark, source), max_bytes))
+    found = materialize(attached_files(Estate.open(spark, source), max_bytes))
     Output(spark, output).write(
         accepted=found.where("status = 'ok'").drop("status"),
         quarantined=found.where("status != 'ok'").withColumnRenamed("status", "reason"),
     )
-    return found.drop("project")
+    return found.drop("project", "attachment_id")
 
 
 def work_item_type_suggestion(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Jobs that move work items to their target, or edit them where they are."""
+"""Jobs that map work items, mend their links, or edit them where they are."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,36 +7,10 @@ from migration_lens.functions import fields
 from migration_lens.functions.fields import field
 from migration_lens.keys import PROJECT
 from migration_lens.mapping import Settings, load_mapping
-from migration_lens.plans.work_items import edits, links, mapped, migration, validation
-from migration_lens.plans.work_items.history import REVISION
+from migration_lens.plans.work_items import attachments, edits, links, mapped
 from migration_lens.plans.work_items.links import TARGET_LINK
-from migration_lens.scratch import materialize
 from migration_lens.sources.estate import Estate, Source
 from migration_lens.sources.output import Output
-from migration_lens.sources.tables import BatchTable
-
-
-def work_item_migration_job(
-    spark: SparkSession, source: Source, output: str | None = None, settings: Settings = "migration"
-) -> DataFrame:
-    """Move the items that have no copy yet into the table ``target_items``, and return all it holds.
-
-    A pair whose target lacks the marker field is stopped, because its copies could not be recognised.
-    Items are keyed by their reflected id, so a later run moves only what is left.
-    """
-    estate, out, mapping = Estate.open(spark, source), Output(spark, output), load_mapping(spark, settings)
-    stopped = out.write(
-        stopped_pairs=validation.marker_field(estate).where("status = 'fail'"),
-        rejected_form_rows=estate.rejected("workitem_migration"),
-    )["stopped_pairs"].read()
-    pairs = estate.pairs("workitem_migration").join(stopped, list(PROJECT), "anti")
-
-    items, revisions = out.batch_table("target_items"), out.batch_table("target_revisions")
-    queue = materialize(_absent_from(items, migration.load_queue(estate, mapping, pairs), ["reflected_id"]))
-    # History goes first: an item counts as moved only when everything that belongs to it is there.
-    revisions.add(_absent_from(revisions, migration.target_revisions(estate, mapping, queue), list(REVISION)))
-    items.add(migration.target_items(estate, mapping, queue))
-    return migration.overview(items.read())
 
 
 def link_migration(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -44,17 +18,19 @@ def link_migration(spark: SparkSession, source: Source, output: str | None = Non
     estate, out = Estate.open(spark, source), Output(spark, output)
     plan = out.publish("link_plan", links.moved_links(estate))
     wanted = plan.where("status = 'create'").select(*TARGET_LINK).unionByName(links.target_links(estate))
-    table = out.batch_table("target_links")
-    table.add(_absent_from(table, wanted, TARGET_LINK))
+    out.add_absent("target_links", wanted, TARGET_LINK)
     return plan.drop("target_collection")
 
 
 def attachment_link_repair(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Point the attachments embedded in descriptions and comments at the target, and list them for copying."""
+    """Point the attachments embedded in descriptions and comments at their uploads on the target.
+
+    The embedded files that have not been stored there yet are written to ``uploads_due``.
+    """
     out = Output(spark, output)
-    repaired = out.publish("repaired_texts", links.repaired_attachment_links(Estate.open(spark, source)))
-    out.write(attachment_transfers=links.attachment_transfers(repaired))
-    return repaired.drop("source_urls", "target_prefix")
+    repaired = out.publish("repaired_texts", attachments.repaired_texts(Estate.open(spark, source)))
+    out.write(uploads_due=repaired.select(*PROJECT, F.explode("unresolved").alias("attachment_id")).distinct())
+    return repaired.withColumn("unresolved", F.size("unresolved"))
 
 
 def mapping_document_job(
@@ -120,13 +96,12 @@ def reflected_id_reset_job(
 def _edit_in_place(
     spark: SparkSession, source: Source, output: str | None, settings: Settings, what_if: bool
 ) -> DataFrame:
-    """Edit the table ``current_items``, or with ``what_if`` only show the outcome, and return the edited items."""
+    """Edit the table ``current_items`` and return all items that these settings have edited.
+
+    ``what_if`` writes nothing, and returns only the items that a run would edit now.
+    """
     mapping = load_mapping(spark, settings)
     table = Output(spark, output).table("current_items")
     items = edits.editable_items(Estate.open(spark, source), table.read() if table.exists() else None)
-    edited = edits.apply_once(items, mapping)
+    edited = edits.apply_once(edits.due_items(items, mapping) if what_if else items, mapping)
     return edits.edited_by(edited if what_if else table.write(edited).read(), mapping)
-
-
-def _absent_from(table: BatchTable, rows: DataFrame, keys: list[str]) -> DataFrame:
-    return rows.join(table.read(), keys, "anti") if table.exists() else rows

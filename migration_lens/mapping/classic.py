@@ -6,8 +6,11 @@ that are switched off are passed over. Addresses and credentials are never read.
 """
 
 import re
-import warnings
 from collections.abc import Iterator
+from dataclasses import fields
+
+from migration_lens.errors import InvalidSettings
+from migration_lens.mapping.document import Mapping
 
 # The classic name of each kind of field map, in lower case and without its decorations.
 KINDS = {
@@ -41,8 +44,19 @@ MEMBERS = {
     "donematch": "done_marker",
     "toskip": "skip",
 }
+# The classic name of each switch of a move, in lower case.
+SWITCHES = {
+    "skiptofinalrevisedworkitemtype": "final_type",
+    "collapserevisions": "collapse_revisions",
+    "linkmigration": "links",
+    "attachmentmigration": "attachments",
+    "attachmentmaxsize": "max_attachment_bytes",
+    "maxattachmentsize": "max_attachment_bytes",
+    "fixhtmlattachmentlinks": "repair_addresses",
+}
+SKIP_MEMBERS = ("skiprevisionwithinvalidareapath", "skiprevisionwithinvaliditerationpath")
 KIND_MEMBERS = ("fieldmaptype", "$type", "objecttype")
-QUERY_MEMBERS = ("wiqlquery", "wiqlquerybit", "querybit")
+QUERY_MEMBERS = ("wiqlquery", "wiqlquerybit", "querybit", "nodebasepaths")
 
 
 def is_classic(document: object) -> bool:
@@ -50,11 +64,18 @@ def is_classic(document: object) -> bool:
 
 
 def from_classic(document: dict) -> dict:
-    """The document's rules in the library's own layout. A top-level ``select`` is taken as it is."""
-    own = {"select": dict(document.get("select", {})), "field_maps": []}
+    """The document's rules in the library's own layout.
+
+    Query text and base paths are not read. A document that has any must state its conditions under a
+    top-level ``select``, even if that is empty. A document without any rule is refused as unknown.
+    """
+    if mixed := sorted(document.keys() & {option.name for option in fields(Mapping)} - {"select"}):
+        capitalised = ", ".join(name for name in document if name[:1].isupper())
+        raise InvalidSettings(f"the settings mix two layouts: {capitalised} stands beside {', '.join(mixed)}")
+    own = {"select": dict(document["select"])} if "select" in document else {}
     for name, section in _sections("", document):
         if name == "fieldmaps":
-            own["field_maps"].append(_field_map(section))
+            own.setdefault("field_maps", []).append(_field_map(section))
         elif name in ("areas", "iterations"):
             own[name] = _node_map(section.get("mappings"), section.get("filters"))
         elif name.endswith("typemappingtool"):
@@ -76,12 +97,26 @@ def from_classic(document: dict) -> dict:
         if "replayrevisions" in section:
             own["max_revisions"] = section.get("maxrevisions", 0) if section["replayrevisions"] else 1
         if section.get("workitemids"):
-            own["select"].setdefault("ids", section["workitemids"])
-        if "select" not in document and any(section.get(member) for member in (*QUERY_MEMBERS, "nodebasepaths")):
-            warnings.warn("query text and base paths are not read; state the conditions under 'select'", stacklevel=2)
+            own.setdefault("select", {}).setdefault("ids", section["workitemids"])
+        if "select" not in document and any(section.get(member) for member in QUERY_MEMBERS):
+            raise InvalidSettings("query text and base paths are not read; state the conditions under 'select'")
+        own |= _switches(section)
+    if not own:
+        raise InvalidSettings(f"the settings hold no known rule, only {', '.join(document)}")
     return own
 
 
+def _switches(section: dict) -> dict:
+    if section.get("prefixprojecttonodes"):
+        raise InvalidSettings("projects are not prefixed to nodes by a switch; state a rule for areas and iterations")
+    switches = {name: section[member] for member, name in SWITCHES.items() if section.get(member) is not None}
+    if section.get("stopmigrationonmissingareaiterationnodes"):
+        switches["on_missing_node"] = "stop"
+    elif "stopmigrationonmissingareaiterationnodes" in section or any(map(section.get, SKIP_MEMBERS)):
+        switches["on_missing_node"] = "skip"
+    return switches
+
+
 def _sections(name: str, value: object) -> Iterator[tuple[str, dict]]:
     """Every enabled object, with the name it stands under; all names in lower case."""
     if isinstance(value, list):

@@ -2,7 +2,7 @@
 
 import operator
 from collections import defaultdict
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from dataclasses import field as option
 from functools import reduce
 
@@ -18,6 +18,8 @@ from migration_lens.mapping.selection import Selection
 from migration_lens.operators.joins import lookup
 
 TAG_SEPARATOR = "; "
+# The largest attachment that the hosted service takes.
+MAX_ATTACHMENT_BYTES = 480_000_000
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -57,6 +59,14 @@ class Mapping:
         user_fields: the identity fields whose people the user-map form translates.
         repository_map: source repository name -> target name, for commit links.
         max_revisions: how many of an item's highest revisions move with it; 0 means all.
+        collapse_revisions: move only the last revision.
+        final_type: give every moved revision the type of the item's last one.
+        on_missing_node: where the target lacks an area or iteration path, ``stop`` the pair, ``skip``
+            the item or revision, or ``ignore`` it.
+        links, attachments, repair_addresses: whether links and attached files move with their items, and
+            whether embedded attachments are pointed at the target. These and ``on_missing_node`` are up
+            to the job unless they are set.
+        max_attachment_bytes: larger attachments are refused.
     """
 
     description: str = option(default="", repr=False, compare=False)
@@ -69,10 +79,23 @@ class Mapping:
     user_fields: tuple[str, ...] = ()
     repository_map: dict[str, str] = option(default_factory=dict)
     max_revisions: int = 0
+    collapse_revisions: bool = False
+    final_type: bool = True
+    on_missing_node: str | None = None
+    links: bool | None = None
+    attachments: bool | None = None
+    repair_addresses: bool | None = None
+    max_attachment_bytes: int = MAX_ATTACHMENT_BYTES
 
     def __post_init__(self) -> None:
-        if self.max_revisions < 0:
-            raise ValueError("max_revisions cannot be negative")
+        if min(self.max_revisions, self.max_attachment_bytes) < 0:
+            raise ValueError("max_revisions and max_attachment_bytes cannot be negative")
+        if self.on_missing_node not in (None, "stop", "skip", "ignore"):
+            raise ValueError("on_missing_node must be stop, skip or ignore")
+
+    def with_defaults(self, **defaults: object) -> "Mapping":
+        """The mapping with a job's own choices for the options that it leaves open."""
+        return replace(self, **{name: value for name, value in defaults.items() if getattr(self, name) is None})
 
     @property
     def node_maps(self) -> dict[str, NodeMap]:
@@ -107,13 +130,14 @@ class Mapping:
             offers[TAGS].insert(0, F.when(tagged, F.array_join(self.tags(), TAG_SEPARATOR)))
         return {name: F.coalesce(*values) for name, values in offers.items()}
 
-    def values(self, **names: str) -> dict[str, Column]:
-        """Single fields after the field and type maps, under the given column names."""
+    def assigned(self, **names: str) -> dict[str, Column]:
+        """What the field and type maps set single fields to, under the given column names; else null."""
         changes = self.changes()
-        return {
-            column: F.coalesce(changes[name], field(name)) if name in changes else field(name)
-            for column, name in names.items()
-        }
+        return {column: changes.get(name, F.lit(None).cast("string")) for column, name in names.items()}
+
+    def values(self, **names: str) -> dict[str, Column]:
+        """Like ``assigned``, but a field that no map sets keeps the item's own value."""
+        return {column: F.coalesce(value, field(names[column])) for column, value in self.assigned(**names).items()}
 
     def without_skipped(self, fields: Column) -> Column:
         skipped = [F.when(rule.applies(), rule.target) for rule in self.field_maps if isinstance(rule, Skip)]

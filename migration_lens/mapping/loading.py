@@ -33,6 +33,8 @@ def load_mapping(spark: SparkSession, settings: Settings) -> Mapping:
     if is_classic(settings):
         try:
             settings = from_classic(settings)
+        except InvalidSettings:
+            raise
         except (AttributeError, TypeError, ValueError) as error:
             raise InvalidSettings(f"a section of the settings has the wrong shape: {error}") from error
     mapping = settings if isinstance(settings, Mapping) else _build(Mapping, settings, "settings")

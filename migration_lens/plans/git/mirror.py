@@ -1,9 +1,8 @@
 """The ref changes that make each target repository a mirror of its source."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from migration_lens.functions.paths import without_scheme
+from migration_lens.functions.paths import git_remote
 from migration_lens.keys import REPOSITORY
 from migration_lens.operators.joins import lookup
 from migration_lens.plans.reconciliation.sides import both_sides, pair_roles
@@ -16,7 +15,7 @@ def ref_changes(estate: Estate) -> DataFrame:
     """One action per pair and ref. A source without refs gives none, so a failed fetch empties nothing."""
     refs, pairs = estate.table("git_refs").where("name != ''"), estate.pairs("git_migration")
     fetched = pairs.join(refs.select(*REPOSITORY).distinct(), list(REPOSITORY), "semi")
-    remote = F.format_string("https://%s/%s/_git/%s", without_scheme("target_url"), "target_project", "target_repo")
+    remote = git_remote("https", "target_url", "target_project", "target_repo")
     sides = both_sides(refs, pairs, REPOSITORY, ["name"], ["object_id"])
     return lookup(sides, fetched.select(*REPOSITORY, remote.alias("target_remote")), REPOSITORY).selectExpr(
         *REPOSITORY,

@@ -28,9 +28,10 @@ def source_code(estate: Estate) -> DataFrame:
         .groupBy(*REPOSITORY, "path")
         .agg(F.count_distinct("commit_id").alias("commit_count"))
     )
-    items = estate.git_items.select(*BRANCH, "path", "object_id", "is_folder")
-    items = lookup(items, estate.blob_sizes, ["object_id"], "left")
-    items = lookup(items, touches, [*REPOSITORY, "path"], "left")
+    # One shuffle by path serves both the removal of repeats and the join with the commit counts.
+    by_path = estate.replace(git_items=estate.table("git_items").repartition(*REPOSITORY, "path"))
+    items = by_path.git_items.select(*BRANCH, "path", "object_id", "is_folder")
+    items = lookup(items.join(touches, [*REPOSITORY, "path"], "left"), estate.blob_sizes, ["object_id"], "left")
     return lookup(items, latest, BRANCH).select(
         *BRANCH,
         last_segment("path").alias("file_name"),

@@ -57,12 +57,10 @@ def git_refs(refs: DataFrame, pairs: DataFrame) -> DataFrame:
     return pairs.select(*REPOSITORY).join(counts, list(REPOSITORY), "left").fillna(0).withColumn("status", status)
 
 
-def updated_git_refs(before: DataFrame, refs: DataFrame, pairs: DataFrame, touched: DataFrame) -> DataFrame:
-    """An earlier result of ``git_refs``, compared anew for the pairs with a side among ``touched``."""
+def pairs_with_a_side_in(pairs: DataFrame, repositories: DataFrame) -> DataFrame:
+    """The Git pairs whose source or target is among ``repositories``."""
     names = list(REPOSITORY)
-    due = pairs.join(pair_roles(pairs, names).join(touched, names, "semi").select("pair.*"), names, "semi")
-    compared = git_refs(refs.join(pair_roles(due, names), names, "semi"), due)
-    return before.join(due, names, "anti").unionByName(compared)
+    return pairs.join(pair_roles(pairs, names).join(repositories, names, "semi").select("pair.*"), names, "semi")
 
 
 def tfvc_files(estate: Estate) -> DataFrame:

@@ -16,7 +16,6 @@ from migration_lens.sources.estate import Estate
 PROJECT_FORMS = ("tfvc_scope", "workitem_scope")
 # What a Git form row asks for. An empty part stands for all.
 SELECTOR = ("collection", "wanted_project", "wanted_repo")
-REPOSITORIES_PER_DOCUMENT = 1000
 
 
 def projects_by_folded_name(estate: Estate) -> DataFrame:
@@ -62,19 +61,10 @@ def idle_git_rows(estate: Estate) -> DataFrame:
     return idle.select(*estate.accepted("git_scope").columns)
 
 
-def nested_git_scope(scope: DataFrame, repositories_per_document: int = REPOSITORIES_PER_DOCUMENT) -> DataFrame:
-    """The scope as documents of collection, projects, repositories and branches.
-
-    A large collection is dealt out over several documents, told apart by ``part``.
-    """
-    parts = scope.groupBy("collection").agg(F.ceil(F.count("*") / repositories_per_document).alias("parts"))
-    return (
-        lookup(scope, parts, ["collection"])
-        .groupBy("collection", F.pmod(F.xxhash64("project", "repo"), "parts").alias("part"), "project")
-        .agg(F.expr("sort_array(collect_list(struct(repo AS name, branches))) AS repositories"))
-        .groupBy("collection", "part")
-        .agg(F.expr("sort_array(collect_list(struct(project AS name, repositories))) AS projects"))
-    )
+def nested_git_scope(scope: DataFrame) -> DataFrame:
+    """The scope as documents of collection, projects, repositories and branches, one for each repository."""
+    repositories = "array(struct(repo AS name, branches))"
+    return scope.selectExpr("collection", f"array(struct(project AS name, {repositories} AS repositories)) AS projects")
 
 
 def collection_inventory(estate: Estate) -> DataFrame:
@@ -91,8 +81,7 @@ def collection_inventory(estate: Estate) -> DataFrame:
 
     roots = estate.tfvc_projects.withColumn("branch_name", F.concat(project_root("project"), F.lit(ROOT_SUFFIX)))
     branch_name = F.coalesce(blank_to_null("name"), blank_to_null("path"), F.lit(UNNAMED_BRANCH))
-    branches = estate.listed("tfvc_branches").select(*PROJECT, "name", "path").distinct()
-    tfvc = roots.unionByName(branches.select(*PROJECT, branch_name.alias("branch_name")))
+    tfvc = roots.unionByName(estate.tfvc_branches.select(*PROJECT, branch_name.alias("branch_name")))
 
     found = git.unionByName(tfvc.withColumn("repo", F.lit(TFVC_REPOSITORY)))
     return lookup(found, projects, PROJECT, "semi").selectExpr(

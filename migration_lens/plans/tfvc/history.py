@@ -10,11 +10,10 @@ from migration_lens.operators.dedup import first_row
 from migration_lens.operators.graphs import follow_to_root
 from migration_lens.operators.joins import lookup
 from migration_lens.operators.sequence import counter_block, scan_in_order
-from migration_lens.plans.tfvc.replay import with_content
+from migration_lens.plans.tfvc.replay import PATH, newest_contents
 from migration_lens.scratch import materialize
 from migration_lens.sources.estate import Estate
 
-PATH = ("collection", "path")
 REMOVED = "removed"
 
 
@@ -40,7 +39,7 @@ def latest_snapshot(estate: Estate, as_of: int | None = None) -> DataFrame:
         .agg(F.expr("count_if(removed >= written) AS hits"))
         .where("hits = 0")
     )
-    return with_content(estate, alive).select(
+    return alive.join(newest_contents(changes, F.desc("ordinal")), list(PATH)).select(
         *PATH, "changeset_id", size_of("content").alias("size_bytes"), F.sha2("content", 256).alias("sha256"), "content"
     )
 

@@ -1,25 +1,26 @@
 """Moving a TFVC project as one snapshot: folding its change log, and the check-in that results.
 
-Everything is decided on paths and changeset numbers. File content joins at the very end, so it is
-shuffled once.
+Everything is decided on paths and changeset numbers. File content joins at the very end, and of each
+path only the newest version that a task has read is shuffled.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from migration_lens.functions.content import as_base64, as_text, is_utf8_text
 from migration_lens.functions.dates import LONG_MAX
 from migration_lens.functions.paths import lies_in, project_root, relative_to
 from migration_lens.functions.text import or_default
-from migration_lens.keys import CHANGE, PROJECT, TARGET_PROJECT
+from migration_lens.keys import PROJECT, TARGET_PROJECT
 from migration_lens.operators.dedup import first_row
-from migration_lens.operators.joins import lookup, prefix_join, shuffle_partitions, union_all
+from migration_lens.operators.joins import lookup, prefix_join, probably_in, shuffle_partitions, union_all
 from migration_lens.operators.sequence import scan_in_order
 from migration_lens.sources.estate import Estate
 
 FILE = (*PROJECT, "relative_path")
+PATH = ("collection", "path")
 
 # The code pages, content types and comment of a check-in request.
 BINARY_ENCODING, BINARY_TYPE = -1, "base64encoded"
@@ -40,7 +41,7 @@ def folded_paths(estate: Estate, boundary: bool = False) -> DataFrame:
     """What the change log says about each relative path of each pair.
 
     ``version`` is the changeset of the first plain 'delete', which is final even if the path comes back;
-    ``history.latest_snapshot`` lets files return. ``changeset_id`` and ``ordinal`` name the newest
+    ``history.latest_snapshot`` lets files return. ``changeset_id`` and ``path`` name the newest
     content. A project takes all paths that start with its folder's name, so ``$/P`` also takes ``$/P2``
     unless ``boundary`` is set.
     """
@@ -48,7 +49,7 @@ def folded_paths(estate: Estate, boundary: bool = False) -> DataFrame:
         "collection",
         "path",
         "IF(change_type = 'delete', changeset_id, NULL) AS version",
-        "IF(content IS NULL, NULL, struct(changeset_id, ~ordinal AS precedence)) AS newest",
+        "IF(content IS NULL, NULL, struct(changeset_id, ~ordinal AS precedence, path)) AS newest",
     )
     fold = (F.min("version").alias("version"), F.max("newest").alias("newest"))
     roots = estate.pairs("tfvc_migration").select(*PROJECT, *TARGET_PROJECT, project_root("project").alias("root"))
@@ -66,7 +67,7 @@ def folded_paths(estate: Estate, boundary: bool = False) -> DataFrame:
             target_path.alias("target_path"),
             "version",
             "newest.changeset_id",
-            F.bitwise_not("newest.precedence").alias("ordinal"),
+            "newest.path",
         )
     )
 
@@ -91,10 +92,16 @@ def snapshot(estate: Estate, paths: DataFrame) -> DataFrame:
     return with_content(estate, surviving(paths))
 
 
-def with_content(estate: Estate, changes: DataFrame) -> DataFrame:
-    """Add the ``content`` of the change that each row names."""
-    stored = estate.table("tfvc_changes").where("content IS NOT NULL").select(*CHANGE, "content")
-    return changes.join(first_row(stored, CHANGE, ["ordinal"]), list(CHANGE))
+def with_content(estate: Estate, paths: DataFrame) -> DataFrame:
+    """Replace the ``path`` of folded paths by its newest ``content``."""
+    paired = probably_in(estate.table("tfvc_changes"), estate.accepted("tfvc_migration"), ["collection"])
+    return paths.join(newest_contents(paired, F.asc("ordinal")), list(PATH)).drop("path")
+
+
+def newest_contents(changes: DataFrame, within_changeset: Column) -> DataFrame:
+    """``(collection, path, content)`` from each path's highest changeset that has content."""
+    stored = changes.where("content IS NOT NULL").select(*PATH, "changeset_id", "ordinal", "content")
+    return first_row(stored, PATH, [F.desc("changeset_id"), within_changeset]).select(*PATH, "content")
 
 
 def uploads(files: DataFrame, text_as_text: bool) -> DataFrame:

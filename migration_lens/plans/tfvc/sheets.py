@@ -22,8 +22,8 @@ SLICE = (*PROJECT, "is_root", "branch_path")
 
 def sliced_items(estate: Estate, boundary: bool = False) -> DataFrame:
     """Each item once for every slice that it belongs to."""
-    placed = _with_branches(estate, _reported_branches(estate), boundary)
-    items = lookup(placed, estate.tfvc_projects, PROJECT, "semi").withColumn("branch", F.explode_outer("prefixes"))
+    placed = _with_branches(estate.within(estate.tfvc_projects, "tfvc_items"), _reported_branches(estate), boundary)
+    items = placed.withColumn("branch", F.explode_outer("prefixes"))
     slice_of = {"is_root": F.isnull("branch"), "branch_path": F.coalesce("branch", project_root("project"))}
     return items.withColumns(slice_of).drop("prefixes", "branch")
 
@@ -122,14 +122,12 @@ def _slice_name() -> Column:
 
 
 def _branches(estate: Estate) -> DataFrame:
-    listed = estate.listed("tfvc_branches").where("project IS NOT NULL AND path != ''")
-    return listed.selectExpr(*PROJECT, "path AS branch_path").distinct()
+    return estate.tfvc_branches.where("path != ''").selectExpr(*PROJECT, "path AS branch_path").distinct()
 
 
 def _reported_branches(estate: Estate) -> DataFrame:
     path = or_default(blank_to_null("path"), UNNAMED_BRANCH)
-    listed = estate.listed("tfvc_branches").where("project IS NOT NULL")
-    return listed.select(*PROJECT, path.alias("branch_path")).distinct()
+    return estate.tfvc_branches.select(*PROJECT, path.alias("branch_path")).distinct()
 
 
 def _with_branches(estate: Estate, branches: DataFrame, boundary: bool) -> DataFrame:

@@ -1,12 +1,13 @@
 """Editing current work items in place.
 
 An item remembers its ``edits``: for each mapping that was applied to it, the values that were replaced.
-That keeps a restarted job from applying a mapping twice, and shows what an edit took away.
+That keeps a restarted job from applying a mapping twice, and shows what an edit took away. It also
+remembers the ``source_rev`` that the server gave it, since an edit raises ``rev`` only here.
 """
 
 import hashlib
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from migration_lens.functions.fields import changed_values
@@ -17,20 +18,23 @@ from migration_lens.sources.estate import Estate
 
 
 def editable_items(estate: Estate, edited_before: DataFrame | None = None) -> DataFrame:
-    """The current items. An earlier edit stands until the server reports a higher rev."""
+    """The current items. An earlier edit stands until the server reports a rev above the one that was edited."""
     no_edits = F.create_map().cast("map<string, map<string, string>>")
-    items = estate.table("work_items").withColumn("edits", no_edits)
+    items = estate.table("work_items").withColumns({"edits": no_edits, "source_rev": F.col("rev")})
     if edited_before is not None:
         items = items.unionByName(edited_before)
-    return first_row(items, WORK_ITEM, [F.desc("rev"), F.size("edits").desc()])
+    return first_row(items, WORK_ITEM, [F.desc("source_rev"), F.size("edits").desc()])
+
+
+def due_items(items: DataFrame, mapping: Mapping) -> DataFrame:
+    """The items that the mapping selects and has not edited yet."""
+    return items.where(_is_due(mapping))
 
 
 def apply_once(items: DataFrame, mapping: Mapping) -> DataFrame:
-    """All items, with a new rev for those that the mapping selects and has not edited yet."""
+    """All items, with a new rev for the ``due_items``."""
     name = F.lit(_edit_name(mapping))
-    marked = items.withColumns(
-        {"due": mapping.selects() & ~F.map_contains_key("edits", name), "before": F.col("fields")}
-    )
+    marked = items.withColumns({"due": _is_due(mapping), "before": F.col("fields")})
     replaced = F.transform_values(changed_values("before", "fields"), lambda _, change: change["old_value"])
     due = F.col("due")
     outcome = {
@@ -46,5 +50,9 @@ def edited_by(items: DataFrame, mapping: Mapping) -> DataFrame:
     return items.withColumn("replaced", F.col("edits")[_edit_name(mapping)]).where("replaced IS NOT NULL")
 
 
+def _is_due(mapping: Mapping) -> Column:
+    return mapping.selects() & ~F.map_contains_key("edits", _edit_name(mapping))
+
+
 def _edit_name(mapping: Mapping) -> str:
     return hashlib.sha256(repr(mapping).encode()).hexdigest()[:16]

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from migration_lens.functions import fields
-from migration_lens.functions.fields import NODE_FIELDS, field, people
+from migration_lens.functions.fields import node_paths_by_kind, people
 from migration_lens.keys import PROJECT, TARGET_PROJECT, WORK_ITEM
 from migration_lens.mapping import Mapping
 from migration_lens.mapping.document import TAG_SEPARATOR
@@ -15,8 +15,7 @@ from migration_lens.sources.estate import Estate
 
 def copied_fields(estate: Estate, mapping: Mapping) -> DataFrame:
     """The targets of field copies, and the input fields that are not skipped."""
-    values = mapping.values(
-        stack_rank=fields.STACK_RANK,
+    values = mapping.values(stack_rank=fields.STACK_RANK) | mapping.assigned(
         old_rank="Custom.OldRank",
         story_points=fields.STORY_POINTS,
         description2=fields.DESCRIPTION_COPY,
@@ -33,7 +32,8 @@ def translated_values(estate: Estate, mapping: Mapping) -> DataFrame:
         for rule in mapping.field_maps
         if isinstance(rule, ValueMap) and rule.target == fields.STATE and rule.default is not None
     ]
-    values = mapping.values(state=fields.STATE, work_item_type=fields.TYPE, lane="Custom.Lane", risk="Custom.Risk")
+    values = mapping.values(state=fields.STATE, work_item_type=fields.TYPE)
+    values |= mapping.assigned(lane="Custom.Lane", risk="Custom.Risk")
     return _per_item(estate, state=values.pop("state"), state_defaulted=_any(defaulted), **values)
 
 
@@ -47,7 +47,7 @@ def tags(estate: Estate, mapping: Mapping) -> DataFrame:
 def rewritten_text(estate: Estate, mapping: Mapping) -> DataFrame:
     """The minor release and description after the text maps, and whether a merge took place."""
     merged = [rule.applies() & ~rule.is_done() for rule in mapping.field_maps if isinstance(rule, Merge)]
-    values = mapping.values(minor_release="Custom.MinorRelease", description=fields.DESCRIPTION)
+    values = mapping.assigned(minor_release="Custom.MinorRelease") | mapping.values(description=fields.DESCRIPTION)
     return _per_item(estate, **values, merged=_any(merged))
 
 
@@ -68,7 +68,7 @@ def cleaning_losses(estate: Estate, mapping: Mapping) -> DataFrame:
 
 def node_paths(estate: Estate, mapping: Mapping) -> DataFrame:
     """Per pair, each area and iteration path that items use or once used, and where it goes."""
-    paths = F.create_map(*[part for kind, name in NODE_FIELDS.items() for part in (F.lit(kind), field(name))])
+    paths = node_paths_by_kind()
     history = estate.table("work_item_revisions").select(*PROJECT, "id", paths.alias("paths"))
     used = (
         history.unionByName(estate.current_items(paths=paths).drop("rev"))
@@ -77,12 +77,17 @@ def node_paths(estate: Estate, mapping: Mapping) -> DataFrame:
         .groupBy(*PROJECT, "kind", "source_path")
         .agg(F.count_distinct("id").alias("item_count"))
     )
+    pairs = estate.pairs("workitem_migration").select(*PROJECT, *TARGET_PROJECT)
+    return with_target_path(lookup(used, pairs, PROJECT), mapping)
+
+
+def with_target_path(nodes: DataFrame, mapping: Mapping) -> DataFrame:
+    """Add where each ``(kind, source_path)`` goes in its ``target_project``, and whether it passes the filters."""
     path, project, is_area = F.col("source_path"), F.col("target_project"), F.col("kind") == "area"
     areas, iterations = mapping.areas, mapping.iterations
     target_path = F.when(is_area, areas.target_path(path, project)).otherwise(iterations.target_path(path, project))
     included = F.when(is_area, areas.includes(path)).otherwise(iterations.includes(path))
-    pairs = estate.pairs("workitem_migration").select(*PROJECT, *TARGET_PROJECT)
-    return lookup(used, pairs, PROJECT).withColumns({"target_path": target_path, "included": included})
+    return nodes.withColumns({"target_path": target_path, "included": included})
 
 
 def named_people(estate: Estate) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from migration_lens.errors import InputError
+from migration_lens.functions.json_values import is_object
 from migration_lens.keys import BRANCH, LISTING_ORDER, PROJECT, REPOSITORY, WORK_ITEM
 from migration_lens.operators.dedup import first_row
 from migration_lens.operators.joins import lookup
@@ -59,6 +60,11 @@ class Estate:
                 self._tables[name] = self.spark.read.schema(LANDED[name]).parquet(path)
         return self._tables[name]
 
+    def require(self, *tables: str) -> None:
+        """Stop now if a table is absent that a job would need only after it has begun to write."""
+        for name in tables:
+            self.table(name)
+
     def accepted(self, form: str) -> DataFrame:
         return self._view(forms.accepted_rows, "form_rows", form)
 
@@ -67,6 +73,8 @@ class Estate:
 
     def pairs(self, form: str) -> DataFrame:
         """The source-to-target pairs of a migration form."""
+        if f"{form}_pairs" in self._tables:
+            return self._tables[f"{form}_pairs"]
         return self._view(forms.first_entries, "form_rows", form)
 
     def listed(self, resource: str) -> DataFrame:
@@ -109,8 +117,20 @@ class Estate:
     @cached_property
     def tfvc_projects(self) -> DataFrame:
         """The projects under central version control: those with a good page of TFVC branches."""
+        return self._tfvc_listings.select(*PROJECT).distinct()
+
+    @cached_property
+    def tfvc_branches(self) -> DataFrame:
+        """The distinct ``(path, name)`` that each project lists."""
+        return self._tfvc_listings.where("branch IS NOT NULL").select(*PROJECT, "branch.*")
+
+    @cached_property
+    def _tfvc_listings(self) -> DataFrame:
+        """The good pages of TFVC branches, parsed once. A null ``branch`` stands for each page itself."""
         answers = self.table("api_pages").where("resource = 'tfvc_branches' AND project IS NOT NULL")
-        return answers.where(pages.is_good_page()).select(*PROJECT).distinct()
+        entry = F.explode(F.array_append(pages.page_entries(), F.lit(None))).alias("entry")
+        branch = F.when(is_object("entry"), F.struct(*pages.typed_members("tfvc_branches"))).alias("branch")
+        return materialize(answers.select(*PROJECT, entry).select(*PROJECT, branch).distinct())
 
     @cached_property
     def tfvc_items(self) -> DataFrame:
@@ -131,13 +151,18 @@ class Estate:
             return self._tables["current_items"].select(wanted)
         return first_row(self.table("work_items").select(wanted), WORK_ITEM, [F.desc("rev")])
 
-    def with_only_fields(self, *names: str) -> Estate:
-        """The estate with its current items worked out once and cut down to some fields.
+    def with_fixed_pairs(self, form: str) -> Estate:
+        """The estate with the pairs of a form worked out once, for plans that use them many times."""
+        name = f"{form}_pairs"
+        return self if name in self._tables else self.replace(**{name: materialize(self.pairs(form))})
+
+    def with_only_fields(self, projects: DataFrame, *names: str) -> Estate:
+        """The estate with its current items worked out once and cut down to some projects and fields.
 
         For plans that read the items many times; the long texts in other fields are then read only once.
         """
         slim = self.current_items("relations", fields=F.map_filter("fields", lambda name, _: name.isin(*names)))
-        return self.replace(current_items=materialize(slim))
+        return self.replace(current_items=materialize(lookup(slim, projects, PROJECT, "semi")))
 
     def _view(self, build: Callable[[DataFrame, str], DataFrame], table: str, name: str) -> DataFrame:
         key = (build.__name__, name)

@@ -5,13 +5,10 @@ occur in source code. Tasks therefore use Arrow's file systems, which reach the
 """
 
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-import pyarrow.compute as pc
-import pyarrow.csv as pacsv
 import pyarrow.fs as pafs
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +23,6 @@ ENTRIES_PER_WALK = 20_000
 BYTES_PER_BATCH = 32 * 2**20
 
 Batches = Iterator[pa.RecordBatch]
-Files = Iterable[tuple[str, bytes | pa.Buffer]]
 
 
 def with_obstacle(files: DataFrame, tree: Sequence[str], path: str) -> DataFrame:
@@ -39,33 +35,33 @@ def with_obstacle(files: DataFrame, tree: Sequence[str], path: str) -> DataFrame
 
 
 def write_tree(files: DataFrame, folder: str) -> str:
-    """Write ``(path, content)`` rows below ``<folder>/files``, and return that root."""
+    """Write ``(path, content)`` rows below ``<folder>/files``, and return that root.
 
-    def as_files(batch: pa.RecordBatch, batch_name: str) -> Files:
-        return zip(batch["path"].to_pylist(), batch["content"].to_pylist())
-
-    return _write(files.select("path", "content").repartition(shuffle_partitions(files), "path"), folder, as_files)
-
-
-def write_csv_sheets(rows: DataFrame, folder: str) -> str:
-    """Write rows as CSV into the folders below ``<folder>/files`` that their first column names.
-
-    A long sheet is written by several tasks, in parts of one Arrow batch each, which spreadsheet programs
-    can still open. For a great many short sheets this is far quicker than a partitioned write, which
-    commits every file by a rename of its own at the end of the job.
+    Each file is written aside and then moved into place, so that a repeated task never leaves half of one.
     """
-    headings = rows.columns[1:]
+    address = _address(files.sparkSession, folder)
 
-    def as_files(batch: pa.RecordBatch, batch_name: str) -> Files:
-        sheets, cells, start = pc.run_end_encode(batch[0]), batch.remove_column(0).rename_columns(headings), 0
-        for sheet, end in zip(sheets.values.to_pylist(), sheets.run_ends.to_pylist()):
-            text = pa.BufferOutputStream()
-            pacsv.write_csv(cells.slice(start, end - start), text)
-            yield f"{sheet}/part-{batch_name}.csv", text.getvalue()
-            start = end
+    def write(batches: Batches) -> Batches:
+        storage, base = pafs.FileSystem.from_uri(address)
+        storage.create_dir(f"{base}/_incoming")
+        incoming = f"{base}/_incoming/{uuid.uuid4().hex}"
+        for batch in batches:
+            for path, content in zip(batch["path"].to_pylist(), batch["content"].to_pylist()):
+                if not set(UNSAFE_NAMES).isdisjoint(path.split("/")):
+                    raise ValueError(f"{path!r} does not stay inside the tree")
+                destination = f"{base}/files/{path}"
+                storage.create_dir(destination.rpartition("/")[0])
+                with storage.open_output_stream(incoming, compression=None) as stream:
+                    stream.write(content)
+                storage.move(incoming, destination)
+            yield pa.record_batch({"written": [batch.num_rows]})
 
-    plain = rows.toDF(*[f"c{index}" for index in range(len(rows.columns))])
-    return _write(plain.orderBy(*plain.columns), folder, as_files)
+    system, root = file_system(files.sparkSession, f"{folder}/files")
+    system.mkdirs(root)
+    spread = files.select("path", "content").repartition(shuffle_partitions(files), "path")
+    spread.mapInArrow(write, "written bigint").write.format("noop").mode("append").save()
+    system.createNewFile(file_system(files.sparkSession, f"{folder}/_SUCCESS")[1])
+    return f"{folder}/files"
 
 
 def scan_tree(spark: SparkSession, root: str, entries_per_walk: int = ENTRIES_PER_WALK) -> DataFrame:
@@ -111,32 +107,6 @@ def scan_tree(spark: SparkSession, root: str, entries_per_walk: int = ENTRIES_PE
     return union_all(found).where(~is_folder).repartition(tasks, "path").mapInArrow(read, "path string, content binary")
 
 
-def _write(rows: DataFrame, folder: str, as_files: Callable[[pa.RecordBatch, str], Files]) -> str:
-    """Write each file aside and then move it into place, so that a repeated task never leaves half of one."""
-    address, unsafe_names = _address(rows.sparkSession, folder), set(UNSAFE_NAMES)
-
-    def write(batches: Batches) -> Batches:
-        storage, base = pafs.FileSystem.from_uri(address)
-        storage.create_dir(f"{base}/_incoming")
-        incoming, task = f"{base}/_incoming/{uuid.uuid4().hex}", TaskContext.get().partitionId()
-        for number, batch in enumerate(batches):
-            for path, content in as_files(batch, f"{task:05d}-{number:05d}"):
-                if unsafe_names & set(path.split("/")):
-                    raise ValueError(f"{path!r} does not stay inside the tree")
-                destination = f"{base}/files/{path}"
-                storage.create_dir(destination.rpartition("/")[0])
-                with storage.open_output_stream(incoming, compression=None) as stream:
-                    stream.write(content)
-                storage.move(incoming, destination)
-            yield pa.record_batch({"written": [batch.num_rows]})
-
-    system, root = file_system(rows.sparkSession, f"{folder}/files")
-    system.mkdirs(root)
-    rows.mapInArrow(write, "written bigint").write.format("noop").mode("append").save()
-    system.createNewFile(file_system(rows.sparkSession, f"{folder}/_SUCCESS")[1])
-    return f"{folder}/files"
-
-
 def _name_obstacle(path: Column) -> Column:
     names = F.split(path, "/")
     return (

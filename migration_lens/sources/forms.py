@@ -10,6 +10,9 @@ from migration_lens.functions.paths import clean_url, last_segment
 from migration_lens.functions.text import WHITE_SPACE, blank_to_null, trim
 from migration_lens.keys import PROJECT, REPOSITORY
 from migration_lens.operators.dedup import first_row
+from migration_lens.operators.sequence import number_rows
+from migration_lens.scratch import exists
+from migration_lens.sources.tables import Table
 
 SHEET_CELLS = ("sheet_1", "sheet_2", "sheet_3", "sheet_4")
 URL_CELLS = {"server_url": "collection", "target_url": "target_collection"}
@@ -27,6 +30,7 @@ CELLS = (
     *SHEET_CELLS,
     "source_user",
     "target_user",
+    "report",
 )
 SCHEMA = {"row_id": "bigint", "form": "string", **dict.fromkeys(CELLS, "string")}
 
@@ -50,7 +54,7 @@ OPTIONAL = {
     "git_migration": ("target_project", "target_repo"),
     "tfvc_migration": ("target_project",),
     "workitem_migration": ("target_project",),
-    "recon_phase1": SHEET_CELLS,
+    "recon_phase1": (*SHEET_CELLS, "repo_name", "report"),
 }
 
 # Headings of hand-filled forms that are not simply a cell's name in other case and with spaces.
@@ -65,32 +69,71 @@ HEADINGS = {
     "target project name": "target_project",
     "target repository name": "target_repo",
     "reconciliation type": "recon_type",
+    "excel path": "report",
+    "report location": "report",
 }
 
+EXTENSIONS = ("csv", "json", "parquet")
+MIGRATION_FORMS = ("git_migration", "tfvc_migration", "workitem_migration")
+# The two sheets of a split migration form, and the heading of each of their cells.
+SPLIT_SHEETS = {
+    "source_migrate_input": {
+        "server_url": "Source Server URL",
+        "project_name": "Source Project Name",
+        "repo_name": "Source Repository Name",
+    },
+    "target_migrate_input": {
+        "target_url": "Target Organization URL",
+        "target_project": "Target Project Name",
+        "target_repo": "Target Repository Name",
+    },
+}
+# A line of CSV with the line breaks inside its quoted cells.
+CSV_LINE = r'(?!\z)((?:(?<![^,\r\n])(?:"[^"]*+")++|[^\r\n])*+)(?:\r\n?|\n|\z)'
+
 
 def read_form(spark: SparkSession, path: str, form: str | None = None) -> DataFrame:
     """Read form rows from a ``.csv``, ``.json`` (one object per line) or ``.parquet`` path.
 
     Headings are trimmed and matched to the declared columns; any other column, such as an access
     token, is left behind. A file that holds a single form needs neither ``form`` nor ``row_id``
-    columns if ``form`` is given here; its rows are then numbered in file order.
+    columns if ``form`` is given here; its rows are then numbered in file order. The path may also be a
+    table that a job has written, or the folder of a ``read_split_form``.
     """
-    raw = _read_any(spark, path)
-    found = {}
-    for index, heading in enumerate(raw.columns):
-        words = heading.strip(WHITE_SPACE + "\ufeff").lower()
-        found.setdefault(HEADINGS.get(words, words.replace(" ", "_")), f"c{index}")
+    if form is not None and form not in REQUIRED:
+        raise InputError(f"unknown form {form!r}; choose from {', '.join(REQUIRED)}")
+    if _extension(path) not in EXTENSIONS and any(_sheet_path(spark, path, sheet) for sheet in SPLIT_SHEETS):
+        return read_split_form(spark, path, form).drop("lacking_sheet")
+    rows = _declared_columns(_read_any(spark, path))
     if form is not None:
-        if form not in REQUIRED:
-            raise InputError(f"unknown form {form!r}; choose from {', '.join(REQUIRED)}")
-        found = {"form": f"'{form}'", "row_id": "monotonically_increasing_id() + 1", **found}
-    rows = raw.toDF(*[f"c{index}" for index in range(len(raw.columns))]).selectExpr(
-        *[f"CAST({found[name]} AS {kind}) AS {name}" for name, kind in SCHEMA.items() if name in found]
-    )
+        implied = {"form": F.lit(form), "row_id": F.monotonically_increasing_id() + 1}
+        rows = rows.withColumns({name: value for name, value in implied.items() if name not in rows.columns})
     require_columns(rows, path, ("row_id", "form"))
     return rows
 
 
+def read_split_form(spark: SparkSession, folder: str, form: str) -> DataFrame:
+    """Read a migration form from the two ``SPLIT_SHEETS`` in a folder, each a file or a folder of parts.
+
+    The lines at one position make a row, whose ``row_id`` is that position from 1. Blank lines keep
+    their place. ``lacking_sheet`` names the sheet that has no line there, if one is shorter.
+    """
+    if form not in MIGRATION_FORMS:
+        raise InputError(f"a form of two sheets must be one of {', '.join(MIGRATION_FORMS)}")
+    sides = []
+    for sheet, headings in SPLIT_SHEETS.items():
+        if not (path := _sheet_path(spark, folder, sheet)):
+            raise InputError(f"{folder} has no sheet {sheet}")
+        lines = _numbered_lines(spark, path)
+        if absent := [headings[cell] for cell in REQUIRED[form] if cell in headings and cell not in lines.columns]:
+            raise MissingColumns(sheet, absent)
+        cells = [cell for cell in headings if cell in lines.columns]
+        sides.append(lines.select(F.col("_line").alias("row_id"), *cells, F.lit(True).alias(sheet)))
+    lacking = F.coalesce(*[F.when(F.isnull(sheet), sheet) for sheet in SPLIT_SHEETS])
+    rows = sides[0].join(sides[1], "row_id", "full")
+    return rows.withColumns({"form": F.lit(form), "lacking_sheet": lacking}).drop(*SPLIT_SHEETS)
+
+
 def require_columns(rows: DataFrame, form: str, columns: Iterable[str]) -> None:
     absent = sorted(set(columns) - set(rows.columns))
     if absent:
@@ -102,9 +145,8 @@ def checked_rows(form_rows: DataFrame) -> DataFrame:
 
     Stops if a form that has rows lacks one of its required columns altogether.
     """
-    for form, required in REQUIRED.items():
-        if set(required) - set(form_rows.columns) and not _rows_of(form_rows, form).isEmpty():
-            require_columns(form_rows, form, required)
+    for form in REQUIRED:
+        _require_cells(form_rows, form)
     cases = " ".join(f"WHEN '{form}' THEN {_missing_cells(form)}" for form in REQUIRED)
     status = (
         F.when(~F.col("form").isin(*REQUIRED), "unknown form")
@@ -143,23 +185,67 @@ def first_entries(form_rows: DataFrame, form: str) -> DataFrame:
     return first_row(migration_entries(form_rows, form), source, ["row_id"])
 
 
+def _extension(path: str) -> str:
+    return path.rstrip("/").rpartition(".")[2].lower()
+
+
+def _sheet_path(spark: SparkSession, folder: str, sheet: str) -> str | None:
+    return next((path for kind in EXTENSIONS if exists(spark, path := f"{folder}/{sheet}.{kind}")), None)
+
+
 def _read_any(spark: SparkSession, path: str) -> DataFrame:
-    extension = path.rstrip("/").rpartition(".")[2].lower()
+    extension = _extension(path)
     if extension == "csv":
         return spark.read.csv(path, header=True, multiLine=True, escape='"')
     if extension == "json":
         return spark.read.json(path, primitivesAsString=True, mode="FAILFAST")
     if extension == "parquet":
         return spark.read.parquet(path)
+    if Table(spark, path).exists():
+        return Table(spark, path).read()
     raise InputError(f"{path} is no .csv, .json or .parquet form")
 
 
+def _declared_columns(raw: DataFrame, *kept: str) -> DataFrame:
+    """The columns whose heading stands for a declared one, under that name, and the ``kept`` ones."""
+    names = [heading if heading in kept else f"c{index}" for index, heading in enumerate(raw.columns)]
+    found = {}
+    for name, heading in zip(names, raw.columns):
+        words = heading.strip(WHITE_SPACE + "\ufeff").lower()
+        found.setdefault(HEADINGS.get(words, words.replace(" ", "_")), name)
+    declared = [f"CAST({found[name]} AS {kind}) AS {name}" for name, kind in SCHEMA.items() if name in found]
+    return raw.toDF(*names).selectExpr(*declared, *kept)
+
+
+def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The declared columns of a sheet, with ``_line`` counting through its files in the order of their names."""
+    raw = _read_any(spark, path)
+    if _extension(path) == "csv":
+        # Spark's CSV reader passes over empty lines, which would pair all later lines wrongly.
+        lines = F.posexplode(F.regexp_extract_all("value", F.lit(CSV_LINE))).alias("place", "line")
+        records = spark.read.text(path, wholetext=True).select("_metadata.file_path", lines).where("place > 0")
+        cells = ", ".join(f"c{index} string" for index in range(len(raw.columns) + 1))
+        parsed = records.withColumn("cells", F.from_csv("line", cells, {"escape": '"'}))
+        columns = [f"cells.c{index}" for index in range(len(raw.columns))]
+        placed = parsed.select(*columns, F.struct("file_path", "place")).toDF(*raw.columns, "_place")
+    else:
+        place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+        placed = raw.withColumn("_place", place)
+    return number_rows(_declared_columns(placed, "_place"), [], ["_place"], "_line")
+
+
 def _rows_of(form_rows: DataFrame, form: str) -> DataFrame:
     return form_rows.where(F.col("form") == form)
 
 
+def _require_cells(form_rows: DataFrame, form: str) -> None:
+    """A form without rows needs no columns, so a file of one form can drive a job that reads several."""
+    if set(REQUIRED[form]) - set(form_rows.columns) and not _rows_of(form_rows, form).isEmpty():
+        require_columns(form_rows, form, REQUIRED[form])
+
+
 def _cleaned_rows(form_rows: DataFrame, form: str) -> DataFrame:
-    require_columns(form_rows, form, REQUIRED[form])
+    _require_cells(form_rows, form)
     cells = REQUIRED[form] + OPTIONAL.get(form, ())
     return _rows_of(form_rows, form).select("row_id", *[_cleaned(form_rows, cell) for cell in cells])
 

@@ -1,7 +1,7 @@
 """The output folder of a job, and the report that a discovery run writes into it."""
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 
 from migration_lens.errors import InputError
 from migration_lens.functions.dates import clock_text, duration_text
-from migration_lens.functions.text import folder_label
-from migration_lens.scratch import scratch_folder
+from migration_lens.scratch import file_system, scratch_folder
 from migration_lens.session import concurrently
-from migration_lens.sources.file_tree import write_csv_sheets
-from migration_lens.sources.tables import BatchTable, Layout, Table
+from migration_lens.sources.tables import BatchTable, Headings, Layout, Table
 
 RUN_ID_FORMAT = "%Y%m%d%H%M%S"
+OWNER_MARK = "_report-of-"
 
 
 @dataclass(frozen=True)
@@ -26,7 +25,7 @@ class Sheet:
 
     rows: DataFrame
     layout: Layout | None = None
-    headings: Mapping[str, str] | None = None
+    headings: Headings | None = None
     file_format: str = "parquet"
 
 
@@ -40,8 +39,20 @@ class Output:
     def table(self, name: str, file_format: str = "parquet") -> Table:
         return Table(self.spark, f"{self.folder}/{name}", file_format)
 
-    def batch_table(self, name: str) -> BatchTable:
-        return BatchTable(self.spark, f"{self.folder}/{name}")
+    def table_names(self) -> set[str]:
+        """The tables that have been written here; none if the folder is absent."""
+        system, folder = file_system(self.spark, self.folder)
+        entries = system.listStatus(folder) if system.exists(folder) else []
+        return {name for entry in entries if self.table(name := entry.getPath().getName()).exists()}
+
+    def add_absent(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Append the rows whose keys, null or not, a table does not hold yet, and return all that it then holds."""
+        table = BatchTable(self.spark, f"{self.folder}/{name}")
+        if table.exists():
+            held = table.read().select(F.struct(*keys).alias("_held"))
+            rows = rows.join(held, F.struct(*keys) == F.col("_held"), "anti")
+        table.add(rows)
+        return table.read()
 
     def write(self, **tables: DataFrame | Sheet) -> dict[str, Table]:
         """Replace several tables at once."""
@@ -57,13 +68,15 @@ class Output:
 
 
 class Report(Output):
-    """The sheets of one run, under a folder named ``yyyyMMddHHmmss``.
+    """The sheets of one run of one ``job``, under a folder named ``yyyyMMddHHmmss``.
 
     A restart with the same run id keeps the sheets that are complete and writes the rest. With ``csv``
     each sheet that has headings also gets a copy under ``csv/`` that spreadsheet programs can open.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, run_id: str | None = None, csv: bool = False):
+    def __init__(
+        self, spark: SparkSession, job: str, folder: str | None = None, run_id: str | None = None, csv: bool = False
+    ):
         self.started = datetime.now(UTC)
         self.run_id = run_id or self.started.strftime(RUN_ID_FORMAT)
         if not re.fullmatch(r"[0-9]{14}", self.run_id):
@@ -71,6 +84,7 @@ class Report(Output):
         super().__init__(spark, folder)
         self.folder = f"{self.folder}/{self.run_id}"
         self.csv = csv
+        self._claim(job)
 
     def summary(
         self, subjects: DataFrame, keys: Sequence[str], title: Column, purpose: Column, given: Column | None = None
@@ -88,12 +102,21 @@ class Report(Output):
         wide = subjects.select(*keys, *[value.alias(label) for label, value in lines.items()])
         return wide.unpivot(list(keys), None, "label", "value")
 
-    def write_sheets(self, name: str, rows: DataFrame, per: Sequence[str], headings: Mapping[str, str]) -> None:
-        """Write one CSV sheet for each value of the ``per`` columns, in folders nested in their order."""
-        table = self.table(name)
+    def write_sheets(self, name: str, rows: DataFrame, per: Layout, headings: Headings) -> None:
+        """Write one CSV sheet into each folder of a layout."""
+        table = self.table(name, "csv")
         if not table.exists():
-            placed = rows.withColumn("_sheet", F.concat_ws("/", *map(folder_label, per)))
-            write_csv_sheets(with_headings(placed, {"_sheet": "sheet", **headings}), table.next_folder())
+            table.write(rows, per, headings)
+
+    def _claim(self, job: str) -> None:
+        """Mark the run folder as this job's. Sheets of one name mean different things to different jobs."""
+        system, folder = file_system(self.spark, self.folder)
+        system.mkdirs(folder)
+        names = (entry.getPath().getName() for entry in system.listStatus(folder))
+        owners = {name.removeprefix(OWNER_MARK) for name in names if name.startswith(OWNER_MARK)}
+        if owners - {job}:
+            raise InputError(f"{self.folder} holds a {min(owners - {job})} report; choose another output or run id")
+        system.createNewFile(file_system(self.spark, f"{self.folder}/{OWNER_MARK}{job}")[1])
 
     def _write(self, name: str, sheet: Sheet) -> Table:
         table = self.table(name, sheet.file_format)
@@ -102,10 +125,5 @@ class Report(Output):
         if self.csv and sheet.headings:
             copy = self.table(f"csv/{name}", "csv")
             if not copy.exists():
-                copy.write(with_headings(table.read(), sheet.headings))
+                copy.write(table.read(), headings=sheet.headings)
         return table
-
-
-def with_headings(rows: DataFrame, headings: Mapping[str, str]) -> DataFrame:
-    """The columns that have a heading, in the headings' order and under their names."""
-    return rows.select(*headings).toDF(*headings.values())

@@ -37,6 +37,9 @@ LANDED = {
     "work_item_comments": """
         collection string, project string, work_item_id bigint, ordinal int, text string,
         created_date string""",
+    "attachment_uploads": """
+        upload_id bigint, collection string, attachment_id string, target_collection string,
+        target_project string, status int, target_attachment_id string, fetched_at timestamp""",
 }
 
 

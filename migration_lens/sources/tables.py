@@ -6,30 +6,34 @@ writing its successor, and a run that dies leaves the last good version in force
 """
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from migration_lens.errors import InputError
+from migration_lens.functions.json_values import ANY_LENGTH
 from migration_lens.functions.text import folder_label
 from migration_lens.scratch import exists, file_system
 
 Merge = Callable[[DataFrame], DataFrame]
+Headings = Mapping[str, str]
 
 LABEL = "_label"
-VERSION = re.compile(r"v(?P<number>\d+)(-(?P<kind>batch|through)-(?P<batch>\d+))?")
+VERSION = re.compile(r"v(?P<number>\d+)(-(?P<kind>batch|through)-(?P<batch>\d+)(-from-v(?P<oldest>\d+))?)?")
 
 FORMAT_OPTIONS = {
     "parquet": {},
-    "json": {"mode": "FAILFAST", "ignoreNullFields": "true"},
+    "json": {"mode": "FAILFAST", "ignoreNullFields": "true", **ANY_LENGTH},
     "csv": {
         "header": "true",
         "multiLine": "true",
         "escape": '"',
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
+        # What a spreadsheet program can still open.
+        "maxRecordsPerFile": "1000000",
     },
 }
 
@@ -38,27 +42,29 @@ FORMAT_OPTIONS = {
 class Layout:
     """Where a table's rows go, so that one project or repository can be read without the rest.
 
-    Each value of the column ``folder`` gets a folder named ``<column>_label=<label>``. Rows with equal
-    ``sorted_by`` values lie together inside its files, where Parquet's statistics find them; a folder
-    for each of those would mean millions of tiny files.
+    Each value of the columns in ``folders`` gets a folder named ``<column>_label=<label>``. Rows with
+    equal ``sorted_by`` values lie together in few of its files, where Parquet's statistics find them; a
+    folder for each of those would mean millions of tiny files.
     """
 
-    folder: str
+    folders: tuple[str, ...]
     sorted_by: tuple[str, ...] = ()
 
     @property
-    def label(self) -> str:
-        return self.folder + LABEL
+    def labels(self) -> list[str]:
+        return [name + LABEL for name in self.folders]
 
     def arrange(self, rows: DataFrame) -> DataFrame:
-        """Gather each folder's rows in as many tasks as their size calls for, and sort them."""
-        labelled = rows.hint("rebalance", self.folder).withColumn(self.label, folder_label(self.folder))
-        return labelled.sortWithinPartitions(self.label, *self.sorted_by)
+        """Sort the rows across tasks. A hash of the row lets one large repository fill several of them."""
+        hashable = [name for name, kind in rows.dtypes if not re.search("map<|variant", kind)]
+        ranged = rows.repartitionByRange(*self.folders, *self.sorted_by, F.xxhash64(*hashable))
+        labelled = ranged.withColumns(dict(zip(self.labels, map(folder_label, self.folders))))
+        return labelled.sortWithinPartitions(*self.labels, *self.sorted_by)
 
 
-BY_COLLECTION = Layout("collection")
-BY_PROJECT = Layout("collection", ("project",))
-BY_REPOSITORY = Layout("collection", ("project", "repo"))
+BY_COLLECTION = Layout(("collection",))
+BY_PROJECT = Layout(("collection",), ("project",))
+BY_REPOSITORY = Layout(("collection",), ("project", "repo"))
 
 
 class Table:
@@ -76,18 +82,12 @@ class Table:
 
     def live_folders(self) -> list[str]:
         """The version folders that make up the table now."""
-        folders = []
-        for version in self._complete_versions():
-            folders.append(self._folder(version))
-            if version["kind"] != "batch":
-                break
-        return folders
+        return list(map(self._folder, self._live_versions()))
 
     def superseded_folders(self) -> list[str]:
         """The older version folders, which the table no longer needs."""
-        folders = [self._folder(version) for version in self._versions()]
-        live = self.live_folders()
-        return folders[folders.index(live[-1]) + 1 :] if live else []
+        live, folders = self.live_folders(), list(map(self._folder, self._versions()))
+        return [folder for folder in folders[folders.index(live[0]) :] if folder not in live] if live else []
 
     def release_superseded(self) -> None:
         """Delete the superseded versions that this object wrote. Those of other runs are left alone."""
@@ -100,16 +100,22 @@ class Table:
         number = max((int(version["number"]) for version in self._versions()), default=0) + 1
         return f"{self.path}/v{number:06d}{suffix}"
 
-    def write(self, rows: DataFrame, layout: Layout | None = None) -> "Table":
-        """Replace the table's rows. In CSV, arrays, maps and structs are written as JSON text."""
+    def write(self, rows: DataFrame, layout: Layout | None = None, headings: Headings | None = None) -> "Table":
+        """Replace the table's rows. In CSV, arrays, maps and structs are written as JSON text.
+
+        With ``headings`` only the columns that have one are written, in their order and under those names.
+        """
         if self.file_format == "csv":
             rows = rows.withColumns({name: F.to_json(name) for name, kind in rows.dtypes if kind.endswith(">")})
-        folder = self.next_folder()
-        self._save(rows, folder, layout)
-        self.schema = rows.schema
+        folder, labels = self.next_folder(), layout.labels if layout else []
+        shown = layout.arrange(rows) if layout else rows
+        if headings:
+            shown = shown.select(*headings, *labels).toDF(*headings.values(), *labels)
+        self._save(shown, folder, *labels)
+        self.schema = shown.drop(*labels).schema
         if layout and not self._has_folders(folder):
             # An empty table in folders has no file to take its columns from.
-            return self.write(rows.limit(0))
+            return self.write(rows.limit(0), headings=headings)
         return self
 
     def read(self, **address: str) -> DataFrame:
@@ -126,8 +132,8 @@ class Table:
                 rows = rows.where(F.col(column + LABEL) == folder_label(F.lit(value)))
         return rows.drop(*labels)
 
-    def _save(self, rows: DataFrame, folder: str, layout: Layout | None = None) -> None:
-        writer = layout.arrange(rows).write.partitionBy(layout.label) if layout else rows.write
+    def _save(self, rows: DataFrame, folder: str, *labels: str) -> None:
+        writer = rows.write.partitionBy(list(labels))
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.options(**FORMAT_OPTIONS[self.file_format]).save(folder, self.file_format)
         self._written.add(folder)
@@ -143,8 +149,16 @@ class Table:
         found = (VERSION.fullmatch(entry.getPath().getName()) for entry in system.listStatus(location))
         return sorted(filter(None, found), key=lambda version: int(version["number"]), reverse=True)
 
-    def _complete_versions(self) -> Iterator[re.Match]:
-        return (version for version in self._versions() if exists(self.spark, f"{self._folder(version)}/_SUCCESS"))
+    def _live_versions(self) -> list[re.Match]:
+        """The complete versions that no later one has taken in, newest first."""
+        live = []
+        for version in self._versions():
+            taken_in = live and int(version["number"]) >= _oldest(live[-1])
+            if not taken_in and exists(self.spark, f"{self._folder(version)}/_SUCCESS"):
+                live.append(version)
+                if version["kind"] != "batch":
+                    break
+        return live
 
     def _has_folders(self, folder: str) -> bool:
         system, location = file_system(self.spark, folder)
@@ -156,7 +170,11 @@ class BatchTable(Table):
 
     Without ``merge`` batches are appended. With it they are upserted: ``merge`` reduces rows to one per
     key, keeps their columns, and must not depend on how they are split or ordered. A batch writes only
-    its own rows and readers merge; after ``compact_after`` batches the merged table is written whole.
+    its own rows and readers merge.
+
+    There are never more than ``compact_after`` live folders. A batch that finds that many takes in the
+    newest ones, up to the first that is over twice their size together. Small batches therefore never
+    rewrite a large table, and a row is rewritten a logarithmic number of times.
     """
 
     def __init__(
@@ -172,7 +190,7 @@ class BatchTable(Table):
 
     def last_batch(self) -> int:
         """The number of the last batch taken in; -1 if there is none."""
-        return next((int(version["batch"] or -1) for version in self._complete_versions()), -1)
+        return next((int(version["batch"] or -1) for version in self._live_versions()), -1)
 
     def add(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Take in a batch, by default the next one. A batch that is already in changes nothing."""
@@ -181,15 +199,31 @@ class BatchTable(Table):
         batch_id = last + 1 if batch_id is None else batch_id
         if batch_id <= last:
             return
-        kind = "batch"
-        if self.merge:
-            if len(self.live_folders()) >= self.compact_after:
-                # What the previous compaction replaced has had a whole cycle for its readers to finish.
-                self.release_superseded()
-                kind, rows = "through", super().read().unionByName(rows)
-            rows = self.merge(rows)
-        self._save(rows, self.next_folder(f"-{kind}-{batch_id}"))
+        suffix, live = f"-batch-{batch_id}", self._live_versions()
+        if len(live) >= self.compact_after:
+            # What the previous compaction replaced has had until now for its readers to finish.
+            self.release_superseded()
+            taken = self._of_similar_size(live)
+            rows = self.spark.read.schema(rows.schema).parquet(*map(self._folder, taken)).unionByName(rows)
+            suffix = f"-through-{batch_id}" if len(taken) == len(live) else f"{suffix}-from-v{_oldest(taken[-1])}"
+        self._save(self.merge(rows) if self.merge else rows, self.next_folder(suffix))
 
     def read(self, **address: str) -> DataFrame:
         rows = super().read(**address)
         return self.merge(rows) if self.merge and len(self.live_folders()) > 1 else rows
+
+    def _of_similar_size(self, versions: list[re.Match]) -> list[re.Match]:
+        taken, total = [], 0
+        for version in versions:
+            system, location = file_system(self.spark, self._folder(version))
+            size = system.getContentSummary(location).getLength()
+            if taken and size > 2 * total:
+                break
+            taken.append(version)
+            total += size
+        return taken
+
+
+def _oldest(version: re.Match) -> int:
+    """The number of the oldest version whose rows a batch's folder holds."""
+    return int(version["oldest"] or version["number"])

@@ -11,10 +11,11 @@ from migration_lens.functions.dates import instant
 from migration_lens.functions.fields import display_name, field
 from migration_lens.functions.json_values import is_object
 from migration_lens.functions.paths import swap_root
-from migration_lens.keys import BRANCH, LISTING_ORDER, PROJECT, REPOSITORY, TARGET_PROJECT
+from migration_lens.keys import BRANCH, LISTING_ORDER, PROJECT, REPOSITORY, TARGET_PROJECT, WORK_ITEM
 from migration_lens.operators.joins import lookup
 from migration_lens.plans.crawl import health
 from migration_lens.plans.reconciliation import contents
+from migration_lens.plans.reconciliation.sides import pair_roles
 from migration_lens.plans.work_items.history import REVISION
 from migration_lens.plans.work_items.mapped import with_target_user
 from migration_lens.scratch import Workspace, materialize
@@ -25,6 +26,8 @@ from migration_lens.sources.output import Output
 from migration_lens.streaming.arrivals import follow
 from migration_lens.streaming.tables import live_table
 
+REPOSITORY_BUCKETS = 1024
+
 
 def stream_page_landing(
     spark: SparkSession,
@@ -130,14 +133,13 @@ def stream_work_item_sync(
         )
         # Joins run in the job's own session, where adaptive execution can split a hot project.
         with Workspace(spark) as space:
-            fresh = lookup(space.hold(slim.distinct()), pairs, PROJECT)
-            if seen.exists():
-                fresh = fresh.join(seen.read(), list(REVISION), "anti")
-            target.add(_as_target_items(fresh, estate.user_map), batch_id)
-            seen.add(fresh.select(*REVISION), batch_id)
+            paired = lookup(space.hold(slim.distinct()), pairs, PROJECT)
+            target.add(_as_target_items(paired, estate.user_map), batch_id)
+            seen.add(paired.select(*REVISION), batch_id)
 
     follow(estate, "work_item_revisions", out, apply_revisions, files_per_batch, every)
-    return target.read()
+    counts = seen.read().groupBy(*WORK_ITEM).agg(F.count("*").alias("revisions_seen"))
+    return target.read().join(counts, list(WORK_ITEM))
 
 
 def stream_reconciliation(
@@ -151,23 +153,26 @@ def stream_reconciliation(
     estate, out = Estate.open(spark, source), Output(spark, output)
     pairs = materialize(estate.pairs("git_migration"))
     refs = live_table(spark, out.folder, "refs")
-    status, is_current = out.table("status"), False
+    status, is_current = live_table(spark, out.folder, "status"), False
+    bucket = F.pmod(F.hash(*REPOSITORY), F.lit(REPOSITORY_BUCKETS)).alias("bucket")
 
     def update_status(batch: DataFrame, batch_id: int) -> None:
         """A run's first batch compares all pairs, as the form may have changed; later ones those they touch."""
         nonlocal is_current
-        refs.add(batch.select(*REPOSITORY, "name", *LISTING_ORDER, "object_id"), batch_id)
-        if is_current:
-            with Workspace(spark) as space:
-                touched = space.hold(batch.select(*REPOSITORY).distinct())
-                status.release_superseded()
-                status.write(contents.updated_git_refs(status.read(), refs.read(), pairs, touched))
-        else:
-            status.write(contents.git_refs(refs.read(), pairs))
-        is_current = True
+        refs.add(batch.select(bucket, *REPOSITORY, "name", *LISTING_ORDER, "object_id"), batch_id)
+        if not is_current:
+            status.write(contents.git_refs(refs.read(), pairs).withColumn("update", F.lit(-1)))
+            is_current = True
+            return
+        with Workspace(spark) as space:
+            due = space.hold(contents.pairs_with_a_side_in(pairs, space.hold(batch.select(*REPOSITORY).distinct())))
+            sides = pair_roles(due, REPOSITORY).select(*REPOSITORY).distinct()
+            nearby = refs.read().where(F.col("bucket").isin(sides.agg(F.collect_set(bucket)).first()[0]))
+            verdicts = contents.git_refs(lookup(nearby, sides, REPOSITORY, "semi"), due)
+            status.add(verdicts.withColumn("update", F.lit(status.last_batch() + 1)))
 
     follow(estate, "git_refs", out, update_status, files_per_batch, every)
-    return status.read()
+    return status.read().drop("update")
 
 
 def _elements_as_text(api_pages: DataFrame) -> DataFrame:
@@ -184,5 +189,4 @@ def _as_target_items(revisions: DataFrame, user_map: DataFrame) -> DataFrame:
         "state",
         swap_root("area_path", "target_project").alias("area_path"),
         F.expr("target_user AS assignee"),
-        F.expr("1L AS revisions_seen"),
     )

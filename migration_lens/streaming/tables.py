@@ -25,12 +25,9 @@ def _newest_changes(changes: DataFrame) -> DataFrame:
     return first_row(changes, ["collection", "path"], [F.desc("changeset_id"), F.desc("ordinal")])
 
 
-def _highest_revisions(items: DataFrame) -> DataFrame:
-    values = [name for name in items.columns if name not in (*WORK_ITEM, "revisions_seen")]
-    merged = items.groupBy(*WORK_ITEM).agg(
-        F.max_by(F.struct(*values), "rev").alias("highest"), F.sum("revisions_seen").alias("revisions_seen")
-    )
-    return merged.select(*WORK_ITEM, "highest.*", "revisions_seen")
+def _first_seen_refs(refs: DataFrame) -> DataFrame:
+    """Sorted by bucket, so that a reader of some repositories can skip the pages of all others."""
+    return first_seen(refs, ("bucket", *REPOSITORY), "name").sortWithinPartitions("bucket")
 
 
 MERGES: dict[str, Merge | None] = {
@@ -39,8 +36,8 @@ MERGES: dict[str, Merge | None] = {
     "hourly_figures": hourly_figures,
     "branch_commits": _each_commit_once,
     "snapshot": _newest_changes,
-    "target_items": _highest_revisions,
-    # Only unseen revisions are added, so compacting this table has nothing to reduce.
-    "revisions_seen": lambda revisions: revisions,
-    "refs": lambda refs: first_seen(refs, REPOSITORY, "name"),
+    "target_items": lambda items: first_row(items, WORK_ITEM, [F.desc("rev")]),
+    "revisions_seen": lambda revisions: revisions.distinct(),
+    "refs": _first_seen_refs,
+    "status": lambda verdicts: first_row(verdicts, REPOSITORY, [F.desc("update")]),
 }
