@@ -76,6 +76,7 @@ REVISION_FIELDS = [
 COUNTERS = [*range(1, 40), 65_535, 65_536, 65_537, 200_000, 2**31 - 1, 2**31, 2**40]
 REVS = [0, 1, 2, 3, 5, 8, 65_535, 65_536, 300_000]
 MARKER = "Custom.ReflectedWorkItemId"
+ATTACHMENT_IDS = ["0a1b2c3d-0000-1111-2222-333344445555", "f-1", "F-1", "f2"]
 
 
 def odd_tables(seed: int) -> dict[str, list[dict]]:
@@ -87,7 +88,11 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         if name in repeated:
             rows += maker.choices(rows, k=len(rows) // 5)
         maker.shuffle(rows)
-    return tables
+    for item in tables["work_items"]:
+        for relation in item["relations"] or ():
+            if relation and relation["rel"] == "AttachedFile":
+                relation["url"] = maker.attachment_url()
+    return {**tables, "attachment_uploads": maker.attachment_uploads()}
 
 
 class _Maker(random.Random):
@@ -133,7 +138,8 @@ class _Maker(random.Random):
                 "target_user": self.choice(NAMES),
                 **{f"sheet_{n}": self.pick("commits", "tags", "source_code", "Tags", None) for n in range(1, 5)},
             }
-            return {"row_id": row_id, "form": self.pick(*REQUIRED, " git_scope"), **{c: typed(cells[c]) for c in CELLS}}
+            form = self.pick(*REQUIRED, " git_scope")
+            return {"row_id": row_id, "form": form, **{cell: typed(cells[cell]) for cell in CELLS if cell in cells}}
 
         def typed(value):
             if value is None or self.random() < 0.06:
@@ -367,6 +373,25 @@ class _Maker(random.Random):
 
         return self.unique(500, revision, "collection", "id", "rev")
 
+    def attachment_url(self):
+        start = self.pick("https://h", "HTTP://", "http://elsewhere?http://h", "http://é", "ftp://h")
+        return self.pick(*[f"{start}/_apis/WIT/attachments/{self.choice(ATTACHMENT_IDS)}.png"] * 9, None)
+
+    def attachment_uploads(self):
+        def upload(upload_id):
+            return {
+                **self.fetched(),
+                "upload_id": upload_id,
+                "collection": self.choice(COLLECTIONS),
+                "attachment_id": self.pick(*ATTACHMENT_IDS, "", None),
+                "target_collection": self.choice(COLLECTIONS),
+                "target_project": self.choice(PROJECTS),
+                "status": self.pick(201, 201, 201, 500, None),
+                "target_attachment_id": self.pick(*ATTACHMENT_IDS, "$1", "", None),
+            }
+
+        return self.choices([upload(upload_id) for upload_id in range(400)], k=500)
+
     def work_item_comments(self):
         def comment():
             return {

@@ -176,13 +176,14 @@ def test_nothing_is_suggested_without_training_items(spark, estate_of):
 
 
 def test_attachment_links(spark, any_estate, tmp_path):
-    address = re.compile(r'https://files\.example(/_apis/wit/attachments/[0-9a-f-]{36})')
+    address = re.compile(r"https://files\.example/_apis/wit/attachments/([0-9a-f-]{36})")
     pairs = {(pair["collection"], pair["project"]): pair for pair in defined(any_estate, "work_item_pairs").to_pylist()}
     threads = defaultdict(dict)
     for comment in sql(any_estate, "FROM work_item_comments").to_pylist():
         threads[comment["collection"], comment["work_item_id"]][comment["ordinal"]] = comment["text"]
 
-    expected, transfers = [], set()
+    uploads = {row[:3]: row[3] for row in bag(defined(any_estate, "stored_uploads"))}
+    expected, due = [], set()
     for item in defined(any_estate, "current_items").to_pylist():
         project = (item["collection"], item["project"])
         if project not in pairs:
@@ -192,9 +193,13 @@ def test_attachment_links(spark, any_estate, tmp_path):
         texts = {None: dict(item["fields"]).get("System.Description"), **threads[item["collection"], item["id"]]}
         for ordinal, text in texts.items():
             if found := list(address.finditer(text or "")):
+                unsent = [(*project, match[1]) for match in found if (*project, match[1]) not in uploads]
+                for match in found:
+                    if stored_id := uploads.get((*project, match[1])):
+                        text = text.replace(match[0], f"{home}/_apis/wit/attachments/{stored_id}")
                 location = "description" if ordinal is None else "comment"
-                expected.append((*project, item["id"], location, ordinal, len(found), address.sub(home + r"\1", text)))
-                transfers |= {(*project, match[0], home + match[1]) for match in found}
-    assert expected
+                expected.append((*project, item["id"], location, ordinal, len(found) - len(unsent), len(unsent), text))
+                due.update(unsent)
+    assert any(row[5] for row in expected)
     assert bag(attachment_link_repair(spark, any_estate, tmp_path)) == bag(expected)
-    assert bag(stored(spark, tmp_path / "attachment_transfers")) == bag(transfers)
+    assert bag(stored(spark, tmp_path / "uploads_due")) == bag(due)

@@ -30,6 +30,11 @@ def item(item_id, project="P", **fields):
         ({"max_revisions": -1}, "negative"),
         ({"areas": {"rules": [{"pattern": "(open"}]}}, "does not compile"),
         ({"areas": {"rules": [{"pattern": "(a)", "replacement": "$2"}]}}, "does not fit"),
+        ({"Nonsense": 1}, "no known rule, only Nonsense"),
+        ({"Description": "mine", "type_map": {"Bug": "Defect"}}, "mix two layouts: Description"),
+        ({"Processors": [{"QueryBit": "AND [System.WorkItemType] <> 'Test Plan'"}]}, "query text"),
+        ({"Processors": [{"NodeBasePaths": ["Team 1"]}]}, "base paths"),
+        ({"Processors": [{"PrefixProjectToNodes": True}]}, "not prefixed"),
     ],
 )
 def test_invalid_documents_are_refused_with_the_place(spark, document, complaint):
@@ -113,8 +118,9 @@ def test_an_empty_document_changes_only_the_roots_of_node_paths(spark, any_estat
 def test_the_bundled_document_agrees_with_the_single_maps(spark, any_estate):
     mapped = {(row["collection"], row["id"]): row for row in records(mapping_document_job(spark, any_estate))}
     types = defined(any_estate, "field_value_maps").to_pylist()
+    uncleaned = {(row["collection"], row["id"]): row["work_item_type"] for row in types}
     assert {key: row["work_item_type"] for key, row in mapped.items()} == {
-        (row["collection"], row["id"]): row["work_item_type"] for row in types
+        key: name and name.encode("ascii", "ignore").decode() for key, name in uncleaned.items()
     }
     for user in defined(any_estate, "user_map").to_pylist():
         if user["mapped"] and user["field"] == "System.AssignedTo":
@@ -178,5 +184,13 @@ def test_a_classic_configuration_gives_the_same_mapping_as_its_translation(spark
         "areas": {"filters": ["*\\A", "*\\A\\**"], "rules": [{"pattern": "^Old(.*)$", "replacement": "New$1"}]},
         "max_revisions": 5,
     }
-    with pytest.warns(UserWarning, match="query text"):
-        assert load_mapping(spark, classic) == load_mapping(spark, own)
+    with pytest.raises(InvalidSettings, match="query text"):
+        load_mapping(spark, classic)
+    assert load_mapping(spark, {**classic, "select": {}}) == load_mapping(spark, own)
+
+
+def test_the_switches_of_a_classic_configuration_are_read(spark):
+    switches = {"LinkMigration": False, "AttachmentMaxSize": 5, "StopMigrationOnMissingAreaIterationNodes": False}
+    own = {"links": False, "max_attachment_bytes": 5, "on_missing_node": "skip", "final_type": False}
+    classic = {"Processors": [{**switches, "SkipToFinalRevisedWorkItemType": False}]}
+    assert load_mapping(spark, classic) == load_mapping(spark, own)

@@ -4,25 +4,18 @@ import json
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from migration_lens import Estate
-from migration_lens.jobs import git, tfvc, validation, work_items
+from migration_lens.jobs import git, moves, tfvc, validation, work_items
 from migration_lens.plans.git import mirror
-from tests.support import bag, defined, records, stored
+from migration_lens.plans.tfvc import replay
+from tests.rows import change, item
+from tests.support import bag, defined, records, shuffled_rows, stored
 
 PAIR = {"row_id": 1, "server_url": "https://h/C", "project_name": "P", "target_url": "https://h/T"}
 
 
-def change(changeset_id, path, content=None, change_type="edit"):
-    columns = {"changeset_id": changeset_id, "path": path, "content": content, "change_type": change_type}
-    return {"collection": "C", "ordinal": 0, **columns}
-
-
-def item(item_id, rev=1, **fields):
-    named = {f"System.{name}": value for name, value in fields.items()}
-    return {"collection": "C", "project": "P", "id": item_id, "rev": rev, "fields": named}
-
-
 def test_mirrored_targets_equal_their_sources_however_often_the_changes_are_applied(spark, odd_estate, tmp_path):
     changes = git.git_mirror_job(spark, odd_estate, tmp_path)
     mirrored = stored(spark, tmp_path / "target_refs")
@@ -63,6 +56,26 @@ def test_a_large_manifest_is_split_into_requests_of_bounded_size(spark, odd_esta
                 assert shape == {"item": ["contentMetadata", "path"], "newContent": ["content", "contentType"]}
 
 
+def test_a_large_file_reads_back_from_its_request(spark, estate_of):
+    estate = estate_of(
+        form_rows=[{**PAIR, "form": "tfvc_migration"}], tfvc_changes=[change(1, "$/P/a", bytes(16_200_000))]
+    )
+    assert bag(tfvc.tfvc_manifest_json(spark, estate).select("adds", "content_chars")) == bag([(1, 21_600_000)])
+
+
+def test_only_the_newest_content_of_each_task_is_shuffled(spark):
+    log = spark.range(0, 4000, numPartitions=4).selectExpr(
+        "'C' AS collection",
+        "string(id % 5) AS path",
+        "id AS changeset_id",
+        "0 AS ordinal",
+        "binary(string(id)) AS content",
+    )
+    newest = replay.newest_contents(log, F.asc("ordinal"))
+    assert shuffled_rows(newest) == [4 * 5]
+    assert bag(newest) == bag(("C", str(n % 5), str(n).encode()) for n in range(3995, 4000))
+
+
 def test_paths_that_cannot_be_files_are_set_aside(spark, odd_estate, tmp_path):
     exported = tfvc.tfvc_file_tree_scan(spark, odd_estate, tmp_path).count()
     tree = tmp_path / "tree" / "v000001"
@@ -83,22 +96,21 @@ def test_a_stopped_work_item_migration_moves_only_what_is_left(spark, estate_of,
     estate = estate_of(
         form_rows=[{**PAIR, "form": "workitem_migration"}],
         work_items=[item(1, Title="first"), item(2, Title="second")],
-        work_item_revisions=[item(item_id, rev) for item_id in (1, 2) for rev in (1, 2, 3)],
+        work_item_revisions=[item(item_id, rev=rev, AreaPath="Old\\é") for item_id in (1, 2) for rev in (1, 2, 3)],
     )
-    settings = {"max_revisions": 2}
-    work_items.work_item_migration_job(spark, estate, tmp_path, {**settings, "select": {"ids": [1]}})
-    work_items.work_item_migration_job(spark, estate, tmp_path, settings)
+    settings = {"max_revisions": 2, "clean": {"replacements": [{"pattern": "é"}]}}
+    moves.work_item_migration_job(spark, estate, tmp_path, {**settings, "select": {"ids": [1]}})
+    moves.work_item_migration_job(spark, estate, tmp_path, settings)
     # As if the second run had died after writing the history and before its items counted.
     (tmp_path / "target_items" / "v000002-batch-1" / "_SUCCESS").unlink()
 
     for _ in range(2):
-        moved = work_items.work_item_migration_job(spark, estate, tmp_path, settings)
+        moved = moves.work_item_migration_job(spark, estate, tmp_path, settings)
         assert bag(moved.select("load_order", "title", "reflected_id")) == bag(
             [(1, "first", "https://h/C/P/_workitems/edit/1"), (2, "second", "https://h/C/P/_workitems/edit/2")]
         )
-    assert bag(stored(spark, tmp_path / "target_revisions").select("id", "rev")) == bag(
-        [(1, 2), (1, 3), (2, 2), (2, 3)]
-    )
+    history = stored(spark, tmp_path / "target_revisions").selectExpr("id", "rev", "fields['System.AreaPath']")
+    assert bag(history) == bag((item_id, rev, "P\\") for item_id in (1, 2) for rev in (2, 3))
     for row in records(stored(spark, tmp_path / "target_items")):
         assert dict(row["fields"])["Custom.ReflectedWorkItemId"] == row["reflected_id"]
 
@@ -127,10 +139,22 @@ def test_a_bulk_update_touches_only_its_fields_and_only_once(spark, odd_estate,
 
 def test_after_a_reset_no_item_is_selected_again(spark, odd_estate, tmp_path):
     assert work_items.reflected_id_reset_job(spark, odd_estate, tmp_path).count() > 0
-    reset = Estate(spark, work_items=stored(spark, tmp_path / "current_items").drop("edits"))
+    assert work_items.reflected_id_reset_job(spark, odd_estate, tmp_path, what_if=True).isEmpty()
+    reset = Estate(spark, work_items=stored(spark, tmp_path / "current_items"))
     assert work_items.reflected_id_reset_job(spark, reset, what_if=True).isEmpty()
 
 
+def test_a_new_rev_from_the_server_is_not_lost_to_an_edit_with_its_number(spark, estate_of, tmp_path):
+    first = item(1, WorkItemType="Bug", Title="old", Marker="first")
+    work_items.reflected_id_reset_job(spark, estate_of(work_items=[first]), tmp_path)
+    second = item(1, rev=2, WorkItemType="Bug", Title="new", Marker="second")
+    reset = work_items.reflected_id_reset_job(spark, estate_of(work_items=[first, second]), tmp_path)
+    assert bag(reset.select("old_reflected_id")) == bag([("second",)])
+    assert bag(stored(spark, tmp_path / "current_items").selectExpr("rev", "fields['System.Title']")) == bag(
+        [(3, "new")]
+    )
+
+
 @pytest.mark.parametrize("job", [work_items.work_item_bulk_update_job, work_items.reflected_id_reset_job])
 def test_what_if_shows_the_outcome_and_writes_nothing(spark, odd_estate, tmp_path, job):
     assert bag(job(spark, odd_estate, tmp_path, what_if=True)) == bag(defined(odd_estate, job.__name__))

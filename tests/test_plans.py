@@ -20,7 +20,8 @@ def plan_of(result):
 def test_no_step_needs_all_pairs_a_forced_broadcast_or_a_single_task(spark, odd_estate, name):
     with session_settings(spark, NO_BROADCAST):
         plan = plan_of(COMMANDS[name](spark, odd_estate))
-    assert not re.search("CartesianProduct|Broadcast|BatchEvalPython", plan)
+    # The words of a Bloom filter are bounded in number, and are all that may be broadcast.
+    assert not re.search(r"CartesianProduct|BroadcastNestedLoop|BroadcastHashJoin (?!.*\[_word#)|BatchEvalPython", plan)
     whole_groups = [window for window in re.findall(r"Window \[.*\n.*", plan) if "_block" not in window]
     assert all("WindowGroupLimit" in window for window in whole_groups)
     # Only the one-row partial results of a global aggregate may meet in a single partition.
@@ -46,4 +47,19 @@ def test_large_columns_are_read_only_where_needed(spark, odd_estate, name, unrea
 def test_only_the_pages_of_the_wanted_resource_are_read_and_parsed_once(spark, odd_estate):
     plan = plan_of(queries.tfvc_shelvesets_sheet(spark, odd_estate))
     assert "EqualTo(resource,shelvesets)" in plan
-    assert plan.count("parseJson") == 1
+    assert plan.count("from_json") == 1
+
+
+@pytest.mark.parametrize(
+    ("name", "exchanges", "scans"),
+    [
+        ("git_source_code_sheet", 9, {"git_items": 1}),
+        ("tfvc_files_sheet", 17, {"api_pages": 0, "tfvc_items": 1}),
+        ("migration_readiness", 35, {"form_rows": 1, "work_items": 0, "work_item_revisions": 1}),
+    ],
+)
+def test_large_tables_are_scanned_and_shuffled_no_more_than_needed(spark, odd_estate, name, exchanges, scans):
+    with session_settings(spark, {**NO_BROADCAST, "spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_of(COMMANDS[name](spark, odd_estate))
+    assert plan.count(" Exchange ") <= exchanges
+    assert {table: plan.count(f"/{table}.parquet") for table in scans} == scans

@@ -1,6 +1,7 @@
 """Forms, pages, versioned tables, file trees and scratch space."""
 
 import json
+import tempfile
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,9 +11,11 @@ from pyspark.sql import functions as F
 
 from migration_lens import Estate
 from migration_lens.errors import InputError, MissingColumns
+from migration_lens.functions import json_values
 from migration_lens.scratch import materialize, shared_folder
 from migration_lens.sources import file_tree, forms, pages
-from migration_lens.sources.tables import BY_PROJECT, BatchTable, Table
+from migration_lens.sources.tables import BY_PROJECT, FORMAT_OPTIONS, BatchTable, Layout, Table
+from tests.rows import in_order, page
 from tests.support import bag, executed_plan, frame, records, stored
 
 
@@ -58,6 +61,21 @@ def test_bad_pages_give_nothing_and_say_why(estate_of):
     )
 
 
+def test_a_very_long_page_is_good_and_a_forged_end_is_not(estate_of):
+    # The second response is deliberately broken, and made up for the test.
+    forged = '{"value":[{"id":"x"}]},"end of document"] junk'
+    estate = estate_of(
+        **in_order(api_pages=[page("projects", {"name": "n" * 20_000_001}), page("projects", body=forged)])
+    )
+    assert bag(estate.listed("projects").select("page_id", F.length("name"))) == bag([(1, 20_000_001)])
+
+
+def test_a_page_that_may_be_too_large_to_read_stops_the_job(estate_of, monkeypatch):
+    monkeypatch.setattr(json_values, "CERTAIN_BYTES", 5)
+    with pytest.raises(PySparkException, match="malformed or too large"):
+        estate_of(api_pages=[page("projects", body='{"value": [')]).listed("projects").collect()
+
+
 def test_a_failed_write_leaves_the_last_good_version_in_force(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     assert not table.exists()
@@ -116,6 +134,11 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(folder in name for name in materialize(spark.range(1)).inputFiles())
 
 
+def test_a_local_session_may_go_without_a_shared_folder():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    assert shared_folder(SimpleNamespace(sparkContext=context, conf={})) == f"file:{tempfile.gettempdir()}"
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     assert shared_folder(
@@ -134,15 +157,26 @@ def test_a_long_run_frees_only_the_versions_that_it_wrote_itself(spark, tmp_path
     assert stored(spark, tmp_path).count() == 4
 
 
-def test_a_long_sheet_is_written_in_parts(spark, tmp_path):
-    rows = spark.range(25_000).selectExpr("IF(id < 3, 'short', 'long') AS sheet", "id AS `Row (no.)`")
-    root = Path(file_tree.write_csv_sheets(rows, str(tmp_path)))
-    parts = [path.read_text().splitlines() for path in sorted(root.glob("long/*.csv"))]
+def test_a_long_sheet_is_written_in_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setitem(FORMAT_OPTIONS["csv"], "maxRecordsPerFile", "10000")
+    rows = spark.range(25_000).selectExpr("IF(id < 3, 'short', 'long') AS sheet", "id")
+    Table(spark, str(tmp_path), "csv").write(rows, Layout(("sheet",), ("id",)), {"id": "Row (no.)"})
+    parts = [path.read_text().splitlines() for path in sorted(tmp_path.glob("v*/sheet_label=long-*/*.csv"))]
     assert len(parts) >= 3
-    assert {part[0] for part in parts} == {'"Row (no.)"'}
+    assert {part[0] for part in parts} == {"Row (no.)"}
     assert [int(line) for part in parts for line in part[1:]] == list(range(3, 25_000))
 
 
+def test_small_batches_leave_a_large_table_alone_and_its_folders_stay_few(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), compact_after=4)
+    table.add(spark.range(100_000))
+    for number in range(40):
+        table.add(spark.range(-number - 1, -number, numPartitions=1))
+        assert len(table.live_folders()) <= 4 and len(list(tmp_path.iterdir())) <= 8
+    assert table.live_folders()[-1] == f"{tmp_path}/v000001-batch-0"
+    assert bag(stored(spark, tmp_path).selectExpr("count(*)", "count(DISTINCT id)")) == bag([(100_040, 100_040)])
+
+
 def test_arrays_reach_csv_as_json(spark, tmp_path):
     Table(spark, str(tmp_path), "csv").write(frame(spark, "name string, branches array<string>", [(" a\nb", ["x,y"])]))
     assert bag(stored(spark, tmp_path, "csv")) == bag([(" a\nb", '["x,y"]')])

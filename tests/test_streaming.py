@@ -1,5 +1,6 @@
 """The streaming jobs end at the same result whatever the order, batching and restarts."""
 
+import os
 import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -22,7 +23,7 @@ STREAMS = {
 
 
 @pytest.mark.parametrize("table", STREAMS)
-def test_restarts_and_a_replayed_batch_change_nothing(spark, odd_estate, tmp_path, table):
+def test_restarts_an_old_file_and_a_replayed_batch_change_nothing(spark, odd_estate, tmp_path, table):
     job, source, output = STREAMS[table], tmp_path / "source", tmp_path / "output"
     landing = source / f"{table}.parquet"
     landing.mkdir(parents=True)
@@ -41,6 +42,8 @@ def test_restarts_and_a_replayed_batch_change_nothing(spark, odd_estate, tmp_pat
     for name in ("1", ".1.crc"):
         (output / "checkpoint" / table / "commits" / name).unlink()
     arrive(1)
+    # A file that was copied with its times is far older than those that are already there.
+    os.utime(landing / "1.parquet", (0, time.time() - 30 * 86_400))
     assert bag(job(spark, source, output, files_per_batch=1)) == bag(defined(odd_estate, job.__name__))
 
 
