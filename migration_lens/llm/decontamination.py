@@ -134,7 +134,7 @@ class WindowSet:
         firsts, lasts = firsts[order], (firsts + widths - 1)[order]
         occupied = np.zeros(max(1 << 20, 8 << len(hashes).bit_length()), bool)
         occupied[hashes & (len(occupied) - 1)] = True
-        places = (column.astype(np.uint32) for column in (words.owners[firsts], words.starts[firsts], words.ends[lasts]))
+        places = np.array([words.owners[firsts], words.starts[firsts], words.ends[lasts]], np.uint32)
         return cls(item_ids, words.text, np.unique(widths).tolist(), occupied, hashes[order], *places)
 
     def scan(self, texts: pa.Array, earlier_spans: pa.ListArray) -> pa.StructArray:

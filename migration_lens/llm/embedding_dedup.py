@@ -144,9 +144,8 @@ def _search(
     as_member = "transform(sequence(0L, query_tiles - 1), n -> (own_row AS member_tile, n AS query_tile))"
     tiles = F.expr(f"inline(IF(list_id = home, array_union({as_query}, {as_member}), {as_query}))")
     roles = ["list_id = home AND member_tile = own_row AS is_member", "query_tile = own_column AS is_query"]
-    dealt = placed.select("*", tiles).selectExpr(
-        *TILE, *roles, "node", "copies", "vector", "home", "IF(list_id = home, probes, NULL) AS probes", "codes", "error"
-    )
+    carried = ["node", "copies", "vector", "home", "IF(list_id = home, probes, NULL) AS probes", "codes", "error"]
+    dealt = placed.select("*", tiles).selectExpr(*TILE, *roles, *carried)
 
     def search(tile: pa.Table) -> pa.Table:
         return _search_tile(tile, ProductQuantiser(**quantiser.value), radius, min_cosine)

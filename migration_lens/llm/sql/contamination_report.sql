@@ -16,6 +16,8 @@ probes AS (
 hits AS (
   SELECT id, item_id::VARCHAR AS item_id, unnest(range(place, place + width)) AS word
   FROM probes JOIN windows USING (passage))
-SELECT id AS doc_id, any_value(len(words)) AS n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item_id) AS n_items,
-  sha256(coalesce(string_agg(DISTINCT item_id, ',' ORDER BY item_id), '')) AS items_sha256, count(word) > 0 AS contaminated
+SELECT id AS doc_id, any_value(len(words)) AS n_words, count(DISTINCT word) AS n_hit,
+  count(DISTINCT item_id) AS n_items,
+  sha256(coalesce(string_agg(DISTINCT item_id, ',' ORDER BY item_id), '')) AS items_sha256,
+  count(word) > 0 AS contaminated
 FROM split LEFT JOIN hits USING (id) WHERE side = 'document' GROUP BY id

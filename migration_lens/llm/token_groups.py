@@ -199,9 +199,9 @@ class Group:
         in_union = self.has(queries)[:, common]
         qualifies = in_union.sum(axis=1) * threshold.denominator >= self.sizes[queries] * threshold.numerator
         queries = queries[qualifies]
-        as_target_bits = np.zeros((len(queries), len(target.tokens)), bool)
-        as_target_bits[:, places[common]] = in_union[qualifies]
-        own, other = _similar_rows(_packed(as_target_bits), self.sizes[queries], target.members, target.sizes, threshold)
+        aligned = np.zeros((len(queries), len(target.tokens)), bool)
+        aligned[:, places[common]] = in_union[qualifies]
+        own, other = _similar_rows(_packed(aligned), self.sizes[queries], target.members, target.sizes, threshold)
         return np.unique(np.column_stack([self.class_ids[queries[own]], target.class_ids[other]]), axis=0)
 
 

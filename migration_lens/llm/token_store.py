@@ -97,9 +97,8 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     parts = spark.read.schema(PARTS).orc(f"{folder}/parts")
     if parts.count() <= BROADCAST_PARTS:
         parts = F.broadcast(parts)
-    return (
-        _stored(spark, folder).join(parts, "part").selectExpr("doc_id", "part_start + offset AS start", "n_tokens", "ids")
-    )
+    placed = _stored(spark, folder).join(parts, "part")
+    return placed.selectExpr("doc_id", "part_start + offset AS start", "n_tokens", "ids")
 
 
 def _stored(spark: SparkSession, folder: str) -> DataFrame:

@@ -52,7 +52,13 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pa
     library = SentencePieceProcessor(model_file=tokenizer_file(PIECE_FILE))
     expected = [(n, ids := library.encode(text or ""), len(ids)) for n, text in clean.items()]
     assert bag(corpus_pipeline.run(spark, folder)) == bag(expected)
-    assert seen == {"toxicity": 238, "line_dedup": 208, "jaccard_join": 207, "decontamination": 204, "sentencepiece": 203}
+    assert seen == {
+        "toxicity": 238,
+        "line_dedup": 208,
+        "jaccard_join": 207,
+        "decontamination": 204,
+        "sentencepiece": 203,
+    }
 
 
 def test_an_empty_corpus(spark, tmp_path):

@@ -29,7 +29,10 @@ def test_the_best_run_against_brute_force():
     "page, text",
     [
         ("<title>no</title><script>x='</p><p>no'</script><!-- <p>no --><p title='a>b'>yes<style>p{}</style>", "yes"),
-        ("<h1>A</h1><p>un<b>broken</b>\n word<br>next<p>1 < 2 &amp;lt; &copy &#1;", "A unbroken word next 1 < 2 &lt; © \x01"),
+        (
+            "<h1>A</h1><p>un<b>broken</b>\n word<br>next<p>1 < 2 &amp;lt; &copy &#1;",
+            "A unbroken word next 1 < 2 &lt; © \x01",
+        ),
         (f"<header>{BODY * 2}</header><article><header><h1>Title</h1></header><p>{BODY}</article>", f"Title {BODY}"),
         (f"<p>{BODY}</p><div class='ad-slot'><div>Buy</div> now</div><p>{BODY}</p>", f"{BODY} {BODY}"),
         (f"<div><p>{BODY}</p></div><section id=userComments><article>{BODY * 9}</article></section>", BODY),

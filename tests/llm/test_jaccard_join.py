@@ -21,7 +21,9 @@ def brute_force(rows, width, threshold):
         for shingle in sets[doc_id]:
             holders[shingle].append(doc_id)
     pairs = {pair for ids in holders.values() for pair in combinations(ids, 2)}
-    links = [(a, b) for a, b in pairs if Fraction(len(sets[a] & sets[b]), len(sets[a] | sets[b])) >= Fraction(threshold)]
+    links = [
+        (a, b) for a, b in pairs if Fraction(len(sets[a] & sets[b]), len(sets[a] | sets[b])) >= Fraction(threshold)
+    ]
     return [(doc_id, len(sets[doc_id]), least) for doc_id, least in least_reachable(sets, links).items()]
 
 
@@ -61,7 +63,9 @@ def test_a_large_cluster_is_joined_with_linear_work(spark, monkeypatch):
         jaccard_join, "_open", lambda tries, *rest: tried.append(tries.distinct().count()) or open_groups(tries, *rest)
     )
     base = prose(random.Random(1), 100)
-    classes = similarity_classes(documents(spark, [(n, f"{base} {n}") for n in range(3000)]), JaccardRule(group_members=8))
+    classes = similarity_classes(
+        documents(spark, [(n, f"{base} {n}") for n in range(3000)]), JaccardRule(group_members=8)
+    )
     assert bag(classes.groupBy("component_id").count()) == bag([(0, 3000)])
     assert sum(tried) <= 3000
 
@@ -69,8 +73,24 @@ def test_a_large_cluster_is_joined_with_linear_work(spark, monkeypatch):
 def test_one_row_of_each_group_stays(spark):
     rng = random.Random(2)
     first, second, long = prose(rng, 60), prose(rng, 60), prose(rng, 300_000)
-    staying = [(1, first), (1, second), (None, "no id"), (5, None), (6, None), (7, ""), (8, long), (20, "a b c d e f g h")]
-    going = [(1, first), (None, first), (3, second.upper() + " more"), (7, ""), (9, long[:-50]), (21, "a b c d e f g h i")]
+    staying = [
+        (1, first),
+        (1, second),
+        (None, "no id"),
+        (5, None),
+        (6, None),
+        (7, ""),
+        (8, long),
+        (20, "a b c d e f g h"),
+    ]
+    going = [
+        (1, first),
+        (None, first),
+        (3, second.upper() + " more"),
+        (7, ""),
+        (9, long[:-50]),
+        (21, "a b c d e f g h i"),
+    ]
     docs = documents(spark, staying + going, "row", "size", "row_high", "first")
     assert bag(drop_near_duplicates(docs)) == bag((*row, *["extra"] * 4) for row in staying)
 

@@ -13,7 +13,10 @@ def test_words_are_those_of_the_patterns_and_equal_exactly_when_their_hashes_are
     rng = random.Random(1)
     lookalikes = ["".join(rng.choices("ab\x00", k=rng.randrange(1, 30))) for _ in range(20_000)]
     texts = [*ODD_TEXTS[1:], *scrambled_texts(1, 300), " ".join(lookalikes)]
-    patterns = {WHITE_SPACE_SEPARATES: rb"[^\x20\x09-\x0D]+", PUNCTUATION_SEPARATES: rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"}
+    patterns = {
+        WHITE_SPACE_SEPARATES: rb"[^\x20\x09-\x0D]+",
+        PUNCTUATION_SEPARATES: rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+",
+    }
     for translation, pattern in patterns.items():
         expected = [re.findall(pattern, text.encode().lower()) for text in texts]
         words = Words.of(pa.array(texts), translation)
