@@ -1,6 +1,7 @@
 """Byte-level BPE through the tokenizers library, at a cost that follows distinct words instead of all."""
 
 import json
+import os
 from itertools import chain
 from pathlib import Path
 
@@ -39,6 +40,8 @@ def read_model(path: str) -> dict:
 
 def encoder(model: dict) -> ChunkEncoder:
     """Encodes whole texts. The strings of special tokens are ordinary text."""
+    # Spark already runs a task on every core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     # The library's own word cache would only cost time: it is never shown a chunk twice.
     tokenizer = Tokenizer(models.BPE(**model, cache_capacity=0))
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)

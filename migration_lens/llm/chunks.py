@@ -9,6 +9,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from migration_lens.errors import InputError
 from migration_lens.llm.batches import lists_of
@@ -63,9 +64,13 @@ class ChunkEncoder:
             # Chunks are in order of first sight, so the older half holds the frequent ones.
             older = slice(len(self._chunks) // 2)
             self._chunks, self._ids = self._chunks[older], self._ids[older]
-        known = len(self._chunks)
-        numbered = pa.concat_arrays([self._chunks, chunks]).dictionary_encode()
-        self._chunks = numbered.dictionary
-        if len(self._chunks) > known:
-            self._ids = pa.concat_arrays([self._ids, self._encode(self._chunks[known:])])
-        return self._ids.take(numbered.indices[known:])
+        numbered = chunks.dictionary_encode()
+        # Probing with the many known chunks keeps the hash table as small as this batch's distinct ones.
+        found = pc.index_in(self._chunks, numbered.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(numbered.dictionary), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        if len(fresh := numbered.dictionary.filter(places < 0)):
+            places[places < 0] = len(self._chunks) + np.arange(len(fresh))
+            self._chunks = pa.concat_arrays([self._chunks, fresh])
+            self._ids = pa.concat_arrays([self._ids, self._encode(fresh)])
+        return self._ids.take(places).take(numbered.indices)
