@@ -243,10 +243,10 @@ def _classes(space: LeanWorkspace, groups: DataFrame, rule: JaccardRule) -> Data
     first_tries = probes.where("target_id != group_id").select("group_id", "member", "target_id")
     rough = space.hold(merge_classes(within, _open(first_tries, groups, rule)))
     contested = space.hold(_contested(probes.drop("target_id").join(rough, "set_id")))
-    rest = _remaining_tries(contested).join(first_tries, first_tries.columns, "anti")
+    rest = space.hold(_remaining_tries(contested).distinct().join(first_tries, first_tries.columns, "anti"))
     known = rough.selectExpr("set_id AS one", "class_id AS other").where("one != other")
     classes = space.hold(merge_classes(rough, known.union(_open(rest, groups, rule))))
-    space.free(probes, rough, contested)
+    space.free(probes, rough, contested, rest)
     return classes
 
 
@@ -282,7 +282,7 @@ def _open(tries: DataFrame, groups: DataFrame, rule: JaccardRule) -> DataFrame:
             yield pa.record_batch(list(np.concatenate(found).T), ["one", "other"])
 
     pairs = tries.distinct().groupBy("group_id", "target_id").agg(F.collect_list("member").alias("queries"))
-    groups = groups.where("size(probes) > 0")
-    sources = lookup(pairs, groups.selectExpr("group_id", "group AS source"), ["group_id"])
-    both = lookup(sources, groups.selectExpr("group_id AS target_id", "group AS target"), ["target_id"])
-    return both.select("queries", "source", "target").mapInArrow(links, "one bigint, other bigint")
+    for key, role in (("group_id", "source"), ("target_id", "target")):
+        stored = groups.select(F.col("group_id").alias(key), F.col("group").alias(role))
+        pairs = lookup(pairs, probably_in(stored, tries, [key]), [key])
+    return pairs.select("queries", "source", "target").mapInArrow(links, "one bigint, other bigint")
