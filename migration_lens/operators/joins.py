@@ -57,16 +57,19 @@ def prefix_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], text: st
     Each text is cut at the prefix lengths that occur for its key, so the work per row is bounded by the
     length of the text and not by the number of prefixes.
     """
-    return lookup(_cut(rows, table, keys, text, prefix).drop("_cut"), table, [*keys, prefix])
+    return lookup(_cut(rows, table, keys, text, prefix, "inner").drop("_cut"), table, [*keys, prefix])
 
 
-def with_prefixes(rows: DataFrame, table: DataFrame, keys: Sequence[str], text: str, prefix: str) -> DataFrame:
+def with_prefixes(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], text: str, prefix: str, how: str = "left"
+) -> DataFrame:
     """Add ``prefixes``: all values of ``table[prefix]`` that ``rows[text]`` starts with, maybe none.
 
-    Both inputs must be free of repeats. The array has at most one entry per character of the text.
+    Both inputs must be free of repeats. The array has at most one entry per character of the text. With
+    ``how="inner"`` only rows whose keys are in the table stay; a null prefix there lists keys alone.
     """
     known = table.select(*keys, prefix, F.col(prefix).alias("_found"))
-    probed = lookup(_cut(rows, table, keys, text, prefix), known, [*keys, prefix], "left")
+    probed = lookup(_cut(rows, table, keys, text, prefix, how), known, [*keys, prefix], "left")
     # Of the cuts that found nothing, one is enough to keep the row.
     kept = probed.where("_found IS NOT NULL OR coalesce(_cut, 0) = 0")
     return kept.groupBy(*rows.columns).agg(F.collect_list("_found").alias("prefixes"))
@@ -102,8 +105,8 @@ def _lengths(table: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
     return table.groupBy(*keys).agg(F.collect_set(F.length(text)).alias("_lengths"))
 
 
-def _cut(rows: DataFrame, table: DataFrame, keys: Sequence[str], text: str, prefix: str) -> DataFrame:
-    sized = lookup(rows, _lengths(table, keys, prefix), keys, "left")
+def _cut(rows: DataFrame, table: DataFrame, keys: Sequence[str], text: str, prefix: str, how: str) -> DataFrame:
+    sized = lookup(rows, _lengths(table, keys, prefix), keys, how)
     fitting = F.filter("_lengths", lambda size: size <= F.length(text))
     cuts = sized.select(*rows.columns, F.posexplode_outer(fitting).alias("_cut", "_length"))
     return cuts.withColumn(prefix, F.left(text, "_length")).drop("_length")

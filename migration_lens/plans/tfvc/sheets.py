@@ -22,21 +22,13 @@ SLICE = (*PROJECT, "is_root", "branch_path")
 
 def sliced_items(estate: Estate, boundary: bool = False) -> DataFrame:
     """Each item once for every slice that it belongs to."""
-    placed = _with_branches(estate.within(estate.tfvc_projects, "tfvc_items"), _reported_branches(estate), boundary)
-    items = placed.withColumn("branch", F.explode_outer("prefixes"))
-    slice_of = {"is_root": F.isnull("branch"), "branch_path": F.coalesce("branch", project_root("project"))}
-    return items.withColumns(slice_of).drop("prefixes", "branch")
+    placed = _with_branches(estate, _slices(estate), boundary, "inner")
+    return _with_root_named(placed.withColumn("branch_path", F.explode_outer("prefixes")).drop("prefixes"))
 
 
 def summary(estate: Estate, sliced: DataFrame) -> DataFrame:
     """The number of items, files and folders in each slice, empty slices included."""
-    slices = union_all(
-        [
-            _reported_branches(estate).withColumn("is_root", F.lit(False)),
-            estate.tfvc_projects.withColumns({"branch_path": project_root("project"), "is_root": F.lit(True)}),
-            sliced.select(*SLICE, "is_folder"),
-        ]
-    )
+    slices = union_all([_with_root_named(_slices(estate)), sliced.select(*SLICE, "is_folder")])
     return slices.groupBy(*SLICE).agg(
         _slice_name().alias("branch_name"),
         F.expr("count(is_folder) AS item_count"),
@@ -125,14 +117,20 @@ def _branches(estate: Estate) -> DataFrame:
     return estate.tfvc_branches.where("path != ''").selectExpr(*PROJECT, "path AS branch_path").distinct()
 
 
-def _reported_branches(estate: Estate) -> DataFrame:
-    path = or_default(blank_to_null("path"), UNNAMED_BRANCH)
-    return estate.tfvc_branches.select(*PROJECT, path.alias("branch_path")).distinct()
+def _slices(estate: Estate) -> DataFrame:
+    """Each project's branches, and its root slice with a null ``branch_path``."""
+    path = F.when(F.isnotnull("branch"), or_default(blank_to_null("branch.path"), UNNAMED_BRANCH))
+    return estate.tfvc_listings.select(*PROJECT, path.alias("branch_path")).distinct()
+
+
+def _with_root_named(rows: DataFrame) -> DataFrame:
+    named = F.coalesce("branch_path", project_root("project"))
+    return rows.withColumns({"is_root": F.isnull("branch_path"), "branch_path": named})
 
 
-def _with_branches(estate: Estate, branches: DataFrame, boundary: bool) -> DataFrame:
+def _with_branches(estate: Estate, branches: DataFrame, boundary: bool, how: str = "left") -> DataFrame:
     items = estate.tfvc_items.select(*PROJECT, "path", "is_folder", "size")
-    found = with_prefixes(items, branches, PROJECT, "path", "branch_path")
+    found = with_prefixes(items, branches, PROJECT, "path", "branch_path", how)
     if not boundary:
         return found
     return found.withColumn("prefixes", F.filter("prefixes", lambda branch: lies_in("path", branch)))

@@ -117,15 +117,15 @@ class Estate:
     @cached_property
     def tfvc_projects(self) -> DataFrame:
         """The projects under central version control: those with a good page of TFVC branches."""
-        return self._tfvc_listings.select(*PROJECT).distinct()
+        return self.tfvc_listings.select(*PROJECT).distinct()
 
     @cached_property
     def tfvc_branches(self) -> DataFrame:
         """The distinct ``(path, name)`` that each project lists."""
-        return self._tfvc_listings.where("branch IS NOT NULL").select(*PROJECT, "branch.*")
+        return self.tfvc_listings.where("branch IS NOT NULL").select(*PROJECT, "branch.*")
 
     @cached_property
-    def _tfvc_listings(self) -> DataFrame:
+    def tfvc_listings(self) -> DataFrame:
         """The good pages of TFVC branches, parsed once. A null ``branch`` stands for each page itself."""
         answers = self.table("api_pages").where("resource = 'tfvc_branches' AND project IS NOT NULL")
         entry = F.explode(F.array_append(pages.page_entries(), F.lit(None))).alias("entry")

@@ -54,8 +54,8 @@ def test_only_the_pages_of_the_wanted_resource_are_read_and_parsed_once(spark, o
     ("name", "exchanges", "scans"),
     [
         ("git_source_code_sheet", 9, {"git_items": 1}),
-        ("tfvc_files_sheet", 17, {"api_pages": 0, "tfvc_items": 1}),
-        ("migration_readiness", 35, {"form_rows": 1, "work_items": 0, "work_item_revisions": 1}),
+        ("tfvc_files_sheet", 15, {"api_pages": 0, "tfvc_items": 1}),
+        ("migration_readiness", 31, {"form_rows": 1, "work_items": 0, "work_item_revisions": 1}),
     ],
 )
 def test_large_tables_are_scanned_and_shuffled_no_more_than_needed(spark, odd_estate, name, exchanges, scans):
