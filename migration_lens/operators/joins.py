@@ -28,12 +28,12 @@ def probably_in(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataF
     The filter is broadcast as at most ``BLOOM_WORDS`` words of 64 bits. For a table of more than some
     hundred million keys it lets most rows through.
     """
-    key_hash = F.xxhash64(*keys)
-    word = F.pmod(F.shiftright(key_hash, 18), F.lit(min(BLOOM_WORDS, 1 + table.count() // 4)))
-    bits = [F.call_function("shiftleft", F.lit(1).cast("bigint"), _bits(key_hash, start)) for start in (0, 6, 12)]
-    mask = reduce(Column.bitwiseOR, bits)
-    words = table.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_mask"))
-    return rows.join(F.broadcast(words), (word == F.col("_word")) & (mask.bitwiseAND(F.col("_mask")) == mask), "semi")
+    return _bloom_join(rows, table, keys, "semi")
+
+
+def surely_not_in(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Exactly the ``rows`` that ``probably_in`` leaves out. They can go around a join with ``table``."""
+    return _bloom_join(rows, table, keys, "anti")
 
 
 def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], salts: int = 16) -> DataFrame:
@@ -97,6 +97,15 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _bloom_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    key_hash = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(key_hash, 18), F.lit(min(BLOOM_WORDS, 1 + table.count() // 4)))
+    bits = [F.call_function("shiftleft", F.lit(1).cast("bigint"), _bits(key_hash, start)) for start in (0, 6, 12)]
+    mask = reduce(Column.bitwiseOR, bits)
+    words = table.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_mask"))
+    return rows.join(F.broadcast(words), (word == F.col("_word")) & (mask.bitwiseAND(F.col("_mask")) == mask), how)
+
+
 def _bits(number: Column, start: int) -> Column:
     return F.shiftright(number, start).bitwiseAND(63).cast("int")
 
