@@ -1,6 +1,7 @@
 """An exact Jaccard self-join of word shingles, by a token-group matrix.
 
-1. Equal sets are collapsed, and similar ones are sorted together and cut into groups of bounded size.
+1. Equal sets are collapsed. Similar ones, with one min-hash, are a family, which is cut into groups of
+   bounded size. Most families stay whole, so a text tells its own group and need not be shuffled to it.
 2. The matrix tells which groups have which token. Columns with a single group are dropped, and with them
    every group that shares too little with all others together.
 3. The remaining groups are stored with the union of their tokens, and linked within.
@@ -34,7 +35,7 @@ from migration_lens.llm.classes import merge_classes
 from migration_lens.llm.storage import LeanWorkspace
 from migration_lens.llm.token_groups import CELL, GROUP, PARCEL, Columns, Group, TokenSets
 from migration_lens.operators.graph_blocks import Batches
-from migration_lens.operators.joins import lookup, probably_in, salted_join
+from migration_lens.operators.joins import lookup, probably_in, salted_join, surely_not_in, union_all
 
 # Tells the rows of the input apart even where an id is null or is used for several texts.
 ROW = ("row_high", "row_low")
@@ -96,9 +97,10 @@ def _classify(docs: DataFrame, rule: JaccardRule) -> DataFrame:
     space = LeanWorkspace(docs.sparkSession)
     profile = sliced_udf(lambda: lambda texts: TokenSets.of(texts, rule.width).profiles(), PROFILE, whole_text("text"))
     rows = space.hold(docs.select("doc_id", *_row_key(), profile.alias("set")).select("doc_id", *ROW, "set.*"))
-    sets = space.hold(_grouped_sets(rows, rule))
+    family_mask = token_groups.family_mask(rows.count())
+    sets = space.hold(_grouped_sets(rows.withColumn("family", F.col("family").bitwiseAND(family_mask)), rule))
     texts = docs.select(*_row_key(), whole_text("text").alias("text"))
-    groups = _stored_groups(space, texts, sets, rule)
+    groups = _stored_groups(space, texts, sets, family_mask, rule)
     classes = _classes(space, groups, rule)
 
     in_classes = sets.join(classes, "set_id")
@@ -129,10 +131,12 @@ def _grouped_sets(rows: DataFrame, rule: JaccardRule) -> DataFrame:
     return sets.mapInArrow(cut, schema).withColumns({name: F.col(f"first.{name}") for name in ROW})
 
 
-def _stored_groups(space: LeanWorkspace, texts: DataFrame, sets: DataFrame, rule: JaccardRule) -> DataFrame:
+def _stored_groups(
+    space: LeanWorkspace, texts: DataFrame, sets: DataFrame, family_mask: int, rule: JaccardRule
+) -> DataFrame:
     """The groups that can have a link, with their ``set_ids`` and their members' ``probes``."""
     columns = Columns.for_tokens(sets.agg(F.sum("size")).first()[0] or 0)
-    cells = space.hold(_matrix(lookup(texts, sets.select(*ROW, "set_id", "group_id"), ROW), columns, rule))
+    cells = space.hold(_matrix(texts, sets, columns, family_mask, rule))
 
     shared = cells.groupBy("group_id").agg(F.count("*").alias("shared"))
     top, bottom = rule.fraction.as_integer_ratio()
@@ -155,16 +159,24 @@ def _stored_groups(space: LeanWorkspace, texts: DataFrame, sets: DataFrame, rule
     return groups
 
 
-def _matrix(members: DataFrame, columns: Columns, rule: JaccardRule) -> DataFrame:
-    """A cell ``(column, group_id)`` per token of each set, in the columns that several groups have."""
+def _matrix(texts: DataFrame, sets: DataFrame, columns: Columns, family_mask: int, rule: JaccardRule) -> DataFrame:
+    """At least one cell ``(column, group_id)`` per token of each group, in the columns that several groups have.
+
+    Only the sets of families that were cut look up their group; all other texts count for their family. A
+    further copy of a text thus repeats cells or adds some that no group owns, which only loosens bounds.
+    """
 
     def pack(batches: Batches) -> Batches:
         for batch in batches:
-            batch = batch.take(np.unique(batch["set_id"].to_numpy(), return_index=True)[1])
             for rows in bounded_slices(batch["text"]):
-                yield columns.parcels(TokenSets.of(batch["text"][rows], rule.width), batch["group_id"][rows].to_numpy())
-
-    parcels = members.select("set_id", "group_id", "text").mapInArrow(pack, PARCEL)
+                own = TokenSets.of(batch["text"][rows], rule.width)
+                if len(own.tokens):
+                    group_ids = pc.coalesce(batch["group_id"][rows], pa.array(own.families & family_mask))
+                    yield columns.parcels(own, group_ids.to_numpy())
+
+    cut = sets.where("group_id != family").select(*ROW, "group_id")
+    members = union_all([lookup(probably_in(texts, cut, ROW), cut, ROW, "left"), surely_not_in(texts, cut, ROW)])
+    parcels = members.select("group_id", "text").mapInArrow(pack, PARCEL)
     return parcels.groupBy("bucket").applyInArrow(token_groups.shared_cells, CELL)
 
 

@@ -15,11 +15,14 @@ from migration_lens.llm.words import WHITE_SPACE_SEPARATES, Words, mix
 from migration_lens.operators.graph_blocks import least_connected
 
 GROUP = "struct<tokens: binary, members: binary, sizes: array<bigint>, class_ids: array<bigint>>"
-PARCEL = "bucket bigint, columns binary, groups binary, settled binary"
+PARCEL = "bucket bigint, columns binary, groups_low binary, groups_high binary, settled binary"
 CELL = "column bigint, group_id bigint"
-BUCKET_SHIFT = 32
+BUCKET_SHIFT = 31
+IN_BUCKET = (1 << BUCKET_SHIFT) - 1
 # Stands in a parcel for all the groups that one slice of documents has in a column.
 SEVERAL_GROUPS = -1
+# Sets the id of a group that is only a part of its family apart from those of whole families.
+PART_OF_FAMILY = 1 << 62
 
 
 @dataclass(frozen=True)
@@ -44,28 +47,44 @@ class TokenSets:
     def sizes(self) -> np.ndarray:
         return np.diff(self.bounds)
 
+    @property
+    def families(self) -> np.ndarray:
+        """Each set's least token, on which similar sets tend to agree."""
+        return self._per_set(np.minimum, self.tokens)
+
     def profiles(self) -> pa.StructArray:
-        """Each set's size, a 128-bit fingerprint, and two min-hashes, on which similar sets tend to agree."""
-        filled, again = self.sizes > 0, mix(self.tokens)
+        """Each set's size, a 128-bit fingerprint, its family, and a second min-hash to order the family by."""
+        again = mix(self.tokens)
+        fingerprint = [self._per_set(np.add, values) for values in (self.tokens, again)]
+        columns = [self.sizes, *fingerprint, self.families, self._per_set(np.minimum, again)]
+        return pa.StructArray.from_arrays(columns, ["size", "print_high", "print_low", "family", "kin"])
+
+    def _per_set(self, combine: np.ufunc, values: np.ndarray) -> np.ndarray:
+        filled = self.sizes > 0
+        result = np.zeros(len(filled), np.uint64)
+        result[filled] = combine.reduceat(values, self.bounds[:-1][filled])
+        return result.view(np.int64)
 
-        def per_set(combine: np.ufunc, values: np.ndarray) -> np.ndarray:
-            result = np.zeros(len(filled), np.uint64)
-            result[filled] = combine.reduceat(values, self.bounds[:-1][filled])
-            return result.view(np.int64)
 
-        columns = [per_set(combine, values) for combine in (np.add, np.minimum) for values in (self.tokens, again)]
-        names = ["size", "print_high", "print_low", "family", "kin"]
-        return pa.StructArray.from_arrays([self.sizes, *columns], names)
+def family_mask(documents: int) -> int:
+    """The low bits that name a family: enough that few fall together, which would only put them in one group."""
+    return (1 << min(48, documents.bit_length() + 12)) - 1
 
 
 def cut_into_groups(sets: pa.RecordBatch, max_members: int, max_tokens: int) -> pa.RecordBatch:
-    """Cut the runs of one ``family`` into bounded groups, each named after its first ``set_id``."""
-    load = np.maximum(sets["size"].to_numpy(), -(-max_tokens // max_members))
+    """Cut the runs of one ``family`` into bounded groups.
+
+    A family that stays whole lends the group its name. Parts of one are named after their first ``set_id``,
+    as are the batch's first and last group, whose families may go on in other batches.
+    """
+    families, load = sets["family"].to_numpy(), np.maximum(sets["size"].to_numpy(), -(-max_tokens // max_members))
     before = np.cumsum(load) - load
-    opens = run_starts(sets["family"].to_numpy())
-    opens |= run_starts((before - np.maximum.accumulate(before * opens)) // max_tokens)
+    opens_family = run_starts(families)
+    opens = opens_family | run_starts((before - np.maximum.accumulate(before * opens_family)) // max_tokens)
     first_row = np.maximum.accumulate(np.arange(len(opens)) * opens)
-    grouped = sets.append_column("group_id", sets["set_id"].take(first_row))
+    is_part = np.isin(families, np.concatenate([families[:1], families[opens & ~opens_family], families[-1:]]))
+    group_ids = np.where(is_part, sets["set_id"].to_numpy()[first_row] | PART_OF_FAMILY, families)
+    grouped = sets.append_column("group_id", pa.array(group_ids))
     return grouped.append_column("alone", pa.array(opens & np.roll(opens, -1)))
 
 
@@ -81,35 +100,46 @@ class Columns:
 
     @classmethod
     def for_tokens(cls, count: int) -> Self:
-        return cls(min(63, max(BUCKET_SHIFT + 3, count.bit_length() + 12)))
+        return cls(min(63, max(BUCKET_SHIFT + 3, count.bit_length() + 11)))
 
     def of(self, tokens: np.ndarray) -> np.ndarray:
         return (tokens >> (64 - self.bits)).view(np.int64)
 
     def parcels(self, sets: TokenSets, group_ids: np.ndarray) -> pa.RecordBatch:
-        """The cells of some sets, packed into one row per bucket of about a million cells of the matrix.
+        """The cells of some sets, not all empty, packed into one row per bucket of about a million cells.
+
+        A cell takes four bytes, whose top bit tells that it belongs to the parcel's next group. The high
+        halves of the group ids lie apart, where they compress.
 
         A column that several groups have even here is known to be shared. Its bucket is told so by one
         cell, and its real cells travel with an arbitrary parcel. So a token that is in a third of all
         documents does not weigh on its bucket.
         """
         columns, groups = self.of(sets.tokens), np.repeat(group_ids, sets.sizes)
-        shared = _in_several_groups(columns, groups)
+        order = np.argsort(sets.tokens)
+        order = order[run_starts(sets.tokens[order]) | run_starts(groups[order])]
+        in_several = _in_several_groups(columns[order], groups[order])
+        shared, single = np.sort(order[in_several]), np.sort(order[~in_several])
         settled = np.column_stack([columns[shared], groups[shared]])
         notices = np.unique(columns[shared])
-        columns = np.concatenate([columns[~shared], notices])
-        groups = np.concatenate([groups[~shared], np.full(len(notices), SEVERAL_GROUPS)])
+        columns = np.concatenate([columns[single], notices])
+        groups = np.concatenate([groups[single], np.full(len(notices), SEVERAL_GROUPS)])
 
         buckets = columns >> BUCKET_SHIFT
         order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max())), kind="stable")
-        firsts = np.flatnonzero(run_starts(buckets[order]))
-        packed = {
-            "columns": np.split(columns[order].astype(np.uint32), firsts[1:]),
-            "groups": np.split(groups[order], firsts[1:]),
-            "settled": np.array_split(settled, len(firsts)),
-        }
-        as_bytes = {name: [part.tobytes() for part in parts] for name, parts in packed.items()}
-        return pa.record_batch({"bucket": buckets[order[firsts]], **as_bytes})
+        buckets, columns, groups = buckets[order], columns[order], groups[order]
+        firsts, opens_run = np.flatnonzero(run_starts(buckets)), run_starts(buckets) | run_starts(groups)
+        runs, first_runs = groups[opens_run], offsets_of(opens_run)[firsts]
+        cells = (columns & IN_BUCKET).astype(np.uint32) | opens_run.astype(np.uint32) << BUCKET_SHIFT
+        return pa.record_batch(
+            {
+                "bucket": buckets[firsts],
+                "columns": _as_bytes(cells, firsts),
+                "groups_low": _as_bytes(runs.astype(np.uint32), first_runs),
+                "groups_high": _as_bytes((runs >> 32).astype(np.int32), first_runs),
+                "settled": _as_bytes(settled, np.arange(len(firsts)) * len(settled) // len(firsts)),
+            }
+        )
 
 
 def shared_cells(parcels: pa.Table) -> pa.Table:
@@ -118,22 +148,30 @@ def shared_cells(parcels: pa.Table) -> pa.Table:
     def unpacked(name: str, kind: type) -> np.ndarray:
         return np.frombuffer(b"".join(parcels[name].to_pylist()), kind)
 
-    columns, groups = unpacked("columns", np.uint32), unpacked("groups", np.int64)
-    settled = unpacked("settled", np.int64).reshape(-1, 2)
-    shared = _in_several_groups(columns, groups) & (groups != SEVERAL_GROUPS)
+    cells, settled = unpacked("columns", np.uint32), unpacked("settled", np.int64).reshape(-1, 2)
+    runs = unpacked("groups_high", np.int32).astype(np.int64) << 32 | unpacked("groups_low", np.uint32)
+    columns, groups = cells & IN_BUCKET, runs[np.cumsum(cells > IN_BUCKET) - 1]
+    order = np.argsort(columns)
+    shared = np.sort(order[_in_several_groups(columns[order], groups[order])])
+    shared = shared[groups[shared] != SEVERAL_GROUPS]
     columns = columns[shared].astype(np.int64) | parcels["bucket"][0].as_py() << BUCKET_SHIFT
     return pa.table({"column": np.append(columns, settled[:, 0]), "group_id": np.append(groups[shared], settled[:, 1])})
 
 
 def _in_several_groups(columns: np.ndarray, groups: np.ndarray) -> np.ndarray:
-    order = np.argsort(columns)
-    opens = run_starts(columns[order])
+    """For cells in order of column, whether another group has that column too."""
+    opens = run_starts(columns)
     run = np.cumsum(opens)
     mixed = np.zeros(len(columns) + 1, bool)
-    mixed[run[run_starts(groups[order]) & ~opens]] = True
-    shared = np.zeros(len(columns), bool)
-    shared[order[mixed[run]]] = True
-    return shared
+    mixed[run[run_starts(groups) & ~opens]] = True
+    return mixed[run]
+
+
+def _as_bytes(values: np.ndarray, firsts: np.ndarray) -> pa.Array:
+    """The bytes of the stretches of ``values`` that start at ``firsts``."""
+    offsets = np.append(firsts, len(values)) * values[:1].nbytes
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values.tobytes())]
+    return pa.Array.from_buffers(pa.large_binary(), len(firsts), buffers).cast(pa.binary())
 
 
 @dataclass(frozen=True)

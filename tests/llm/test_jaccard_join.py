@@ -3,14 +3,17 @@ from collections import defaultdict
 from fractions import Fraction
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from migration_lens.errors import InputError
 from migration_lens.llm import jaccard_join, queries
 from migration_lens.llm.jaccard_join import JaccardRule, drop_near_duplicates, similarity_classes
-from migration_lens.llm.token_groups import Columns
+from migration_lens.llm.token_groups import PART_OF_FAMILY, Columns, TokenSets, shared_cells
 from tests.llm.support import ODD_TEXTS, documents, least_reachable, prose
-from tests.support import bag
+from tests.support import bag, session_settings
 
 
 def brute_force(rows, width, threshold):
@@ -57,6 +60,35 @@ def test_against_brute_force_with_small_groups(spark, monkeypatch, width, thresh
     assert bag(similarity_classes(documents(spark, rows), rule)) == bag(brute_force(rows, width, threshold))
 
 
+def test_families_that_span_batches_and_have_copies(spark):
+    texts = drifting_texts(random.Random(7), 60)
+    rows = list(enumerate([*texts, *texts[::3], *[None] * 60]))
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        classes = bag(similarity_classes(documents(spark, rows), JaccardRule(3, 0.7)))
+    assert classes == bag(brute_force(rows, 3, "0.7"))
+
+
+def test_parcels_deliver_exactly_the_cells_of_shared_columns():
+    rng, columns = random.Random(3), Columns(36)
+    parcels, holders = [], defaultdict(set)
+    for _ in range(5):
+        sets = TokenSets.of(pa.array([prose(rng, rng.randrange(40), 2000) for _ in range(30)]), 1)
+        group_ids = np.array(rng.choices([0, 1, 2**31, 2**32 + 1, 2**47, PART_OF_FAMILY | 1], k=30))
+        parcels.append(columns.parcels(sets, group_ids))
+        for column, group_id in zip(columns.of(sets.tokens), np.repeat(group_ids, sets.sizes)):
+            holders[column].add(group_id)
+    table = pa.Table.from_batches(parcels)
+    found = [shared_cells(table.filter(pc.field("bucket") == bucket)) for bucket in pc.unique(table["bucket"])]
+    expected = {(column, group_id) for column, groups in holders.items() if len(groups) > 1 for group_id in groups}
+    assert set(bag(pa.concat_tables(found))) == expected
+
+
+def test_copies_do_not_weigh_on_a_bucket():
+    sets = TokenSets.of(pa.array(["one two three"] * 1000), 1)
+    for group_ids in (np.zeros(1000, np.int64), np.arange(1000)):
+        assert sum(map(len, Columns(36).parcels(sets, group_ids)["columns"].to_pylist())) == 3 * 4
+
+
 def test_a_large_cluster_is_joined_with_linear_work(spark, monkeypatch):
     tried, open_groups = [], jaccard_join._open
     monkeypatch.setattr(
