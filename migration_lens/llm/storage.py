@@ -1,24 +1,29 @@
-"""Intermediate tables for operators whose shuffles are as large as the corpus."""
+"""Intermediate tables for operators whose rows are whole texts and whose shuffles are as large as the corpus."""
 
 from pyspark.sql import DataFrame
 
+from migration_lens.llm.batches import SLICE_BYTES
 from migration_lens.scratch import Workspace
 
-FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+LEAN_SETTINGS = {
+    # Otherwise shuffle files stay until the next garbage collection, and executors need disk for all steps at once.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Spark's batches are sized for short rows. Of texts, each buffer between file and Python would hold tens of MB.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES),
+}
 
 
 class LeanWorkspace(Workspace):
-    """A workspace in which Spark frees a step's shuffle files as soon as its table is on shared storage.
-
-    Otherwise they stay until the next garbage collection, and executors need disk for all steps at once.
-    """
+    """A workspace that computes each table under those ``LEAN_SETTINGS`` that the session leaves open."""
 
     def hold(self, rows: DataFrame) -> DataFrame:
         settings = rows.sparkSession.conf
-        if settings.get(FREE_SHUFFLES, None) is not None:
-            return super().hold(rows)
-        settings.set(FREE_SHUFFLES, "true")
+        left_open = [name for name in LEAN_SETTINGS if settings.get(name, None) is None]
+        for name in left_open:
+            settings.set(name, LEAN_SETTINGS[name])
         try:
             return super().hold(rows)
         finally:
-            settings.unset(FREE_SHUFFLES)
+            for name in left_open:
+                settings.unset(name)
