@@ -20,6 +20,8 @@ LINE = ("line_high", "line_low")
 DOCUMENT = ("document_high", "document_low")
 # How many standard errors an estimate must be away from the threshold to decide alone.
 STANDARD_ERRORS = 6
+# The lines of a copied article are about equally frequent. One that is this many times more so is not its own.
+FOREIGN_USES = 2
 
 
 @dataclass(frozen=True)
@@ -30,11 +32,19 @@ class SpreadRule:
         min_sites: the spread from which a line is removed.
         min_chars: shorter lines recur by chance and always stay, as do blank ones.
         sketch_bits: a sketch has two to this power of registers.
+        article_chars: if given, spares articles that were copied to many sites, of which nothing would be left.
+            A document whose lines are all shared keeps those that occur at most twice as often as its
+            rarest, provided that they make a text of this length.
     """
 
     min_sites: int = 10
     min_chars: int = 10
     sketch_bits: int = 12
+    article_chars: int | None = None
+
+    def counts(self, line: Column) -> Column:
+        """Whether a line is long enough to be boilerplate."""
+        return F.length(_trimmed(line)) >= max(1, self.min_chars)
 
     @property
     def doubt(self) -> float:
@@ -54,24 +64,23 @@ def remove_boilerplate(docs: DataFrame, rule: SpreadRule = SpreadRule(), site: s
     split = docs.select(*document, F.xxhash64(site).alias("site"), "text").select(
         *DOCUMENT, "site", F.posexplode(F.split("text", "\n")).alias("position", "line")
     )
-    trimmed = split.withColumn("line", F.btrim("line", F.lit(" \t\r")))
     lines = space.hold(
-        trimmed.where(F.length("line") >= max(1, rule.min_chars)).select(
-            *DOCUMENT, "site", "position", *_wide_hash(LINE, F.col("line"))
+        split.where(rule.counts(F.col("line"))).select(
+            *DOCUMENT, "site", "position", *_wide_hash(LINE, _trimmed(F.col("line")))
         )
     )
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg("site", rule.sketch_bits)).alias("estimate")
-    spread = space.hold(lines.groupBy(*LINE).agg(estimate).where(F.col("estimate") >= rule.min_sites - rule.doubt))
-    found = lookup(lines, _boilerplate(lines, spread, rule), LINE, "semi")
-    removals = space.hold(found.groupBy(*DOCUMENT).agg(F.collect_set("position").alias("removed")))
+    measured = lines.groupBy(*LINE).agg(estimate, F.count("*").alias("uses"))
+    spread = space.hold(measured.where(F.col("estimate") >= rule.min_sites - rule.doubt))
+    positions = space.hold(_positions(lookup(lines, _boilerplate(lines, spread, rule), LINE)))
     space.free(lines, spread)
 
-    marked = lookup(docs.select(F.struct("*").alias("row"), *document), removals, DOCUMENT, "left")
-    marked = marked.withColumn("lines", F.when(F.col("removed").isNotNull(), F.split("row.text", "\n")))
-    kept = F.expr("transform(array_except(sequence(0, size(lines) - 1), removed), position -> lines[position])")
+    marked = lookup(docs.select(F.struct("*").alias("row"), *document), positions, DOCUMENT, "left")
+    marked = marked.withColumn("removed", F.when(_is_copied_article(rule), F.col("foreign")).otherwise(F.col("shared")))
+    rest = F.array_join(_lines_without("removed"), "\n")
     row = (
         F.col("row")
-        .withField("text", F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n")))
+        .withField("text", F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(rest))
         .withField("n_removed", F.coalesce(F.array_size("removed"), F.lit(0)).cast("bigint"))
     )
     return marked.select(row.alias("row")).select("row.*")
@@ -80,9 +89,43 @@ def remove_boilerplate(docs: DataFrame, rule: SpreadRule = SpreadRule(), site: s
 def _boilerplate(lines: DataFrame, spread: DataFrame, rule: SpreadRule) -> DataFrame:
     """The lines whose estimate is well above the threshold, and the doubtful ones that an exact count confirms."""
     certain = F.col("estimate") >= rule.min_sites + rule.doubt
-    doubtful = lookup(lines, spread.where(~certain), LINE, "semi")
-    counted = doubtful.groupBy(*LINE).agg(F.count_distinct("site").alias("sites"))
-    return spread.where(certain).select(*LINE).union(counted.where(F.col("sites") >= rule.min_sites).select(*LINE))
+    doubtful = lookup(lines, spread.where(~certain), LINE)
+    counted = doubtful.groupBy(*LINE, "uses").agg(F.count_distinct("site").alias("sites"))
+    return spread.where(certain).drop("estimate").union(counted.where(F.col("sites") >= rule.min_sites).drop("sites"))
+
+
+def _positions(found: DataFrame) -> DataFrame:
+    """Per document, where its ``shared`` lines are, and the ``foreign`` ones, which outnumber the rarest of them."""
+    gathered = found.groupBy(*DOCUMENT).agg(
+        F.sort_array(F.collect_set(F.struct("position", "uses"))).alias("found"), F.min("uses").alias("rarest")
+    )
+    foreign = F.filter("found", lambda line: line["uses"] > FOREIGN_USES * F.col("rarest"))
+    return gathered.select(*DOCUMENT, F.col("found.position").alias("shared"), foreign["position"].alias("foreign"))
+
+
+def _is_copied_article(rule: SpreadRule) -> Column:
+    if rule.article_chars is None:
+        return F.lit(False)
+    body = F.array_join(_lines_without("foreign"), "\n")
+    is_copy = F.col("shared").isNotNull() & ~F.exists(_lines_without("shared"), rule.counts)
+    return is_copy & (F.length(body) >= rule.article_chars)
+
+
+def _lines_without(positions: str) -> Column:
+    """The lines of the text but those at the ascending ``positions``.
+
+    The lambdas use only their arguments. One that indexed the lines would split the text again for each
+    line, as soon as the optimiser inlines it into a filter on the result.
+    """
+    earlier = F.slice(F.array_prepend(positions, -1), 1, F.array_size(positions))
+    runs = F.zip_with(positions, earlier, lambda at, last: F.array_repeat(F.lit(False), at - last - 1))
+    gone = F.flatten(F.transform(runs, lambda run: F.array_append(run, True)))
+    kept = F.zip_with(F.split("row.text", "\n"), gone, lambda line, is_gone: F.when(~is_gone.eqNullSafe(True), line))
+    return F.array_compact(kept)
+
+
+def _trimmed(line: Column) -> Column:
+    return F.btrim(line, F.lit(" \t\r"))
 
 
 def _wide_hash(names: tuple[str, str], *values: Column) -> list[Column]:

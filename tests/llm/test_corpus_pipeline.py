@@ -61,5 +61,14 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pa
     }
 
 
+def test_an_article_that_many_sites_copied_stays_once(spark, tmp_path):
+    rng = random.Random(2)
+    article, other = "\n".join(prose(rng, 60) for _ in range(3)), prose(rng, 80)
+    texts = [*((n, article) for n in range(30)), *((n, "This site uses cookies.") for n in range(30, 60)), (60, other)]
+    library = SentencePieceProcessor(model_file=tokenizer_file(PIECE_FILE))
+    kept = corpus_pipeline.run(spark, write_corpus(tmp_path, texts)).collect()
+    assert sorted((row.doc_id, library.decode(row.piece_ids)) for row in kept) == [(0, article), (60, other)]
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [])).collect() == []

@@ -42,5 +42,29 @@ def test_exact_counts_decide_where_a_coarse_sketch_errs(spark):
     assert cleaned.where("doc_id = 0").first().text == "\n".join(f"on {n} sites" for n in spreads if n < 300)
 
 
+def test_a_copied_article_is_spared_but_not_its_notice(spark):
+    article, notice = "A first paragraph of some length.\nok\nAnd a second one.", "Accept cookies"
+    cases = [
+        *((n, f"{notice}\n{article}", str(n), article, 1) for n in range(3)),
+        (None, article, None, article, 0),
+        (4, "And a second one.\nSaid someone else.", "a", "Said someone else.", 1),
+        *((n, f"ok\n{notice}", str(n), "ok", 1) for n in range(10, 20)),
+        (5, None, "a", None, 0),
+        (6, "", "a", "", 0),
+    ]
+    docs = frame(spark, SCHEMA, cases).withColumns({name: F.lit("extra") for name in ("shared", "foreign")})
+    cleaned = remove_boilerplate(docs, SpreadRule(min_sites=3, article_chars=40))
+    assert bag(cleaned.select("doc_id", "source", "text", "n_removed", "shared")) == bag(
+        (n, *rest, "extra") for n, _, *rest in cases
+    )
+
+
+def test_filtering_the_result_takes_time_linear_in_the_lines(spark):
+    own = "\n".join(f"own line {n}" for n in range(200_000))
+    docs = frame(spark, SCHEMA, [(1, f"{own}\nAccept cookies", "a"), (2, "Accept cookies", "b")])
+    cleaned = remove_boilerplate(docs, SpreadRule(min_sites=2, article_chars=300))
+    assert [row.text == own for row in cleaned.where(F.col("text").rlike(r"\S")).collect()] == [True]
+
+
 def test_no_documents(spark):
     assert remove_boilerplate(frame(spark, SCHEMA, [])).collect() == []
