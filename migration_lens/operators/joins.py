@@ -88,6 +88,17 @@ def substring_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], text:
     return lookup(probes, table, [*keys, part])
 
 
+def wildcard_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], text: str, pattern: str) -> DataFrame:
+    """Like ``substring_join``, but in ``table[pattern]`` a ``%`` stands for any characters and a ``_`` for one.
+
+    Only the texts that contain a pattern's longest literal piece are tried against it.
+    """
+    pieces = F.transform(F.split(pattern, "[%_]"), lambda piece: F.struct(F.length(piece), piece.alias("piece")))
+    anchored = table.withColumn("_anchor", F.array_max(pieces)["piece"])
+    anywhere = F.concat(F.lit("%"), F.replace(pattern, F.lit("\\"), F.lit("\\\\")), F.lit("%"))
+    return substring_join(rows, anchored, keys, text, "_anchor").where(F.like(text, anywhere)).drop("_anchor")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

@@ -73,11 +73,16 @@ def tags(estate: Estate) -> DataFrame:
     )
 
 
-def all_commits(estate: Estate) -> DataFrame:
-    """Each commit of a repository once, with the last listed tag that points at it."""
+def all_commits(estate: Estate, all_tags: bool = False) -> DataFrame:
+    """Each commit of a repository once, with the last listed tag that points at it, or once for each of its tags."""
     pointing = tag_refs(estate).withColumn("commit_id", F.coalesce("peeled_object_id", "object_id"))
     last_tags = pointing.groupBy(*COMMIT).agg(F.max_by("name", F.struct(*LISTING_ORDER)).alias("tag"))
-    return estate.repository_commits.join(last_tags, list(COMMIT), "left").select(
+    tagged = estate.repository_commits.join(last_tags, list(COMMIT), "left")
+    if all_tags:
+        # Unlike a left join, an inner one can be split when a commit has very many tags.
+        each = lookup(pointing.select(*COMMIT, F.expr("name AS tag")), estate.repository_commits, COMMIT)
+        tagged = tagged.where("tag IS NULL").unionByName(each)
+    return tagged.select(
         *COMMIT,
         F.expr("author.name AS author"),
         F.expr("comment AS commit_message"),

@@ -67,9 +67,12 @@ def git_tags_sheet(spark: SparkSession, source: Source) -> DataFrame:
     return git_sheets.tags(Estate.open(spark, source))
 
 
-def git_all_commits_sheet(spark: SparkSession, source: Source) -> DataFrame:
-    """Each commit of a repository once, with the tag that points at it."""
-    return git_sheets.all_commits(Estate.open(spark, source))
+def git_all_commits_sheet(spark: SparkSession, source: Source, all_tags: bool = False) -> DataFrame:
+    """Each commit of a repository once, with the tag that points at it.
+
+    Of several tags the last listed one is named. With ``all_tags`` the commit has a row for each.
+    """
+    return git_sheets.all_commits(Estate.open(spark, source), all_tags)
 
 
 def sheet_column_profile(spark: SparkSession, source: Source) -> DataFrame:

@@ -504,3 +504,9 @@ def outcomes(request, spark, tmp_path_factory):
 @pytest.mark.parametrize("name", CASES)
 def test_result_equals_the_worked_one(outcomes, name):
     assert outcomes[name].result() == bag(CASES[name][1])
+
+
+def test_a_commit_can_be_listed_with_all_its_tags(spark, estate_of):
+    name = "git_all_commits_sheet"
+    listed = COMMANDS[name](spark, estate_of(**CASES[name][0]), all_tags=True)
+    assert bag(listed) == bag([*CASES[name][1], (*R, "c1", "Ada", "about c1", MARCH, "refs/tags/v1")])
