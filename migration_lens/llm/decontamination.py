@@ -62,12 +62,19 @@ def cut_contaminated_spans(
     docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS, part_bytes: int = PART_BYTES
 ) -> DataFrame:
     """All rows of ``docs``, with the spans of ``find_contamination`` cut out of their text."""
-    data = F.make_valid_utf8("row.text").cast("binary")
-    scanned = _scan(docs, benchmark, width, part_bytes).select("row", data.alias("data"), "found.spans")
-    starts, ends = F.array_prepend("spans.end", 0), F.array_append("spans.start", F.length("data"))
-    between = F.zip_with(starts, ends, lambda start, end: F.substring("data", start + 1, end - start).cast("string"))
-    text = F.when(F.size("spans") > 0, F.array_join(between, "")).otherwise(F.col("row.text"))
-    return scanned.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    is_hit = F.col("found.n_hit") > 0
+    hit_text = F.when(is_hit, whole_text("row.text")).otherwise("")
+    rest = sliced_udf(lambda: _without_spans, "string", hit_text, F.col("found.spans"))
+    row = F.col("row").withField("text", F.when(is_hit, rest).otherwise(F.col("row.text")))
+    return _scan(docs, benchmark, width, part_bytes).select(row.alias("row")).select("row.*")
+
+
+def _without_spans(texts: pa.Array, spans: pa.ListArray) -> pa.Array:
+    def cut(data: bytes, own: list[dict[str, int]]) -> str:
+        starts, ends = [0, *(span["end"] for span in own)], [*(span["start"] for span in own), len(data)]
+        return b"".join(data[start:end] for start, end in zip(starts, ends)).decode()
+
+    return pa.array(map(cut, texts.cast(pa.large_binary()).to_pylist(), spans.to_pylist()), pa.string())
 
 
 def _scan(docs: DataFrame, benchmark: DataFrame, width: int, part_bytes: int) -> DataFrame:
