@@ -1,14 +1,12 @@
 """Learning a toxicity lexicon from documents that are labelled as a whole.
 
 Words and word stems are counted by label. A term enters the lexicon if it leans to toxic documents more
-than chance would let any of that many terms. Near copies of a toxic text share one vote, or all its
-ordinary words would look toxic too.
+than chance would let any of that many terms. Near copies of a text share one vote in all counts, or the
+ordinary words of a much-copied toxic text would look toxic too.
 """
 
 import math
-from collections import Counter
 from dataclasses import replace
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from migration_lens.llm.batches import bounded_slices, sliced_udf
-from migration_lens.llm.lexicon import STEM_MARK, Matcher, folded_words
+from migration_lens.llm.lexicon import STEM_MARK, folded_words
 from migration_lens.llm.storage import LeanWorkspace
 from migration_lens.llm.toxicity import MATCHES, ToxicityModel
 from migration_lens.llm.training import SampleBound, Sigmoid, labelled_texts
@@ -35,36 +33,53 @@ PADDINGS = (20, 50, 100, 200)
 
 
 def learn_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    label: str = "toxic",
-    bound: SampleBound = SampleBound(),
-    max_terms: int = 4000,
+    docs: DataFrame, labels: DataFrame, label: str = "toxic", bound: SampleBound = SampleBound()
 ) -> ToxicityModel:
     """Learn terms, weights, exceptions and scale from the ``labelled_texts`` within ``bound``.
 
     A term weighs the share of its occurrences that are in toxic documents. The exceptions are the words
-    that start with a toxic stem but were seen mostly in clean documents. There are at most ``max_terms``
-    of either. Without examples of both labels the lexicon is empty, and nothing is toxic.
+    that start with a toxic stem but were seen mostly in clean documents. Every term is tested, and all
+    that pass are kept. Without examples of both labels the lexicon is empty, and nothing is toxic.
     """
     with LeanWorkspace(docs.sparkSession) as space:
         examples = labelled_texts(space, docs, labels, label, bound).select("text", "label")
-        counted = examples.mapInArrow(_count_terms, "term string, toxic bigint, clean bigint").groupBy("term")
-        counts = space.hold(counted.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
-        testable = F.count_if(F.col("toxic") + F.col("clean") >= MIN_COUNT)
-        terms, toxic, clean = counts.agg(testable, F.sum("toxic"), F.sum("clean")).first()
+        counted = _with_votes(space, examples).mapInArrow(_count_terms, "term string, toxic double, clean double")
+        # Rounded, so that the order of summing does not decide on which side of a threshold a term falls.
+        sums = [F.round(F.sum(name), 6).alias(name) for name in ("toxic", "clean")]
+        counts = space.hold(counted.groupBy("term").agg(*sums))
+        terms, toxic, clean = counts.agg(F.count_if(F.col("toxic") + F.col("clean") >= MIN_COUNT), *sums).first()
         if not (terms and toxic and clean):
             return ToxicityModel({})
 
-        leaning = counts.where(f"toxic >= {MIN_COUNT} AND toxic >= {MIN_TOXIC_SHARE} * (toxic + clean)")
-        candidates = leaning.orderBy(F.desc("toxic"), "term").limit(max_terms).toArrow().to_pydict()
-        votes = _votes(candidates["term"], examples.where("label = 1"))
-        tallies = dict(zip(candidates["term"], zip(votes, candidates["clean"])))
-        weights = _choose_terms(tallies, toxic / (toxic + clean), math.log(1 + terms))
-        model = ToxicityModel(weights, _innocent_words(counts, weights, max_terms))
+        weights = _choose_terms(counts, toxic / (toxic + clean), math.log(1 + terms))
+        model = ToxicityModel(weights, _innocent_words(counts, weights))
         return _calibrated(model, examples) if weights else model
 
 
+def _with_votes(space: LeanWorkspace, examples: DataFrame) -> DataFrame:
+    """Add each example's ``vote``: one over its number of near copies with the same label, itself included.
+
+    That number is the median, over some min-hashes, of how many examples have the same one.
+    """
+    keyed = examples.withColumn("example", F.xxhash64("text"))
+    hashed = keyed.withColumn("hashes", sliced_udf(lambda: _min_hashes, "array<bigint>", F.col("text")))
+    hashes = space.hold(hashed.select("example", "label", F.posexplode("hashes").alias("place", "hash")))
+    bucket = ["label", "place", "hash"]
+    alike = hashes.join(F.broadcast(hashes.groupBy(bucket).count()), bucket)
+    votes = alike.groupBy("example").agg((1 / F.median("count")).alias("vote"))
+    return keyed.join(F.broadcast(votes), "example").drop("example")
+
+
+def _min_hashes(texts: pa.Array) -> pa.ListArray:
+    words = Words.of(texts, WHITE_SPACE_SEPARATES)
+    firsts, _, hashes = words.shingles(2)
+    least, owners = np.full((MIN_HASHES, len(texts)), np.iinfo(np.int64).max), words.owners[firsts]
+    for row in least:
+        hashes = mix(hashes)
+        np.minimum.at(row, owners, hashes.view(np.int64))
+    return pa.array(least.T.tolist(), pa.list_(pa.int64()))
+
+
 def _count_terms(batches: Batches) -> Batches:
     for batch in batches:
         for rows in bounded_slices(batch["text"]):
@@ -72,6 +87,7 @@ def _count_terms(batches: Batches) -> Batches:
             lists = pc.ascii_split_whitespace(pa.array(joined, pa.string()))
             words, documents = lists.flatten().dictionary_encode(), pc.list_parent_indices(lists).to_numpy()
             labels, letters = batch["label"][rows].to_numpy(), pc.utf8_length(words.dictionary).to_numpy()
+            votes = batch["vote"][rows].to_numpy()
             for size in (None, *STEM_LETTERS):
                 spelled = words.dictionary
                 if size:
@@ -80,73 +96,44 @@ def _count_terms(batches: Batches) -> Batches:
                 numbers = terms.indices.to_numpy().astype(np.int64)[words.indices]
                 pairs, times = np.unique((numbers * len(labels) + documents)[counted], return_counts=True)
                 term, document = np.divmod(pairs, len(labels))
-                by_label = np.zeros((2, len(terms.dictionary)), np.int64)
-                np.add.at(by_label, (labels[document], term), np.minimum(times, COUNTED_PER_DOCUMENT))
+                by_label = np.zeros((2, len(terms.dictionary)))
+                np.add.at(by_label, (labels[document], term), votes[document] * np.minimum(times, COUNTED_PER_DOCUMENT))
                 counts = pa.record_batch({"term": terms.dictionary, "toxic": by_label[1], "clean": by_label[0]})
                 yield counts.filter(by_label.any(axis=0))
 
 
-def _votes(terms: list[str], examples: DataFrame) -> list[float]:
-    """Count the terms again, with each example divided by its number of near copies.
-
-    That number is the median, over some min-hashes, of how many examples have the same one.
-    """
-
-    def describe(matcher: Matcher, texts: pa.Array) -> pa.StructArray:
-        found = [Counter(term for _, term in matcher.find(text)[1]) for text in texts.to_pylist()]
-        counted = [[term for term in own for _ in range(min(own[term], COUNTED_PER_DOCUMENT))] for own in found]
-        words = Words.of(texts, WHITE_SPACE_SEPARATES)
-        firsts, _, hashes = words.shingles(2)
-        least = np.full((MIN_HASHES, len(texts)), np.iinfo(np.int64).max)
-        for row in least:
-            hashes = mix(hashes)
-            np.minimum.at(row, words.owners[firsts], hashes.view(np.int64))
-        columns = [pa.array(lists, pa.list_(pa.int64())) for lists in (counted, least.T.tolist())]
-        return pa.StructArray.from_arrays(columns, ["terms", "min_hashes"])
-
-    kind = "struct<terms: array<bigint>, min_hashes: array<bigint>>"
-    described = sliced_udf(lambda: partial(describe, Matcher(terms)), kind, F.col("text")).alias("example")
-    found, min_hashes = examples.select(described).toArrow()["example"].combine_chunks().flatten()
-    alike = []
-    for column in min_hashes.flatten().to_numpy().reshape(-1, MIN_HASHES).T:
-        _, places, counts = np.unique(column, return_inverse=True, return_counts=True)
-        alike.append(counts[places])
-    shares = 1 / np.median(alike, axis=0)[pc.list_parent_indices(found).to_numpy()]
-    return np.bincount(found.flatten().to_numpy(), shares, len(terms)).round(6).tolist()
-
-
-def _choose_terms(tallies: dict[str, tuple[float, int]], base_rate: float, needed: float) -> dict[str, float]:
+def _choose_terms(counts: DataFrame, base_rate: float, needed: float) -> dict[str, float]:
     """Weigh the terms whose toxic and clean counts give enough evidence.
 
-    A stem must give it without its most frequent longer term, or it would only blur that one.
+    The evidence is the log-likelihood ratio of the counts' own toxic share against the base rate. A stem
+    must give it without its most frequent longer term, or it would only blur that one.
     """
-
-    def evidence(toxic: float, clean: int) -> float:
-        """The log-likelihood ratio of the counts' own toxic share against the base rate."""
-        if toxic <= max(MIN_TOXIC_SHARE, base_rate) * (toxic + clean):
-            return 0.0
-        rates = ((toxic, base_rate), (clean, 1 - base_rate))
-        return sum(count * math.log(count / (toxic + clean) / rate) for count, rate in rates if count)
-
-    longer = {
-        term[:size] + STEM_MARK: tallies[term]
-        for term in sorted(tallies, key=tallies.get)
-        for size in STEM_LETTERS
-        if size <= len(term) and term != term[:size] + STEM_MARK
-    }
-    return {
-        term: toxic / (toxic + clean + 1)
-        for term, (toxic, clean) in tallies.items()
-        if evidence(*np.subtract((toxic, clean), longer.get(term, 0))) >= needed
-    }
-
-
-def _innocent_words(counts: DataFrame, weights: dict[str, float], max_terms: int) -> list[str]:
-    stems = [term.removesuffix(STEM_MARK) for term in weights if term.endswith(STEM_MARK)]
-    starts = F.array(*[F.left("term", F.lit(size)) for size in STEM_LETTERS])
+    leaning = counts.where(f"toxic >= {MIN_COUNT} AND toxic >= {MIN_TOXIC_SHARE} * (toxic + clean)")
+    stemmed = _with_stems(leaning).where("stem != term")
+    longer = stemmed.groupBy(F.col("stem").alias("term")).agg(F.max(F.struct("toxic", "clean")).alias("longer"))
+    toxic, clean = (F.col(name) - F.coalesce(f"longer.{name}", F.lit(0)) for name in ("toxic", "clean"))
+    evidence = sum(
+        F.when(count > 0, count * F.log(F.try_divide(count, (toxic + clean) * rate))).otherwise(0)
+        for count, rate in ((toxic, base_rate), (clean, 1 - base_rate))
+    )
+    leans = toxic > max(MIN_TOXIC_SHARE, base_rate) * (toxic + clean)
+    chosen = leaning.join(longer, "term", "left").where(leans & (evidence >= needed))
+    table = chosen.selectExpr("term", "toxic / (toxic + clean + 1) AS weight").toArrow().sort_by("term")
+    return dict(zip(table["term"].to_pylist(), table["weight"].to_pylist()))
+
+
+def _innocent_words(counts: DataFrame, weights: dict[str, float]) -> list[str]:
+    stems = [(term,) for term in weights if term.endswith(STEM_MARK)]
     words = counts.where(f"toxic <= {MAX_INNOCENT_SHARE} * (toxic + clean)").where(~F.col("term").endswith(STEM_MARK))
-    caught = words.where(F.arrays_overlap(starts, F.lit(stems).cast("array<string>")))
-    return caught.orderBy(F.desc("clean"), "term").limit(max_terms).toArrow()["term"].to_pylist()
+    caught = _with_stems(words).join(F.broadcast(counts.sparkSession.createDataFrame(stems, "stem string")), "stem")
+    return sorted(caught.select("term").toArrow()["term"].unique().to_pylist())
+
+
+def _with_stems(terms: DataFrame) -> DataFrame:
+    """One row for each ``stem`` that a term starts with."""
+    letters = F.length(F.btrim("term", F.lit(STEM_MARK)))
+    stems = [F.when(letters >= size, F.concat(F.left("term", F.lit(size)), F.lit(STEM_MARK))) for size in STEM_LETTERS]
+    return terms.withColumn("stem", F.explode(F.array_compact(F.array(*stems))))
 
 
 def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:

@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -56,6 +57,33 @@ def test_learning_finds_words_stems_and_exceptions_but_not_the_words_of_a_copied
     assert "grok*" in model.weights and model.exceptions == ["grokwood"]
 
 
+def learned_from(spark, texts):
+    docs = frame(spark, "doc_id bigint, text string, toxic int", [(n, *row) for n, row in enumerate(texts)])
+    return learn_toxicity(docs, docs)
+
+
+def test_near_copies_of_a_long_toxic_text_do_not_crowd_out_the_toxic_words(spark):
+    rng = random.Random(2)
+    copied = prose(rng, 5000, 10**7)
+    texts = [(prose(rng, 100, 10**7), 0) for _ in range(900)]
+    texts += [(f"{prose(rng, 100, 10**7)} snarf", 1) for _ in range(40)]
+    texts += [(f"{copied} snarf {n}", 1) for n in range(300)]
+    model = learned_from(spark, texts)
+    assert set(model.weights) == {"snarf"}
+    unseen = [(1, f"{prose(rng, 100, 10**7)} snarf"), (2, prose(rng, 100, 10**7)), (3, copied)]
+    assert bag(drop_toxic(documents(spark, unseen), model)) == bag(unseen[1:])
+
+
+def test_every_term_and_exception_with_evidence_is_kept(spark):
+    endings = ["".join(letters) for letters in product("bcdfghjkm", repeat=4)]
+    insults, innocent = ([start + ending for ending in endings] for start in ("grokish", "grokishwood"))
+    rng = random.Random(3)
+    texts = [(" ".join(rng.sample(insults, len(insults))), 1) for _ in range(12)]
+    texts += [(" ".join(innocent), 0), *((prose(rng, 5000, 10**7), 0) for _ in range(40))]
+    model = learned_from(spark, texts)
+    assert set(insults) <= set(model.weights) and model.exceptions == innocent
+
+
 def test_without_both_labels_nothing_is_toxic(spark):
     for rows in ([], [(1, "only toxic " * 9)]):
         docs = documents(spark, rows)
