@@ -37,7 +37,7 @@ class SpreadRule:
             rarest, provided that they make a text of this length.
     """
 
-    min_sites: int = 10
+    min_sites: int = 4
     min_chars: int = 10
     sketch_bits: int = 12
     article_chars: int | None = None

@@ -2,7 +2,7 @@ WITH split AS (SELECT doc_id, source, string_split(text, chr(10)) AS parts FROM
 placed AS (SELECT doc_id, source, unnest(parts) AS line, unnest(range(len(parts))) AS place FROM split),
 lines AS (SELECT *, trim(line, ' ' || chr(9) || chr(13)) AS trimmed FROM placed),
 spread AS (
-  SELECT trimmed, length(trimmed) >= 10 AND count(DISTINCT [source]) >= 10 AS removed FROM lines GROUP BY trimmed),
+  SELECT trimmed, length(trimmed) >= 10 AND count(DISTINCT [source]) >= 4 AS removed FROM lines GROUP BY trimmed),
 rebuilt AS (
   SELECT doc_id, coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT removed), '') AS text,
     count(*) FILTER (removed) AS n_removed

@@ -35,6 +35,12 @@ def test_sites_count_and_repeats_do_not(spark):
     )
 
 
+def test_by_default_a_line_on_a_few_sites_goes(spark):
+    rows = [(n, f"The own text of site {n}.\nAll rights reserved.", str(n)) for n in range(4)]
+    cleaned = remove_boilerplate(frame(spark, SCHEMA, rows))
+    assert bag(cleaned.select("text", "n_removed")) == bag((f"The own text of site {n}.", 1) for n in range(4))
+
+
 def test_exact_counts_decide_where_a_coarse_sketch_errs(spark):
     spreads = [*range(280, 320), 3, 900]
     rows = [(n, "\n".join(f"on {spread} sites" for spread in spreads if n < spread), str(n)) for n in range(900)]
