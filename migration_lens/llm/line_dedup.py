@@ -18,6 +18,7 @@ from migration_lens.operators.joins import lookup
 
 LINE = ("line_high", "line_low")
 DOCUMENT = ("document_high", "document_low")
+BODY = ("body_high", "body_low")
 # How many standard errors an estimate must be away from the threshold to decide alone.
 STANDARD_ERRORS = 6
 # The lines of a copied article are about equally frequent. One that is this many times more so is not its own.
@@ -34,7 +35,8 @@ class SpreadRule:
         sketch_bits: a sketch has two to this power of registers.
         article_chars: if given, spares articles that were copied to many sites, of which nothing would be left.
             A document whose lines are all shared keeps those that occur at most twice as often as its
-            rarest, provided that they make a text of this length.
+            rarest, provided that they make a text of this length and that another site has the same body:
+            just these shared lines, in this order.
     """
 
     min_sites: int = 4
@@ -74,6 +76,9 @@ def remove_boilerplate(docs: DataFrame, rule: SpreadRule = SpreadRule(), site: s
     spread = space.hold(measured.where(F.col("estimate") >= rule.min_sites - rule.doubt))
     positions = space.hold(_positions(lookup(lines, _boilerplate(lines, spread, rule), LINE)))
     space.free(lines, spread)
+    if rule.article_chars is not None:
+        unmarked, positions = positions, space.hold(_with_copied(positions))
+        space.free(unmarked)
 
     marked = lookup(docs.select(F.struct("*").alias("row"), *document), positions, DOCUMENT, "left")
     marked = marked.withColumn("removed", F.when(_is_copied_article(rule), F.col("foreign")).otherwise(F.col("shared")))
@@ -95,19 +100,40 @@ def _boilerplate(lines: DataFrame, spread: DataFrame, rule: SpreadRule) -> DataF
 
 
 def _positions(found: DataFrame) -> DataFrame:
-    """Per document, where its ``shared`` lines are, and the ``foreign`` ones, which outnumber the rarest of them."""
+    """Per document, where its ``shared`` lines are, and the ``foreign`` ones, which outnumber the rarest of them.
+
+    The other shared lines are its body, which is hashed in their order.
+    """
     gathered = found.groupBy(*DOCUMENT).agg(
-        F.sort_array(F.collect_set(F.struct("position", "uses"))).alias("found"), F.min("uses").alias("rarest")
+        F.sort_array(F.collect_set(F.struct("position", "uses", *LINE))).alias("found"),
+        F.min("uses").alias("rarest"),
+        F.min("site").alias("first_site"),
+        F.max("site").alias("last_site"),
+    )
+    most_uses = FOREIGN_USES * F.col("rarest")
+    foreign = F.filter("found", lambda line: line["uses"] > most_uses)
+    body = F.filter("found", lambda line: line["uses"] <= most_uses)
+    return gathered.select(
+        *DOCUMENT,
+        "first_site",
+        "last_site",
+        F.col("found.position").alias("shared"),
+        foreign["position"].alias("foreign"),
+        *_wide_hash(BODY, *[body[half] for half in LINE]),
     )
-    foreign = F.filter("found", lambda line: line["uses"] > FOREIGN_USES * F.col("rarest"))
-    return gathered.select(*DOCUMENT, F.col("found.position").alias("shared"), foreign["position"].alias("foreign"))
+
+
+def _with_copied(positions: DataFrame) -> DataFrame:
+    """Add whether a document's body is ``copied``, that is, whether more than one site has it."""
+    bodies = positions.groupBy(*BODY).agg((F.min("first_site") != F.max("last_site")).alias("copied"))
+    return lookup(positions, bodies, BODY)
 
 
 def _is_copied_article(rule: SpreadRule) -> Column:
     if rule.article_chars is None:
         return F.lit(False)
     body = F.array_join(_lines_without("foreign"), "\n")
-    is_copy = F.col("shared").isNotNull() & ~F.exists(_lines_without("shared"), rule.counts)
+    is_copy = F.col("copied").eqNullSafe(True) & ~F.exists(_lines_without("shared"), rule.counts)
     return is_copy & (F.length(body) >= rule.article_chars)
 
 

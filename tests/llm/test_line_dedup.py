@@ -1,3 +1,5 @@
+from itertools import combinations
+
 from pyspark.sql import functions as F
 
 from migration_lens.llm import queries
@@ -65,6 +67,19 @@ def test_a_copied_article_is_spared_but_not_its_notice(spark):
     )
 
 
+def test_a_page_that_is_its_own_mix_of_shared_passages_is_not_spared(spark):
+    mixes = ["\n".join(mix) for mix in combinations([f"Shared passage number {n}." for n in range(6)], 3)]
+    article = "A first paragraph of some length.\nAnd a second one."
+    cases = [
+        *((n, mix, str(n), "") for n, mix in enumerate(mixes)),
+        (30, mixes[0], "0", ""),
+        (40, article, "a", article),
+        *((n, f"{article}\nA remark by site {n}.", str(n), f"A remark by site {n}.") for n in (41, 42)),
+    ]
+    cleaned = remove_boilerplate(frame(spark, SCHEMA, cases), SpreadRule(min_sites=3, article_chars=40))
+    assert bag(cleaned.select("doc_id", "source", "text")) == bag((n, *rest) for n, _, *rest in cases)
+
+
 def test_filtering_the_result_takes_time_linear_in_the_lines(spark):
     own = "\n".join(f"own line {n}" for n in range(200_000))
     docs = frame(spark, SCHEMA, [(1, f"{own}\nAccept cookies", "a"), (2, "Accept cookies", "b")])
