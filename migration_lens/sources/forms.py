@@ -12,6 +12,7 @@ from migration_lens.keys import PROJECT, REPOSITORY
 from migration_lens.operators.dedup import first_row
 from migration_lens.operators.sequence import number_rows
 from migration_lens.scratch import exists
+from migration_lens.sources.csv_records import read_records
 from migration_lens.sources.tables import Table
 
 SHEET_CELLS = ("sheet_1", "sheet_2", "sheet_3", "sheet_4")
@@ -88,8 +89,6 @@ SPLIT_SHEETS = {
         "target_repo": "Target Repository Name",
     },
 }
-# A line of CSV with the line breaks inside its quoted cells.
-CSV_LINE = r'(?!\z)((?:(?<![^,\r\n])(?:"[^"]*+")++|[^\r\n])*+)(?:\r\n?|\n|\z)'
 
 
 def read_form(spark: SparkSession, path: str, form: str | None = None) -> DataFrame:
@@ -222,10 +221,9 @@ def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     raw = _read_any(spark, path)
     if _extension(path) == "csv":
         # Spark's CSV reader passes over empty lines, which would pair all later lines wrongly.
-        lines = F.posexplode(F.regexp_extract_all("value", F.lit(CSV_LINE))).alias("place", "line")
-        records = spark.read.text(path, wholetext=True).select("_metadata.file_path", lines).where("place > 0")
+        records = read_records(spark, path).where("place > 0")
         cells = ", ".join(f"c{index} string" for index in range(len(raw.columns) + 1))
-        parsed = records.withColumn("cells", F.from_csv("line", cells, {"escape": '"'}))
+        parsed = records.withColumn("cells", F.from_csv("record", cells, {"escape": '"'}))
         columns = [f"cells.c{index}" for index in range(len(raw.columns))]
         placed = parsed.select(*columns, F.struct("file_path", "place")).toDF(*raw.columns, "_place")
     else:
