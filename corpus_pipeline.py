@@ -1,7 +1,8 @@
 """From raw documents to token ids: ``python corpus_pipeline.py <corpus folder> <output folder>``.
 
 Each stage takes what the one before it kept. Its result is written as Parquet and read again, so a lost
-executor costs part of one stage at most. All stages but the last return the columns of ``documents``.
+executor costs part of one stage at most. All stages but the last return the columns of ``documents``,
+further ones too, whatever their names. Every stage reads whole texts, and gives no rows for no rows.
 """
 
 import argparse
@@ -15,14 +16,17 @@ from migration_lens.llm.chunks import tokenizer_file
 from migration_lens.llm.decontamination import drop_contaminated
 from migration_lens.llm.jaccard_join import JaccardRule, drop_near_duplicates
 from migration_lens.llm.lexicon_learning import learn_toxicity
-from migration_lens.llm.line_dedup import SpreadRule, remove_boilerplate
+from migration_lens.llm.line_dedup import remove_boilerplate
 from migration_lens.llm.queries import PIECE_FILE, corpus_table, training_labels
 from migration_lens.llm.storage import LeanWorkspace
 from migration_lens.llm.toxicity import drop_toxic
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a lexicon learned from the corpus's training labels rejects. Null texts stay."""
+    """Drop the documents that a lexicon learned from the corpus's training labels rejects.
+
+    A score equal to the threshold is rejected. Null and empty texts stay, and repeated rows fare alike.
+    """
     model = learn_toxicity(corpus_table(spark, sf_dir, "documents"), training_labels(spark, sf_dir))
     return drop_toxic(docs, model)
 
@@ -30,11 +34,11 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out the lines that many sources share, and drop the documents that had nothing else.
 
-    An article that many sources copied whole is no boilerplate: its copies stay, for the next stage to keep
-    one. ``n_chars`` follows the new text. Texts that were null or blank before stay.
+    Of a text that many sources copied, the fullest copy stays whole. ``n_chars`` follows the new text. Texts
+    that were null or blank before stay, and repeated rows fare alike.
     """
     packed = docs.select("doc_id", "text", "source", F.struct("*").withField("text", F.lit("")).alias("document"))
-    cleaned = remove_boilerplate(packed, SpreadRule(article_chars=300))
+    cleaned = remove_boilerplate(packed)
     cleaned = cleaned.where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
     n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("document.n_chars"))
     document = F.col("document").withField("text", F.col("text")).withField("n_chars", n_chars)
@@ -47,12 +51,15 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item, or all of a shorter one."""
+    """Drop the documents that hold ten consecutive words of a benchmark item, or all of a shorter one.
+
+    Null and empty texts stay, null items match nothing, and repeated rows fare alike.
+    """
     return drop_contaminated(docs, corpus_table(spark, sf_dir, "benchmark"))
 
 
 def as_piece_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``(doc_id, piece_ids, n_pieces)`` for every document. A null text has no pieces, like an empty one."""
+    """``(doc_id, piece_ids, n_pieces)`` for every row, repeated ones too. A null or empty text has no pieces."""
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     encoded = pieces.encode(texts, tokenizer_file(PIECE_FILE))
     return encoded.selectExpr("doc_id", "piece_ids", "bigint(size(piece_ids)) AS n_pieces")
