@@ -4,6 +4,10 @@ A line's *spread* is the number of distinct sites that have it, however often ea
 with one HyperLogLog sketch per line. Sketches merge before the shuffle, so a line that is in every
 document costs one small row per task. Only lines whose estimate is near the threshold are counted exactly.
 
+Every line of an article that many sites copied is shared too, and removing them all would erase it. A
+document that is mostly shared lines is therefore taken for a *copy*, and each line stays in the fullest copy
+that has it. The fullest copy of an article thus stays whole, and no shared line stays in two documents.
+
 Lines end at line feeds and are compared by a 128-bit hash, without the blanks around them.
 """
 
@@ -14,15 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from migration_lens.llm.storage import LeanWorkspace
-from migration_lens.operators.joins import lookup
+from migration_lens.operators.joins import lookup, probably_in, surely_not_in
 
 LINE = ("line_high", "line_low")
 DOCUMENT = ("document_high", "document_low")
-BODY = ("body_high", "body_low")
 # How many standard errors an estimate must be away from the threshold to decide alone.
 STANDARD_ERRORS = 6
-# The lines of a copied article are about equally frequent. One that is this many times more so is not its own.
-FOREIGN_USES = 2
 
 
 @dataclass(frozen=True)
@@ -30,23 +31,15 @@ class SpreadRule:
     """What counts as boilerplate.
 
     Attributes:
-        min_sites: the spread from which a line is removed.
-        min_chars: shorter lines recur by chance and always stay, as do blank ones.
+        min_sites: the spread from which a line is shared, however short it is. Blank lines never are.
         sketch_bits: a sketch has two to this power of registers.
-        article_chars: if given, spares articles that were copied to many sites, of which nothing would be left.
-            A document whose lines are all shared keeps those that occur at most twice as often as its
-            rarest, provided that they make a text of this length and that another site has the same body:
-            just these shared lines, in this order.
+        copy_share: a document is a copy if shared lines hold more than this share of the bytes of its lines.
+            At 1 none is, and shared lines go everywhere.
     """
 
     min_sites: int = 4
-    min_chars: int = 10
     sketch_bits: int = 12
-    article_chars: int | None = None
-
-    def counts(self, line: Column) -> Column:
-        """Whether a line is long enough to be boilerplate."""
-        return F.length(_trimmed(line)) >= max(1, self.min_chars)
+    copy_share: float = 0.5
 
     @property
     def doubt(self) -> float:
@@ -55,33 +48,26 @@ class SpreadRule:
 
 
 def remove_boilerplate(docs: DataFrame, rule: SpreadRule = SpreadRule(), site: str = "source") -> DataFrame:
-    """All rows of ``docs``, with every boilerplate line taken out of ``text`` and counted in ``n_removed``.
+    """All rows of ``docs``, with the shared lines taken out of ``text`` and counted in ``n_removed``.
 
-    The other lines keep their order and their bytes; a text that loses all its lines becomes empty. Null
-    and empty texts stay as they are. A null site is one site. Repeated rows add nothing to a spread and
-    are all kept. A column named ``n_removed`` is replaced, and all others pass through.
+    The other lines keep their order and their bytes. A text loses all its lines, and becomes empty, only if
+    they stay in other documents. Of copies with equally many shared bytes the lowest doc_id is the fullest,
+    null last. Null and empty texts stay as they are, and a null site is one site. Repeated rows add nothing
+    to a spread and all fare alike. A column named ``n_removed`` is replaced, and all others pass through.
+    No rows give no rows. A task holds a few times the size of its longest text.
     """
     space = LeanWorkspace(docs.sparkSession)
-    document = _wide_hash(DOCUMENT, F.col("doc_id"), F.col("text"))
-    split = docs.select(*document, F.xxhash64(site).alias("site"), "text").select(
-        *DOCUMENT, "site", F.posexplode(F.split("text", "\n")).alias("position", "line")
-    )
-    lines = space.hold(
-        split.where(rule.counts(F.col("line"))).select(
-            *DOCUMENT, "site", "position", *_wide_hash(LINE, _trimmed(F.col("line")))
-        )
-    )
+    lines = space.hold(_lines(docs, site))
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg("site", rule.sketch_bits)).alias("estimate")
-    measured = lines.groupBy(*LINE).agg(estimate, F.count("*").alias("uses"))
-    spread = space.hold(measured.where(F.col("estimate") >= rule.min_sites - rule.doubt))
-    positions = space.hold(_positions(lookup(lines, _boilerplate(lines, spread, rule), LINE)))
+    spread = space.hold(lines.groupBy(*LINE).agg(estimate).where(F.col("estimate") >= rule.min_sites - rule.doubt))
+    shared = space.hold(_per_document(lookup(lines, _shared_lines(lines, spread, rule), LINE)))
     space.free(lines, spread)
-    if rule.article_chars is not None:
-        unmarked, positions = positions, space.hold(_with_copied(positions))
-        space.free(unmarked)
+    positions = space.hold(_removed_positions(shared, rule))
+    space.free(shared)
 
-    marked = lookup(docs.select(F.struct("*").alias("row"), *document), positions, DOCUMENT, "left")
-    marked = marked.withColumn("removed", F.when(_is_copied_article(rule), F.col("foreign")).otherwise(F.col("shared")))
+    keyed = docs.select(F.struct("*").alias("row"), *_document_key())
+    touched = lookup(probably_in(keyed, positions, DOCUMENT), positions, DOCUMENT, "left")
+    marked = touched.unionByName(surely_not_in(keyed, positions, DOCUMENT), allowMissingColumns=True)
     rest = F.array_join(_lines_without("removed"), "\n")
     row = (
         F.col("row")
@@ -91,50 +77,39 @@ def remove_boilerplate(docs: DataFrame, rule: SpreadRule = SpreadRule(), site: s
     return marked.select(row.alias("row")).select("row.*")
 
 
-def _boilerplate(lines: DataFrame, spread: DataFrame, rule: SpreadRule) -> DataFrame:
-    """The lines whose estimate is well above the threshold, and the doubtful ones that an exact count confirms."""
-    certain = F.col("estimate") >= rule.min_sites + rule.doubt
-    doubtful = lookup(lines, spread.where(~certain), LINE)
-    counted = doubtful.groupBy(*LINE, "uses").agg(F.count_distinct("site").alias("sites"))
-    return spread.where(certain).drop("estimate").union(counted.where(F.col("sites") >= rule.min_sites).drop("sites"))
-
+def _lines(docs: DataFrame, site: str) -> DataFrame:
+    """The hash, position and size of each line that is not blank, with the size of all those of its document."""
+    trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(" \t\r")))
+    split = docs.select(*_document_key(), "doc_id", F.xxhash64(site).alias("site"), trimmed.alias("lines"))
+    sized = split.withColumn("all_bytes", F.octet_length(F.array_join("lines", "")))
+    lines = sized.select("*", F.posexplode_outer("lines").alias("position", "line")).where("line != ''")
+    described = *_wide_hash(LINE, F.col("line")), F.octet_length("line").alias("bytes")
+    return lines.select(*DOCUMENT, "doc_id", "site", "all_bytes", "position", *described)
 
-def _positions(found: DataFrame) -> DataFrame:
-    """Per document, where its ``shared`` lines are, and the ``foreign`` ones, which outnumber the rarest of them.
 
-    The other shared lines are its body, which is hashed in their order.
-    """
-    gathered = found.groupBy(*DOCUMENT).agg(
-        F.sort_array(F.collect_set(F.struct("position", "uses", *LINE))).alias("found"),
-        F.min("uses").alias("rarest"),
-        F.min("site").alias("first_site"),
-        F.max("site").alias("last_site"),
-    )
-    most_uses = FOREIGN_USES * F.col("rarest")
-    foreign = F.filter("found", lambda line: line["uses"] > most_uses)
-    body = F.filter("found", lambda line: line["uses"] <= most_uses)
-    return gathered.select(
-        *DOCUMENT,
-        "first_site",
-        "last_site",
-        F.col("found.position").alias("shared"),
-        foreign["position"].alias("foreign"),
-        *_wide_hash(BODY, *[body[half] for half in LINE]),
-    )
+def _shared_lines(lines: DataFrame, spread: DataFrame, rule: SpreadRule) -> DataFrame:
+    """The lines whose estimate is well above the threshold, and the doubtful ones that an exact count confirms."""
+    certain = F.col("estimate") >= rule.min_sites + rule.doubt
+    counted = lookup(lines, spread.where(~certain), LINE).groupBy(*LINE).agg(F.count_distinct("site").alias("sites"))
+    return spread.where(certain).select(*LINE).union(counted.where(F.col("sites") >= rule.min_sites).select(*LINE))
 
 
-def _with_copied(positions: DataFrame) -> DataFrame:
-    """Add whether a document's body is ``copied``, that is, whether more than one site has it."""
-    bodies = positions.groupBy(*BODY).agg((F.min("first_site") != F.max("last_site")).alias("copied"))
-    return lookup(positions, bodies, BODY)
+def _per_document(found: DataFrame) -> DataFrame:
+    """Per document, its ``shared`` lines in order, and their size."""
+    in_order = F.sort_array(F.collect_set(F.struct("position", "bytes", *LINE))).alias("shared")
+    gathered = found.groupBy(*DOCUMENT, "doc_id", "all_bytes").agg(in_order)
+    return gathered.withColumn("shared_bytes", F.aggregate("shared.bytes", F.lit(0), lambda total, size: total + size))
 
 
-def _is_copied_article(rule: SpreadRule) -> Column:
-    if rule.article_chars is None:
-        return F.lit(False)
-    body = F.array_join(_lines_without("foreign"), "\n")
-    is_copy = F.col("copied").eqNullSafe(True) & ~F.exists(_lines_without("shared"), rule.counts)
-    return is_copy & (F.length(body) >= rule.article_chars)
+def _removed_positions(documents: DataFrame, rule: SpreadRule) -> DataFrame:
+    """Per document that loses lines, their ascending positions as ``removed``."""
+    is_copy = F.col("shared_bytes") > rule.copy_share * F.col("all_bytes")
+    rank = F.struct((-F.col("shared_bytes")).alias("lack"), F.isnull("doc_id").alias("unnamed"), "doc_id", *DOCUMENT)
+    copied = documents.where(is_copy).select(*DOCUMENT, rank.alias("rank"), F.inline("shared"))
+    fullest = copied.groupBy(*LINE).agg(F.min("rank").alias("fullest"))
+    outranked = lookup(copied, fullest, LINE).where("rank != fullest").groupBy(*DOCUMENT)
+    from_copies = outranked.agg(F.sort_array(F.collect_list("position")).alias("removed"))
+    return from_copies.union(documents.where(~is_copy).select(*DOCUMENT, "shared.position"))
 
 
 def _lines_without(positions: str) -> Column:
@@ -150,8 +125,8 @@ def _lines_without(positions: str) -> Column:
     return F.array_compact(kept)
 
 
-def _trimmed(line: Column) -> Column:
-    return F.btrim(line, F.lit(" \t\r"))
+def _document_key() -> list[Column]:
+    return _wide_hash(DOCUMENT, F.col("doc_id"), F.col("text"))
 
 
 def _wide_hash(names: tuple[str, str], *values: Column) -> list[Column]:

@@ -104,7 +104,7 @@ def embedding_components(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def texts_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the lines that four or more sources share."""
+    """Every document without the lines that four or more sources share. A copied text stays once."""
     docs = corpus_table(spark, folder, "documents").select("doc_id", "text", "source")
     return remove_boilerplate(docs).select("doc_id", "text", "n_removed")
 

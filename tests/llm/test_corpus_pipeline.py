@@ -30,7 +30,7 @@ def write_corpus(folder, texts, toxic=(), benchmark=()):
 def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_path, monkeypatch):
     rng = random.Random(1)
     notice, question = "This site uses cookies.", prose(rng, 12)
-    clean = {**{n: prose(rng, 80) for n in range(200)}, 200: None, 201: "", None: prose(rng, 100_000)}
+    clean = {**{n: prose(rng, 80) for n in range(200)}, 200: None, 201: "", 202: notice, None: prose(rng, 100_000)}
     toxic = {n: f"{prose(rng, 80)} snarf sn4rf" for n in range(300, 330)}
     texts = [(n, f"{text}\n{notice}" if n in range(20) else text) for n, text in clean.items()]
     texts += [*toxic.items(), (400, notice), (401, clean[0]), (402, clean[30] + " again"), (31, clean[31])]
@@ -53,21 +53,22 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pa
     expected = [(n, ids := library.encode(text or ""), len(ids)) for n, text in clean.items()]
     assert bag(corpus_pipeline.run(spark, folder)) == bag(expected)
     assert seen == {
-        "toxicity": 238,
-        "line_dedup": 208,
-        "jaccard_join": 207,
-        "decontamination": 204,
-        "sentencepiece": 203,
+        "toxicity": 239,
+        "line_dedup": 209,
+        "jaccard_join": 208,
+        "decontamination": 205,
+        "sentencepiece": 204,
     }
 
 
 def test_an_article_that_many_sites_copied_stays_once(spark, tmp_path):
     rng = random.Random(2)
     article, other = "\n".join(prose(rng, 60) for _ in range(3)), prose(rng, 80)
-    texts = [*((n, article) for n in range(30)), *((n, "This site uses cookies.") for n in range(30, 60)), (60, other)]
+    texts = [*((n, article) for n in range(30)), *((n, "Short.") for n in range(30, 60)), (60, other)]
     library = SentencePieceProcessor(model_file=tokenizer_file(PIECE_FILE))
     kept = corpus_pipeline.run(spark, write_corpus(tmp_path, texts)).collect()
-    assert sorted((row.doc_id, library.decode(row.piece_ids)) for row in kept) == [(0, article), (60, other)]
+    decoded = sorted((row.doc_id, library.decode(row.piece_ids)) for row in kept)
+    assert decoded == [(0, article), (30, "Short."), (60, other)]
 
 
 def test_an_empty_corpus(spark, tmp_path):

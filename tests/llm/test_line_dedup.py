@@ -1,5 +1,7 @@
-from itertools import combinations
+import random
+from itertools import chain, combinations
 
+import pytest
 from pyspark.sql import functions as F
 
 from migration_lens.llm import queries
@@ -27,11 +29,11 @@ def test_sites_count_and_repeats_do_not(spark):
         *((n, "House footer", "abc"[n % 3], "House footer", 0) for n in range(10, 40)),
         (3, None, "a", None, 0),
         (4, "", "d", "", 0),
-        (5, "ok\naccept cookies", "d", "ok\naccept cookies", 0),
+        (5, "OK\naccept cookies", "d", "OK\naccept cookies", 0),
     ]
     clashing = {name: F.lit("extra") for name in ("n_removed", "removed", "lines", "row", "document_high")}
     docs = frame(spark, SCHEMA, cases).withColumns(clashing)
-    cleaned = remove_boilerplate(docs, SpreadRule(min_sites=4, min_chars=3))
+    cleaned = remove_boilerplate(docs, SpreadRule(min_sites=4, copy_share=1))
     assert bag(cleaned.select("doc_id", "source", "text", "n_removed", "removed")) == bag(
         (n, *rest, "extra") for n, _, *rest in cases
     )
@@ -46,44 +48,62 @@ def test_by_default_a_line_on_a_few_sites_goes(spark):
 def test_exact_counts_decide_where_a_coarse_sketch_errs(spark):
     spreads = [*range(280, 320), 3, 900]
     rows = [(n, "\n".join(f"on {spread} sites" for spread in spreads if n < spread), str(n)) for n in range(900)]
-    cleaned = remove_boilerplate(frame(spark, SCHEMA, rows), SpreadRule(min_sites=300, sketch_bits=7))
+    cleaned = remove_boilerplate(frame(spark, SCHEMA, rows), SpreadRule(min_sites=300, sketch_bits=7, copy_share=1))
     assert cleaned.where("doc_id = 0").first().text == "\n".join(f"on {n} sites" for n in spreads if n < 300)
 
 
-def test_a_copied_article_is_spared_but_not_its_notice(spark):
-    article, notice = "A first paragraph of some length.\nok\nAnd a second one.", "Accept cookies"
-    cases = [
-        *((n, f"{notice}\n{article}", str(n), article, 1) for n in range(3)),
-        (None, article, None, article, 0),
-        (4, "And a second one.\nSaid someone else.", "a", "Said someone else.", 1),
-        *((n, f"ok\n{notice}", str(n), "ok", 1) for n in range(10, 20)),
-        (5, None, "a", None, 0),
-        (6, "", "a", "", 0),
-    ]
-    docs = frame(spark, SCHEMA, cases).withColumns({name: F.lit("extra") for name in ("shared", "foreign")})
-    cleaned = remove_boilerplate(docs, SpreadRule(min_sites=3, article_chars=40))
-    assert bag(cleaned.select("doc_id", "source", "text", "n_removed", "shared")) == bag(
-        (n, *rest, "extra") for n, _, *rest in cases
-    )
+@pytest.mark.parametrize("text", ["Hi", "a" * 299, "A first paragraph.\n\nok\n" + "And a second one. " * 200])
+def test_a_copied_text_of_any_length_stays_once(spark, text):
+    cleaned = remove_boilerplate(frame(spark, SCHEMA, [(n, text, str(n)) for n in (None, 7, 3, 5)]))
+    assert bag(cleaned.where(F.col("text").rlike(r"\S")).select("doc_id", "text")) == bag([(3, text)])
 
 
-def test_a_page_that_is_its_own_mix_of_shared_passages_is_not_spared(spark):
-    mixes = ["\n".join(mix) for mix in combinations([f"Shared passage number {n}." for n in range(6)], 3)]
-    article = "A first paragraph of some length.\nAnd a second one."
-    cases = [
-        *((n, mix, str(n), "") for n, mix in enumerate(mixes)),
-        (30, mixes[0], "0", ""),
-        (40, article, "a", article),
-        *((n, f"{article}\nA remark by site {n}.", str(n), f"A remark by site {n}.") for n in (41, 42)),
-    ]
-    cleaned = remove_boilerplate(frame(spark, SCHEMA, cases), SpreadRule(min_sites=3, article_chars=40))
-    assert bag(cleaned.select("doc_id", "source", "text")) == bag((n, *rest) for n, _, *rest in cases)
+def test_an_article_stays_whole_although_each_copy_edits_another_line(spark):
+    lines = [f"Paragraph number {n} of the article." for n in range(6)]
+    rows = [(n, "\n".join([*lines[:n], f"Edit {n}.", *lines[n + 1 :]]), str(n)) for n in range(5)]
+    cleaned = remove_boilerplate(frame(spark, SCHEMA, [*rows, (9, "\n".join(lines), "home")]))
+    expected = [*((n, f"Edit {n}.") for n in range(5)), (9, "\n".join(lines))]
+    assert bag(cleaned.select("doc_id", "text")) == bag(expected)
+
+
+def test_pages_that_mix_shared_passages_leave_each_passage_once(spark):
+    passages = [f"Shared passage number {n}." for n in range(6)]
+    rows = [(n, "\n".join(mix), str(n)) for n, mix in enumerate(combinations(passages, 3))]
+    cleaned = remove_boilerplate(frame(spark, SCHEMA, rows))
+    assert sorted(line for row in cleaned.collect() for line in row.text.splitlines()) == passages
+
+
+def test_short_lines_count_like_long_ones(spark):
+    rows = [(n, f"Log in\nThe own text of site {n}.\n\n>", str(n)) for n in range(4)]
+    cleaned = remove_boilerplate(frame(spark, SCHEMA, rows))
+    assert bag(cleaned.select("text", "n_removed")) == bag((f"The own text of site {n}.\n", 2) for n in range(4))
+
+
+def test_against_brute_force(spark):
+    rng = random.Random(3)
+    stock = ["", " ", *(f"{pad}{'é' * size}" for size in range(1, 60) for pad in ("", "\t"))]
+    rows = []
+    for n in range(300):
+        lines = [rng.choice([*stock, *[f"own {n} " * rng.randrange(9)] * 60]) for _ in range(rng.randrange(5))]
+        rows.append((n, "\n".join(lines), rng.choice([None, *"abcdefg"])))
+
+    trimmed = {n: [line.strip(" \t\r") for line in text.split("\n")] for n, text, _ in rows}
+    sites = {line: {site for n, _, site in rows if line in trimmed[n]} for line in chain(*trimmed.values())}
+    shared = {line for line in sites if line and len(sites[line]) >= 4}
+    size = {n: len("".join(line for line in lines if line in shared).encode()) for n, lines in trimmed.items()}
+    copies = sorted((n for n in trimmed if 2 * size[n] > len("".join(trimmed[n]).encode())), key=lambda n: -size[n])
+    keeper = {line: next((n for n in copies if line in trimmed[n]), None) for line in shared}
+    expected = []
+    for n, text, _ in rows:
+        kept = [whole for whole, line in zip(text.split("\n"), trimmed[n]) if keeper.get(line, n) == n]
+        expected.append((n, "\n".join(kept), len(trimmed[n]) - len(kept)))
+    assert bag(remove_boilerplate(frame(spark, SCHEMA, rows)).drop("source")) == bag(expected)
 
 
 def test_filtering_the_result_takes_time_linear_in_the_lines(spark):
     own = "\n".join(f"own line {n}" for n in range(200_000))
     docs = frame(spark, SCHEMA, [(1, f"{own}\nAccept cookies", "a"), (2, "Accept cookies", "b")])
-    cleaned = remove_boilerplate(docs, SpreadRule(min_sites=2, article_chars=300))
+    cleaned = remove_boilerplate(docs, SpreadRule(min_sites=2, copy_share=1))
     assert [row.text == own for row in cleaned.where(F.col("text").rlike(r"\S")).collect()] == [True]
 
 
