@@ -10,11 +10,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from migration_lens.llm import pieces, sharding, token_store
+from migration_lens.llm import fill_in_middle, pieces, ranked_pieces, sharding, token_store
 from migration_lens.llm.batches import sliced_udf
 from migration_lens.llm.chunks import tokenizer_file
 from migration_lens.llm.decontamination import find_contamination
 from migration_lens.llm.embedding_dedup import near_duplicates
+from migration_lens.llm.filter_audit import audit_orders, failed_filters
 from migration_lens.llm.html_extraction import extract_main_text, learn_weights
 from migration_lens.llm.jaccard_join import JaccardRule, similarity_classes
 from migration_lens.llm.lexicon_learning import learn_toxicity
@@ -26,6 +27,7 @@ from migration_lens.session import apply_defaults
 
 BYTE_PAIR_FILE = "byte_bpe_50k.json"
 PIECE_FILE = "piece_bpe_32k.model"
+RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 END_OF_DOCUMENT = 2
 SHARDS = 40
 RECORD_OVERHEAD_BYTES = 16
@@ -128,6 +130,28 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return _decisions(score_quality(docs, learn_quality(docs, training_labels(spark, folder))), GOOD_FROM)
 
 
+def middle_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is cut to fill in its middle, with digests of the example and of the text restored from it."""
+    return fill_in_middle.round_trip_digests(corpus_table(spark, folder, "documents"))
+
+
+def byte_pair_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The number of byte-level BPE ids of every document, with digests of the ids and of the bytes they decode to."""
+    docs = corpus_table(spark, folder, "documents").select("doc_id", "text")
+    return ranked_pieces.encode(docs, tokenizer_file(RANK_FILE, tokenizer_dir), decoded="decoded").selectExpr(
+        "doc_id",
+        "bigint(size(token_ids)) AS n_tokens",
+        "sha2(array_join(CAST(token_ids AS array<string>), ','), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language, what each of five cleaning filters removes at each step of each of their orders."""
+    docs = corpus_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    return audit_orders(failed_filters(docs), corpus_table(spark, folder, "labels"))
+
+
 def _held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
 
