@@ -18,15 +18,16 @@ CHUNKS_PER_CALL = 128
 
 
 def read_model(path: str) -> dict:
-    """The vocabulary and merges of a tokenizer file, which must describe plain byte-level BPE."""
+    """The vocabulary, merges and special tokens of a tokenizer file, which must describe plain byte-level BPE."""
     description = json.loads(Path(path).read_text(encoding="utf-8"))
     model, splitter = description["model"], description.get("pre_tokenizer") or {}
+    added = description.get("added_tokens", [])
     extras = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
     plain = (
         "merges" in model
         and not any(model.get(extra) for extra in extras)
         and not description.get("normalizer")
-        and all(token["special"] for token in description.get("added_tokens", []))
+        and all(map(_stays_in_its_chunk, added))
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
@@ -35,15 +36,17 @@ def read_model(path: str) -> dict:
     if not plain:
         raise InputError(f"{path} is not a plain byte-level BPE tokenizer")
     merges = [tuple(merge.split(" ") if isinstance(merge, str) else merge) for merge in model["merges"]]
-    return {"vocab": model["vocab"], "merges": merges}
+    special = {token["content"]: token["id"] for token in added}
+    return {"vocab": model["vocab"] | special, "merges": merges, "special": list(special)}
 
 
 def encoder(model: dict) -> ChunkEncoder:
-    """Encodes whole texts. The strings of special tokens are ordinary text."""
+    """Encodes whole texts. The string of a special token becomes its id, as it does in the library."""
     # Spark already runs a task on every core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     # The library's own word cache would only cost time: it is never shown a chunk twice.
-    tokenizer = Tokenizer(models.BPE(**model, cache_capacity=0))
+    tokenizer = Tokenizer(models.BPE(model["vocab"], model["merges"], cache_capacity=0))
+    tokenizer.add_special_tokens(model["special"])
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
     # A byte-level token is spelled with one character per byte.
     token_bytes = np.zeros(max(model["vocab"].values()) + 1, np.int64)
@@ -70,3 +73,9 @@ def may_cut(data: np.ndarray) -> np.ndarray:
     cuts[2:] &= data[:-2] != 0xC2
     cuts[3:] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
     return cuts
+
+
+def _stays_in_its_chunk(token: dict) -> bool:
+    """Whether an added token is a special one that neither holds nor takes in a space."""
+    reaches_out = any(token.get(option) for option in ("lstrip", "rstrip", "single_word"))
+    return token["special"] and token["content"].isascii() and " " not in token["content"] and not reaches_out

@@ -22,7 +22,6 @@ def path():
 @pytest.fixture(scope="module")
 def library_ids(path):
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
@@ -34,6 +33,14 @@ def test_chunks_encode_like_whole_texts(path, library_ids, monkeypatch, remember
         assert encode(pa.array(["skipped", *texts])[1:]).to_pylist() == list(map(library_ids, texts))
 
 
+def test_the_string_of_a_special_token_becomes_its_id(path, library_ids):
+    encode, special = byte_pairs.encoder(byte_pairs.read_model(path)), "<|endoftext|>"
+    mixed = [text.replace("the", special).replace("ll", "<|end") for text in scrambled_texts(3, 900)]
+    texts = [f"a {special} b", *mixed]
+    encoded = encode(pa.array(texts)).to_pylist()
+    assert encoded[0] == [64, 220, 50256, 275] and encoded == list(map(library_ids, texts))
+
+
 def test_a_tokenizer_of_another_kind_is_refused():
     with pytest.raises(InputError, match="byte-level"):
         byte_pairs.read_model(chunks.tokenizer_file("word_bpe_49k.json"))
