@@ -62,8 +62,10 @@ def _with_votes(space: LeanWorkspace, examples: DataFrame) -> DataFrame:
     That number is the median, over some min-hashes, of how many examples have the same one.
     """
     keyed = examples.withColumn("example", F.xxhash64("text"))
-    hashed = keyed.withColumn("hashes", sliced_udf(lambda: _min_hashes, "array<bigint>", F.col("text")))
-    hashes = space.hold(hashed.select("example", "label", F.posexplode("hashes").alias("place", "hash")))
+    least = sliced_udf(lambda: _min_hashes, "array<bigint>", F.col("text"))
+    # Exploding the array before it is stored would compute it twice, in a second Python worker per core.
+    hashed = space.hold(keyed.select("example", "label", least.alias("hashes")))
+    hashes = hashed.select("example", "label", F.posexplode("hashes").alias("place", "hash"))
     bucket = ["label", "place", "hash"]
     alike = hashes.join(F.broadcast(hashes.groupBy(bucket).count()), bucket)
     votes = alike.groupBy("example").agg((1 / F.median("count")).alias("vote"))
@@ -123,9 +125,10 @@ def _choose_terms(counts: DataFrame, base_rate: float, needed: float) -> dict[st
 
 
 def _innocent_words(counts: DataFrame, weights: dict[str, float]) -> list[str]:
-    stems = [(term,) for term in weights if term.endswith(STEM_MARK)]
+    # Rows made from a Python list would start a further pool of Python workers on every executor.
+    stems = pa.table({"stem": pa.array([term for term in weights if term.endswith(STEM_MARK)], pa.string())})
     words = counts.where(f"toxic <= {MAX_INNOCENT_SHARE} * (toxic + clean)").where(~F.col("term").endswith(STEM_MARK))
-    caught = _with_stems(words).join(F.broadcast(counts.sparkSession.createDataFrame(stems, "stem string")), "stem")
+    caught = _with_stems(words).join(F.broadcast(counts.sparkSession.createDataFrame(stems)), "stem")
     return sorted(caught.select("term").toArrow()["term"].unique().to_pylist())
 
 
