@@ -15,27 +15,25 @@ from migration_lens.functions.text import ColumnLike
 # By default the parser calls a string of over 20 million characters, or a very long number, malformed.
 ANY_LENGTH = dict.fromkeys(("maxStringLen", "maxNumLen"), str(2**31 - 1))
 STRICT = {**ANY_LENGTH, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-# A variant holds 128 MiB and can be four times its text, so a longer text may fail although it is valid.
-CERTAIN_BYTES = 32 * 2**20
 
 
-def json_member(text: ColumnLike, name: str) -> Column:
-    """A member, as a variant, of the one complete JSON object that the text holds; else null.
+def json_member(text: ColumnLike, name: str, kind: str = "variant") -> Column:
+    """A member of the one complete JSON object that the text holds; null if there is none of that ``kind``.
+
+    The other members are checked but not kept. As an ``array<variant>`` the member may be of any size, since
+    each entry is a variant of its own. As a ``string`` it is the JSON text of whatever value it has.
 
     The parser stops silently after the first value. The text is therefore read as the first entry of an
-    array whose second entry is the text's digest, which is found there only if nothing trails the value.
-    A text that fails to parse and may only be too large stops the job instead of passing as malformed.
+    array whose second entry holds the text's digest, which is found there only if nothing trails the value.
     """
     digest = F.md5(text)
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')), "array<variant>", STRICT)
+    wrapped = F.concat(F.lit("["), text, F.lit(',{"_digest":"'), digest, F.lit('"}]'))
+    entries = F.from_json(wrapped, f"array<struct<`{name}`: {kind}, _digest: string>>", STRICT)
 
     def member(read: Column) -> Column:
-        complete = F.try_variant_get(F.get(read["entries"], 1), "$", "string") == read["digest"]
-        found = F.when(complete, F.try_variant_get(F.get(read["entries"], 0), f"$.{name}", "variant"))
-        refusal = F.format_string("a JSON text of %d bytes is malformed or too large to read", read["size"])
-        return found.when(read["size"] > CERTAIN_BYTES, F.raise_error(refusal))
+        return F.when(F.get(read["entries"], 1)["_digest"] == read["digest"], F.get(read["entries"], 0)[name])
 
-    return _once(F.struct(wrapped.alias("entries"), digest.alias("digest"), F.octet_length(text).alias("size")), member)
+    return _once(F.struct(entries.alias("entries"), digest.alias("digest")), member)
 
 
 def json_string_member(text: ColumnLike, name: str) -> Column:

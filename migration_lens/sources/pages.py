@@ -2,12 +2,14 @@
 
 A page is good if its status is 200 and its body is one complete JSON object whose ``value`` is an
 array. The objects in that array are its elements. Nothing is taken from any other page.
+
+A page may be of any size. Each element becomes a variant, which holds 128 MiB; a larger one makes its page bad.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from migration_lens.functions.json_values import as_array, is_object, json_member, typed_member
+from migration_lens.functions.json_values import is_object, json_member, typed_member
 from migration_lens.sources.schemas import ELEMENTS
 
 LISTING = ("collection", "project", "resource")
@@ -15,7 +17,7 @@ LISTING = ("collection", "project", "resource")
 
 def page_entries() -> Column:
     """The ``value`` array of a good page, as variants; null for any other page."""
-    return F.when(F.col("status") == 200, as_array(json_member("body", "value")))
+    return F.when(F.col("status") == 200, json_member("body", "value", "array<variant>"))
 
 
 def is_good_page() -> Column:
@@ -44,7 +46,8 @@ def bad_pages(pages: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("status").isNull(), "no answer")
         .when(F.col("status") != 200, F.concat(F.lit("status "), "status"))
-        .when(json_member("body", "value").isNull(), "no complete JSON object with a value")
-        .otherwise("value is no array")
+        .when(json_member("body", "value", "string").isNull(), "no complete JSON object with a value")
+        .when(json_member("body", "value", "array<string>").isNull(), "value is no array")
+        .otherwise("an element is too large")
     )
     return pages.where(~is_good_page()).withColumn("reason", reason)
