@@ -13,6 +13,7 @@ from migration_lens.operators.joins import lookup
 from migration_lens.sources.estate import Estate
 
 COMMIT = (*REPOSITORY, "commit_id")
+FILE = (*REPOSITORY, "path")
 
 
 def source_code(estate: Estate) -> DataFrame:
@@ -25,13 +26,11 @@ def source_code(estate: Estate) -> DataFrame:
     latest = first_row(commits, BRANCH, LISTING_ORDER).select(*BRANCH, "commit_id", "comment", "author")
     touches = (
         commits.select(*COMMIT, F.explode("changed_paths").alias("path"))
-        .groupBy(*REPOSITORY, "path")
+        .groupBy(*FILE)
         .agg(F.count_distinct("commit_id").alias("commit_count"))
     )
-    # One shuffle by path serves both the removal of repeats and the join with the commit counts.
-    by_path = estate.replace(git_items=estate.table("git_items").repartition(*REPOSITORY, "path"))
-    items = by_path.git_items.select(*BRANCH, "path", "object_id", "is_folder")
-    items = lookup(items.join(touches, [*REPOSITORY, "path"], "left"), estate.blob_sizes, ["object_id"], "left")
+    items = lookup(estate.git_items.select(*BRANCH, "path", "object_id", "is_folder"), touches, FILE, "left")
+    items = lookup(items, estate.blob_sizes, ["object_id"], "left")
     return lookup(items, latest, BRANCH).select(
         *BRANCH,
         last_segment("path").alias("file_name"),

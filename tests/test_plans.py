@@ -6,7 +6,9 @@ import pytest
 
 from migration_lens import queries
 from migration_lens.cli import COMMANDS
-from tests.support import session_settings
+from migration_lens.scratch import materialize
+from tests.rows import commit, in_order, sizes
+from tests.support import executed_plan, session_settings, shuffled_rows
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 QUERIES = [name for name, function in COMMANDS.items() if function.__module__ == queries.__name__]
@@ -53,7 +55,7 @@ def test_only_the_pages_of_the_wanted_resource_are_read_and_parsed_once(spark, o
 @pytest.mark.parametrize(
     ("name", "exchanges", "scans"),
     [
-        ("git_source_code_sheet", 9, {"git_items": 1}),
+        ("git_source_code_sheet", 11, {"git_items": 1}),
         ("tfvc_files_sheet", 15, {"api_pages": 0, "tfvc_items": 1}),
         ("migration_readiness", 31, {"form_rows": 1, "work_items": 0, "work_item_revisions": 1}),
     ],
@@ -63,3 +65,19 @@ def test_large_tables_are_scanned_and_shuffled_no_more_than_needed(spark, odd_es
         plan = plan_of(COMMANDS[name](spark, odd_estate))
     assert plan.count(" Exchange ") <= exchanges
     assert {table: plan.count(f"/{table}.parquet") for table in scans} == scans
+
+
+def test_a_hot_path_loses_its_repeats_before_the_shuffle_and_is_split_over_tasks(spark, estate_of):
+    place = "'C' AS collection", "'P' AS project", "'r' AS repo", "0 AS page", "int(id) AS ordinal"
+    content = "sha1(string(id)) AS object_id", "'blob' AS git_object_type", "false AS is_folder"
+    # Each file of a branch has landed ten times, and every third is the same path.
+    paths = "string(id DIV 30) AS branch", "IF(id DIV 10 % 3 = 0, '/hot', concat('/', id DIV 10)) AS path"
+    items = materialize(spark.range(240_000, numPartitions=8).selectExpr(*place, *paths, *content))
+    commits = [commit("c", str(branch), changed_paths=["/hot"]) for branch in range(20)]
+    estate = estate_of(**in_order(git_commits=commits, git_blobs=sizes(a=1))).replace(git_items=items)
+    limits = "skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"
+    small = {f"spark.sql.adaptive.{name}": "20k" for name in (*limits, "coalescePartitions.minPartitionSize")}
+    with session_settings(spark, {**NO_BROADCAST, **small, "spark.sql.shuffle.partitions": "32"}):
+        sheet = queries.git_source_code_sheet(spark, estate)
+        assert max(shuffled_rows(sheet)) == 24_000
+        assert re.search(r"Join\(skew=true\) \[_key_hash#\d+, [^\]]*path#", executed_plan(sheet))
