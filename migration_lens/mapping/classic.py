@@ -3,14 +3,19 @@
 Such a document spells its members in PascalCase and spreads the rules over tools and processors at
 varying depths. Sections are therefore recognised by their members, wherever they stand, and sections
 that are switched off are passed over. Addresses and credentials are never read.
+
+Every member of an enabled processor is accounted for. It is read, or is known to change no data (see ``members``),
+or the document is refused with its name. So is a processor whose work no job does. A top-level list ``ignore`` of
+such names accepts that they have no effect.
 """
 
 import re
-from collections.abc import Iterator
 from dataclasses import fields
 
 from migration_lens.errors import InvalidSettings
+from migration_lens.functions.fields import REFLECTED_ID
 from migration_lens.mapping.document import Mapping
+from migration_lens.mapping.members import REFUSED, Finding, Section, sections
 
 # The classic name of each kind of field map, in lower case and without its decorations.
 KINDS = {
@@ -53,10 +58,22 @@ SWITCHES = {
     "attachmentmaxsize": "max_attachment_bytes",
     "maxattachmentsize": "max_attachment_bytes",
     "fixhtmlattachmentlinks": "repair_addresses",
+    "attachrevisionhistory": "attach_history",
+    "generatemigrationcomment": "migration_comment",
+    "filterworkitemsthatalreadyexistintarget": "skip_existing",
+}
+# The kinds of processor whose work a job does, as configurations spell them, and the switches that each implies.
+PROCESSORS = {
+    **dict.fromkeys(("", "workitemmigration", "workitemtracking", "workitemupdate", "workitemdelete"), {}),
+    **dict.fromkeys(("nodestructuresmigration", "areaanditeration"), {}),
+    **dict.fromkeys(("attachementexportmigration", "attachementimportmigration"), {"attachments": True}),
+    "linkmigration": {"links": True},
 }
+# The ends of the names of the tools that a move does without if they are switched off.
+TOOLS = {"attachmenttool": "attachments", "workitemlinktool": "links"}
 SKIP_MEMBERS = ("skiprevisionwithinvalidareapath", "skiprevisionwithinvaliditerationpath")
-KIND_MEMBERS = ("fieldmaptype", "$type", "objecttype")
-QUERY_MEMBERS = ("wiqlquery", "wiqlquerybit", "querybit", "nodebasepaths")
+QUERY_MEMBERS = ("wiqlquery", "wiqlquerybit", "query", "querybit", "nodebasepaths")
+MARKER_MEMBERS = ("ReflectedWorkItemIdField", "ReflectedWorkItemIDFieldName")
 
 
 def is_classic(document: object) -> bool:
@@ -69,76 +86,98 @@ def from_classic(document: dict) -> dict:
     Query text and base paths are not read. A document that has any must state its conditions under a
     top-level ``select``, even if that is empty. A document without any rule is refused as unknown.
     """
-    if mixed := sorted(document.keys() & {option.name for option in fields(Mapping)} - {"select"}):
-        capitalised = ", ".join(name for name in document if name[:1].isupper())
-        raise InvalidSettings(f"the settings mix two layouts: {capitalised} stands beside {', '.join(mixed)}")
-    own = {"select": dict(document["select"])} if "select" in document else {}
-    for name, section in _sections("", document):
-        if name == "fieldmaps":
-            own.setdefault("field_maps", []).append(_field_map(section))
-        elif name in ("areas", "iterations"):
-            own[name] = _node_map(section.get("mappings"), section.get("filters"))
-        elif name.endswith("typemappingtool"):
-            own["type_map"] = section.get("mappings") or {}
-        elif name.endswith("repositorytool"):
-            own["repository_map"] = section.get("mappings") or {}
-
-        if section.get("workitemtypedefinition"):
-            own["type_map"] = section["workitemtypedefinition"]
-        if section.get("gitrepomapping"):
-            own["repository_map"] = section["gitrepomapping"]
-        for kind in ("area", "iteration"):
-            if section.get(f"{kind}maps"):
-                own[f"{kind}s"] = _node_map(section[f"{kind}maps"], None)
-        if "manipulators" in section:
-            own["clean"] = _cleaning(section)
-        if section.get("identityfieldstocheck"):
-            own["user_fields"] = section["identityfieldstocheck"]
-        if "replayrevisions" in section:
-            own["max_revisions"] = section.get("maxrevisions", 0) if section["replayrevisions"] else 1
-        if section.get("workitemids"):
-            own.setdefault("select", {}).setdefault("ids", section["workitemids"])
-        if "select" not in document and any(section.get(member) for member in QUERY_MEMBERS):
-            raise InvalidSettings("query text and base paths are not read; state the conditions under 'select'")
-        own |= _switches(section)
+    own, findings = read_classic(document)
+    ignored = {name.lower() for name in document.get("ignore", [])}
+    if refused := [each for each in findings if each.fate == REFUSED and each.name.lower() not in ignored]:
+        named = ", ".join(f"{each.name} in {each.place}" for each in refused)
+        raise InvalidSettings(f"no job honours {named}; remove them, or list their names under 'ignore'")
     if not own:
         raise InvalidSettings(f"the settings hold no known rule, only {', '.join(document)}")
     return own
 
 
-def _switches(section: dict) -> dict:
+def read_classic(document: dict) -> tuple[dict, list[Finding]]:
+    """The document's rules, and what became of each member of its enabled processors."""
+    if mixed := sorted(document.keys() & {option.name for option in fields(Mapping)} - {"select"}):
+        capitalised = ", ".join(name for name in document if name[:1].isupper())
+        raise InvalidSettings(f"the settings mix two layouts: {capitalised} stands beside {', '.join(mixed)}")
+    own, findings = {"select": dict(document["select"])} if "select" in document else {}, []
+    for section in sections(document):
+        is_processor = section.name == "processors"
+        if not section.enabled:
+            _set(own, {switch: False for end, switch in TOOLS.items() if section.name.endswith(end)}, section)
+        elif is_processor and section.kind not in PROCESSORS:
+            findings.append(Finding(section.place, section.declared_kind, REFUSED))
+        else:
+            if any([section.get(member) for member in QUERY_MEMBERS]) and "select" not in document:
+                raise InvalidSettings("query text and base paths are not read; state the conditions under 'select'")
+            _take_rules(own, section)
+            _set(own, _switches(section) | (PROCESSORS[section.kind] if is_processor else {}), section)
+            findings += _other_markers(section) + (list(section.findings()) if is_processor else [])
+    return own, findings
+
+
+def _take_rules(own: dict, section: Section) -> None:
+    if section.name == "fieldmaps":
+        own.setdefault("field_maps", []).append(_field_map(section))
+    elif section.name in ("areas", "iterations"):
+        own[section.name] = _node_map(section.get("mappings"), section.get("filters"))
+    elif section.name.endswith("typemappingtool"):
+        own["type_map"] = section.get("mappings") or {}
+    elif section.name.endswith("repositorytool"):
+        own["repository_map"] = section.get("mappings") or {}
+
+    if types := section.get("workitemtypedefinition"):
+        own["type_map"] = types
+    if repositories := section.get("gitrepomapping"):
+        own["repository_map"] = repositories
+    for kind in ("area", "iteration"):
+        if rules := section.get(f"{kind}maps"):
+            own[f"{kind}s"] = _node_map(rules, None)
+    if "manipulators" in section:
+        own["clean"] = _cleaning(section)
+    if identities := section.get("identityfieldstocheck"):
+        own["user_fields"] = identities
+    if ids := section.get("workitemids"):
+        own.setdefault("select", {}).setdefault("ids", ids)
+
+
+def _switches(section: Section) -> dict:
     if section.get("prefixprojecttonodes"):
         raise InvalidSettings("projects are not prefixed to nodes by a switch; state a rule for areas and iterations")
-    switches = {name: section[member] for member, name in SWITCHES.items() if section.get(member) is not None}
-    if section.get("stopmigrationonmissingareaiterationnodes"):
-        switches["on_missing_node"] = "stop"
-    elif "stopmigrationonmissingareaiterationnodes" in section or any(map(section.get, SKIP_MEMBERS)):
-        switches["on_missing_node"] = "skip"
+    switches = {name: value for member, name in SWITCHES.items() if (value := section.get(member)) is not None}
+    stops, *skips = map(section.get, ("stopmigrationonmissingareaiterationnodes", *SKIP_MEMBERS))
+    if stops is not None or any(skips):
+        switches["on_missing_node"] = "stop" if stops else "skip"
+    limit = section.get("maxrevisions")
+    if section.get("replayrevisions") is False:
+        switches["max_revisions"] = 1
+    elif limit is not None:
+        # The tool for attachments gives its size limit under this name.
+        switches["max_attachment_bytes" if section.name.endswith("attachmenttool") else "max_revisions"] = limit
     return switches
 
 
-def _sections(name: str, value: object) -> Iterator[tuple[str, dict]]:
-    """Every enabled object, with the name it stands under; all names in lower case."""
-    if isinstance(value, list):
-        for entry in value:
-            yield from _sections(name, entry)
-    elif isinstance(value, dict):
-        section = {member.lower(): entry for member, entry in value.items()}
-        if section.get("enabled") is not False:
-            yield name, section
-            for member, entry in section.items():
-                yield from _sections(member, entry)
+def _set(own: dict, switches: dict, section: Section) -> None:
+    for name, value in switches.items():
+        if own.setdefault(name, value) != value:
+            raise InvalidSettings(f"{section.place} sets {name} to {value}, but another section to {own[name]}")
+
+
+def _other_markers(section: Section) -> list[Finding]:
+    """Copies are recognised by one field. Under another, the earlier ones would be moved a second time."""
+    usual = (None, REFLECTED_ID, REFLECTED_ID.rpartition(".")[2])
+    return [Finding(section.place, name, REFUSED) for name in MARKER_MEMBERS if section.get(name.lower()) not in usual]
 
 
-def _field_map(section: dict) -> dict:
-    declared = next((str(section[member]) for member in KIND_MEMBERS if member in section), "")
-    kind = re.sub(r"^.*\.|map(config|options)?$", "", declared.lower())
-    rule = {MEMBERS[member]: value for member, value in section.items() if member in MEMBERS and value is not None}
+def _field_map(section: Section) -> dict:
+    rule = {name: value for member, name in MEMBERS.items() if (value := section.get(member)) is not None}
     if "workitemtypename" in section:
-        rule.setdefault("apply_to", [section["workitemtypename"]])
-    if numbered := sorted(member for member in section if re.fullmatch(r"sourcefield\d", member) and section[member]):
-        rule["sources"] = [section[member] for member in numbered]
-    return {"kind": KINDS.get(kind, declared), **rule}
+        rule.setdefault("apply_to", [section.get("workitemtypename")])
+    numbered = sorted(member for member in section if re.fullmatch(r"sourcefield\d", member))
+    if sources := list(filter(None, map(section.get, numbered))):
+        rule["sources"] = sources
+    return {"kind": KINDS.get(section.kind, section.declared_kind), **rule}
 
 
 def _node_map(mappings: dict | None, filters: list | None) -> dict:
@@ -148,8 +187,8 @@ def _node_map(mappings: dict | None, filters: list | None) -> dict:
     }
 
 
-def _cleaning(section: dict) -> dict:
-    steps = [step for _, step in _sections("", section["manipulators"])]
+def _cleaning(section: Section) -> dict:
+    steps = [step for step in sections(section.get("manipulators")) if step.enabled]
     return {
         "replacements": [
             {"pattern": step.get("pattern"), "replacement": step.get("replacement", "")} for step in steps

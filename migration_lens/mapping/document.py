@@ -9,8 +9,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from migration_lens.functions.fields import NODE_FIELDS, TAGS, TYPE, field, people, with_fields
-from migration_lens.functions.text import translated, trim
+from migration_lens.functions.fields import NODE_FIELDS, TAGS, TYPE, field, node_paths_by_kind, people, with_fields
+from migration_lens.functions.text import blank_to_null, translated, trim
 from migration_lens.keys import WORK_ITEM
 from migration_lens.mapping.field_maps import FieldMap, PathToTags, Skip, ToTag, unix_lines
 from migration_lens.mapping.nodes import NodeMap, Replacement
@@ -67,6 +67,9 @@ class Mapping:
             whether embedded attachments are pointed at the target. These and ``on_missing_node`` are up
             to the job unless they are set.
         max_attachment_bytes: larger attachments are refused.
+        attach_history, migration_comment: whether a moved item gets its whole source history as an attached
+            document, and a comment that says where it came from. Up to the job unless they are set.
+        skip_existing: leave the items alone that have a copy. Only the second pass can do otherwise.
     """
 
     description: str = option(default="", repr=False, compare=False)
@@ -86,6 +89,9 @@ class Mapping:
     attachments: bool | None = None
     repair_addresses: bool | None = None
     max_attachment_bytes: int = MAX_ATTACHMENT_BYTES
+    attach_history: bool | None = option(default=None, repr=False)
+    migration_comment: bool | None = option(default=None, repr=False)
+    skip_existing: bool | None = option(default=None, repr=False)
 
     def __post_init__(self) -> None:
         if min(self.max_revisions, self.max_attachment_bytes) < 0:
@@ -101,6 +107,11 @@ class Mapping:
     def node_maps(self) -> dict[str, NodeMap]:
         return {"area": self.areas, "iteration": self.iterations}
 
+    @property
+    def checks_nodes(self) -> bool:
+        """Whether a move makes sure that the target has every path that it writes."""
+        return self.on_missing_node in ("stop", "skip")
+
     def selects(self) -> Column:
         """Whether an item meets the selection and its paths pass the node filters."""
         selected = self.select.condition()
@@ -149,23 +160,26 @@ class Mapping:
         """Replace the ``fields`` of items, which are unique by collection, id and rev.
 
         Node maps apply if the items have a ``target_project`` column. Only source values are cleaned:
-        the names of the target project and its users keep all their characters.
+        the names of the target project and its users keep all their characters. So do paths that were
+        checked against the target's nodes, since a cleaned path names another node.
         """
         maps_users = bool(self.user_fields) and user_map is not None
         if maps_users:
             items = self._with_target_users(items, user_map)
+        items = items.withColumn("_checked_paths", node_paths_by_kind())
         if self.clean != Cleaning():
             cleaned = F.transform_values("fields", lambda _, value: self.clean.cut(self.clean.replace(value)))
             items = items.withColumn("fields", cleaned)
         changes = self.changes()
         if "target_project" in items.columns:
             for kind, name in NODE_FIELDS.items():
-                moved = self.node_maps[kind].target_path(field(name), F.col("target_project"))
+                path = blank_to_null(F.col("_checked_paths")[kind]) if self.checks_nodes else field(name)
+                moved = self.node_maps[kind].target_path(path, F.col("target_project"))
                 changes[name] = F.coalesce(changes.get(name, F.lit(None)), moved)
         for name in self.user_fields if maps_users else ():
             changes[name] = F.coalesce(F.col("_target_users")[name], changes.get(name, F.lit(None)))
         fields = self.without_skipped(with_fields(F.col("fields"), changes))
-        return items.withColumn("fields", fields).drop("_target_users")
+        return items.withColumn("fields", fields).drop("_target_users", "_checked_paths")
 
     @property
     def _tag_maps(self) -> list[ToTag | PathToTags]:

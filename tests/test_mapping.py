@@ -8,6 +8,7 @@ from migration_lens import queries
 from migration_lens.errors import InvalidSettings
 from migration_lens.jobs.work_items import mapping_document_job
 from migration_lens.mapping import Selection, load_mapping
+from migration_lens.mapping.classic import read_classic
 from tests.support import bag, defined, records, stored
 
 
@@ -35,6 +36,12 @@ def item(item_id, project="P", **fields):
         ({"Processors": [{"QueryBit": "AND [System.WorkItemType] <> 'Test Plan'"}]}, "query text"),
         ({"Processors": [{"NodeBasePaths": ["Team 1"]}]}, "base paths"),
         ({"Processors": [{"PrefixProjectToNodes": True}]}, "not prefixed"),
+        ({"Processors": [{"Query": "AND [System.State] = 'Active'"}]}, "query text"),
+        ({"Processors": [{"LinkMigration": True, "BuildFieldTable": False}]}, r"BuildFieldTable in .*Processors\[0\]"),
+        ({"Processors": [{"UpdateCreatedBy": False, "WhatIf": True}]}, "UpdateCreatedBy in .*, WhatIf in"),
+        ({"Processors": [{"$type": "TfsSharedQueryProcessorOptions"}]}, "no job honours TfsSharedQueryProcessor"),
+        ({"Processors": [{"LinkMigration": True}, {"LinkMigration": False}]}, "sets links to False"),
+        ({"Target": {"ReflectedWorkItemIdField": "Other.Marker"}}, "ReflectedWorkItemIdField in settings.Target"),
     ],
 )
 def test_invalid_documents_are_refused_with_the_place(spark, document, complaint):
@@ -194,3 +201,25 @@ def test_the_switches_of_a_classic_configuration_are_read(spark):
     own = {"links": False, "max_attachment_bytes": 5, "on_missing_node": "skip", "final_type": False}
     classic = {"Processors": [{**switches, "SkipToFinalRevisedWorkItemType": False}]}
     assert load_mapping(spark, classic) == load_mapping(spark, own)
+
+
+def test_every_member_of_an_enabled_processor_is_accounted_for(spark):
+    switches = {"AttachRevisionHistory": True, "GenerateMigrationComment": False}
+    move = {"$type": "WorkItemMigrationConfig", **switches, "FilterWorkItemsThatAlreadyExistInTarget": False}
+    idle = {"UpdateCreatedDate": True, "WorkItemCreateRetryLimit": 5, "Enrichers": None}
+    classic = {
+        "Tools": {"TfsAttachmentTool": {"MaxRevisions": 7}, "TfsWorkItemLinkTool": {"Enabled": False}},
+        "Processors": [
+            {**move, **idle, "Novelty": 1},
+            {"ObjectType": "TeamMigrationConfig", "MaxRevisions": 3},
+            {"ObjectType": "TestPlansMigrationConfig", "Enabled": False, "Novelty": 2},
+        ],
+    }
+    assert {finding.name: finding.fate for finding in read_classic(classic)[1]} == {
+        **dict.fromkeys(move, "read"),
+        **dict.fromkeys(idle, "without effect"),
+        **dict.fromkeys(["Novelty", "TeamMigrationConfig"], "refused"),
+    }
+    own = {"attach_history": True, "migration_comment": False, "skip_existing": False}
+    accepted = load_mapping(spark, {**classic, "ignore": ["novelty", "TeamMigrationConfig"]})
+    assert accepted == load_mapping(spark, {**own, "links": False, "max_attachment_bytes": 7})
