@@ -21,8 +21,8 @@ from migration_lens.sources.output import Report, Sheet
 from migration_lens.sources.pages import bad_pages
 from migration_lens.sources.tables import BY_COLLECTION, BY_PROJECT, BY_REPOSITORY, Layout
 
-SHEET_PER_PROJECT = Layout(("collection", "project_name"), ("repository_name", "branch_name"))
-SHEET_PER_BRANCH = Layout((*PROJECT, "branch"), ("file_path",))
+SHEET_PER_PROJECT = Layout(("collection", "project_name"), ("repository_name", "branch_name"), continuous=True)
+SHEET_PER_BRANCH = Layout((*PROJECT, "branch"), ("file_path",), continuous=True)
 
 
 def collection_discovery_job(

@@ -70,8 +70,9 @@ def page_figures(api_pages: DataFrame) -> DataFrame:
     )
 
 
-def hourly_figures(figures: DataFrame) -> DataFrame:
-    """Add up ``page_figures``, or earlier results of this function, per hour."""
+def hourly_figures(api_pages: DataFrame) -> DataFrame:
+    """The sums of the ``page_figures`` per hour. The pages may be a stream."""
+    figures = page_figures(api_pages)
     return figures.groupBy(*HOUR_KEY).agg(
         *[F.sum(name).alias(name) for name in figures.columns if name not in HOUR_KEY]
     )

@@ -22,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders in a folder; none if it is absent."""
+    system, location = file_system(spark, folder)
+    return [entry.getPath().getName() for entry in system.listStatus(location)] if system.exists(location) else []
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach.
 

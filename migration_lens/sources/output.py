@@ -13,7 +13,8 @@ from migration_lens.errors import InputError
 from migration_lens.functions.dates import clock_text, duration_text
 from migration_lens.scratch import file_system, scratch_folder
 from migration_lens.session import concurrently
-from migration_lens.sources.tables import BatchTable, Headings, Layout, Table
+from migration_lens.sources.keyed import KeyedTable
+from migration_lens.sources.tables import Headings, Layout, Table
 
 RUN_ID_FORMAT = "%Y%m%d%H%M%S"
 OWNER_MARK = "_report-of-"
@@ -39,20 +40,8 @@ class Output:
     def table(self, name: str, file_format: str = "parquet") -> Table:
         return Table(self.spark, f"{self.folder}/{name}", file_format)
 
-    def table_names(self) -> set[str]:
-        """The tables that have been written here; none if the folder is absent."""
-        system, folder = file_system(self.spark, self.folder)
-        entries = system.listStatus(folder) if system.exists(folder) else []
-        return {name for entry in entries if self.table(name := entry.getPath().getName()).exists()}
-
-    def add_absent(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Append the rows whose keys, null or not, a table does not hold yet, and return all that it then holds."""
-        table = BatchTable(self.spark, f"{self.folder}/{name}")
-        if table.exists():
-            held = table.read().select(F.struct(*keys).alias("_held"))
-            rows = rows.join(held, F.struct(*keys) == F.col("_held"), "anti")
-        table.add(rows)
-        return table.read()
+    def keyed(self, name: str, keys: Sequence[str]) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/{name}", keys)
 
     def write(self, **tables: DataFrame | Sheet) -> dict[str, Table]:
         """Replace several tables at once."""

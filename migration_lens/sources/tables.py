@@ -1,12 +1,14 @@
 """The tables that jobs write.
 
-A table is a folder of numbered versions, ``v000001``, ``v000002`` and so on. A version counts once
-Spark has put its ``_SUCCESS`` marker there. Nothing is overwritten, so a job can read a table while
-writing its successor, and a run that dies leaves the last good version in force.
+A table is a folder of numbered versions, ``v000001``, ``v000002`` and so on. A version counts once it has
+its ``_SUCCESS`` marker. Nothing is overwritten, so a job can read a table while writing its successor, and
+a run that dies leaves the last good version in force.
+
+The versions of a table that is changed by key (see ``keyed``) hold only the key buckets that changed.
 """
 
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,13 +17,15 @@ from pyspark.sql import functions as F
 from migration_lens.errors import InputError
 from migration_lens.functions.json_values import ANY_LENGTH
 from migration_lens.functions.text import folder_label
-from migration_lens.scratch import exists, file_system
+from migration_lens.scratch import names_in
 
-Merge = Callable[[DataFrame], DataFrame]
 Headings = Mapping[str, str]
 
 LABEL = "_label"
-VERSION = re.compile(r"v(?P<number>\d+)(-(?P<kind>batch|through)-(?P<batch>\d+)(-from-v(?P<oldest>\d+))?)?")
+MARKER = "_SUCCESS"
+MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+VERSION = re.compile(r"v\d{6,}")
+BUCKET_FOLDER = re.compile(r"key_bucket=\d+-of-(\d+)")
 
 FORMAT_OPTIONS = {
     "parquet": {},
@@ -44,21 +48,28 @@ class Layout:
 
     Each value of the columns in ``folders`` gets a folder named ``<column>_label=<label>``. Rows with
     equal ``sorted_by`` values lie together in few of its files, where Parquet's statistics find them; a
-    folder for each of those would mean millions of tiny files.
+    folder for each of those would mean millions of tiny files. If ``continuous``, a folder's files also
+    follow one another in that order, for people who read them in turn. That takes a pass to sample the rows,
+    so those should come from a stored table.
     """
 
     folders: tuple[str, ...]
     sorted_by: tuple[str, ...] = ()
+    continuous: bool = False
 
     @property
     def labels(self) -> list[str]:
         return [name + LABEL for name in self.folders]
 
     def arrange(self, rows: DataFrame) -> DataFrame:
-        """Sort the rows across tasks. A hash of the row lets one large repository fill several of them."""
-        hashable = [name for name, kind in rows.dtypes if not re.search("map<|variant", kind)]
-        ranged = rows.repartitionByRange(*self.folders, *self.sorted_by, F.xxhash64(*hashable))
-        labelled = ranged.withColumns(dict(zip(self.labels, map(folder_label, self.folders))))
+        """Bring the rows together that belong together. One large repository still fills several tasks."""
+        keys = [*self.folders, *self.sorted_by]
+        if self.continuous:
+            hashable = [name for name, kind in rows.dtypes if not re.search("map<|variant", kind)]
+            gathered = rows.repartitionByRange(*keys, F.xxhash64(*hashable))
+        else:
+            gathered = rows.hint("rebalance", *keys)
+        labelled = gathered.withColumns(dict(zip(self.labels, map(folder_label, self.folders))))
         return labelled.sortWithinPartitions(*self.labels, *self.sorted_by)
 
 
@@ -68,37 +79,50 @@ BY_REPOSITORY = Layout(("collection",), ("project", "repo"))
 
 
 class Table:
-    """A table made of its newest whole version and the batches added since."""
+    """A table whose rows are those of its newest complete version."""
 
     def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
         self.spark = spark
         self.path = path
         self.file_format = file_format
         self.schema = None
-        self._written: set[str] = set()
 
     def exists(self) -> bool:
         return bool(self.live_folders())
 
     def live_folders(self) -> list[str]:
-        """The version folders that make up the table now."""
-        return list(map(self._folder, self._live_versions()))
+        """The folder of the newest complete version, or the newest complete folder of each key bucket."""
+        live = {}
+        for version in self._versions():
+            names = names_in(self.spark, version)
+            if MARKER not in names:
+                continue
+            buckets = list(filter(None, map(BUCKET_FOLDER.fullmatch, names)))
+            if not buckets and not live:
+                return [version]
+            live = {bucket[0]: f"{version}/{bucket[0]}" for bucket in buckets} | live
+            if buckets and len(live) == int(buckets[0][1]):
+                return sorted(live.values())
+        if live:
+            raise InputError(f"the table {self.path} has lost some of its key buckets")
+        return []
 
     def superseded_folders(self) -> list[str]:
-        """The older version folders, which the table no longer needs."""
-        live, folders = self.live_folders(), list(map(self._folder, self._versions()))
-        return [folder for folder in folders[folders.index(live[0]) :] if folder not in live] if live else []
-
-    def release_superseded(self) -> None:
-        """Delete the superseded versions that this object wrote. Those of other runs are left alone."""
-        for folder in self._written.intersection(self.superseded_folders()):
-            system, location = file_system(self.spark, folder)
-            system.delete(location, True)
-            self._written.remove(folder)
-
-    def next_folder(self, suffix: str = "") -> str:
-        number = max((int(version["number"]) for version in self._versions()), default=0) + 1
-        return f"{self.path}/v{number:06d}{suffix}"
+        """The folders of older versions that the table no longer needs."""
+        live, found, is_older = set(self.live_folders()), [], False
+        partly_live = {folder.rpartition("/")[0] for folder in live}
+        for version in self._versions():
+            if version in partly_live:
+                buckets = filter(BUCKET_FOLDER.fullmatch, names_in(self.spark, version))
+                found += sorted({f"{version}/{bucket}" for bucket in buckets} - live)
+            elif is_older:
+                found.append(version)
+            is_older = is_older or version in live or version in partly_live
+        return found
+
+    def next_folder(self) -> str:
+        newest = next(iter(newest_versions(names_in(self.spark, self.path))), "v0")
+        return f"{self.path}/v{int(newest[1:]) + 1:06d}"
 
     def write(self, rows: DataFrame, layout: Layout | None = None, headings: Headings | None = None) -> "Table":
         """Replace the table's rows. In CSV, arrays, maps and structs are written as JSON text.
@@ -111,16 +135,19 @@ class Table:
         shown = layout.arrange(rows) if layout else rows
         if headings:
             shown = shown.select(*headings, *labels).toDF(*headings.values(), *labels)
-        self._save(shown, folder, *labels)
+        writer = shown.write.partitionBy(labels).option(MARKER_OPTION, "true")
+        writer.options(**FORMAT_OPTIONS[self.file_format]).save(folder, self.file_format)
         self.schema = shown.drop(*labels).schema
-        if layout and not self._has_folders(folder):
+        if layout and not any(f"{LABEL}=" in name for name in names_in(self.spark, folder)):
             # An empty table in folders has no file to take its columns from.
             return self.write(rows.limit(0), headings=headings)
         return self
 
-    def read(self, **address: str) -> DataFrame:
+    def read(self, **address: object) -> DataFrame:
         """The table's rows, or only those at an address such as ``collection=..., project=...``."""
-        folders = self.live_folders()
+        return self._read(self.live_folders(), **address)
+
+    def _read(self, folders: list[str], /, **address: object) -> DataFrame:
         if not folders:
             raise InputError(f"no table has been written to {self.path}")
         reader = self.spark.read.options(**FORMAT_OPTIONS[self.file_format])
@@ -132,98 +159,11 @@ class Table:
                 rows = rows.where(F.col(column + LABEL) == folder_label(F.lit(value)))
         return rows.drop(*labels)
 
-    def _save(self, rows: DataFrame, folder: str, *labels: str) -> None:
-        writer = rows.write.partitionBy(list(labels))
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.options(**FORMAT_OPTIONS[self.file_format]).save(folder, self.file_format)
-        self._written.add(folder)
-
-    def _folder(self, version: re.Match) -> str:
-        return f"{self.path}/{version[0]}"
-
-    def _versions(self) -> list[re.Match]:
-        """All versions, complete or not, newest first."""
-        system, location = file_system(self.spark, self.path)
-        if not system.exists(location):
-            return []
-        found = (VERSION.fullmatch(entry.getPath().getName()) for entry in system.listStatus(location))
-        return sorted(filter(None, found), key=lambda version: int(version["number"]), reverse=True)
-
-    def _live_versions(self) -> list[re.Match]:
-        """The complete versions that no later one has taken in, newest first."""
-        live = []
-        for version in self._versions():
-            taken_in = live and int(version["number"]) >= _oldest(live[-1])
-            if not taken_in and exists(self.spark, f"{self._folder(version)}/_SUCCESS"):
-                live.append(version)
-                if version["kind"] != "batch":
-                    break
-        return live
-
-    def _has_folders(self, folder: str) -> bool:
-        system, location = file_system(self.spark, folder)
-        return any(entry.isDirectory() for entry in system.listStatus(location))
-
+    def _versions(self) -> list[str]:
+        """The folders of all versions, complete or not, newest first."""
+        return [f"{self.path}/{name}" for name in newest_versions(names_in(self.spark, self.path))]
 
-class BatchTable(Table):
-    """A table that grows by numbered batches, each of which counts once however often it is offered.
-
-    Without ``merge`` batches are appended. With it they are upserted: ``merge`` reduces rows to one per
-    key, keeps their columns, and must not depend on how they are split or ordered. A batch writes only
-    its own rows and readers merge.
-
-    There are never more than ``compact_after`` live folders. A batch that finds that many takes in the
-    newest ones, up to the first that is over twice their size together. Small batches therefore never
-    rewrite a large table, and a row is rewritten a logarithmic number of times.
-    """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        merge: Merge | None = None,
-        compact_after: int = 16,
-    ):
-        super().__init__(spark, path)
-        self.merge = merge
-        self.compact_after = compact_after
-
-    def last_batch(self) -> int:
-        """The number of the last batch taken in; -1 if there is none."""
-        return next((int(version["batch"] or -1) for version in self._live_versions()), -1)
-
-    def add(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Take in a batch, by default the next one. A batch that is already in changes nothing."""
-        self.schema = rows.schema
-        last = self.last_batch()
-        batch_id = last + 1 if batch_id is None else batch_id
-        if batch_id <= last:
-            return
-        suffix, live = f"-batch-{batch_id}", self._live_versions()
-        if len(live) >= self.compact_after:
-            # What the previous compaction replaced has had until now for its readers to finish.
-            self.release_superseded()
-            taken = self._of_similar_size(live)
-            rows = self.spark.read.schema(rows.schema).parquet(*map(self._folder, taken)).unionByName(rows)
-            suffix = f"-through-{batch_id}" if len(taken) == len(live) else f"{suffix}-from-v{_oldest(taken[-1])}"
-        self._save(self.merge(rows) if self.merge else rows, self.next_folder(suffix))
-
-    def read(self, **address: str) -> DataFrame:
-        rows = super().read(**address)
-        return self.merge(rows) if self.merge and len(self.live_folders()) > 1 else rows
-
-    def _of_similar_size(self, versions: list[re.Match]) -> list[re.Match]:
-        taken, total = [], 0
-        for version in versions:
-            system, location = file_system(self.spark, self._folder(version))
-            size = system.getContentSummary(location).getLength()
-            if taken and size > 2 * total:
-                break
-            taken.append(version)
-            total += size
-        return taken
-
-
-def _oldest(version: re.Match) -> int:
-    """The number of the oldest version whose rows a batch's folder holds."""
-    return int(version["oldest"] or version["number"])
+def newest_versions(names: list[str]) -> list[str]:
+    """Of the names in a table's folder, those of its versions, newest first."""
+    return sorted(filter(VERSION.fullmatch, names), key=lambda name: int(name[1:]), reverse=True)

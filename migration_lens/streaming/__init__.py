@@ -1,6 +1,6 @@
 """Jobs that keep tables current while landed files keep arriving.
 
-None of them uses a watermark: however late a row comes, it counts. What has been seen lives in tables
-under the output folder, beside the stream's checkpoint, and not in executor memory. A job started again
-on the same output takes up only the files that are new.
+None of them uses a watermark: however late a row comes, it counts. What has been seen lives under the
+output folder, in the job's tables and in its streams' checkpoints. A job started again on the same output
+takes up only the files that are new.
 """

@@ -1,56 +1,76 @@
-"""Reading a landed table as a stream of files."""
+"""Reading a landed table as a stream of files, and feeding a job's tables from it."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
 from migration_lens.errors import InputError
-from migration_lens.scratch import exists, file_system
+from migration_lens.scratch import exists, names_in
 from migration_lens.sources.estate import Estate
 from migration_lens.sources.output import Output
 from migration_lens.sources.schemas import LANDED
 
-BatchHandler = Callable[[DataFrame, int], None]
-
 # Spark passes over files that are a week older than the newest, as copied or moved ones often are.
 ANY_AGE = "365000d"
+WATCH_SECONDS = 1
+
+
+@dataclass(frozen=True)
+class Feed:
+    """One streaming query over the arriving rows.
+
+    Attributes:
+        rows: what it makes of them. Spark keeps the state of any aggregation or removal of repeats in here.
+        upsert: takes each batch of new or changed results. After a failure the last batch comes again, which
+            must change nothing. Without it, Spark's file sink appends the results exactly once.
+    """
+
+    rows: Callable[[DataFrame], DataFrame]
+    upsert: Callable[[DataFrame], object] | None = None
+
+    def writer(self, arriving: DataFrame, path: str) -> DataStreamWriter:
+        writer = self.rows(arriving).writeStream
+        if self.upsert is None:
+            return writer.format("parquet").option("path", path)
+        return writer.outputMode("update").foreachBatch(lambda batch, _: self.upsert(batch))
 
 
 def follow(
-    estate: Estate,
-    table: str,
-    out: Output,
-    handle: BatchHandler,
-    files_per_batch: int | None = None,
-    every: str | None = None,
+    estate: Estate, table: str, out: Output, files_per_batch: int | None, every: str | None, **feeds: Feed
 ) -> None:
-    """Hand each batch of newly arrived files of a table, and its number, to ``handle``.
+    """Run ``feeds``, named after their tables, over the files of a landed table that they have not seen yet.
 
     Returns when the files that are there have been handled. With an interval such as ``every="1 minute"``
-    it keeps watching until the query is stopped. After a failure the last batch is handed over again
-    under the same number. Batches count from 1; if there was none, ``handle`` gets an empty batch 0, so
-    that the job's tables exist.
+    it keeps watching until the queries are stopped; if one fails, all stop. A feed that had no batch upserts
+    an empty one, so that the job's tables exist.
     """
+    checkpoint = _checkpoint(out, table)
     reader = estate.spark.readStream.schema(LANDED[table]).option("maxFileAge", ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # As a pattern, the path may name a single file as well as a folder.
     arriving = reader.parquet(f"{estate.folder}/{{{table}.parquet}}")
-    query = (
-        arriving.writeStream.foreachBatch(lambda batch, batch_id: handle(batch, batch_id + 1))
-        .option("checkpointLocation", _checkpoint(out, table))
-        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-        .start()
-    )
-    query.awaitTermination()
-    if not any(progress.numInputRows for progress in query.recentProgress):
-        handle(estate.table(table).limit(0), 0)
+    trigger, queries = {"processingTime": every} if every else {"availableNow": True}, {}
+    try:
+        for name, feed in feeds.items():
+            writer = feed.writer(arriving, f"{out.folder}/{name}").trigger(**trigger)
+            queries[name] = writer.option("checkpointLocation", f"{checkpoint}/{name}").start()
+        running = list(queries.values())
+        while running:
+            running = [query for query in running if not query.awaitTermination(WATCH_SECONDS)]
+    finally:
+        for query in queries.values():
+            query.stop()
+    for name, feed in feeds.items():
+        if feed.upsert and not any(progress.numInputRows for progress in queries[name].recentProgress):
+            feed.upsert(feed.rows(estate.table(table).limit(0)))
 
 
 def _checkpoint(out: Output, table: str) -> str:
-    """A new checkpoint numbers its batches anew, and tables from before would take them for repeats."""
+    """A new checkpoint would start from nothing, beside tables that already hold earlier batches."""
     checkpoint = f"{out.folder}/checkpoint/{table}"
-    system, folder = file_system(out.spark, out.folder)
-    if not exists(out.spark, checkpoint) and system.exists(folder) and len(system.listStatus(folder)):
+    if not exists(out.spark, checkpoint) and names_in(out.spark, out.folder):
         raise InputError(f"{out.folder} is not empty and holds no checkpoint of this stream")
     return checkpoint

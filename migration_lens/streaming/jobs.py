@@ -1,5 +1,10 @@
-"""The streaming jobs. Each returns the state of its main table once the stream has stopped."""
+"""The streaming jobs. Each returns the state of its main table once the stream has stopped.
 
+Tables that only grow are written by Spark's file sink. The others are keyed tables, into which batches merge by
+rules that are indifferent to order and repeats.
+"""
+
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +17,7 @@ from migration_lens.functions.fields import display_name, field
 from migration_lens.functions.json_values import is_object
 from migration_lens.functions.paths import swap_root
 from migration_lens.keys import BRANCH, LISTING_ORDER, PROJECT, REPOSITORY, TARGET_PROJECT, WORK_ITEM
+from migration_lens.operators.dedup import first_row
 from migration_lens.operators.joins import lookup
 from migration_lens.plans.crawl import health
 from migration_lens.plans.reconciliation import contents
@@ -19,14 +25,13 @@ from migration_lens.plans.reconciliation.sides import pair_roles
 from migration_lens.plans.work_items.history import REVISION
 from migration_lens.plans.work_items.mapped import with_target_user
 from migration_lens.scratch import Workspace, materialize
-from migration_lens.session import concurrently
 from migration_lens.sources import pages
-from migration_lens.sources.estate import Estate, Source
+from migration_lens.sources.estate import Estate, Source, first_seen
+from migration_lens.sources.keyed import KeyedTable
 from migration_lens.sources.output import Output
-from migration_lens.streaming.arrivals import follow
-from migration_lens.streaming.tables import live_table
+from migration_lens.streaming.arrivals import Feed, follow
 
-REPOSITORY_BUCKETS = 1024
+PATH = ("collection", "path")
 
 
 def stream_page_landing(
@@ -38,17 +43,13 @@ def stream_page_landing(
 ) -> DataFrame:
     """Land the elements of arriving pages, quarantine bad pages, and keep hourly figures on the crawl."""
     estate, out = Estate.open(spark, source), Output(spark, output)
-    figures = live_table(spark, out.folder, "hourly_figures")
+    figures = out.keyed("hourly_figures", health.HOUR_KEY)
     feeds = {
-        figures: health.page_figures,
-        live_table(spark, out.folder, "elements"): _elements_as_text,
-        live_table(spark, out.folder, "quarantined_pages"): pages.bad_pages,
+        "hourly_figures": Feed(health.hourly_figures, partial(_replace, figures)),
+        "elements": Feed(_elements_as_text),
+        "quarantined_pages": Feed(pages.bad_pages),
     }
-
-    def land(batch: DataFrame, batch_id: int) -> None:
-        concurrently(spark, {table.path: partial(table.add, feed(batch), batch_id) for table, feed in feeds.items()})
-
-    follow(estate, "api_pages", out, land, files_per_batch, every)
+    follow(estate, "api_pages", out, files_per_batch, every, **feeds)
     return figures.read()
 
 
@@ -61,22 +62,17 @@ def stream_commit_inventory(
 ) -> DataFrame:
     """Keep each commit of each branch once while overlapping pages arrive, and sum them up per repository."""
     estate, out = Estate.open(spark, source), Output(spark, output)
-    commits = live_table(spark, out.folder, "branch_commits")
-
-    def add_commits(batch: DataFrame, batch_id: int) -> None:
-        authored = instant("author.date")
-        dated = batch.select(*BRANCH, "commit_id", authored.alias("first_commit_at"), authored.alias("last_commit_at"))
-        commits.add(dated.where("commit_id != ''"), batch_id)
-
-    follow(estate, "git_commits", out, add_commits, files_per_batch, every)
-    per_repository = commits.read().groupBy(*REPOSITORY)
-    return per_repository.agg(
+    spans = out.keyed("commit_spans", REPOSITORY)
+    feeds = {"branch_commits": Feed(_each_commit_once), "commit_spans": Feed(_commit_spans, partial(_replace, spans))}
+    follow(estate, "git_commits", out, files_per_batch, every, **feeds)
+    schema = _each_commit_once(estate.table("git_commits")).schema
+    per_repository = spark.read.schema(schema).parquet(f"{out.folder}/branch_commits").groupBy(*REPOSITORY)
+    counts = per_repository.agg(
         F.count_distinct("commit_id").alias("commit_count"),
         F.count_distinct("branch").alias("branch_count"),
         F.count("branch").alias("branch_commit_count"),
-        F.min("first_commit_at").alias("first_commit_at"),
-        F.max("last_commit_at").alias("last_commit_at"),
     )
+    return counts.join(spans.read(), list(REPOSITORY))
 
 
 def stream_tfvc_snapshot(
@@ -88,16 +84,10 @@ def stream_tfvc_snapshot(
 ) -> DataFrame:
     """Keep the newest content of every path. A delete stays as a marker, so no late change revives it."""
     estate, out = Estate.open(spark, source), Output(spark, output)
-    snapshot = live_table(spark, out.folder, "snapshot")
-
-    def apply_changes(batch: DataFrame, batch_id: int) -> None:
-        changes = batch.withColumn("deleted", is_removal("change_type")).where("deleted OR content IS NOT NULL")
-        kept = changes.selectExpr(
-            "collection", "path", "changeset_id", "ordinal", "deleted", "IF(deleted, NULL, content) AS content"
-        )
-        snapshot.add(kept, batch_id)
-
-    follow(estate, "tfvc_changes", out, apply_changes, files_per_batch, every)
+    snapshot = out.keyed("snapshot", PATH)
+    newest = partial(first_row, keys=PATH, order=[F.desc("changeset_id"), F.desc("ordinal")])
+    feed = Feed(_effective_changes, partial(_merge, snapshot, newest))
+    follow(estate, "tfvc_changes", out, files_per_batch, every, snapshot=feed)
     return snapshot.read().select(
         "collection",
         "path",
@@ -118,26 +108,17 @@ def stream_work_item_sync(
     """Keep each paired work item on the target at the highest revision that has arrived."""
     estate, out = Estate.open(spark, source), Output(spark, output)
     pairs = estate.pairs("workitem_migration").select(*PROJECT, *TARGET_PROJECT)
-    target = live_table(spark, out.folder, "target_items")
-    seen = live_table(spark, out.folder, "revisions_seen")
-
-    def apply_revisions(batch: DataFrame, batch_id: int) -> None:
-        slim = batch.select(
-            *REVISION,
-            "project",
-            "work_item_type",
-            field(fields.TITLE).alias("title"),
-            field(fields.STATE).alias("state"),
-            field(fields.AREA_PATH).alias("area_path"),
-            display_name(field(fields.ASSIGNED_TO)).alias("source_user"),
-        )
+    target, seen = out.keyed("target_items", WORK_ITEM), out.keyed("revisions_seen", WORK_ITEM)
+    highest = partial(first_row, keys=WORK_ITEM, order=[F.desc("rev")])
+
+    def apply_revisions(batch: DataFrame) -> None:
         # Joins run in the job's own session, where adaptive execution can split a hot project.
         with Workspace(spark) as space:
-            paired = lookup(space.hold(slim.distinct()), pairs, PROJECT)
-            target.add(_as_target_items(paired, estate.user_map), batch_id)
-            seen.add(paired.select(*REVISION), batch_id)
+            paired = lookup(space.hold(batch.distinct()), pairs, PROJECT)
+            _merge(target, highest, _as_target_items(paired, estate.user_map))
+            _merge(seen, lambda revisions: revisions.distinct(), paired.select(*REVISION))
 
-    follow(estate, "work_item_revisions", out, apply_revisions, files_per_batch, every)
+    follow(estate, "work_item_revisions", out, files_per_batch, every, target_items=Feed(_slim, apply_revisions))
     counts = seen.read().groupBy(*WORK_ITEM).agg(F.count("*").alias("revisions_seen"))
     return target.read().join(counts, list(WORK_ITEM))
 
@@ -152,27 +133,62 @@ def stream_reconciliation(
     """Keep a verdict per repository pair while the refs of both sides are still being fetched."""
     estate, out = Estate.open(spark, source), Output(spark, output)
     pairs = materialize(estate.pairs("git_migration"))
-    refs = live_table(spark, out.folder, "refs")
-    status, is_current = live_table(spark, out.folder, "status"), False
-    bucket = F.pmod(F.hash(*REPOSITORY), F.lit(REPOSITORY_BUCKETS)).alias("bucket")
+    refs, status, is_current = out.keyed("refs", REPOSITORY), out.keyed("status", REPOSITORY), False
 
-    def update_status(batch: DataFrame, batch_id: int) -> None:
+    def update_status(batch: DataFrame) -> None:
         """A run's first batch compares all pairs, as the form may have changed; later ones those they touch."""
         nonlocal is_current
-        refs.add(batch.select(bucket, *REPOSITORY, "name", *LISTING_ORDER, "object_id"), batch_id)
-        if not is_current:
-            status.write(contents.git_refs(refs.read(), pairs).withColumn("update", F.lit(-1)))
-            is_current = True
-            return
         with Workspace(spark) as space:
-            due = space.hold(contents.pairs_with_a_side_in(pairs, space.hold(batch.select(*REPOSITORY).distinct())))
-            sides = pair_roles(due, REPOSITORY).select(*REPOSITORY).distinct()
-            nearby = refs.read().where(F.col("bucket").isin(sides.agg(F.collect_set(bucket)).first()[0]))
-            verdicts = contents.git_refs(lookup(nearby, sides, REPOSITORY, "semi"), due)
-            status.add(verdicts.withColumn("update", F.lit(status.last_batch() + 1)))
-
-    follow(estate, "git_refs", out, update_status, files_per_batch, every)
-    return status.read().drop("update")
+            batch = space.hold(batch)
+            _merge(refs, partial(first_seen, listing=REPOSITORY, key="name"), batch)
+            status.release_superseded()
+            if is_current:
+                due = space.hold(contents.pairs_with_a_side_in(pairs, batch.select(*REPOSITORY).distinct()))
+                status.upsert(contents.git_refs(refs.rows_of(pair_roles(due, REPOSITORY)), due))
+            else:
+                status.upsert(contents.git_refs(refs.read(), pairs), scope=status.read() if status.exists() else None)
+                is_current = True
+
+    feed = Feed(lambda arriving: arriving.select(*REPOSITORY, "name", *LISTING_ORDER, "object_id"), update_status)
+    follow(estate, "git_refs", out, files_per_batch, every, status=feed)
+    return status.read()
+
+
+def _replace(table: KeyedTable, batch: DataFrame) -> None:
+    # What the previous batch replaced has had until now for its readers to finish.
+    table.release_superseded()
+    table.upsert(batch)
+
+
+def _merge(table: KeyedTable, reduce: Callable[[DataFrame], DataFrame], batch: DataFrame) -> None:
+    table.release_superseded()
+    table.merge(batch, reduce)
+
+
+def _each_commit_once(git_commits: DataFrame) -> DataFrame:
+    return git_commits.where("commit_id != ''").select(*BRANCH, "commit_id").dropDuplicates()
+
+
+def _commit_spans(git_commits: DataFrame) -> DataFrame:
+    authored, per_repository = instant("author.date"), git_commits.where("commit_id != ''").groupBy(*REPOSITORY)
+    return per_repository.agg(F.min(authored).alias("first_commit_at"), F.max(authored).alias("last_commit_at"))
+
+
+def _effective_changes(tfvc_changes: DataFrame) -> DataFrame:
+    changes = tfvc_changes.withColumn("deleted", is_removal("change_type")).where("deleted OR content IS NOT NULL")
+    return changes.selectExpr(*PATH, "changeset_id", "ordinal", "deleted", "IF(deleted, NULL, content) AS content")
+
+
+def _slim(revisions: DataFrame) -> DataFrame:
+    return revisions.select(
+        *REVISION,
+        "project",
+        "work_item_type",
+        field(fields.TITLE).alias("title"),
+        field(fields.STATE).alias("state"),
+        field(fields.AREA_PATH).alias("area_path"),
+        display_name(field(fields.ASSIGNED_TO)).alias("source_user"),
+    )
 
 
 def _elements_as_text(api_pages: DataFrame) -> DataFrame:

@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 
 from migration_lens import Estate
 from migration_lens.errors import InputError, MissingColumns
-from migration_lens.functions import json_values
 from migration_lens.scratch import materialize, shared_folder
 from migration_lens.sources import file_tree, forms, pages
-from migration_lens.sources.tables import BY_PROJECT, FORMAT_OPTIONS, BatchTable, Layout, Table
+from migration_lens.sources.tables import BY_PROJECT, FORMAT_OPTIONS, Layout, Table
 from tests.rows import in_order, page
-from tests.support import bag, executed_plan, frame, records, stored
+from tests.support import bag, executed_plan, frame, records, session_settings, stored
 
 
 def test_a_hand_filled_csv_form_is_read_by_its_trimmed_headings(spark, tmp_path):
@@ -70,10 +69,18 @@ def test_a_very_long_page_is_good_and_a_forged_end_is_not(estate_of):
     assert bag(estate.listed("projects").select("page_id", F.length("name"))) == bag([(1, 20_000_001)])
 
 
-def test_a_page_that_may_be_too_large_to_read_stops_the_job(estate_of, monkeypatch):
-    monkeypatch.setattr(json_values, "CERTAIN_BYTES", 5)
-    with pytest.raises(PySparkException, match="malformed or too large"):
-        estate_of(api_pages=[page("projects", body='{"value": [')]).listed("projects").collect()
+@pytest.mark.parametrize(
+    ("elements", "mebibytes", "end", "reason"),
+    [(130, 1, "]}", None), (33, 1, "", "no complete JSON object with a value"), (1, 129, "]}", "an element is too large")],
+)
+def test_pages_larger_than_a_variant_are_read_or_quarantined(spark, elements, mebibytes, end, reason):
+    # The second response is deliberately cut off, and all are made up for the test.
+    element = F.concat(F.lit('{"name": "'), F.repeat(F.lit("n"), F.col("id").cast("int") * 2**20), F.lit('"},'))
+    body = F.concat(F.lit('{"value": ['), F.repeat(element, elements), F.lit(f"0{end}"))
+    names = ["'C' AS collection", "'P' AS project", "'projects' AS resource", "id AS page_id", "200 AS status", "id"]
+    answer = spark.range(mebibytes, mebibytes + 1, numPartitions=1).selectExpr(*names).withColumn("body", body)
+    assert bag(pages.bad_pages(answer).select("reason")) == bag([(reason,)] if reason else [])
+    assert pages.listed(answer, "projects").count() == (0 if reason else elements)
 
 
 def test_a_failed_write_leaves_the_last_good_version_in_force(spark, tmp_path):
@@ -102,17 +109,6 @@ def test_an_empty_table_keeps_its_columns(spark, tmp_path):
     assert stored(spark, tmp_path).columns == ["collection", "project"]
 
 
-def test_batches_count_once_across_compactions(spark, tmp_path):
-    def merge(rows):
-        return rows.groupBy("key").agg(F.sum("n").alias("n"))
-
-    for batch_id in (0, 1, 1, 2, 3, 0, 4):
-        table = BatchTable(spark, str(tmp_path), merge, compact_after=3)
-        table.add(frame(spark, "key int, n bigint", [(batch_id % 2, 1), (9, 1), (9, 1)]), batch_id)
-    assert bag(table.read()) == bag([(0, 3), (1, 2), (9, 10)])
-    assert [Path(folder).name for folder in table.live_folders()] == ["v000005-batch-4", "v000004-through-3"]
-
-
 def test_files_come_back_from_a_tree_unchanged(spark, tmp_path):
     names = [".hidden", "_x/.a.crc", "a/b/c/d/e:f.gz", "a/é %41 [*]", *[f"wide/{n}/f" for n in range(8)]]
     files = [(name, name.encode() * index) for index, name in enumerate(names)]
@@ -148,33 +144,30 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_a_long_run_frees_only_the_versions_that_it_wrote_itself(spark, tmp_path):
-    BatchTable(spark, str(tmp_path)).add(spark.range(1))
-    table = BatchTable(spark, str(tmp_path), lambda rows: rows.distinct(), compact_after=1)
-    for size in (2, 3, 4):
-        table.add(spark.range(size))
-    assert sorted(path.name[:7] for path in tmp_path.iterdir()) == ["v000001", "v000003", "v000004"]
-    assert stored(spark, tmp_path).count() == 4
-
-
 def test_a_long_sheet_is_written_in_parts(spark, tmp_path, monkeypatch):
     monkeypatch.setitem(FORMAT_OPTIONS["csv"], "maxRecordsPerFile", "10000")
     rows = spark.range(25_000).selectExpr("IF(id < 3, 'short', 'long') AS sheet", "id")
-    Table(spark, str(tmp_path), "csv").write(rows, Layout(("sheet",), ("id",)), {"id": "Row (no.)"})
+    Table(spark, str(tmp_path), "csv").write(rows, Layout(("sheet",), ("id",), continuous=True), {"id": "Row (no.)"})
     parts = [path.read_text().splitlines() for path in sorted(tmp_path.glob("v*/sheet_label=long-*/*.csv"))]
     assert len(parts) >= 3
     assert {part[0] for part in parts} == {"Row (no.)"}
     assert [int(line) for part in parts for line in part[1:]] == list(range(3, 25_000))
 
 
-def test_small_batches_leave_a_large_table_alone_and_its_folders_stay_few(spark, tmp_path):
-    table = BatchTable(spark, str(tmp_path), compact_after=4)
-    table.add(spark.range(100_000))
-    for number in range(40):
-        table.add(spark.range(-number - 1, -number, numPartitions=1))
-        assert len(table.live_folders()) <= 4 and len(list(tmp_path.iterdir())) <= 8
-    assert table.live_folders()[-1] == f"{tmp_path}/v000001-batch-0"
-    assert bag(stored(spark, tmp_path).selectExpr("count(*)", "count(DISTINCT id)")) == bag([(100_040, 100_040)])
+def test_a_laid_out_sheet_is_computed_once_and_a_hot_project_fills_several_files(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    columns = "'C' AS collection", "IF(id % 3 = 0, 'hot', string(id % 50)) AS project", "sha1(string(id)) AS load"
+    rows = spark.range(60_000, numPartitions=8).selectExpr(*columns)
+    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "400k"}):
+        Table(spark, str(tmp_path)).write(rows.mapInArrow(counted, rows.schema), BY_PROJECT)
+    assert computed.value == 60_000
+    assert stored(spark, tmp_path, collection="C", project="hot").select(F.input_file_name()).distinct().count() > 1
 
 
 def test_arrays_reach_csv_as_json(spark, tmp_path):

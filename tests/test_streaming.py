@@ -10,8 +10,7 @@ import pytest
 
 from migration_lens.errors import InputError
 from migration_lens.streaming import jobs
-from migration_lens.streaming.tables import live_table
-from tests.support import bag, defined, stored
+from tests.support import bag, defined
 
 STREAMS = {
     "api_pages": jobs.stream_page_landing,
@@ -39,8 +38,9 @@ def test_restarts_an_old_file_and_a_replayed_batch_change_nothing(spark, odd_est
     arrive(0)
     job(spark, source, output, files_per_batch=1)
     # Without its commit record, Spark hands the last batch over a second time.
-    for name in ("1", ".1.crc"):
-        (output / "checkpoint" / table / "commits" / name).unlink()
+    for checkpoint in (output / "checkpoint" / table).iterdir():
+        for name in ("1", ".1.crc"):
+            (checkpoint / "commits" / name).unlink()
     arrive(1)
     # A file that was copied with its times is far older than those that are already there.
     os.utime(landing / "1.parquet", (0, time.time() - 30 * 86_400))
@@ -53,7 +53,7 @@ def test_the_commit_table_holds_each_commit_of_a_branch_once(spark, odd_estate,
     for name in ("first.parquet", "again.parquet"):
         shutil.copy(f"{odd_estate}/git_commits.parquet", landing / name)
     jobs.stream_commit_inventory(spark, tmp_path, tmp_path / "output", files_per_batch=1)
-    commits = live_table(spark, tmp_path / "output", "branch_commits").read().where("branch IS NOT NULL")
+    commits = spark.read.parquet(f"{tmp_path}/output/branch_commits").where("branch IS NOT NULL")
     key = ["collection", "project", "repo", "branch", "commit_id"]
     assert bag(commits.select(key)) == bag(defined(odd_estate, "seen_commits").select(key))
 
@@ -68,14 +68,15 @@ def test_every_page_is_landed_or_quarantined(spark, odd_estate, tmp_path):
     for _ in range(2):
         jobs.stream_page_landing(spark, odd_estate, tmp_path)
     places = ["page_id", "position"]
-    assert bag(stored(spark, tmp_path / "elements").select(places)) == bag(defined(odd_estate, "listed").select(places))
+    elements, quarantined = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("elements", "quarantined_pages"))
+    assert bag(elements.select(places)) == bag(defined(odd_estate, "listed").select(places))
     pages = pq.read_metadata(f"{odd_estate}/api_pages.parquet").num_rows
-    assert stored(spark, tmp_path / "quarantined_pages").count() == pages - defined(odd_estate, "good_pages").num_rows
+    assert quarantined.count() == pages - defined(odd_estate, "good_pages").num_rows
 
 
 def test_a_watching_stream_takes_up_files_that_arrive_while_it_runs(spark, odd_estate, tmp_path):
     landing = tmp_path / "tfvc_changes.parquet"
-    commits = tmp_path / "output" / "checkpoint" / "tfvc_changes" / "commits"
+    commits = tmp_path / "output" / "checkpoint" / "tfvc_changes" / "snapshot" / "commits"
     landing.mkdir()
     rows = pq.read_table(f"{odd_estate}/tfvc_changes.parquet")
     with ThreadPoolExecutor(max_workers=1) as pool:
