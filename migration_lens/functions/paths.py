@@ -61,10 +61,6 @@ def without_scheme(url: ColumnLike) -> Column:
     return F.regexp_replace(url, "^https?://", "")
 
 
-def with_scheme(url: ColumnLike) -> Column:
-    return F.regexp_replace(url, "^(?!https?://)", "https://")
-
-
 def git_remote(scheme: str, url: ColumnLike, project: ColumnLike, repo: ColumnLike) -> Column:
     return F.format_string(f"{scheme}://%s/%s/_git/%s", without_scheme(url), project, repo)
 

@@ -1,14 +1,19 @@
-"""Jobs that map work items, mend their links, or edit them where they are."""
+"""Jobs that map work items, mend their links, or edit and delete them where they are."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from migration_lens.functions import fields
 from migration_lens.functions.fields import field
-from migration_lens.keys import PROJECT
+from migration_lens.keys import PROJECT, WORK_ITEM
 from migration_lens.mapping import Settings, load_mapping
-from migration_lens.plans.work_items import attachments, edits, links, mapped
+from migration_lens.operators.joins import union_all
+from migration_lens.plans.work_items import attachments, edits, links, mapped, removal
 from migration_lens.plans.work_items.links import TARGET_LINK
+from migration_lens.scratch import materialize
+from migration_lens.session import concurrently
 from migration_lens.sources.estate import Estate, Source
 from migration_lens.sources.output import Output
 
@@ -18,7 +23,7 @@ def link_migration(spark: SparkSession, source: Source, output: str | None = Non
     estate, out = Estate.open(spark, source), Output(spark, output)
     plan = out.publish("link_plan", links.moved_links(estate))
     wanted = plan.where("status = 'create'").select(*TARGET_LINK).unionByName(links.target_links(estate))
-    out.add_absent("target_links", wanted, TARGET_LINK)
+    out.keyed("target_links", TARGET_LINK).add_absent(wanted)
     return plan.drop("target_collection")
 
 
@@ -30,7 +35,8 @@ def attachment_link_repair(spark: SparkSession, source: Source, output: str | No
     out = Output(spark, output)
     repaired = out.publish("repaired_texts", attachments.repaired_texts(Estate.open(spark, source)))
     out.write(uploads_due=repaired.select(*PROJECT, F.explode("unresolved").alias("attachment_id")).distinct())
-    return repaired.withColumn("unresolved", F.size("unresolved"))
+    counts = "bigint(repaired)", "bigint(size(unresolved)) AS unresolved"
+    return repaired.selectExpr(*WORK_ITEM, "kind", "coalesce(ordinal, 0) AS ordinal", "repaired_text", *counts)
 
 
 def mapping_document_job(
@@ -93,6 +99,35 @@ def reflected_id_reset_job(
     )
 
 
+def work_item_delete_job(
+    spark: SparkSession, source: Source, output: str | None = None, settings: Settings = "delete_rehearsal"
+) -> DataFrame:
+    """Delete the selected items of the target projects with their history and comments, so that a move starts clean.
+
+    The job deletes from its own tables of items, revisions and comments, which start as the estate's, and lists
+    what goes in ``deleted_items``. Returns every item that the target projects had, and the rows left of it.
+    """
+    mapping, estate, out = load_mapping(spark, settings), Estate.open(spark, source), Output(spark, output)
+    tables = {name: out.keyed(name, ["collection", owner]) for name, (owner, _) in removal.PARTS.items()}
+    unwritten = {name: estate.table(name) for name, table in tables.items() if not table.exists()}
+    concurrently(spark, {name: partial(tables[name].upsert, rows) for name, rows in unwritten.items()})
+
+    def with_row_counts(items: DataFrame) -> DataFrame:
+        return removal.with_row_counts(items, {name: table.read() for name, table in tables.items()})
+
+    def delete_from(name: str) -> None:
+        tables[name].delete(deleted.select(*WORK_ITEM).toDF(*tables[name].keys))
+
+    items = materialize(removal.target_items(estate.replace(work_items=tables["work_items"].read()), mapping))
+    removed = "work_item_revisions AS revisions_removed", "work_item_comments AS comments_removed"
+    due = with_row_counts(items.where("deleted")).selectExpr(*items.columns, *removed)
+    # The list goes first. A restart finishes what it names, in whichever tables the run had got to.
+    deleted = out.keyed("deleted_items", WORK_ITEM).add_absent(due).read()
+    concurrently(spark, {name: partial(delete_from, name) for name in tables})
+    before = union_all([deleted, items.join(deleted, list(WORK_ITEM), "anti")]).fillna(0)
+    return with_row_counts(before).select(*deleted.columns, sum(map(F.col, tables)).alias("rows_left"))
+
+
 def _edit_in_place(
     spark: SparkSession, source: Source, output: str | None, settings: Settings, what_if: bool
 ) -> DataFrame:

@@ -5,7 +5,6 @@ import json
 import re
 from collections import Counter, defaultdict
 from datetime import datetime
-from urllib.parse import quote
 
 from migration_lens import queries
 from migration_lens.jobs.validation import work_item_type_suggestion
@@ -188,8 +187,7 @@ def test_attachment_links(spark, any_estate, tmp_path):
         project = (item["collection"], item["project"])
         if project not in pairs:
             continue
-        server, target = pairs[project]["target_url"], quote(pairs[project]["target_project"], safe="*")
-        home = f"{server}/{target}" if "://" in server else f"https://{server}/{target}"
+        home = f"{pairs[project]['target_url']}/{pairs[project]['target_project']}"
         texts = {None: dict(item["fields"]).get("System.Description"), **threads[item["collection"], item["id"]]}
         for ordinal, text in texts.items():
             if found := list(address.finditer(text or "")):
@@ -197,8 +195,8 @@ def test_attachment_links(spark, any_estate, tmp_path):
                 for match in found:
                     if stored_id := uploads.get((*project, match[1])):
                         text = text.replace(match[0], f"{home}/_apis/wit/attachments/{stored_id}")
-                location = "description" if ordinal is None else "comment"
-                expected.append((*project, item["id"], location, ordinal, len(found) - len(unsent), len(unsent), text))
+                place = item["collection"], item["id"], "description" if ordinal is None else "comment", ordinal or 0
+                expected.append((*place, text, len(found) - len(unsent), len(unsent)))
                 due.update(unsent)
     assert any(row[5] for row in expected)
     assert bag(attachment_link_repair(spark, any_estate, tmp_path)) == bag(expected)

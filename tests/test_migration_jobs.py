@@ -102,7 +102,7 @@ def test_a_stopped_work_item_migration_moves_only_what_is_left(spark, estate_of,
     moves.work_item_migration_job(spark, estate, tmp_path, {**settings, "select": {"ids": [1]}})
     moves.work_item_migration_job(spark, estate, tmp_path, settings)
     # As if the second run had died after writing the history and before its items counted.
-    (tmp_path / "target_items" / "v000002-batch-1" / "_SUCCESS").unlink()
+    (tmp_path / "target_items" / "v000002" / "_SUCCESS").unlink()
 
     for _ in range(2):
         moved = moves.work_item_migration_job(spark, estate, tmp_path, settings)

@@ -54,7 +54,7 @@ def test_a_cutover_stops_at_a_missing_node_and_completes_once_it_is_there(spark,
     complete = bag([(1, "moved", 2, 2, 1, 2), (2, "moved", 0, 1, 0, 0), *others])
     assert run(r"Q\here", r"q\LATER") == complete
     # As if the run had died after writing everything but its items.
-    (tmp_path / "target_items" / "v000002-batch-1" / "_SUCCESS").unlink()
+    (tmp_path / "target_items" / "v000002" / "_SUCCESS").unlink()
     assert run(r"Q\here", r"q\LATER") == complete
     first, _ = records(stored(spark, tmp_path / "target_items").orderBy("id"))
     description = dict(first["fields"])["System.Description"]
