@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 from functools import cached_property
 
@@ -34,6 +35,7 @@ class Estate:
         self.spark = spark
         self.folder = folder
         self._tables = tables
+        self._given = set(tables)
         self._views: dict[tuple[str, str], DataFrame] = {}
         apply_defaults(spark)
 
@@ -42,7 +44,9 @@ class Estate:
         return source if isinstance(source, Estate) else cls(spark, str(source))
 
     def replace(self, **tables: DataFrame) -> Estate:
-        return Estate(self.spark, self.folder, **{**self._tables, **tables})
+        changed = Estate(self.spark, self.folder, **{**self._tables, **tables})
+        changed._given = self._given | tables.keys()
+        return changed
 
     def within(self, scope: DataFrame, *tables: str) -> Estate:
         """The estate with some tables narrowed to the keys in ``scope``, which holds each once."""
@@ -60,6 +64,15 @@ class Estate:
                 self._tables[name] = self.spark.read.schema(LANDED[name]).parquet(path)
         return self._tables[name]
 
+    def version(self, *tables: str) -> str:
+        """A stamp that changes whenever a file of these tables does. For tables passed by name it is always new."""
+        if self._given.intersection(tables):
+            return uuid.uuid4().hex
+        self.require(*tables)
+        paths = [f"{self.folder}/{name}.parquet" for name in tables]
+        files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+
     def require(self, *tables: str) -> None:
         """Stop now if a table is absent that a job would need only after it has begun to write."""
         for name in tables:
