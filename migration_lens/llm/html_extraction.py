@@ -3,16 +3,20 @@
 Every word of a page scores above zero and every tag below. One linear scan finds the contiguous run of
 tokens with the greatest sum, which is widened to whole blocks and is the article.
 
-The tags' weights are learned from labelled pages. A page is labelled by its own markup if it holds exactly
-one ``<article>``, or else one ``<main>``; wrapping the text in such an element labels a page by hand. The
-weights then serve all pages, also those without these elements.
+A token's score is scaled by the chance that the elements around it hold article text, judged by their names. The
+words of a menu or of reader comments are thus worth too little to pay for the tags that lead to them. Where the
+run leads through such an element, as it does through an advert between two paragraphs, that is left out.
+
+The weights of tags and the chances of names are learned from labelled pages. A page is labelled by its own markup
+if it holds exactly one ``<article>``, or else one ``<main>``; wrapping the text in such an element labels a page
+by hand. The weights then serve all pages, also those without these elements.
 """
 
-import math
+import json
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from migration_lens.llm.batches import sliced_udf, whole_text
-from migration_lens.llm.html_tokens import CONTENT, LINK_WORD, WORD, tokenize
+from migration_lens.llm.html_names import Outline, prior_chance
+from migration_lens.llm.html_tokens import CONTENT, LINK_WORD, WORD, Element, Page, tokenize
 from migration_lens.llm.training import SampleBound, bounded_sample, within_bytes
 from migration_lens.scratch import Workspace
 
@@ -28,17 +33,25 @@ from migration_lens.scratch import Workspace
 WORD_WEIGHTS = {WORD: 1.0, LINK_WORD: 0.25}
 LIGHTEST_TAG = -1e-4
 LAYOUT = frozenset({"html", "head", "body", "div", "section", "center"})
+# An element with a lower chance is faint: all its tokens together score no more, and each of its own tags costs 1.
+FAINT = 0.05
+# Inside an ``<article>``, tags arrange its text and do not lead away from it. They cost this share of their weight.
+IN_ARTICLE = 0.02
+MIN_ELEMENTS = 5
 EPOCHS = 8
 # In training, words outside the article count this many times more and words inside less, to leave a margin.
 MARGIN = 1.5
-EXAMPLE = "struct<features: array<string>, counts: array<bigint>, start: bigint, end: bigint>"
+
+# A page without its texts, and the tokens from the first to the last word of its article.
+Example = tuple[Page, slice]
 
 
 @dataclass(frozen=True)
 class TokenWeights:
-    """What each kind of token scores. A tag that no labelled page had keeps a weight by its kind."""
+    """What each kind of token scores, and the ``chances`` of names. What no labelled page had is judged by its kind."""
 
     learned: Mapping[str, float] = field(default_factory=dict)
+    chances: Mapping[str, float] = field(default_factory=dict)
 
     def of(self, feature: str) -> float:
         if known := self.learned.get(feature) or WORD_WEIGHTS.get(feature):
@@ -50,13 +63,36 @@ class TokenWeights:
             return -2.0
         return -0.5 if name == "a" else -0.05
 
+    def context(self, page: Page) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per token: how many times its weight counts, what it costs besides, and whether it is faint."""
+        outline, sizes = Outline(page), np.append(0, np.cumsum(page.counts))
+        scales, tolls = [1.0], np.zeros(len(page.features))
+        for number, element in enumerate(page.elements[1:], 1):
+            own = min(min(prior_chance(name, element.in_article), self.chances.get(name, 1)) for name in element.names)
+            scale = scales[element.parent]
+            if FAINT <= scale > own and not outline.wraps_content(number):
+                scale = own
+                if own < FAINT:
+                    scale = FAINT / (sizes[element.end] - sizes[element.start])
+                    tolls[[element.start, element.end - 1]] = IN_ARTICLE if element.in_article else 1
+            scales.append(scale)
+        scale = np.array(scales)[page.owners]
+        return scale * page.counts * np.where(page.arranging, IN_ARTICLE, 1), tolls, scale < FAINT
+
     def main_text(self, html: str) -> str:
         page = tokenize(html)
-        start, end = best_run(np.array([self.of(feature) for feature in page.features]) * page.counts)
-        if start == end:
+        times, tolls, faint = self.context(page)
+        scores = np.array([self.of(feature) for feature in page.features]) * times - tolls
+        start, end = best_run(scores)
+        weighty = start + np.flatnonzero((scores[start:end] > 0) & ~faint[start:end])
+        if not len(weighty):
             return ""
-        start, end = bisect_left(page.blocks, page.blocks[start]), bisect_right(page.blocks, page.blocks[end - 1])
-        return " ".join("".join(page.texts[start:end]).split())
+        first = bisect_left(page.blocks, page.blocks[weighty[0]])
+        last = bisect_right(page.blocks, page.blocks[weighty[-1]])
+        for token in first + np.flatnonzero(faint[first:last]):
+            if page.features[token] in WORD_WEIGHTS:
+                page.texts[token] = ""
+        return " ".join("".join(page.texts[min(start, first) : max(end, last)]).split())
 
 
 def extract_main_text(pages: DataFrame, weights: TokenWeights = TokenWeights()) -> DataFrame:
@@ -64,7 +100,8 @@ def extract_main_text(pages: DataFrame, weights: TokenWeights = TokenWeights())
 
     Character references are decoded, white space becomes single spaces, and blocks are joined by a space.
     A page that is null, empty or only furniture gives an empty text. Of two regions that score equally,
-    the first wins. Rows are independent and nothing is shuffled.
+    the first wins. Rows are independent, repeated ones too, nothing is shuffled, and no rows give no rows. A
+    task holds up to some fifty times its longest page.
     """
 
     def extract(pages: pa.Array) -> pa.Array:
@@ -84,57 +121,77 @@ def learn_weights(pages: DataFrame, bound: SampleBound = SampleBound(rows=4000,
     """Learn from the labelled pages among ``pages``, at most as many as ``bound`` allows."""
 
     def examples(pages: pa.Array) -> pa.Array:
-        kinds = {"features": pa.list_(pa.string()), "counts": pa.list_(pa.int64())}
-        return pa.array(map(_example, pages.to_pylist()), pa.struct({**kinds, "start": pa.int64(), "end": pa.int64()}))
+        return pa.array(map(_tokens_as_json, pages.to_pylist()), pa.string())
 
     labelled = pages.select(whole_text("html").alias("html")).where(F.col("html").rlike(r"(?i)<(article|main)[\s>]"))
     with Workspace(pages.sparkSession) as space:
         hashes = space.hold(labelled.select(F.xxhash64("html").alias("hash")).distinct())
         chosen = F.broadcast(bounded_sample(hashes, "hash", bound.rows))
         sample = space.hold(labelled.join(chosen, F.xxhash64("html") == F.col("hash")).distinct())
-        example = sliced_udf(lambda: examples, EXAMPLE, F.col("html")).alias("example")
+        example = sliced_udf(lambda: examples, "string", F.col("html")).alias("example")
         rows = within_bytes(sample, "html", bound.text_bytes).select("rank", example).toArrow().sort_by("rank")
-    return _fit([row for row in rows["example"].to_pylist() if row["start"] < row["end"]])
+    labelled_pages = list(filter(None, map(_example, rows["example"].to_pylist())))
+    return _with_tag_weights(TokenWeights(chances=_chances(labelled_pages)), labelled_pages)
 
 
-def _example(html: str) -> dict:
-    """A page's tokens, and the range from the first to the last word of its article; empty if it names none."""
+def _tokens_as_json(html: str) -> str:
     page = tokenize(html)
+    # The weights must serve pages without an article element, so the tags in one get no discount here.
+    return json.dumps(replace(page, texts=[], blocks=[], arranging=[0] * len(page.features)), default=vars)
+
+
+def _example(tokens: str) -> Example | None:
+    """The example that a page gives; none if it marks no article."""
+    page = Page(**json.loads(tokens))
+    page.elements = [Element(**members) for members in page.elements]
     marked = next((ranges[0] for name in sorted(CONTENT) if len(ranges := page.declared.get(name, ())) == 1), (0, 0))
     words = [token for token in range(*marked) if page.features[token] in WORD_WEIGHTS and page.counts[token]]
-    start, end = (words[0], words[-1] + 1) if words else (0, 0)
-    return {"features": page.features, "counts": page.counts, "start": start, "end": end}
+    return (page, slice(words[0], words[-1] + 1)) if words else None
 
 
-def _fit(examples: Sequence[dict]) -> TokenWeights:
-    """Start each tag at the log of its share inside articles, then correct mistakes passive-aggressively."""
-    everywhere = Counter(feature for example in examples for feature in example["features"])
-    inside = Counter(feature for each in examples for feature in each["features"][each["start"] : each["end"]])
-    numbers, prior = {feature: number for number, feature in enumerate(everywhere)}, TokenWeights()
-    is_tag = np.array([feature not in WORD_WEIGHTS for feature in numbers], bool)
-    shares = [(inside[feature] + math.exp(prior.of(feature))) / (everywhere[feature] + 1) for feature in numbers]
-    weights = np.where(is_tag, np.minimum(np.log(shares), LIGHTEST_TAG), [prior.of(feature) for feature in numbers])
+def _chances(examples: Sequence[Example]) -> dict[str, float]:
+    """Per name that enough elements have, the smoothed share of those that hold any of their page's article."""
+    everywhere, inside = Counter(), Counter()
+    for page, article in examples:
+        for element in page.elements:
+            everywhere.update(element.names)
+            inside.update(element.names if element.start < article.stop and article.start < element.end else ())
+    return {name: (inside[name] + 1) / (seen + 1) for name, seen in everywhere.items() if seen >= MIN_ELEMENTS}
 
+
+def _with_tag_weights(prior: TokenWeights, examples: Sequence[Example]) -> TokenWeights:
+    """Start each tag at the log of its share inside articles, then correct mistakes passive-aggressively."""
+    features = sorted({feature for page, _ in examples for feature in page.features})
+    numbers = {feature: number for number, feature in enumerate(features)}
     coded = [
-        (np.array([numbers[name] for name in each["features"]]), np.array(each["counts"]), each["start"], each["end"])
-        for each in examples
+        (np.array([numbers[feature] for feature in page.features]), *prior.context(page)[:2], wanted)
+        for page, wanted in examples
     ]
+    everywhere, inside = np.zeros((2, len(features)))
+    for tokens, times, _, wanted in coded:
+        np.add.at(everywhere, tokens, times)
+        np.add.at(inside, tokens[wanted], times[wanted])
+
+    usual = np.array([prior.of(feature) for feature in features])
+    is_tag = usual < 0
+    weights = np.where(is_tag, np.minimum(np.log((inside + np.exp(usual)) / (everywhere + 1)), LIGHTEST_TAG), usual)
     for _ in range(EPOCHS):
         if not sum(_correct(weights, is_tag, *example) for example in coded):
             break
-    return TokenWeights(dict(zip(numbers, weights.tolist())))
+    return replace(prior, learned=dict(zip(features, weights.tolist())))
 
 
 def _correct(
-    weights: np.ndarray, is_tag: np.ndarray, tokens: np.ndarray, counts: np.ndarray, start: int, end: int
+    weights: np.ndarray, is_tag: np.ndarray, tokens: np.ndarray, times: np.ndarray, tolls: np.ndarray, wanted: slice
 ) -> bool:
     """Change the tags' weights as little as makes the labelled run beat the best one. Tells if it had to."""
     handicap = np.full(len(tokens), MARGIN)
-    handicap[start:end] = 1 / MARGIN
-    scores = weights[tokens] * counts * np.where(is_tag[tokens], 1, handicap)
-    wanted, found = slice(start, end), slice(*best_run(scores))
-    direction = np.bincount(tokens[wanted], minlength=len(weights)) - np.bincount(tokens[found], minlength=len(weights))
-    direction *= is_tag & ((direction < 0) | (weights < LIGHTEST_TAG))
+    handicap[wanted] = 1 / MARGIN
+    scores = weights[tokens] * times * np.where(is_tag[tokens], 1, handicap) - tolls
+    found = slice(*best_run(scores))
+    in_wanted, in_found = (np.bincount(tokens[run], times[run], len(weights)) for run in (wanted, found))
+    direction = in_wanted - in_found
+    direction *= is_tag & (np.abs(direction) >= FAINT) & ((direction < 0) | (weights < LIGHTEST_TAG))
     if not direction.any():
         return False
     # Tags that are usual inside articles are light, and take that much less of the blame.

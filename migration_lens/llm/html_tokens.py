@@ -1,7 +1,7 @@
 """A web page as a sequence of tags and runs of words, read in one linear pass that forgives broken markup.
 
-An element that declares itself to be page furniture (a menu, advert, form, script, reader comments) is a
-single token, like an empty tag, and its words are no part of the sequence.
+Every word that a browser could show is in the sequence. What an element calls itself, by its tag, classes, id or
+role, is only recorded: what that says about its words is a matter of weights.
 """
 
 import re
@@ -22,17 +22,10 @@ INLINE = frozenset(
 ENDED_BY_SIBLING = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th")}
 ENDED_BY_SIBLING["tr"] = ("td", "th", "tr")
 CONTENT = frozenset({"article", "main"})
-FURNITURE = frozenset("aside audio button canvas dialog footer form menu nav object select svg template video".split())
-# The words in a class, id or role that name furniture. Those for headers do so only outside the article.
-FURNITURE_NAMES = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts alertdialog banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies copyright dialog disqus footer gdpr login menu menubar
-    modal nav navbar navigation newsletter notice pager pagination popup promo recommended related replies search
-    share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
+# The elements whose tag alone says what they are for.
+PURPOSEFUL = frozenset(
+    "aside audio button canvas dialog footer form header menu nav object select svg template video".split()
 )
-HEADER_NAMES = frozenset({"header", "masthead", "topbar"})
-# The part of a class that describes a wrapper's layout or topic, as in "content-with-sidebar".
-DESCRIBING = re.compile(r"(?<![a-z])(?:has|with|without|no|tag|category)[-_]\S*")
 
 MARKUP = re.compile(
     r"""<(?:!--(?:-?>|.*?(?:--!?>|\Z))"""
@@ -42,19 +35,35 @@ MARKUP = re.compile(
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 RAW_TEXT_END = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*+>?|\Z", re.IGNORECASE) for name in RAW_TEXT}
-NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
+@dataclass
+class Element:
+    """An element that has ``names``: ``<nav>`` for a tag, ``.menu`` for a class, id or role, or ``hidden``.
+
+    Its tokens, its own tags included, are those from ``start`` up to ``end``. ``parent`` is the number of the
+    named element around it.
+    """
+
+    names: list[str]
+    parent: int
+    in_article: bool
+    start: int
+    end: int = 0
+
+
 @dataclass
 class Page:
-    """The tokens of a page, as parallel lists.
+    """The tokens of a page, as parallel lists, and its elements that have names.
 
     Attributes:
-        features: ``WORD`` or ``LINK_WORD`` for a run of text; else ``<p>``, ``</p>``, or ``<nav/>`` for furniture.
+        features: ``WORD`` or ``LINK_WORD`` for a run of text; else a tag such as ``<p>`` or ``</p>``.
         counts: the words of a run, and 1 for a tag.
         texts: what the token adds to the text.
         blocks: the number of the paragraph, heading or cell that the token lies in.
+        arranging: whether the token is a tag inside an ``<article>``.
+        owners: the number of the innermost of the ``elements`` that holds the token. The first is the page itself.
         declared: per name in ``CONTENT``, the token ranges inside the outermost such elements.
     """
 
@@ -62,30 +71,22 @@ class Page:
     counts: list[int] = field(default_factory=list)
     texts: list[str] = field(default_factory=list)
     blocks: list[int] = field(default_factory=list)
+    arranging: list[bool] = field(default_factory=list)
+    owners: list[int] = field(default_factory=list)
+    elements: list[Element] = field(default_factory=lambda: [Element([], 0, False, 0)])
     declared: dict[str, list[tuple[int, int]]] = field(default_factory=dict)
 
-    def has_words(self) -> bool:
-        return any(count and feature in (WORD, LINK_WORD) for feature, count in zip(self.features, self.counts))
-
 
 def tokenize(html: str) -> Page:
-    """Read a page. If furniture that wraps or never closes hides its content, the content ends the furniture."""
-    reader = _Reader(content_ends_furniture=False)
-    page = reader.read(html)
-    if reader.hid_main or (reader.hid_content and not page.has_words()):
-        return _Reader(content_ends_furniture=True).read(html)
-    return page
+    return _Reader().read(html)
 
 
 class _Reader:
-    def __init__(self, content_ends_furniture: bool):
-        self.hid_main = self.hid_content = False
-        self._content_ends_furniture = content_ends_furniture
-        self._page, self._block = Page(), 0
-        # Per open element: its name, the innermost block element at that depth, and its first inner token.
+    def __init__(self):
+        self._page, self._block, self._owner = Page(), 0, 0
+        # Per open element: its tag, the innermost block element at that depth, and its opening token.
         self._stack: list[tuple[str, str | None, int]] = [("", None, 0)]
         self._open = Counter()
-        self._furniture_depth = 0
 
     def read(self, html: str) -> Page:
         position = 0
@@ -108,7 +109,7 @@ class _Reader:
         return self._page
 
     def _text(self, text: str) -> None:
-        if text and not self._furniture_depth:
+        if text:
             text = decode_references(text) if "&" in text else text
             self._add(LINK_WORD if self._open["a"] else WORD, len(text.split()), text)
 
@@ -116,19 +117,15 @@ class _Reader:
         if name not in INLINE:
             while (block := self._stack[-1][1]) == "p" or block in ENDED_BY_SIBLING.get(name, ()):
                 self._close(block)
-        if self._furniture_depth and (name in CONTENT or name == "h1"):
-            self.hid_content, self.hid_main = True, self.hid_main or name == "main"
-            if self._content_ends_furniture:
-                self._furniture_depth = 0
-        is_furniture = not self._furniture_depth and self._is_furniture(name, attributes)
-        if name in CONTENT and not (is_furniture or self._furniture_depth):
-            self._content_ends_furniture = False
-        self._tag(name, f"<{name}/>" if is_furniture else f"<{name}>")
-        if name not in VOID and not (name == "svg" and attributes.endswith("/")):
-            self._stack.append((name, self._stack[-1][1] if name in INLINE else name, len(self._page.features)))
-            self._open[name] += 1
-            if is_furniture:
-                self._furniture_depth = len(self._stack)
+        if name in VOID or (name == "svg" and attributes.endswith("/")):
+            return self._tag(name, f"<{name}>")
+        token = len(self._page.features)
+        if names := self._names(name, attributes):
+            self._page.elements.append(Element(names, self._owner, self._open["article"] > 0, token))
+            self._owner = len(self._page.elements) - 1
+        self._tag(name, f"<{name}>")
+        self._stack.append((name, self._stack[-1][1] if name in INLINE else name, token))
+        self._open[name] += 1
 
     def _close(self, name: str) -> None:
         if not self._open[name]:
@@ -137,13 +134,13 @@ class _Reader:
             pass
 
     def _pop(self) -> str:
-        name, _, first_token = self._stack.pop()
+        name, _, token = self._stack.pop()
         self._open[name] -= 1
-        if name in CONTENT and not (self._open[name] or self._furniture_depth):
-            self._page.declared.setdefault(name, []).append((first_token, len(self._page.features)))
+        if name in CONTENT and not self._open[name]:
+            self._page.declared.setdefault(name, []).append((token + 1, len(self._page.features)))
         self._tag(name, f"</{name}>")
-        if len(self._stack) < self._furniture_depth:
-            self._furniture_depth = 0
+        if self._owner and (element := self._page.elements[self._owner]).start == token:
+            element.end, self._owner = len(self._page.features), element.parent
         return name
 
     def _tag(self, name: str, feature: str) -> None:
@@ -151,23 +148,23 @@ class _Reader:
         self._add(feature, text=" " if name not in INLINE or name == "br" else "")
 
     def _add(self, feature: str, count: int = 1, text: str = "") -> None:
-        if not self._furniture_depth:
-            page = self._page
-            page.features.append(feature)
-            page.counts.append(count)
-            page.texts.append(text)
-            page.blocks.append(self._block)
-
-    def _is_furniture(self, name: str, attributes: str) -> bool:
+        page = self._page
+        page.features.append(feature)
+        page.arranging.append(self._open["article"] > 0 and feature.startswith("<"))
+        page.counts.append(count)
+        page.texts.append(text)
+        page.blocks.append(self._block)
+        page.owners.append(self._owner)
+
+    def _names(self, name: str, attributes: str) -> list[str]:
         if name in ("html", "body", "main"):
-            return False
-        names = {name} & HEADER_NAMES
+            return []
+        names = [f"<{name}>"] if name in PURPOSEFUL else []
         for attribute, *values in ATTRIBUTE.findall(attributes):
             attribute, value = attribute.lower(), "".join(values)
             if attribute == "hidden" or (attribute == "style" and INVISIBLE.search(value)):
-                return True
+                names.append("hidden")
             # Highlighted source code has classes such as "comment".
-            if attribute in ("class", "id", "role") and not (self._open["pre"] or self._open["code"]):
-                names.update(part.lower() for part in NAME_PART.findall(DESCRIBING.sub("", value)))
-        is_page_header = not (names.isdisjoint(HEADER_NAMES) or self._open["article"])
-        return name in FURNITURE or is_page_header or not names.isdisjoint(FURNITURE_NAMES)
+            elif attribute in ("class", "id", "role") and not (self._open["pre"] or self._open["code"]):
+                names += [f".{each}" for each in value.split()]
+        return names

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from migration_lens.llm import queries
+from migration_lens.llm import html_extraction, queries
 from migration_lens.llm.html_extraction import WORD_WEIGHTS, TokenWeights, best_run, extract_main_text, learn_weights
 from tests.llm.support import prose
 from tests.support import bag, frame
@@ -50,6 +50,38 @@ def test_pages_worked_by_hand(page, text):
     assert TokenWeights().main_text(page) == text
 
 
+STORY = f"<h1>The title here</h1><p>{BODY}</p><p>{BODY}</p>"
+LAYOUTS = [
+    f"<a>Site name</a><div class='layout sidebar-right'><article>{STORY}</article><aside>{BODY}</aside></div>",
+    f"<div>Site name</div><div class='layout sidebar-right'><div>{STORY}</div><div class=sidebar>{BODY}</div></div>",
+    f"<a href='#c'>Skip to content</a><form><nav>Menu</nav><article>{STORY}</article><button>Send</button></form>",
+    f"<a href='#c'>Skip to content</a><form><div>{STORY}</div></form>",
+    f"<nav>Menu</nav><h1>The title here</h1><div class=elementor-widget-container><p>{BODY}<p>{BODY}</div>",
+    f"<article><div><div><h1>The title here</h1></div></div><p>{BODY}<section id=related-work>{BODY}</article>Legal",
+    f"<div><div>Some words on top</div></div><div>{STORY}</div><div><ul><li><a>Older</a><li><a>Newer</a></ul></div>",
+    f"<div class=post>{STORY}</div><div class=comments>{f'<p>{BODY}</p>' * 5000}</div>",
+]
+
+
+@pytest.mark.parametrize("page", LAYOUTS, ids=range(len(LAYOUTS)))
+def test_in_every_layout_it_is_the_scan_that_finds_the_whole_article(page, monkeypatch):
+    assert TokenWeights().main_text(page) == f"The title here {BODY} {BODY}"
+    monkeypatch.setattr(html_extraction, "best_run", lambda scores: (0, len(scores)))
+    assert TokenWeights().main_text(page) != f"The title here {BODY} {BODY}"
+
+
+def test_the_names_of_furniture_are_learned(spark):
+    rng, rows = random.Random(3), []
+    for number in range(200):
+        text = prose(rng, 20)
+        story = f"<article>{text}</article>" if number % 2 else text
+        rows.append((f"<div class=k1>{story}</div><div class=z9>{prose(rng, 200)}</div>", text))
+    pages = frame(spark, "html string, article string", rows)
+    weights = learn_weights(pages)
+    assert weights.chances[".z9"] < 0.01 and weights.chances[".k1"] == 1
+    assert extract_main_text(pages, weights).where("text != article").isEmpty()
+
+
 @pytest.mark.parametrize("junk", ["<a x", "<a x='", "<b>", "<li></li><i>", "<!--", "</x>", "<script>", "<svg>"])
 def test_endless_broken_markup_is_read_in_linear_time(junk):
     assert TokenWeights().main_text(f"<p>{BODY}</p>" + junk * 50_000) == BODY
