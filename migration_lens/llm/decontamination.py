@@ -2,35 +2,34 @@
 
 Texts are lower-cased in A to Z and split at every ASCII character that is neither a letter nor a digit.
 The benchmark's windows of consecutive words are hashed and broadcast. Each task hashes the windows of its
-documents, looks them up, and compares the words of every hit. Documents are never shuffled.
+documents, looks them up, and compares the words of every hit. Documents are never shuffled. Of a benchmark
+that is too large for this, ``window_join`` broadcasts the hashes alone.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from migration_lens.errors import InputError
 from migration_lens.llm.batches import lists_of, run_starts, sliced_udf, whole_text
+from migration_lens.llm.window_join import with_findings
 from migration_lens.llm.words import PUNCTUATION_SEPARATES, Words, hash_runs
-from migration_lens.scratch import Workspace
 
 WINDOW_WORDS = 10
 # The window set takes about six times the bytes of the items that it is made of.
-PART_BYTES = 16 << 20
+BROADCAST_BYTES = 16 << 20
 SPANS = "array<struct<start: int, end: int>>"
 FINDINGS = f"struct<n_words: bigint, n_hit: bigint, spans: {SPANS}, item_ids: array<string>>"
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS, part_bytes: int = PART_BYTES
+    docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS, broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
     """Add to ``docs`` what their ``text`` shares with the ``(item_id, text)`` of ``benchmark``.
 
@@ -42,31 +41,32 @@ def find_contamination(
     * ``item_ids``, the items whose windows occur, as sorted, distinct strings.
 
     Null and empty texts have no words, on either side. An item without an id marks words but is not
-    listed. Repeated documents each get their row. At most ``part_bytes`` of items, and one item more, are
-    broadcast at a time; a larger benchmark takes one scan of the documents per part.
+    listed. Repeated documents each get their row. No rows give no rows, and a task holds some twenty
+    times its longest text. A benchmark is broadcast with its words only if it has at most ``broadcast_bytes``;
+    the result is the same either way, and the documents are searched once.
     """
     row = F.col("row")
     for name in ("n_words", "n_hit", "spans", "item_ids"):
         row = row.withField(name, F.col(f"found.{name}"))
-    return _scan(docs, benchmark, width, part_bytes).select(row.alias("row")).select("row.*")
+    return _scan(docs, benchmark, width, broadcast_bytes).select(row.alias("row")).select("row.*")
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS, part_bytes: int = PART_BYTES
+    docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS, broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
     """The rows of ``docs`` in which no window occurs; see ``find_contamination``."""
-    return _scan(docs, benchmark, width, part_bytes).where("found.n_hit = 0").select("row.*")
+    return _scan(docs, benchmark, width, broadcast_bytes).where("found.n_hit = 0").select("row.*")
 
 
 def cut_contaminated_spans(
-    docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS, part_bytes: int = PART_BYTES
+    docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS, broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
     """All rows of ``docs``, with the spans of ``find_contamination`` cut out of their text."""
     is_hit = F.col("found.n_hit") > 0
     hit_text = F.when(is_hit, whole_text("row.text")).otherwise("")
     rest = sliced_udf(lambda: _without_spans, "string", hit_text, F.col("found.spans"))
     row = F.col("row").withField("text", F.when(is_hit, rest).otherwise(F.col("row.text")))
-    return _scan(docs, benchmark, width, part_bytes).select(row.alias("row")).select("row.*")
+    return _scan(docs, benchmark, width, broadcast_bytes).select(row.alias("row")).select("row.*")
 
 
 def _without_spans(texts: pa.Array, spans: pa.ListArray) -> pa.Array:
@@ -77,42 +77,18 @@ def _without_spans(texts: pa.Array, spans: pa.ListArray) -> pa.Array:
     return pa.array(map(cut, texts.cast(pa.large_binary()).to_pylist(), spans.to_pylist()), pa.string())
 
 
-def _scan(docs: DataFrame, benchmark: DataFrame, width: int, part_bytes: int) -> DataFrame:
+def _scan(docs: DataFrame, benchmark: DataFrame, width: int, broadcast_bytes: int) -> DataFrame:
     """Each document as ``row``, with what was ``found`` in it."""
     if width < 1:
         raise InputError("a window needs at least one word")
-    space = Workspace(docs.sparkSession)
-    nothing = F.struct(F.array().cast(SPANS).alias("spans"), F.array().cast("array<string>").alias("item_ids"))
-    scanned = earlier = docs.select(F.struct("*").alias("row"), nothing.alias("found"))
-    for number, (item_ids, texts) in enumerate(_parts(benchmark, part_bytes)):
-        if number:
-            scanned = space.hold(scanned)
-            space.free(earlier)
-            earlier = scanned
-        found = _findings(docs, WindowSet.of(item_ids, texts, width))
-        all_items = F.array_sort(F.array_union("found.item_ids", "new.item_ids"))
-        scanned = scanned.withColumn("new", found).select(
-            "row", F.col("new").withField("item_ids", all_items).alias("found")
-        )
-    return scanned
-
-
-def _findings(docs: DataFrame, windows: "WindowSet") -> Column:
+    rows = docs.select(F.struct("*").alias("row"))
+    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), whole_text("text").alias("text"))
+    if (items.agg(F.sum(F.octet_length(F.concat_ws(" ", *items.columns)) + 1)).first()[0] or 0) > broadcast_bytes:
+        return with_findings(rows, items, width)
+    windows = WindowSet.of(*items.toArrow().to_pydict().values(), width)
     shared = docs.sparkSession.sparkContext.broadcast(vars(windows))
-    return sliced_udf(lambda: WindowSet(**shared.value).scan, FINDINGS, whole_text("row.text"), F.col("found.spans"))
-
-
-def _parts(benchmark: DataFrame, part_bytes: int) -> Iterator[tuple[list[str | None], list[str]]]:
-    """The ids and texts of the benchmark in at least one part, fetched a partition at a time."""
-    item_ids, texts, size = [], [], 0
-    for item_id, text in benchmark.select(F.col("item_id").cast("string"), whole_text("text")).toLocalIterator():
-        if size >= part_bytes:
-            yield item_ids, texts
-            item_ids, texts, size = [], [], 0
-        item_ids.append(item_id)
-        texts.append(text)
-        size += len(f"{item_id} {text}".encode())
-    yield item_ids, texts
+    found = sliced_udf(lambda: WindowSet(**shared.value).scan, FINDINGS, whole_text("row.text"))
+    return rows.withColumn("found", found)
 
 
 @dataclass(frozen=True)
@@ -144,15 +120,11 @@ class WindowSet:
         places = np.array([words.owners[firsts], words.starts[firsts], words.ends[lasts]], np.uint32)
         return cls(item_ids, words.text, np.unique(widths).tolist(), occupied, hashes[order], *places)
 
-    def scan(self, texts: pa.Array, earlier_spans: pa.ListArray) -> pa.StructArray:
-        """The findings for each text, with the words of ``earlier_spans`` counted as hit."""
+    def scan(self, texts: pa.Array) -> pa.StructArray:
+        """The findings for each text."""
         words = Words.of(texts, PUNCTUATION_SEPARATES)
         # How many more occurrences cover each word than the word before it.
         change = np.zeros(len(words.starts) + 1, np.int32)
-        origins = np.repeat(words.origins, pc.list_value_length(earlier_spans).to_numpy())
-        for edges, step in zip(earlier_spans.flatten().flatten(), (1, -1)):
-            change[np.searchsorted(words.starts, origins + edges.to_numpy())] += step
-
         items_with, found = cache(self._items_with), defaultdict(set)
         for width in self.widths:
             firsts, places = self._look_up(words, width)
@@ -165,7 +137,7 @@ class WindowSet:
             change[verified + width] -= 1
 
         hit = np.flatnonzero(np.cumsum(change))
-        item_ids = [list(set().union(*found.get(owner, ())) - {None}) for owner in range(len(texts))]
+        item_ids = [sorted(set().union(*found.get(owner, ())) - {None}) for owner in range(len(texts))]
         return pa.StructArray.from_arrays(
             [
                 np.diff(words.bounds),
