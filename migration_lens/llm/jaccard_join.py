@@ -73,16 +73,23 @@ def similarity_classes(docs: DataFrame, rule: JaccardRule = JaccardRule()) -> Da
 
     The component is the smallest doc_id that links reach, the row's own included. A similarity equal to
     the threshold links. A null text, or one without words, has no shingles and links with nothing. A row
-    with a null doc_id links like any other but never names a component. Other columns are ignored.
+    with a null doc_id links like any other but never names a component. Other columns are ignored, and no
+    rows give no rows. A task holds one group, and some twenty times its longest text.
     """
     return _classify(docs, rule).selectExpr("doc_id", "size AS n_shingles", "first.doc_id AS component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, rule: JaccardRule = JaccardRule()) -> DataFrame:
-    """Of each component of ``similarity_classes``, one row with the smallest doc_id, with all its columns."""
-    firsts = _classify(docs, rule).where(" AND ".join(f"first.{name} = {name}" for name in ROW)).select(*ROW)
-    rows = docs.select(F.struct("*").alias("row"), *_row_key()).dropDuplicates(list(ROW))
-    return rows.join(firsts.distinct(), list(ROW), "semi").select("row.*")
+    """Of each component of ``similarity_classes``, one row with the smallest doc_id, with all its columns.
+
+    Only the rows that may have to go are shuffled.
+    """
+    is_first = F.expr(" AND ".join(f"first.{name} = {name}" for name in ROW)).alias("stays")
+    verdicts = _classify(docs, rule).groupBy(*ROW, is_first).count()
+    contested = LeanWorkspace(docs.sparkSession).hold(verdicts.where("count > 1 OR NOT stays"))
+    rows = docs.select(F.struct("*").alias("row"), *_row_key())
+    decided = lookup(probably_in(rows, contested, ROW), contested.where("NOT stays"), ROW, "anti")
+    return decided.dropDuplicates(list(ROW)).unionByName(surely_not_in(rows, contested, ROW)).select("row.*")
 
 
 def _row_key() -> list[Column]:
