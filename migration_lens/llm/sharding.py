@@ -38,8 +38,8 @@ def assign_shards(
 
     Slots follow a hash of ``id_column``, which shuffles each shard reproducibly. A shard is numbered in
     blocks of that hash, so no task sorts a whole shard, however many rows share a key. Repeated ids, null
-    among them, take consecutive slots. Columns named like the two new ones are replaced; all others,
-    null or not, pass through.
+    among them, take consecutive slots in the order of a hash of their rows. Columns named like the two new
+    ones are replaced; all others, null or not, pass through. No rows give no rows.
     """
     weights = _weights(shards)
     largest_shard = rows.count() * (max(weights.values()) / sum(weights.values()) if key == id_column else 1)
@@ -49,8 +49,10 @@ def assign_shards(
         shard_of(F.col(key), shards).alias("shard"),
         F.shiftrightunsigned(F.xxhash64(F.col(id_column).cast("string")), 1).alias("rank"),
         F.col(id_column).alias("id"),
+        F.xxhash64(*_hashable_values(rows)).alias("content"),
     )
-    numbered = number_rows(placed, ["shard"], ["rank", "id"], "number", F.shiftright("rank", 63 - block_bits))
+    block = F.shiftright("rank", 63 - block_bits)
+    numbered = number_rows(placed, ["shard"], ["rank", "id", "content"], "number", block)
     row = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("number") - 1)
     return numbered.select(row.alias("row")).select("row.*")
 
@@ -68,6 +70,13 @@ def moved_rows(rows: DataFrame, before: Shards, after: Shards, key: str = "doc_i
     return both.where("from_shard != to_shard")
 
 
+def _hashable_values(rows: DataFrame) -> list[Column]:
+    """Every column, and whether it is null. Spark hashes no maps or variants, so those go in as JSON."""
+    columns = [(F.col(f"`{name.replace('`', '``')}`"), kind) for name, kind in rows.dtypes]
+    values = [F.to_json(column) if "map<" in kind or "variant" in kind else column for column, kind in columns]
+    return [*values, *map(F.isnull, values)]
+
+
 def _weights(shards: Shards) -> dict[int, float]:
     weights = dict.fromkeys(range(shards), 1) if isinstance(shards, int) else shards
     if not weights or not all(0 < weight < math.inf for weight in weights.values()):
