@@ -60,7 +60,7 @@ def near_duplicates(
     ``min_cosine`` or more. The component is the smallest vec_id that links reach, and that row is kept.
     A row links with nothing if its label is null, or its vector is null, empty, zero, or holds a null or
     non-finite component. Repeated rows link with each other. A null vec_id never names a component and is
-    not kept. Other columns are ignored.
+    not kept. Other columns are ignored, and no rows give no rows.
     """
     if not 0 < min_cosine < 1:
         raise InputError("the least cosine of a link must lie between 0 and 1")

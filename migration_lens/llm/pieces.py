@@ -26,7 +26,9 @@ def encode(
 
     An empty text has no ids, and a null text has null. With ``verified``, a column of that name tells
     whether decoding the ids restores the text. Columns named like the new ones are replaced. Rows are
-    independent and nothing is shuffled. ``model_path`` is read where the job is submitted.
+    independent, nothing is shuffled, and no rows give no rows. Of paths of equal weight, the one whose last
+    piece is longer wins. A task holds some twenty times its longest text.
+    ``model_path`` is read where the job is submitted.
     """
     compiled = docs.sparkSession.sparkContext.broadcast(vars(compile_model(read_model(model_path))))
     spell = speller(model_path) if verified else None

@@ -60,7 +60,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``score``, the probability that the whole ``text`` is good, replacing a column of that name.
 
     Null and empty texts have no n-grams and score by the bias alone. Equal texts score equally, and
-    nothing is shuffled.
+    nothing is shuffled. No rows give no rows. A task holds some forty times its longest text.
     """
 
     def prepare():

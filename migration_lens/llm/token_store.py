@@ -53,7 +53,8 @@ def write_tokens(
 
     A null or empty text is the end id alone. Every row is written, repeated ones too: a null doc_id comes
     first, and equal ones are ordered by a hash of their text. Other columns are ignored, and no rows make
-    an empty store. ``tokenizer_path`` is read where the job is submitted and travels with it.
+    an empty store. A task holds some twenty times its longest text.
+    ``tokenizer_path`` is read where the job is submitted and travels with it.
     """
     context = docs.sparkSession.sparkContext
     model = context.broadcast(byte_pairs.read_model(tokenizer_path))

@@ -68,7 +68,8 @@ class ToxicityModel:
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score`` to every row, replacing a column of that name. Nothing is shuffled.
 
-    Null and empty texts score like any text without a match, and equal texts score equally.
+    Null and empty texts score like any text without a match, and equal texts score equally. No rows give no
+    rows. A task holds some twenty times its longest text.
     """
     return docs.withColumn("score", model.score())
 

@@ -71,3 +71,9 @@ def test_odd_rows(spark):
 
 def test_no_vectors(spark):
     assert near_duplicates(frame(spark, SCHEMA, [])).collect() == []
+
+
+def test_a_cosine_equal_to_the_threshold_links(spark):
+    rows = [(1, [1.0, 0.0, 0.0, 0.0], 1), (2, [1.0, 1.0, 1.0, 1.0], 1), (3, [1.0, -1.0, -1.0, -1.0001], 1)]
+    found = near_duplicates(frame(spark, SCHEMA, rows), min_cosine=0.5)
+    assert bag(found) == bag([(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)])

@@ -1,4 +1,5 @@
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from migration_lens.llm.quality import SvmSettings, dual_coordinate_descent, lea
 from migration_lens.llm.training import SampleBound, Sigmoid, labelled_texts
 from migration_lens.scratch import Workspace
 from tests.llm.support import ODD_TEXTS, documents, held_out_outcomes, prose
-from tests.support import bag, records
+from tests.support import bag, frame, records
 
 
 def test_descent_reaches_the_least_hinge_loss():
@@ -73,3 +74,32 @@ def test_held_out_accuracy(spark, samples):
     folder = str(samples / "sf0.1")
     outcomes = held_out_outcomes(queries.quality_scores(spark, folder), folder, "quality")
     assert outcomes[0, 1] <= 0.05 * outcomes[0, 0] and outcomes[1, 0] <= 0.01 * outcomes[1, 1]
+
+
+def plain_ngrams(text):
+    words = text.lower().split()
+    shapes = [re.sub("[0-9]+", "0", re.sub("[a-z]+", "a", re.sub("[A-Z]+", "A", word))) for word in text.split()]
+    shapes = [(shape, word == before) for shape, word, before in zip(shapes, words, [None, *words])]
+    runs = [(words, 1), (words, 2), *((shapes, order) for order in (1, 2, 3, 4))]
+    return {tuple(units[at : at + order]) for units, order in runs for at in range(len(units) - order + 1)}
+
+
+def test_against_plain_ngrams_ratios_and_a_dense_solver(spark):
+    rng, stock = random.Random(4), "the The cat sat 12 WIN FREE!! now.".split()
+    labels = np.arange(40) % 2
+    texts = [" ".join(rng.choices(stock, range(1, 9)[:: 1 - 2 * label], k=rng.randrange(5, 9))) for label in labels]
+    grams = list(set().union(*map(plain_ngrams, texts)))
+    present = np.array([[gram in plain_ngrams(text) for gram in grams] for text in texts])
+    present = present[:, present.sum(axis=0) >= 2]
+    good, poor = (present[labels == label].mean(axis=0) + 10 / 40 for label in (1, 0))
+    examples = np.column_stack([present * np.log(good / poor), np.ones(40)])
+    signed, duals = examples * (2 * labels - 1)[:, None], np.zeros(40)
+    gram_matrix = signed @ signed.T
+    for _ in range(20_000):
+        duals = np.clip(duals + (1 - gram_matrix @ duals) / np.trace(gram_matrix), 0, 0.1)
+
+    docs = documents(spark, enumerate(texts))
+    known = frame(spark, "doc_id bigint, quality int", enumerate(labels.tolist()))
+    model = learn_quality(docs, known, settings=SvmSettings(tolerance=1e-9, max_epochs=2000))
+    scores = dict(score_quality(docs, model).select("doc_id", "score").collect())
+    assert scores == pytest.approx(dict(enumerate(model.scale(examples @ (duals @ signed)))), abs=1e-4)

@@ -1,5 +1,6 @@
 """The insults and their disguises in here are made up for the tests."""
 
+import math
 import random
 import zlib
 from itertools import product
@@ -44,6 +45,38 @@ def test_scores_follow_density_over_whole_texts(spark):
     assert bag(drop_toxic(docs, MODEL)) == bag((*row, "extra") for row in clean)
 
 
+def naive_score(words):
+    """Try every term and exception at every word of an undisguised text."""
+
+    def reach(term, place):
+        rest = " ".join([*words[place:], ""])
+        return rest.startswith(term[:-1] if term.endswith("*") else f"{term} ") and len(term.rstrip("*"))
+
+    starts = [len(" ".join([*words[:place], ""])) for place in range(len(words))]
+    weight = 0
+    for place, start in enumerate(starts):
+        excused = max(starts[at] + reach(phrase, at) for at in range(place + 1) for phrase in MODEL.exceptions)
+        found = [own for term, own in MODEL.weights.items() if start + reach(term, place) > excused]
+        weight += max(found, default=0)
+    return 1 / (1 + math.exp(5.545 - 4 * math.log(1 + 1000 * weight / (len(words) + 20))))
+
+
+def test_against_a_naive_matcher_and_scorer(spark):
+    rng = random.Random(5)
+    stock = "loser losers trash can scum scumbag scumbled scummy shut up upstairs".split()
+    disguises = {"o": "oO0о", "e": "eE3е", "s": "sS5ѕ", "a": "aA4а", "t": "tT7ｔ"}
+    texts = [rng.choices(stock, k=rng.randrange(8)) + ["fine"] * rng.randrange(150) for _ in range(200)]
+    rows = [(n, "".join(rng.choice(disguises.get(c, c)) for c in ", ".join(words))) for n, words in enumerate(texts)]
+    scores = dict(score_toxicity(documents(spark, rows), MODEL).select("doc_id", "score").collect())
+    assert scores == pytest.approx(dict(enumerate(map(naive_score, texts))), abs=1e-12)
+
+
+def test_a_score_equal_to_the_threshold_is_rejected(spark):
+    docs = documents(spark, [(1, "some trash")])
+    score = score_toxicity(docs, MODEL).first().score
+    assert [drop_toxic(docs, MODEL, least).count() for least in (score, math.nextafter(score, 1))] == [0, 1]
+
+
 def test_learning_finds_words_stems_and_exceptions_but_not_the_words_of_a_copied_text(spark):
     rng = random.Random(1)
     copied = prose(rng, 60, 10**7)
