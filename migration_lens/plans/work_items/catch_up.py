@@ -115,7 +115,7 @@ def overview(marked: DataFrame, revisions: DataFrame) -> DataFrame:
 
 
 def _overlaid(*maps: str) -> Column:
-    """The entries of all field maps, a null one having none. Of those with one name the last that is not null counts."""
+    """The entries of all field maps, which may be null. Of the values of one name, the last that is set counts."""
     merged = nothing = F.create_map().cast("map<string, string>")
     for name in maps:
         merged = F.map_zip_with(merged, F.coalesce(name, nothing), lambda _, old, new: F.coalesce(new, old))

@@ -82,7 +82,8 @@ def test_history_documents_hold_all_revisions_and_their_changes(spark, any_estat
 
 
 def test_document_and_comment_have_their_own_switches(spark, estate_with, tmp_path):
-    (row,) = records(moves.history_attachment_job(spark, estate_with([item(1)], []), tmp_path, {"attach_history": False}))
+    estate = estate_with([item(1)], [])
+    (row,) = records(moves.history_attachment_job(spark, estate, tmp_path, {"attach_history": False}))
     assert row["history_json"] is None and row["comment"] and not (tmp_path / "target_relations").exists()
 
 
@@ -158,7 +159,8 @@ def test_a_second_pass_after_further_changes_equals_a_fresh_one(spark, estate_wi
 
 def test_with_the_filter_on_a_second_pass_touches_no_copy(spark, estate_with, tmp_path):
     result, _, _ = second_pass(spark, estate_with(STALE_ITEMS, STALE_REVISIONS), tmp_path, {"skip_existing": True})
-    assert bag(result.select("id", "action", "history_count")) == bag([(1, "keep", 2), (2, "keep", 1), (3, "create", 1)])
+    expected = [(1, "keep", 2), (2, "keep", 1), (3, "create", 1)]
+    assert bag(result.select("id", "action", "history_count")) == bag(expected)
 
 
 def test_a_stopped_delete_is_completed_and_a_further_run_deletes_nothing(spark, estate_with, tmp_path):
@@ -188,8 +190,8 @@ def test_a_stopped_delete_is_completed_and_a_further_run_deletes_nothing(spark,
 def test_a_cutover_writes_paths_as_it_checked_them(spark, estate_with, tmp_path):
     history = [revision(1, 1, AreaPath=r"P\outside"), revision(1, 2, AreaPath=r"P\Équipe")]
     estate = estate_with([item(1, AreaPath=r"P\Équipe", Title="É")], history, api_pages=[areas(r"Q\Équipe")])
-    settings = {"clean": {"replacements": [{"pattern": "É"}]}, "areas": {"filters": [r"*\É*"]}, "on_missing_node": "skip"}
-    moves.work_item_cutover_job(spark, estate, tmp_path, settings)
+    settings = {"clean": {"replacements": [{"pattern": "É"}]}, "areas": {"filters": [r"*\É*"]}}
+    moves.work_item_cutover_job(spark, estate, tmp_path, {**settings, "on_missing_node": "skip"})
     shown = "rev", "fields['System.AreaPath']", "fields['System.Title']"
     assert bag(stored(spark, tmp_path / "target_items").selectExpr(*shown)) == bag([(1, r"Q\Équipe", "")])
     assert bag(stored(spark, tmp_path / "target_revisions").selectExpr(*shown)) == bag([(2, r"Q\Équipe", None)])

@@ -71,7 +71,11 @@ def test_a_very_long_page_is_good_and_a_forged_end_is_not(estate_of):
 
 @pytest.mark.parametrize(
     ("elements", "mebibytes", "end", "reason"),
-    [(130, 1, "]}", None), (33, 1, "", "no complete JSON object with a value"), (1, 129, "]}", "an element is too large")],
+    [
+        (130, 1, "]}", None),
+        (33, 1, "", "no complete JSON object with a value"),
+        (1, 129, "]}", "an element is too large"),
+    ],
 )
 def test_pages_larger_than_a_variant_are_read_or_quarantined(spark, elements, mebibytes, end, reason):
     # The second response is deliberately cut off, and all are made up for the test.
