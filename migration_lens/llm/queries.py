@@ -21,6 +21,7 @@ from migration_lens.llm.jaccard_join import JaccardRule, similarity_classes
 from migration_lens.llm.lexicon_learning import learn_toxicity
 from migration_lens.llm.line_dedup import remove_boilerplate
 from migration_lens.llm.quality import learn_quality, score_quality
+from migration_lens.llm.storage import apply_lean_settings
 from migration_lens.llm.toxicity import REJECT_FROM, score_toxicity
 from migration_lens.scratch import scratch_folder
 from migration_lens.session import apply_defaults
@@ -36,6 +37,7 @@ GOOD_FROM = 0.7
 
 def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     apply_defaults(spark)
+    apply_lean_settings(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

@@ -1,6 +1,6 @@
-"""Intermediate tables for operators whose rows are whole texts and whose shuffles are as large as the corpus."""
+"""Settings and intermediate tables for jobs on whole texts, whose shuffles can be as large as the corpus."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import SparkSession
 
 from migration_lens.llm.batches import SLICE_BYTES
 from migration_lens.scratch import Workspace
@@ -14,16 +14,16 @@ LEAN_SETTINGS = {
 }
 
 
+def apply_lean_settings(spark: SparkSession) -> None:
+    """Set those ``LEAN_SETTINGS`` that the session leaves open. They stay, since results are computed lazily."""
+    for name, value in LEAN_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 class LeanWorkspace(Workspace):
-    """A workspace that computes each table under those ``LEAN_SETTINGS`` that the session leaves open."""
-
-    def hold(self, rows: DataFrame) -> DataFrame:
-        settings = rows.sparkSession.conf
-        left_open = [name for name in LEAN_SETTINGS if settings.get(name, None) is None]
-        for name in left_open:
-            settings.set(name, LEAN_SETTINGS[name])
-        try:
-            return super().hold(rows)
-        finally:
-            for name in left_open:
-                settings.unset(name)
+    """A workspace whose session has the ``LEAN_SETTINGS``."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark)
+        apply_lean_settings(spark)

@@ -1,9 +1,8 @@
 import pyarrow as pa
-import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from migration_lens.llm.batches import SLICE_BYTES
+from migration_lens.llm.queries import corpus_table
 from migration_lens.llm.storage import LEAN_SETTINGS, LeanWorkspace
 from tests.support import session_settings
 
@@ -28,7 +27,8 @@ def test_the_choice_of_the_session_prevails(spark):
         assert spark.conf.get(BATCH_BYTES) == "64m"
 
 
-def test_settings_are_restored_after_a_failure(spark):
-    with pytest.raises(PySparkException):
-        LeanWorkspace(spark).hold(spark.range(1).selectExpr("int(raise_error('stop')) AS never"))
-    assert not any(spark.conf.get(name, None) for name in LEAN_SETTINGS)
+def test_the_last_scan_of_a_query_is_bounded_too(spark, corpus):
+    for name in LEAN_SETTINGS:
+        spark.conf.unset(name)
+    corpus_table(spark, corpus, "documents")
+    assert {name: spark.conf.get(name) for name in LEAN_SETTINGS} == LEAN_SETTINGS
