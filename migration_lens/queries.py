@@ -24,6 +24,7 @@ from migration_lens.plans.tfvc import sheets as tfvc_sheets
 from migration_lens.plans.work_items import field_profile, links, mapped, validation
 from migration_lens.plans.work_items import history as item_history
 from migration_lens.plans.work_items import sheets as item_sheets
+from migration_lens.plans.work_items.rule_usage import rule_usage
 from migration_lens.sources.estate import Estate, Source
 
 
@@ -215,6 +216,11 @@ def field_string_clean(spark: SparkSession, source: Source, settings: Settings =
     return mapped.cleaning_losses(Estate.open(spark, source), load_mapping(spark, settings))
 
 
+def mapping_rule_usage(spark: SparkSession, source: Source, settings: Settings = "full_mapping") -> DataFrame:
+    """On how many source items each rule of a mapping document acts, which shows the rules that never do."""
+    return rule_usage(Estate.open(spark, source), load_mapping(spark, settings))
+
+
 def node_path_map(spark: SparkSession, source: Source, settings: Settings = "reorganize_nodes") -> DataFrame:
     """Where each area and iteration path in use goes, and whether the filters let it through."""
     paths = mapped.node_paths(Estate.open(spark, source), load_mapping(spark, settings))

@@ -223,3 +223,18 @@ def test_every_member_of_an_enabled_processor_is_accounted_for(spark):
     own = {"attach_history": True, "migration_comment": False, "skip_existing": False}
     accepted = load_mapping(spark, {**classic, "ignore": ["novelty", "TeamMigrationConfig"]})
     assert accepted == load_mapping(spark, {**own, "links": False, "max_attachment_bytes": 7})
+
+
+def test_rules_that_never_act_show_with_a_count_of_zero(spark, estate_of):
+    pair = {"row_id": 1, "form": "workitem_migration", "server_url": "h/C", "project_name": "P", "target_url": "h/T"}
+    items = [item(1, WorkItemType="Bug", Title="a", AreaPath="P"), item(2, Title="b"), item(3, "Unpaired", Title="c")]
+    copy = {"kind": "copy", "source": "System.Title", "target": "Custom.Title"}
+    settings = {
+        "type_map": {"Bug": "Defect", "Bugg": "Defect"},
+        "field_maps": [copy, {**copy, "apply_to": ["SomeType"]}, {**copy, "target": "System.Title"}],
+        "areas": {"rules": [{"pattern": "^P"}, {"pattern": "P$"}]},
+    }
+    usage = queries.mapping_rule_usage(spark, estate_of(form_rows=[pair], work_items=items), settings)
+    idle = ["clean", "type_map.Bugg", "field_maps[1]", "field_maps[2]", "areas.rules[1]"]
+    counts = {"type_map.Bug": 1, "field_maps[0]": 2, "areas.rules[0]": 1, **dict.fromkeys(idle, 0)}
+    assert bag(usage.select("rule", "item_count")) == bag(counts.items())
