@@ -158,7 +158,9 @@ def test_a_second_pass_after_further_changes_equals_a_fresh_one(spark, estate_wi
 
 
 def test_with_the_filter_on_a_second_pass_touches_no_copy(spark, estate_with, tmp_path):
-    result, _, _ = second_pass(spark, estate_with(STALE_ITEMS, STALE_REVISIONS), tmp_path, {"skip_existing": True})
+    settings = {"skip_existing": True, "migration_comment": True, "attach_history": True}
+    result, _, _ = second_pass(spark, estate_with(STALE_ITEMS, STALE_REVISIONS), tmp_path, settings)
+    assert all(stored(spark, tmp_path / name).count() == 1 for name in ("target_comments", "history_documents"))
     expected = [(1, "keep", 2), (2, "keep", 1), (3, "create", 1)]
     assert bag(result.select("id", "action", "history_count")) == bag(expected)
 
