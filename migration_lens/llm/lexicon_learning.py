@@ -7,6 +7,7 @@ ordinary words of a much-copied toxic text would look toxic too.
 
 import math
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from migration_lens.llm.lexicon import STEM_MARK, folded_words
 from migration_lens.llm.storage import LeanWorkspace
 from migration_lens.llm.toxicity import MATCHES, ToxicityModel
 from migration_lens.llm.training import SampleBound, Sigmoid, labelled_texts
-from migration_lens.llm.words import WHITE_SPACE_SEPARATES, Words, mix
+from migration_lens.llm.words import min_hashes
 from migration_lens.operators.graph_blocks import Batches
 
 STEM_LETTERS = (4, 5, 6, 7)
@@ -62,7 +63,7 @@ def _with_votes(space: LeanWorkspace, examples: DataFrame) -> DataFrame:
     That number is the median, over some min-hashes, of how many examples have the same one.
     """
     keyed = examples.withColumn("example", F.xxhash64("text"))
-    least = sliced_udf(lambda: _min_hashes, "array<bigint>", F.col("text"))
+    least = sliced_udf(lambda: partial(min_hashes, count=MIN_HASHES), "array<bigint>", F.col("text"))
     # Exploding the array before it is stored would compute it twice, in a second Python worker per core.
     hashed = space.hold(keyed.select("example", "label", least.alias("hashes")))
     hashes = hashed.select("example", "label", F.posexplode("hashes").alias("place", "hash"))
@@ -72,16 +73,6 @@ def _with_votes(space: LeanWorkspace, examples: DataFrame) -> DataFrame:
     return keyed.join(F.broadcast(votes), "example").drop("example")
 
 
-def _min_hashes(texts: pa.Array) -> pa.ListArray:
-    words = Words.of(texts, WHITE_SPACE_SEPARATES)
-    firsts, _, hashes = words.shingles(2)
-    least, owners = np.full((MIN_HASHES, len(texts)), np.iinfo(np.int64).max), words.owners[firsts]
-    for row in least:
-        hashes = mix(hashes)
-        np.minimum.at(row, owners, hashes.view(np.int64))
-    return pa.array(least.T.tolist(), pa.list_(pa.int64()))
-
-
 def _count_terms(batches: Batches) -> Batches:
     for batch in batches:
         for rows in bounded_slices(batch["text"]):

@@ -13,17 +13,22 @@ Lines end at line feeds and are compared by a 128-bit hash, without the blanks a
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from migration_lens.llm.batches import sliced_udf, whole_text
 from migration_lens.llm.storage import LeanWorkspace
+from migration_lens.llm.words import min_hashes
 from migration_lens.operators.joins import lookup, probably_in, surely_not_in
 
 LINE = ("line_high", "line_low")
 DOCUMENT = ("document_high", "document_low")
 # How many standard errors an estimate must be away from the threshold to decide alone.
 STANDARD_ERRORS = 6
+# Two documents resemble each other if they agree in so many of so many min-hashes.
+AGREEING_HASHES, SIGNATURE_HASHES = 24, 32
 
 
 @dataclass(frozen=True)
@@ -35,11 +40,14 @@ class SpreadRule:
         sketch_bits: a sketch has two to this power of registers.
         copy_share: a document is a copy if shared lines hold more than this share of the bytes of its lines.
             At 1 none is, and shared lines go everywhere.
+        spare_near_copies: if most documents with a line resemble one another, those all keep it. This is for
+            a later step that removes near copies, which would not recognise the scraps left of them.
     """
 
     min_sites: int = 4
     sketch_bits: int = 12
     copy_share: float = 0.5
+    spare_near_copies: bool = False
 
     @property
     def doubt(self) -> float:
@@ -62,7 +70,12 @@ def remove_boilerplate(docs: DataFrame, rule: SpreadRule = SpreadRule(), site: s
     spread = space.hold(lines.groupBy(*LINE).agg(estimate).where(F.col("estimate") >= rule.min_sites - rule.doubt))
     shared = space.hold(_per_document(lookup(lines, _shared_lines(lines, spread, rule), LINE)))
     space.free(lines, spread)
-    positions = space.hold(_removed_positions(shared, rule))
+    positions = _removed_positions(shared, rule)
+    if rule.spare_near_copies:
+        spared = positions.join(_in_near_copies(space, docs, shared), list(DOCUMENT), "left")
+        left = spared.selectExpr(*DOCUMENT, "coalesce(array_except(removed, spared), removed) AS removed")
+        positions = left.where("size(removed) > 0")
+    positions = space.hold(positions)
     space.free(shared)
 
     keyed = docs.select(F.struct("*").alias("row"), *_document_key())
@@ -112,6 +125,35 @@ def _removed_positions(documents: DataFrame, rule: SpreadRule) -> DataFrame:
     return from_copies.union(documents.where(~is_copy).select(*DOCUMENT, "shared.position"))
 
 
+def _in_near_copies(space: LeanWorkspace, docs: DataFrame, documents: DataFrame) -> DataFrame:
+    """Per document, the positions of the shared lines that are ``spared``.
+
+    The documents with a line are not compared in pairs, but each with one of them that is drawn by hash. One
+    that any line shows to be a near copy is one for all its lines, so that it does not keep half an article.
+    """
+    texts = probably_in(docs.select(*_document_key(), whole_text("text").alias("text")), documents, DOCUMENT)
+    hashes = sliced_udf(lambda: partial(min_hashes, count=SIGNATURE_HASHES), "array<bigint>", F.col("text"))
+    signature = F.expr("transform(hashes, hash -> smallint(hash & 32767)) AS signature")
+    signed = space.hold(texts.withColumn("hashes", hashes).select(*DOCUMENT, signature)).distinct()
+    uses = documents.join(signed, list(DOCUMENT)).select(*DOCUMENT, "signature", F.inline("shared"))
+    drawn = uses.groupBy(*LINE).agg(F.min_by("signature", F.struct(*DOCUMENT)).alias("drawn"))
+    agreeing = F.expr("size(array_remove(zip_with(signature, drawn, (own, other) -> own = other), false))")
+    resembles = (agreeing >= AGREEING_HASHES).alias("resembles")
+    compared = space.hold(lookup(uses, drawn, LINE).select(*DOCUMENT, *LINE, "position", resembles))
+    near_copies = _where_most(compared, "resembles").select(*DOCUMENT, F.lit(True).alias("near")).distinct()
+    judged = space.hold(lookup(compared, near_copies, DOCUMENT, "left"))
+    spared = _where_most(judged, "near").groupBy(*DOCUMENT).agg(F.collect_list("position").alias("spared"))
+    positions = space.hold(spared)
+    space.free(signed, compared, judged)
+    return positions
+
+
+def _where_most(uses: DataFrame, flag: str) -> DataFrame:
+    """The uses of lines that have a flag, provided that most uses of their line have it."""
+    most = uses.groupBy(*LINE).agg(F.expr(f"2 * count_if({flag}) > count(*) AS most")).where("most")
+    return lookup(uses.where(flag), most, LINE, "semi")
+
+
 def _lines_without(positions: str) -> Column:
     """The lines of the text but those at the ascending ``positions``.
 

@@ -6,7 +6,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 
-from migration_lens.llm.batches import offsets_of
+from migration_lens.llm.batches import lists_of, offsets_of
 
 SPACE = ord(" ")
 # The multipliers of the SplitMix64 finaliser.
@@ -82,6 +82,17 @@ class Words:
         return firsts, widths, hashes
 
 
+def min_hashes(texts: pa.Array, count: int) -> pa.ListArray:
+    """Per text, ``count`` min-hashes. Two texts agree in about the share that they have in common of word pairs."""
+    words = Words.of(texts, WHITE_SPACE_SEPARATES)
+    firsts, _, hashes = words.shingles(2)
+    least, owners = np.full((count, len(texts)), np.iinfo(np.int64).max), words.owners[firsts]
+    for row in least:
+        hashes = mix(hashes)
+        np.minimum.at(row, owners, hashes.view(np.int64))
+    return lists_of(least.T.ravel(), count * np.arange(len(texts) + 1))
+
+
 def word_edges(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Where the runs between spaces start and end, in a text that itself starts and ends with a space."""
     inside = np.frombuffer(text, np.uint8) != SPACE

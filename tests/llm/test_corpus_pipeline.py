@@ -65,10 +65,15 @@ def test_an_article_that_many_sites_copied_stays_once(spark, tmp_path):
     rng = random.Random(2)
     article, other = "\n".join(prose(rng, 60) for _ in range(3)), prose(rng, 80)
     texts = [*((n, article) for n in range(30)), *((n, "Short.") for n in range(30, 60)), (60, other)]
+    # Near copies that change a word, and copies of a second article that each replace another of its lines.
+    texts += [(n, article.replace("\n", f" {n}\n", 1)) for n in range(70, 80)]
+    lines, edits = [prose(rng, 40) for _ in range(6)], [(80 + n, prose(rng, 40)) for n in range(5)]
+    texts += [(80 + n, "\n".join([*lines[:n], edits[n][1], *lines[n + 1 :]])) for n in range(5)]
+    texts += [(90, "\n".join(lines))]
     library = SentencePieceProcessor(model_file=tokenizer_file(PIECE_FILE))
     kept = corpus_pipeline.run(spark, write_corpus(tmp_path, texts)).collect()
     decoded = sorted((row.doc_id, library.decode(row.piece_ids)) for row in kept)
-    assert decoded == [(0, article), (30, "Short."), (60, other)]
+    assert decoded == [(0, article), (30, "Short."), (60, other), *edits, texts[-1]]
 
 
 def test_an_empty_corpus(spark, tmp_path):

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from migration_lens.llm import queries
 from migration_lens.llm.line_dedup import SpreadRule, remove_boilerplate
-from tests.llm.support import defined_for_corpus
+from tests.llm.support import defined_for_corpus, prose
 from tests.support import bag, frame
 
 SCHEMA = "doc_id bigint, text string, source string"
@@ -73,6 +73,19 @@ def test_pages_that_mix_shared_passages_leave_each_passage_once(spark):
     assert sorted(line for row in cleaned.collect() for line in row.text.splitlines()) == passages
 
 
+def test_on_request_near_copies_keep_their_article_but_not_their_notice(spark):
+    rng, notice = random.Random(4), "Accept cookies"
+    lines = [prose(rng, 80) for _ in range(6)]
+    copies = {n: "\n".join(f"{line} {n}" if rng.random() < 0.6 else line for line in lines) for n in range(40)}
+    others = {n: prose(rng, 200) for n in range(40, 140)}
+    rows = [(n, f"{text}\n{notice}", str(n)) for n, text in (copies | others).items()]
+    quoting = (200, f"{others[40]} again\n{lines[0]}", "blog")
+    docs = frame(spark, SCHEMA, [*rows, quoting, (None, None, None)])
+    cleaned = remove_boilerplate(docs, SpreadRule(copy_share=1, spare_near_copies=True))
+    expected = copies | others | {200: f"{others[40]} again", None: None}
+    assert bag(cleaned.select("doc_id", "text")) == bag(expected.items())
+
+
 def test_short_lines_count_like_long_ones(spark):
     rows = [(n, f"Log in\nThe own text of site {n}.\n\n>", str(n)) for n in range(4)]
     cleaned = remove_boilerplate(frame(spark, SCHEMA, rows))
