@@ -16,7 +16,7 @@ from migration_lens.llm.chunks import tokenizer_file
 from migration_lens.llm.decontamination import drop_contaminated
 from migration_lens.llm.jaccard_join import JaccardRule, drop_near_duplicates
 from migration_lens.llm.lexicon_learning import learn_toxicity
-from migration_lens.llm.line_dedup import remove_boilerplate
+from migration_lens.llm.line_dedup import SpreadRule, remove_boilerplate
 from migration_lens.llm.queries import PIECE_FILE, corpus_table, training_labels
 from migration_lens.llm.storage import LeanWorkspace
 from migration_lens.llm.toxicity import drop_toxic
@@ -34,11 +34,12 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out the lines that many sources share, and drop the documents that had nothing else.
 
-    Of a text that many sources copied, the fullest copy stays whole. ``n_chars`` follows the new text. Texts
-    that were null or blank before stay, and repeated rows fare alike.
+    A text that many sources copied is no boilerplate. Its near copies stay whole, for the next stage to keep
+    one; of copies that differ more, the fullest does. ``n_chars`` follows the new text. Texts that were null
+    or blank before stay, and repeated rows fare alike.
     """
     packed = docs.select("doc_id", "text", "source", F.struct("*").withField("text", F.lit("")).alias("document"))
-    cleaned = remove_boilerplate(packed)
+    cleaned = remove_boilerplate(packed, SpreadRule(spare_near_copies=True))
     cleaned = cleaned.where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
     n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("document.n_chars"))
     document = F.col("document").withField("text", F.col("text")).withField("n_chars", n_chars)
