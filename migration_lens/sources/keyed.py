@@ -5,31 +5,35 @@ Spark's dynamic partition overwrite, but into the table's next version. It thus
 at all, and no file of an earlier run is deleted. Readers scan plain Parquet and merge nothing.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from migration_lens.errors import InputError
-from migration_lens.operators.joins import lookup, shuffle_partitions
+from migration_lens.operators.joins import lookup
 from migration_lens.scratch import Workspace, file_system, names_in
 from migration_lens.sources.tables import BUCKET_FOLDER, MARKER, MARKER_OPTION, Table
 
 BUCKET = "key_bucket"
+BUCKET_BYTES = 128 << 20
+# The names of all buckets pass through the driver, so those of a very large table are larger instead.
+MAX_BUCKETS = 1 << 15
 EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 class KeyedTable(Table):
     """A table with any number of rows per value of ``keys``, in which null is a value like any other.
 
-    A new table gets as many ``buckets`` as the session has shuffle partitions, unless a number is given.
-    The more there are, the less a small change rewrites. One run at a time may change a table.
+    The buckets are as many as it takes for each to hold about ``bucket_bytes``. A table that has outgrown
+    them twice over is dealt out anew. One run at a time may change a table.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int | None = None):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], bucket_bytes: int = BUCKET_BYTES):
         super().__init__(spark, path)
         self.keys = list(keys)
-        self._new_buckets = buckets
+        self.bucket_bytes = bucket_bytes
         self._written: set[str] = set()
 
     def read(self, **address: object) -> DataFrame:
@@ -58,6 +62,7 @@ class KeyedTable(Table):
                 count = len(self.live_folders())
                 kept = self._join(self._scan(changed), keys, "anti")
                 self._write(kept.unionByName(rows.where(self._bucket(count).isin(*changed))), list(changed), count)
+                self._grow()
         return self
 
     def delete(self, keys: DataFrame) -> "KeyedTable":
@@ -90,8 +95,10 @@ class KeyedTable(Table):
     def _create(self, rows: DataFrame) -> bool:
         """Write the first version if there is none, and tell if so. Otherwise the rows must fit the table."""
         if not (folders := self.live_folders()):
-            count = self._new_buckets or shuffle_partitions(rows)
-            self._write(rows, [f"{number}-of-{count}" for number in range(count)], count)
+            # Only once the rows are stored is their size known.
+            self._write(rows, ["0-of-1"], 1)
+            self._grow()
+            self.release_superseded()
             return True
         held = self._read(folders)
         if dict(held.dtypes) != dict(rows.dtypes) or not BUCKET_FOLDER.fullmatch(folders[0].rpartition("/")[2]):
@@ -99,11 +106,18 @@ class KeyedTable(Table):
         self.schema = held.schema
         return False
 
+    def _grow(self) -> None:
+        folders = [file_system(self.spark, folder) for folder in self.live_folders()]
+        size = sum(system.getContentSummary(location).getLength() for system, location in folders)
+        if (count := min(MAX_BUCKETS, math.ceil(size / self.bucket_bytes))) > 2 * len(folders):
+            self._write(self.read(), [f"{number}-of-{count}" for number in range(count)], count)
+
     def _write(self, rows: DataFrame, buckets: list[str], count: int) -> None:
         """Write the next version. It has a folder for each of ``buckets``, also for those left without rows."""
         version, folders = self.next_folder(), {f"{BUCKET}={bucket}" for bucket in buckets}
-        placed = rows.withColumn(BUCKET, self._bucket(count)).hint("rebalance", BUCKET)
-        writer = placed.sortWithinPartitions(BUCKET, *self.keys).write.partitionBy(BUCKET)
+        placed = rows.withColumn(BUCKET, self._bucket(count))
+        gathered = placed.hint("rebalance", BUCKET) if count > 1 else placed
+        writer = gathered.sortWithinPartitions(BUCKET, *self.keys).write.partitionBy(BUCKET)
         writer.option(MARKER_OPTION, "false").parquet(version)
         self._written.add(version)
         self.schema = rows.schema
@@ -124,12 +138,17 @@ class KeyedTable(Table):
         return self._folders(signed.groupBy(BUCKET).agg(F.sum("digest").alias("balance")).where("balance != 0"))
 
     def _buckets_of(self, keys: DataFrame) -> dict[str, str]:
-        return self._folders(keys.select(self._bucket(len(self.live_folders()) or 1).alias(BUCKET)).distinct())
+        if len(live := self._live_buckets()) <= 1:
+            return live
+        return self._folders(keys.select(self._bucket(len(live)).alias(BUCKET)).distinct())
+
+    def _live_buckets(self) -> dict[str, str]:
+        return {folder.rpartition("=")[2]: folder for folder in self.live_folders()}
 
     def _folders(self, buckets: DataFrame) -> dict[str, str]:
         """The live folder of each of some distinct buckets."""
-        live = {folder.rpartition("=")[2]: folder for folder in self.live_folders()}
-        return {row[BUCKET]: live[row[BUCKET]] for row in buckets.select(BUCKET).collect() if live}
+        live = self._live_buckets()
+        return {row[BUCKET]: live[row[BUCKET]] for row in buckets.select(BUCKET).collect()}
 
     def _scan(self, buckets: dict[str, str]) -> DataFrame:
         return self._read(list(buckets.values())) if buckets else self.read().limit(0)

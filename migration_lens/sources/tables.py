@@ -92,17 +92,16 @@ class Table:
 
     def live_folders(self) -> list[str]:
         """The folder of the newest complete version, or the newest complete folder of each key bucket."""
-        live = {}
+        live, count = {}, None
         for version in self._versions():
             names = names_in(self.spark, version)
             if MARKER not in names:
                 continue
-            buckets = list(filter(None, map(BUCKET_FOLDER.fullmatch, names)))
-            if not buckets and not live:
-                return [version]
-            live = {bucket[0]: f"{version}/{bucket[0]}" for bucket in buckets} | live
-            if buckets and len(live) == int(buckets[0][1]):
-                return sorted(live.values())
+            for bucket in filter(None, map(BUCKET_FOLDER.fullmatch, names)):
+                if (count := count or bucket[1]) == bucket[1]:
+                    live.setdefault(bucket[0], f"{version}/{bucket[0]}")
+            if count is None or len(live) == int(count):
+                return sorted(live.values()) or [version]
         if live:
             raise InputError(f"the table {self.path} has lost some of its key buckets")
         return []
