@@ -55,7 +55,7 @@ def least_reachable(nodes: Iterable[Hashable], links: Iterable[tuple]) -> dict:
 def defined_for_corpus(folder: str, name: str) -> list[tuple]:
     """What the SQL definition of that name gives over a corpus."""
     with duckdb.connect() as database:
-        for table in ("documents", "benchmark"):
+        for table in ("documents", "benchmark", "labels"):
             database.read_parquet(f"{folder}/{table}.parquet").create_view(table)
         return database.sql(definitions.statement(name)).fetchall()
 

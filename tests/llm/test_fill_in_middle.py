@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from migration_lens.errors import InputError
 from migration_lens.llm import fill_in_middle, queries
 from migration_lens.llm.fill_in_middle import MiddleRule, rearrange, restore, round_trip_digests
-from tests.llm.support import ODD_TEXTS, documents
+from tests.llm.support import ODD_TEXTS, defined_for_corpus, documents
 from tests.support import bag
 
 
@@ -43,7 +43,8 @@ def odd_rows():
 
 
 def test_the_digests_of_a_corpus(spark, corpus, corpus_texts):
-    assert bag(queries.middle_round_trip(spark, corpus)) == bag(digests(*row) for row in corpus_texts)
+    result = bag(queries.middle_round_trip(spark, corpus))
+    assert result == bag(digests(*row) for row in corpus_texts) == bag(defined_for_corpus(corpus, "middle_round_trip"))
 
 
 @pytest.mark.parametrize("piece_chars", [3, MiddleRule.piece_chars])

@@ -11,7 +11,7 @@ from migration_lens.llm import queries
 from migration_lens.llm.filter_audit import audit_orders, failed_filters
 from migration_lens.llm.term_matrix import term_matrix
 from migration_lens.scratch import Workspace
-from tests.llm.support import ODD_TEXTS, documents, scrambled_texts
+from tests.llm.support import ODD_TEXTS, defined_for_corpus, documents, scrambled_texts
 from tests.support import bag, frame, records, session_settings
 
 LABELS = "doc_id bigint, quality int, toxic int"
@@ -66,7 +66,7 @@ def test_the_audit_of_a_corpus(spark, corpus):
     expected = brute_force(rows("documents", "doc_id", "text", "lang"), rows("labels", "doc_id", "quality", "toxic"))
     audit = queries.filter_interactions(spark, corpus)
     assert [kind for _, kind in audit.dtypes] == ["string", "string", "int", *["bigint"] * 7]
-    assert bag(audit) == bag(expected)
+    assert bag(audit) == bag(expected) == bag(defined_for_corpus(corpus, "filter_interactions"))
 
 
 def test_the_matrix_holds_every_count_under_one_dictionary(spark):

@@ -103,3 +103,10 @@ def test_against_plain_ngrams_ratios_and_a_dense_solver(spark):
     model = learn_quality(docs, known, settings=SvmSettings(tolerance=1e-9, max_epochs=2000))
     scores = dict(score_quality(docs, model).select("doc_id", "score").collect())
     assert scores == pytest.approx(dict(enumerate(model.scale(examples @ (duals @ signed)))), abs=1e-4)
+
+
+def test_a_score_equal_to_the_threshold_is_good(spark, corpus, monkeypatch):
+    scores = frame(spark, "doc_id bigint, score double", [(1, 0.7), (2, float(np.nextafter(0.7, 0)))])
+    monkeypatch.setattr(queries, "learn_quality", lambda docs, labels: None)
+    monkeypatch.setattr(queries, "score_quality", lambda docs, model: scores)
+    assert bag(queries.quality_scores(spark, corpus).select("doc_id", "predicted")) == bag([(1, 1), (2, 0)])
