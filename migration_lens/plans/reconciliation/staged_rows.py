@@ -1,8 +1,9 @@
 """Comparing the staged rows themselves, where equal counts are not proof enough."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from migration_lens.functions.cells import cell_text
 from migration_lens.keys import REPOSITORY
 from migration_lens.plans.reconciliation.counts import SIDES
 from migration_lens.sources.staging import TABLE
@@ -15,15 +16,14 @@ def row_tallies(sheet: DataFrame) -> DataFrame:
 
     The content leaves out collection, project and repository, which a move changes.
     """
-    compared = [sheet[f"`{name}`"] for name in sheet.columns if name not in (*TABLE, *REPOSITORY)]
-    sided = sheet.where(F.col("node_point").isin(*SIDES.values()))
+    compared = [value.alias(name) for name, value in _compared(sheet).items()]
     counts = [F.count_if(F.col("node_point") == point).alias(f"{side}_rows") for side, point in SIDES.items()]
-    return sided.groupBy(*TABLE_PAIR, F.to_json(F.struct(*compared)).alias("content")).agg(*counts)
+    return _sided(sheet).groupBy(*TABLE_PAIR, F.to_json(F.struct(*compared)).alias("content")).agg(*counts)
 
 
 def table_balances(tables: DataFrame, differing: DataFrame) -> DataFrame:
     """Per table pair, the rows that both sides have and those that only one has, from the tallies that differ."""
-    sided = tables.where(F.col("node_point").isin(*SIDES.values()))
+    sided = _sided(tables)
     sizes = sided.selectExpr(*TABLE_PAIR, f"IF(node_point = '{SIDES['source']}', row_count, 0) AS size", "0 AS surplus")
     both = sizes.union(differing.selectExpr(*TABLE_PAIR, "0", "source_rows - target_rows"))
     return both.groupBy(*TABLE_PAIR).agg(
@@ -31,3 +31,11 @@ def table_balances(tables: DataFrame, differing: DataFrame) -> DataFrame:
         F.expr("sum(greatest(surplus, 0)) AS source_only"),
         F.expr("sum(greatest(-surplus, 0)) AS target_only"),
     )
+
+
+def _compared(sheet: DataFrame) -> dict[str, Column]:
+    return {column.name: cell_text(column) for column in sheet.schema if column.name not in (*TABLE, *REPOSITORY)}
+
+
+def _sided(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("node_point").isin(*SIDES.values()))

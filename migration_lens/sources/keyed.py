@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from migration_lens.errors import InputError
+from migration_lens.functions.cells import EXACT_JSON
 from migration_lens.operators.joins import lookup
 from migration_lens.scratch import Workspace, file_system, names_in
 from migration_lens.sources.tables import BUCKET_FOLDER, MARKER, MARKER_OPTION, Table
@@ -20,7 +21,6 @@ BUCKET = "key_bucket"
 BUCKET_BYTES = 128 << 20
 # The names of all buckets pass through the driver, so those of a very large table are larger instead.
 MAX_BUCKETS = 1 << 15
-EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 class KeyedTable(Table):
