@@ -1,12 +1,13 @@
 """Near duplicates among embeddings, by product quantisation with an exact cosine rerank.
 
-Equal vectors are collapsed. Every other vector is filed with its codes in the inverted list of its
-nearest centroid, and is sent as a query to that list and to the lists just across a border. There, table
-look-ups on the codes pick candidates, whose cosine is then computed in double precision. Both filters
-rest on bounds, so they lose no link; the index's sample affects only speed.
-
-A list is cut into tiles of bounded size, however many vectors it attracts. A tile reports per vector a
-count and one link to its class, never the pairs.
+Equal vectors are collapsed. Every other vector is a *member* of the inverted list of its nearest centroid,
+and a *visitor* of that list and of those just across a border. Only members travel whole; a visit costs the
+few bytes of the codes. In a list, table look-ups between members and codes pick the candidates. Just their
+vectors are then fetched, and their cosines computed in double precision. Both filters rest on bounds, so they
+lose no link; the index's sample affects only speed.
+
+A list is cut into tiles of bounded size, however many vectors it attracts. No step emits pairs: a tile names
+the vectors that have any candidate, and the rerank reports per vector a count and one link to its class.
 """
 
 import math
@@ -17,22 +18,25 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from migration_lens.errors import InputError
 from migration_lens.llm.batches import lists_of, offsets_of, sliced_udf
 from migration_lens.llm.classes import merge_classes
-from migration_lens.llm.product_quantiser import KMEANS_ROWS, ProductQuantiser
+from migration_lens.llm.product_quantiser import ProductQuantiser, in_blocks
 from migration_lens.llm.storage import LeanWorkspace
 from migration_lens.llm.training import bounded_sample
 from migration_lens.operators.graph_blocks import least_connected
-from migration_lens.operators.joins import lookup
+from migration_lens.operators.joins import lookup, probably_in, shuffle_partitions
 
 LIST = ("label", "dimensions", "list_id")
-TILE = (*LIST, "member_tile", "query_tile")
+TILE = (*LIST, "member_tile", "visitor_tile")
+# A member has one list and a visitor one place in each, so two nodes name a block of candidates.
+BLOCK = ("first_member", "first_visitor")
 ENTRY = "struct<home: bigint, probes: array<bigint>, codes: binary, error: float>"
-SAMPLE_ROWS_PER_LIST = 16
+CANDIDATE = "first_member bigint, first_visitor bigint, node bigint, is_member boolean"
+VISITORS_PER_MEMBER = 16
 
 
 @dataclass(frozen=True)
@@ -41,8 +45,10 @@ class IndexSettings:
 
     Attributes:
         lists: how many inverted lists; by default the square root of the largest label's vectors.
-        sample_rows, sample_values: the index is fitted on at most so many vectors and components.
-        tile_rows: about how many members and queries of a list one task compares at a time.
+        sample_rows: the index is fitted on one vector per list and at most so many more.
+        sample_values: the most components in each of these two parts of the sample. It thus bounds the
+            centroids, which are broadcast: by default to 64 MB, or 250,000 lists of 64 dimensions.
+        tile_rows: about how many members of a list one task holds at a time, and how many visitors it reranks.
     """
 
     lists: int | None = None
@@ -79,7 +85,8 @@ def near_duplicates(
     radius = math.sqrt(2 - 2 * min_cosine)
     quantiser = embeddings.sparkSession.sparkContext.broadcast(vars(_fit(nodes, settings)))
     index = space.hold(_index(nodes, quantiser, radius))
-    found = space.hold(_search(space, index, quantiser, radius, min_cosine, settings.tile_rows))
+    candidates = space.hold(_screen(_tiles(space, index, settings.tile_rows), quantiser, radius, settings.tile_rows))
+    found = space.hold(_rerank(candidates, index, min_cosine))
 
     links = found.selectExpr("node AS one", "leader AS other").where("one != other")
     counted = nodes.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
@@ -87,7 +94,7 @@ def near_duplicates(
         "label", "vector", "first_id", "node AS class_id", "coalesce(links, 0) + copies - 1 AS n_links"
     ).where("n_links > 0")
     classes = space.hold(merge_classes(linked, links))
-    space.free(nodes, index, found)
+    space.free(nodes, index, candidates, found)
 
     names = classes.groupBy("class_id").agg(F.min("first_id").alias("component_id"))
     result = lookup(rows, lookup(classes, names, ["class_id"]), ["label", "vector"], "left").selectExpr(
@@ -102,9 +109,10 @@ def _fit(nodes: DataFrame, settings: IndexSettings) -> ProductQuantiser:
     if largest is None:
         return ProductQuantiser.fit(np.ones((1, 1)), lists=1)
     count, dimensions = largest
-    rows = max(1, min(settings.sample_rows, settings.sample_values // dimensions))
+    most = max(1, settings.sample_values // dimensions)
+    lists = min(most, settings.lists or math.isqrt(count))
+    rows = lists + min(most, settings.sample_rows)
     sample = bounded_sample(nodes.where(F.col("dimensions") == dimensions).select("vector"), "vector", rows).toArrow()
-    lists = settings.lists or max(1, min(math.isqrt(count), sample.num_rows // SAMPLE_ROWS_PER_LIST))
     return ProductQuantiser.fit(_unit_vectors(sample["vector"].combine_chunks()), lists)
 
 
@@ -113,7 +121,7 @@ def _index(nodes: DataFrame, quantiser: Broadcast, radius: float) -> DataFrame:
 
     def entries(vectors: pa.ListArray) -> pa.StructArray:
         index, parts, places = ProductQuantiser(**quantiser.value), [], []
-        for rows in _equally_long(vectors):
+        for rows in _equally_long(vectors, len(index.centroids)):
             points = index.project(_unit_vectors(vectors.take(rows)))
             homes, probed = index.probe(points, radius)
             codes, errors = index.encode(points, homes)
@@ -127,62 +135,96 @@ def _index(nodes: DataFrame, quantiser: Broadcast, radius: float) -> DataFrame:
     return nodes.withColumn("entry", entry).select("label", "dimensions", "node", "copies", "vector", "entry.*")
 
 
-def _search(
-    space: LeanWorkspace, index: DataFrame, quantiser: Broadcast, radius: float, min_cosine: float, tile_rows: int
-) -> DataFrame:
-    """Rows of ``(node, links, leader)``: per tile, the rows that a node links with, and a node of its class."""
-    queries = index.withColumn("list_id", F.explode(F.array_prepend("probes", F.col("home"))))
-    sizes = queries.groupBy(*LIST).agg(
+def _tiles(space: LeanWorkspace, index: DataFrame, tile_rows: int) -> DataFrame:
+    """The rows of every tile. A member has its ``vector`` there, and a visitor its ``codes``."""
+    visits = index.withColumn("list_id", F.explode(F.array_prepend("probes", F.col("home"))))
+    visits = visits.withColumn("vector", F.expr("IF(list_id = home, vector, NULL)"))
+    sizes = visits.groupBy(*LIST).agg(
         F.expr(f"ceil(count_if(list_id = home) / {tile_rows}) AS member_tiles"),
-        F.expr(f"ceil(count(*) / {tile_rows}) AS query_tiles"),
-    )
-    placed = lookup(queries, space.hold(sizes.where("member_tiles > 0")), LIST).withColumns(
-        {"own_row": F.expr("pmod(xxhash64(node), member_tiles)"), "own_column": F.expr("pmod(hash(node), query_tiles)")}
+        F.expr(f"ceil(count(*) / {tile_rows * VISITORS_PER_MEMBER}) AS visitor_tiles"),
     )
-    # The tiles of a list form a grid. A query goes to one column of it, and a member to one row as well.
-    as_query = "transform(sequence(0L, member_tiles - 1), n -> (n AS member_tile, own_column AS query_tile))"
-    as_member = "transform(sequence(0L, query_tiles - 1), n -> (own_row AS member_tile, n AS query_tile))"
-    tiles = F.expr(f"inline(IF(list_id = home, array_union({as_query}, {as_member}), {as_query}))")
-    roles = ["list_id = home AND member_tile = own_row AS is_member", "query_tile = own_column AS is_query"]
-    carried = ["node", "copies", "vector", "home", "IF(list_id = home, probes, NULL) AS probes", "codes", "error"]
-    dealt = placed.select("*", tiles).selectExpr(*TILE, *roles, *carried)
-
-    def search(tile: pa.Table) -> pa.Table:
-        return _search_tile(tile, ProductQuantiser(**quantiser.value), radius, min_cosine)
-
-    return dealt.groupBy(*TILE).applyInArrow(search, "node bigint, links bigint, leader bigint")
-
-
-def _search_tile(tile: pa.Table, index: ProductQuantiser, radius: float, min_cosine: float) -> pa.Table:
-    nodes, homes, copies, errors = (tile[name].to_numpy() for name in ("node", "home", "copies", "error"))
-    queries, members = (np.flatnonzero(tile[role].to_numpy()) for role in ("is_query", "is_member"))
-    vectors, list_id = _unit_vectors(tile["vector"].combine_chunks()), tile["list_id"][0].as_py()
-    codes = np.frombuffer(b"".join(tile["codes"].take(members).to_pylist()), np.uint8).reshape(-1, len(index.codebooks))
-    near = index.candidates(index.project(vectors[queries]), list_id, codes, errors[members], radius)
-
-    # A pair that both of its vectors would find is left to the one with the lower list, or the lower node.
-    probes = tile["probes"].take(members).combine_chunks()
-    searches = np.zeros((len(index.centroids), len(members)), bool)
-    searches[probes.flatten().to_numpy(), pc.list_parent_indices(probes).to_numpy()] = True
-    query_homes = homes[queries, None]
-    from_outside = (query_homes < list_id) | ~searches[homes[queries]]
-    near &= np.where(query_homes == list_id, nodes[queries, None] < nodes[members], from_outside)
-
-    rows, columns = near.any(axis=1), near.any(axis=0)
-    queries, members = queries[rows], members[columns]
-    query, member = np.nonzero(near[np.ix_(rows, columns)] & (vectors[queries] @ vectors[members].T >= min_cosine))
-    one, other = queries[query], members[member]
-    links = np.bincount(one, copies[other], len(nodes)) + np.bincount(other, copies[one], len(nodes))
-    leaders = nodes[least_connected(one, other, len(nodes))]
-    return pa.table({"node": nodes, "links": links.astype(np.int64), "leader": leaders}).filter(links > 0)
-
-
-def _equally_long(vectors: pa.ListArray) -> Iterator[np.ndarray]:
-    """The places of the vectors, in bounded blocks of one length."""
+    own = "pmod(xxhash64(node), member_tiles) AS own_row", "pmod(hash(node), visitor_tiles) AS own_column"
+    placed = lookup(visits, space.hold(sizes.where("member_tiles > 0")), LIST).selectExpr("*", *own)
+    # The tiles of a list form a grid. A visitor goes to one column of it, and a member to one row as well.
+    as_visitor = "transform(sequence(0L, member_tiles - 1), n -> (n AS member_tile, own_column AS visitor_tile))"
+    as_member = "transform(sequence(0L, visitor_tiles - 1), n -> (own_row AS member_tile, n AS visitor_tile))"
+    tiles = F.expr(f"inline(IF(list_id = home, array_union({as_visitor}, {as_member}), {as_visitor}))")
+    roles = ["IF(member_tile = own_row, vector, NULL) AS vector", "IF(visitor_tile = own_column, codes, NULL) AS codes"]
+    return placed.select("*", tiles).selectExpr(*TILE, "node", "home", "error", *roles)
+
+
+def _screen(tiles: DataFrame, quantiser: Broadcast, radius: float, block_rows: int) -> DataFrame:
+    """The nodes to which the codes leave a candidate, in blocks of ``block_rows`` visitors and their members."""
+
+    def screen(tile: pa.Table) -> pa.Table:
+        index = ProductQuantiser(**quantiser.value)
+        members, visitors = (tile.filter(tile[name].is_valid()) for name in ("vector", "codes"))
+        own, visiting = members["node"].to_numpy(), visitors["node"].to_numpy()
+        near = _near(members, visitors, index, radius)
+        hits, blocks = np.flatnonzero(near.any(axis=0)), [np.empty((4, 0), np.int64)]
+        for start in range(0, len(hits), block_rows):
+            columns = hits[start : start + block_rows]
+            hosts, guests = own[near[:, columns].any(axis=1)], visiting[columns]
+            roles = np.repeat([1, 0], [len(hosts), len(guests)])
+            blocks.append(np.stack(np.broadcast_arrays(hosts[0], guests[0], np.concatenate([hosts, guests]), roles)))
+        *nodes, is_member = np.hstack(blocks)
+        return pa.table([*nodes, is_member.astype(bool)], [*BLOCK, "node", "is_member"])
+
+    return _spread_groups(tiles, TILE).applyInArrow(screen, CANDIDATE)
+
+
+def _near(members: pa.Table, visitors: pa.Table, index: ProductQuantiser, radius: float) -> np.ndarray:
+    """Which member of a tile may link with which visitor. Of two members of a list, the higher node visits."""
+    if not members.num_rows or not visitors.num_rows:
+        return np.zeros((members.num_rows, visitors.num_rows), bool)
+    nodes, homes, errors, list_ids = (visitors[name].to_numpy() for name in ("node", "home", "error", "list_id"))
+    codes = np.frombuffer(b"".join(visitors["codes"].to_pylist()), np.uint8).reshape(-1, len(index.codebooks))
+    points = index.project(_unit_vectors(members["vector"].combine_chunks()))
+    is_due = (homes != list_ids) | (members["node"].to_numpy()[:, None] < nodes)
+    return index.candidates(points, homes, codes, errors, radius) & is_due
+
+
+def _rerank(candidates: DataFrame, index: DataFrame, min_cosine: float) -> DataFrame:
+    """Rows of ``(node, links, leader)``: per block, the rows that a node links with, and a node of its class."""
+
+    def rerank(block: pa.Table) -> pa.Table:
+        nodes, copies, is_member = (block[name].to_numpy() for name in ("node", "copies", "is_member"))
+        members, visitors = np.flatnonzero(is_member), np.flatnonzero(~is_member)
+        vectors = _unit_vectors(block["vector"].combine_chunks())
+        linked = vectors[members] @ vectors[visitors].T >= min_cosine
+        member, visitor = np.nonzero(linked & ~_counted_elsewhere(block, members, visitors))
+        one, other = members[member], visitors[visitor]
+        links = np.bincount(one, copies[other], len(nodes)) + np.bincount(other, copies[one], len(nodes))
+        leaders = nodes[least_connected(one, other, len(nodes))]
+        return pa.table({"node": nodes, "links": links.astype(np.int64), "leader": leaders}).filter(links > 0)
+
+    wanted = probably_in(index.select("node", "copies", "vector", "home", "probes"), candidates, ["node"])
+    fetched = lookup(candidates, wanted, ["node"])
+    return _spread_groups(fetched, BLOCK).applyInArrow(rerank, "node bigint, links bigint, leader bigint")
+
+
+def _counted_elsewhere(block: pa.Table, members: np.ndarray, visitors: np.ndarray) -> np.ndarray:
+    """Two vectors that visit each other's list meet twice. The member with the lower list or node counts the link."""
+    nodes, homes = block["node"].to_numpy(), block["home"].to_numpy()
+    own_list, probes = homes[members[0]], block["probes"].take(members).combine_chunks()
+    lists, places = np.unique(homes[visitors], return_inverse=True)
+    probed, owners = probes.flatten().to_numpy(), pc.list_parent_indices(probes).to_numpy()
+    returned = np.isin(probed, lists) & (probed < own_list)
+    visits = np.zeros((len(members), len(lists)), bool)
+    visits[owners[returned], np.searchsorted(lists, probed[returned])] = True
+    return np.where(homes[visitors] == own_list, nodes[members, None] >= nodes[visitors], visits[:, places])
+
+
+def _spread_groups(rows: DataFrame, keys: tuple[str, ...]) -> GroupedData:
+    """Group in all shuffle partitions. Adaptive execution would merge them, as it sees bytes and not work."""
+    return rows.repartition(shuffle_partitions(rows), *keys).groupBy(*keys)
+
+
+def _equally_long(vectors: pa.ListArray, lists: int) -> Iterator[np.ndarray]:
+    """The places of the vectors, in blocks of one length that are small enough to meet all ``lists`` at once."""
     lengths = pc.list_value_length(vectors).to_numpy()
     for length in np.unique(lengths):
-        places = np.flatnonzero(lengths == length)
-        yield from np.array_split(places, -(-len(places) // KMEANS_ROWS))
+        yield from in_blocks(np.flatnonzero(lengths == length), lists)
 
 
 def _unit_vectors(vectors: pa.ListArray) -> np.ndarray:

@@ -8,7 +8,11 @@ import numpy as np
 SUBSPACE_DIMENSIONS = 8
 CODES = 256
 KMEANS_STEPS = 8
-KMEANS_ROWS = 2048
+KMEANS_ROWS_PER_LIST = 16
+# Points meet centroids in blocks of at most so many distances, however many lists there are.
+BLOCK_CELLS = 1 << 20
+# So many codes are looked up at a time, which keeps their sums in the processor's cache.
+LOOKUP_ROWS = 256
 # Added to every bound, to cover the rounding of single precision.
 ROUNDING = 1e-3
 
@@ -22,9 +26,15 @@ class ProductQuantiser:
 
     @classmethod
     def fit(cls, sample: np.ndarray, lists: int) -> Self:
+        """The first vectors of a shuffled sample start the centroids, and the others train the codebooks.
+
+        Given enough vectors per list, k-means moves the centroids. Otherwise they stay where the sample put them,
+        which is where the data are dense, so a sample can found nearly as many lists as it has vectors.
+        """
         points = _resized(sample, -(-sample.shape[1] // SUBSPACE_DIMENSIONS) * SUBSPACE_DIMENSIONS)
-        centroids = _kmeans(points, lists)
-        residuals = points - centroids[_nearest(points, centroids)]
+        centroids = _kmeans(points, lists) if len(points) >= KMEANS_ROWS_PER_LIST * lists else points[:lists]
+        others = points[min(lists, len(points) - 1) :]
+        residuals = others - centroids[_nearest(others, centroids)]
         books = [np.resize(_kmeans(part, CODES), (CODES, SUBSPACE_DIMENSIONS)) for part in _subspaces(residuals)]
         return cls(centroids, np.stack(books))
 
@@ -54,16 +64,29 @@ class ProductQuantiser:
         return np.column_stack(codes).astype(np.uint8), np.sqrt(missed)
 
     def candidates(
-        self, queries: np.ndarray, list_id: int, codes: np.ndarray, errors: np.ndarray, radius: float
+        self, queries: np.ndarray, homes: np.ndarray, codes: np.ndarray, errors: np.ndarray, radius: float
     ) -> np.ndarray:
-        """Which members of a list may lie within ``radius`` of which query, by asymmetric table look-ups.
+        """Which query may lie within ``radius`` of which coded vector, by asymmetric table look-ups.
 
-        A member is at most its error nearer than its code, so no neighbour is missed.
+        A coded vector is spelled by the centroid of its home list and a word of each codebook, so its product
+        with a query is a sum of table entries. It is at most its error nearer than that, so no neighbour is missed.
         """
-        distances = np.zeros((len(codes), len(queries)), np.float32)
-        for part, book, code in zip(_subspaces(queries - self.centroids[list_id]), self.codebooks, codes.T):
-            distances += _squared_distances(book, part)[code]
-        return distances.T <= (radius + errors) ** 2 + ROUNDING
+        used, home_codes = np.unique(homes, return_inverse=True)
+        books, parts = [self.centroids[used], *self.codebooks], [queries, *_subspaces(queries)]
+        tables, entries = [book @ (-2 * part.T) for book, part in zip(books, parts)], [home_codes, *codes.T]
+        tables[0] += (queries**2).sum(axis=1)
+        near = np.empty((len(codes), len(queries)), bool)
+        for start in range(0, len(codes), LOOKUP_ROWS):
+            rows = slice(start, start + LOOKUP_ROWS)
+            centroid, *words = (book[entry[rows]] for book, entry in zip(books, entries))
+            limits = (radius + errors[rows]) ** 2 + ROUNDING - ((centroid + np.hstack(words)) ** 2).sum(axis=1)
+            near[rows] = sum(table[entry[rows]] for table, entry in zip(tables, entries)) <= limits[:, None]
+        return near.T
+
+
+def in_blocks(rows: np.ndarray, width: int) -> list[np.ndarray]:
+    """Cut rows into runs that have about ``BLOCK_CELLS`` distances to ``width`` centroids, or a single row."""
+    return np.array_split(rows, min(len(rows), -(-len(rows) * width // BLOCK_CELLS)))
 
 
 def _resized(vectors: np.ndarray, dimensions: int) -> np.ndarray:
@@ -84,7 +107,7 @@ def _squared_distances(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
 
 
 def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    blocks = np.array_split(points, -(-len(points) // KMEANS_ROWS))
+    blocks = in_blocks(points, len(centres))
     return np.concatenate([_squared_distances(block, centres).argmin(axis=1) for block in blocks])
 
 

@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from migration_lens.llm import queries
+from migration_lens.llm import embedding_dedup, queries
 from migration_lens.llm.embedding_dedup import IndexSettings, near_duplicates
 from migration_lens.llm.product_quantiser import ProductQuantiser
 from tests.llm.support import least_reachable
@@ -32,7 +32,12 @@ def test_the_components_of_a_corpus(spark, corpus):
 
 
 @pytest.mark.parametrize(
-    "dimensions, settings", [(64, IndexSettings()), (5, IndexSettings(lists=40, sample_rows=60, tile_rows=50))]
+    "dimensions, settings",
+    [
+        (64, IndexSettings()),
+        (5, IndexSettings(lists=40, sample_rows=60, tile_rows=50)),
+        (16, IndexSettings(lists=3, tile_rows=12)),
+    ],
 )
 def test_recall_is_complete_where_links_cross_lists_and_tiles(spark, dimensions, settings):
     rng = np.random.default_rng(1)
@@ -49,10 +54,29 @@ def test_the_codes_rule_out_most_pairs():
     points = unit(np.random.default_rng(2).normal(size=(3000, 64))).astype(np.float32)
     index = ProductQuantiser.fit(points[:2000], lists=1)
     codes, errors = index.encode(points[2000:], np.zeros(1000, int))
-    near = index.candidates(points[2000:], 0, codes, errors, radius=0.2)
+    near = index.candidates(points[2000:], np.zeros(1000, int), codes, errors, radius=0.2)
     assert codes.shape == (1000, 8) and near.diagonal().all() and near.mean() < 0.01
 
 
+def test_lists_outgrow_the_sample_and_only_candidates_travel_whole_twice(spark, monkeypatch):
+    screen, seen = embedding_dedup._screen, {}
+
+    def watched(tiles, quantiser, *arguments):
+        candidates = screen(tiles, quantiser, *arguments)
+        seen.update(tiles.selectExpr("count(vector) AS vectors", "count(codes) AS visits").first().asDict())
+        seen.update(lists=len(quantiser.value["centroids"]), fetched=candidates.count())
+        return candidates
+
+    monkeypatch.setattr(embedding_dedup, "_screen", watched)
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(4900, 64))
+    vectors[:50] = vectors[50:100] + rng.normal(size=(50, 64)) * 0.2
+    rows = [(n, vector, 0) for n, vector in enumerate(vectors.tolist())]
+    found = near_duplicates(frame(spark, SCHEMA, rows), settings=IndexSettings(sample_rows=1000))
+    assert bag(found) == bag(brute_force(rows))
+    assert (seen["lists"], seen["vectors"]) == (70, 4900) and seen["visits"] > 4 * 4900 and seen["fetched"] < 490
+
+
 def test_odd_rows(spark):
     broken = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0, -math.inf]]
     alone = [*((vector, 1) for vector in broken * 2), ([1.0, 0.0], None), ([1.0, 0.0], None), ([1.0, 0.0, 0.0], 1)]
