@@ -6,16 +6,11 @@ WITH contents AS (
     UNION ALL SELECT collection, project, 'tags',
                      to_json((ref_name, tag_id, tag_message, commit_id, commit_message, author, date_time))
               FROM git_tags_sheet
-), cells AS (
-    SELECT recon_type, node_point, tag, collection, project_name AS project,
-           unnest([sheet_1, sheet_2, sheet_3, sheet_4]) AS sheet
-    FROM accepted_rows WHERE form = 'recon_phase1' AND node_point IN ('Source', 'Target')
 ), tallies AS (
     SELECT recon_type, sheet || '_' || tag AS table_name, content::VARCHAR,
            count(content) FILTER (node_point = 'Source') AS sources,
            count(content) FILTER (node_point = 'Target') AS targets
-    FROM cells LEFT JOIN contents USING (collection, project, sheet)
-    WHERE sheet IN ('source_code', 'commits', 'tags')
+    FROM sided_sheet_cells LEFT JOIN contents USING (collection, project, sheet)
     GROUP BY ALL
 )
 SELECT recon_type, table_name, sum(least(sources, targets))::BIGINT AS common_rows,

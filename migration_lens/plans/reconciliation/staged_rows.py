@@ -1,4 +1,11 @@
-"""Comparing the staged rows themselves, where equal counts are not proof enough."""
+"""Comparing the staged rows themselves, where equal counts are not proof enough.
+
+Three comparisons answer three questions: which columns differ, which whole rows only one side has, and what became
+of each file, commit or tag. All read values as ``cell_text``, and leave out collection, project and repository,
+which a move changes. Both sides meet in sums and never in a join, so no repeated row or key is too frequent.
+"""
+
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,22 +16,59 @@ from migration_lens.plans.reconciliation.counts import SIDES
 from migration_lens.sources.staging import TABLE
 
 TABLE_PAIR = ["recon_type", "table_name"]
+# Per report sheet, the columns that name a row and that a move keeps. Work items and changesets get new ids.
+ROW_KEYS = {"source_code": ("branch", "path"), "commits": ("branch", "commit_id"), "tags": ("ref_name",)}
+COLUMN_SUMS = "array<struct<column_name: string, source_values: bigint, target_values: bigint, differs: boolean>>"
+
+
+def column_balances(sheet: DataFrame, ignored: Collection[str] = ()) -> DataFrame:
+    """Per table pair of a staged sheet and column with any value: each side's values, and a ``finding``.
 
+    That is 'source only', 'target only', 'different', or 'same' if both sides have each value equally often.
+    A task sends on one row of sums per table pair, however many rows it reads.
+    """
+    sums = [
+        F.struct(F.lit(name), *[F.count(F.when(_is_on(side), value)) for side in SIDES], _differs(value))
+        for name, value in _compared(sheet, ignored).items()
+    ]
+    per_pair = _sided(sheet).groupBy(*TABLE_PAIR).agg(F.array(*sums).cast(COLUMN_SUMS).alias("sums"))
+    filled = per_pair.select(*TABLE_PAIR, F.inline("sums")).where("source_values + target_values > 0")
+    finding = F.expr(
+        "CASE WHEN target_values = 0 THEN 'source only' WHEN source_values = 0 THEN 'target only'"
+        " WHEN differs THEN 'different' ELSE 'same' END"
+    )
+    return filled.withColumn("finding", finding).drop("differs")
 
-def row_tallies(sheet: DataFrame) -> DataFrame:
-    """Per table pair of a staged sheet and distinct ``content``, as JSON, how many such rows each side has.
 
-    The content leaves out collection, project and repository, which a move changes.
+def key_differences(sheet: DataFrame, key: Sequence[str], ignored: Collection[str] = ()) -> DataFrame:
+    """The values of ``key``, as a JSON array, under which the two sides of a table pair differ, with a ``finding``.
+
+    A key is 'missing' on the target, 'extra' there, or has an 'other count' of rows. With equally many it is
+    'changed' if a column has other values, and ``changed_columns`` names those. Null is a key like any other.
+    Only keys and sums of hashes are shuffled, not the cells.
     """
-    compared = [value.alias(name) for name, value in _compared(sheet).items()]
-    counts = [F.count_if(F.col("node_point") == point).alias(f"{side}_rows") for side, point in SIDES.items()]
-    return _sided(sheet).groupBy(*TABLE_PAIR, F.to_json(F.struct(*compared)).alias("content")).agg(*counts)
+    row_key = F.to_json(F.array(*[cell_text(sheet.schema[name]) for name in key])).alias("row_key")
+    compared = _compared(sheet, [*ignored, *key])
+    names = F.concat_ws(", ", *[F.when(_differs(compared[name]), name) for name in sorted(compared)])
+    per_key = _sided(sheet).groupBy(*TABLE_PAIR, row_key).agg(*_row_counts(), names.alias("names"))
+    return per_key.where("source_rows != target_rows OR names != ''").selectExpr(
+        "* EXCEPT (names)",
+        "CASE WHEN target_rows = 0 THEN 'missing' WHEN source_rows = 0 THEN 'extra'"
+        " WHEN source_rows != target_rows THEN 'other count' ELSE 'changed' END AS finding",
+        "IF(source_rows = target_rows, names, NULL) AS changed_columns",
+    )
+
+
+def row_tallies(sheet: DataFrame, ignored: Collection[str] = ()) -> DataFrame:
+    """Per table pair of a staged sheet and distinct ``content``, as JSON, how many such rows each side has."""
+    content = F.to_json(F.struct(*[value.alias(name) for name, value in _compared(sheet, ignored).items()]))
+    return _sided(sheet).groupBy(*TABLE_PAIR, content.alias("content")).agg(*_row_counts())
 
 
 def table_balances(tables: DataFrame, differing: DataFrame) -> DataFrame:
     """Per table pair, the rows that both sides have and those that only one has, from the tallies that differ."""
-    sided = _sided(tables)
-    sizes = sided.selectExpr(*TABLE_PAIR, f"IF(node_point = '{SIDES['source']}', row_count, 0) AS size", "0 AS surplus")
+    size = F.when(_is_on("source"), F.col("row_count")).otherwise(0)
+    sizes = _sided(tables).select(*TABLE_PAIR, size.alias("size"), F.lit(0).alias("surplus"))
     both = sizes.union(differing.selectExpr(*TABLE_PAIR, "0", "source_rows - target_rows"))
     return both.groupBy(*TABLE_PAIR).agg(
         F.expr("sum(size - greatest(surplus, 0)) AS common_rows"),
@@ -33,8 +77,23 @@ def table_balances(tables: DataFrame, differing: DataFrame) -> DataFrame:
     )
 
 
-def _compared(sheet: DataFrame) -> dict[str, Column]:
-    return {column.name: cell_text(column) for column in sheet.schema if column.name not in (*TABLE, *REPOSITORY)}
+def _compared(sheet: DataFrame, ignored: Collection[str]) -> dict[str, Column]:
+    left_out = {name.lower() for name in (*TABLE, *REPOSITORY, *ignored)}
+    return {column.name: cell_text(column) for column in sheet.schema if column.name.lower() not in left_out}
+
+
+def _differs(value: Column) -> Column:
+    """Whether the sides of a group have other values, in whatever order, judged by the sums of 64-bit hashes."""
+    digest = F.when(value.isNotNull(), F.xxhash64(value)).otherwise(0).cast("decimal(28)")
+    return F.sum(F.when(_is_on("source"), digest).otherwise(-digest)) != 0
+
+
+def _row_counts() -> list[Column]:
+    return [F.count_if(_is_on(side)).alias(f"{side}_rows") for side in SIDES]
+
+
+def _is_on(side: str) -> Column:
+    return F.col("node_point") == SIDES[side]
 
 
 def _sided(rows: DataFrame) -> DataFrame:
