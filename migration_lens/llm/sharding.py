@@ -38,11 +38,14 @@ def assign_shards(
 
     Slots follow a hash of ``id_column``, which shuffles each shard reproducibly. A shard is numbered in
     blocks of that hash, so no task sorts a whole shard, however many rows share a key. Repeated ids, null
-    among them, take consecutive slots in the order of a hash of their rows. Columns named like the two new
-    ones are replaced; all others, null or not, pass through. No rows give no rows.
+    among them, take consecutive slots in the order of a hash of their rows. If one id outgrows a block, the
+    blocks are cut by sampled ranges instead, which costs a pass and gives the same slots. Columns named like
+    the two new ones are replaced; all others, null or not, pass through. No rows give no rows.
     """
     weights = _weights(shards)
-    largest_shard = rows.count() * (max(weights.values()) / sum(weights.values()) if key == id_column else 1)
+    per_id = rows.select(F.col(id_column).alias("id")).groupBy("id").count()
+    total, most_repeats = per_id.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
+    largest_shard = total * (max(weights.values()) / sum(weights.values()) if key == id_column else 1)
     block_bits = int(largest_shard / block_rows).bit_length()
     placed = rows.select(
         F.struct("*").alias("row"),
@@ -51,8 +54,11 @@ def assign_shards(
         F.col(id_column).alias("id"),
         F.xxhash64(*_hashable_values(rows)).alias("content"),
     )
-    block = F.shiftright("rank", 63 - block_bits)
-    numbered = number_rows(placed, ["shard"], ["rank", "id", "content"], "number", block)
+    order, block = ["rank", "id", "content"], F.shiftright("rank", 63 - block_bits)
+    if most_repeats > block_rows:
+        # Equal rows can stand for each other, so their input partition may decide which range each goes to.
+        placed, order, block = placed.withColumn("split", F.spark_partition_id()), [*order, "split"], None
+    numbered = number_rows(placed, ["shard"], order, "number", block)
     row = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("number") - 1)
     return numbered.select(row.alias("row")).select("row.*")
 
