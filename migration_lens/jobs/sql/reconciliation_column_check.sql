@@ -10,7 +10,8 @@ WITH sheets AS (
     FROM sided_sheet_cells JOIN filled USING (collection, project, sheet)
     GROUP BY ALL
 )
-SELECT recon_type, table_name, column_name, sum(sources)::BIGINT AS source_values, sum(targets)::BIGINT AS target_values,
+SELECT recon_type, table_name, column_name,
+       sum(sources)::BIGINT AS source_values, sum(targets)::BIGINT AS target_values,
        CASE WHEN sum(targets) = 0 THEN 'source only' WHEN sum(sources) = 0 THEN 'target only'
             WHEN bool_and(sources = targets) THEN 'same' ELSE 'different' END AS finding
 FROM tallies GROUP BY ALL

@@ -10,6 +10,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from migration_lens.errors import InputError
 from migration_lens.functions.cells import cell_text
 from migration_lens.keys import REPOSITORY
 from migration_lens.plans.reconciliation.counts import SIDES
@@ -47,7 +48,10 @@ def key_differences(sheet: DataFrame, key: Sequence[str], ignored: Collection[st
     'changed' if a column has other values, and ``changed_columns`` names those. Null is a key like any other.
     Only keys and sums of hashes are shuffled, not the cells.
     """
-    row_key = F.to_json(F.array(*[cell_text(sheet.schema[name]) for name in key])).alias("row_key")
+    columns = {column.name.lower(): column for column in sheet.schema}
+    if absent := [name for name in key if name.lower() not in columns]:
+        raise InputError(f"a staged sheet lacks the key columns {', '.join(absent)}; it has {', '.join(sheet.columns)}")
+    row_key = F.to_json(F.array(*[cell_text(columns[name.lower()]) for name in key])).alias("row_key")
     compared = _compared(sheet, [*ignored, *key])
     names = F.concat_ws(", ", *[F.when(_differs(compared[name]), name) for name in sorted(compared)])
     per_key = _sided(sheet).groupBy(*TABLE_PAIR, row_key).agg(*_row_counts(), names.alias("names"))

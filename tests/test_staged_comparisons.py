@@ -87,13 +87,13 @@ def test_values_that_changed_places_and_columns_that_may_change(spark, estate_of
     columns = reconciliation.reconciliation_column_check(spark, estate, store, ignore="Commit_ID, ")
     assert bag(columns.select("column_name", "finding")) == bag([("author", "same"), ("read.at", "different")])
     assert reconciliation.reconciliation_column_check(spark, estate, store, "commit_id,author,read.at").isEmpty()
-    keys = reconciliation.reconciliation_key_check(spark, estate, store, "notes", "commit_id", ignore="read.at")
+    keys = reconciliation.reconciliation_key_check(spark, estate, store, "notes", "Commit_ID", ignore="read.at")
     assert bag(keys) == bag(("git", "notes_t", f'["{key}"]', 1, 1, "changed", "author") for key in "ab")
     assert reconciliation.reconciliation_key_check(spark, estate, store).isEmpty()
     whole = reconciliation.reconciliation_row_check(spark, estate, store=store, ignore="author,read.at")
     assert bag(whole) == bag([("git", "notes_t", 2, 0, 0)])
 
-    refused = {"together": ("notes", ""), "no sheet": ("tags", "commit_id"), "notes.branch": ("notes", "branch")}
+    refused = {"together": ("notes", ""), "no sheet": ("tags", "commit_id"), "columns branch": ("notes", "branch")}
     for reason, (sheet, key) in refused.items():
         with pytest.raises(InputError, match=reason):
             reconciliation.reconciliation_key_check(spark, estate, store, sheet, key)
