@@ -3,17 +3,18 @@
 The dictionary of a large corpus fits no machine, so it is neither collected nor broadcast:
 
 1. A few MB of texts make a shard. It numbers its own words, and deals them by hash into parcels.
-2. The parcels of one hash bucket meet in a task, which ranks their distinct words. Rank and bucket make a
-   word's term id. A word travels once per shard, however frequent it is.
+2. The parcels of one hash bucket stream through a task in order of shard, and their words are ranked by first
+   sight. Rank and bucket make a word's term id. A frequent word comes from every shard, so a task keeps only
+   the distinct words of a bucket, never all its parcels.
 3. The ranks return to their shards, which translate their numbers and count them into sparse rows.
 
 Words are compared by their bytes, so the matrix is exact. No text is shuffled.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import count
+from itertools import count, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,7 @@ LOCAL = "shard bigint, position int, gaps binary, bucket bigint, words string"
 RANKS = "shard bigint, bucket bigint, ranks binary"
 TEXT_BYTES_PER_TASK = 64 << 20
 BUCKETS_PER_TASK = 8
+PARCEL_BYTES_PER_STEP = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -82,13 +84,14 @@ def term_matrix(docs: DataFrame, space: Workspace) -> TermMatrix:
             for rows in bounded_slices(batch["text"]):
                 yield from _local_shard(next(shards), batch[rows], buckets)
 
-    def rank(parcels: pa.Table) -> pa.Table:
-        offsets, words, ranks = _ranked_words(parcels)
-        return parcels.select(["shard", "bucket"]).append_column("ranks", _packed(ranks[words.indices], offsets))
+    def rank(batches: Batches) -> Batches:
+        for parcels, ranks, _, _ in _ranked_parcels(batches):
+            yield parcels.select(["shard", "bucket"]).append_column("ranks", ranks)
 
-    def spell(parcels: pa.Table) -> pa.Table:
-        _, words, ranks = _ranked_words(parcels)
-        return pa.table({"term_id": ranks * buckets + parcels["bucket"][0].as_py(), "word": words.dictionary})
+    def spell(batches: Batches) -> Batches:
+        for parcels, _, first_rank, words in _ranked_parcels(batches):
+            ranks = first_rank + np.arange(len(words))
+            yield pa.record_batch({"term_id": ranks * buckets + parcels["bucket"][0].as_py(), "word": words})
 
     def compress(documents: pa.Table, answers: pa.Table) -> pa.Table:
         return _sparse_rows(documents.sort_by("position"), answers.sort_by("bucket"), buckets)
@@ -96,14 +99,14 @@ def term_matrix(docs: DataFrame, space: Workspace) -> TermMatrix:
     schema = StructType.fromDDL(LOCAL).add("row", texts.schema["row"].dataType)
     local = space.hold(texts.mapInArrow(number_locally, schema))
     parcels = local.where("bucket IS NOT NULL").select("shard", "bucket", "words")
-    by_bucket = parcels.repartition(tasks, "bucket").groupBy("bucket")
-    answers = space.hold(by_bucket.applyInArrow(rank, RANKS))
+    by_bucket = parcels.repartition(tasks, "bucket").sortWithinPartitions("bucket", "shard")
+    answers = space.hold(by_bucket.mapInArrow(rank, RANKS))
 
     documents = local.where("position IS NOT NULL").select("shard", "position", "gaps", "row")
     sparse = documents.selectExpr("array(row) rows", "array(0) indptr", "array(0L) indices", "array(0) counts")
     own, returned = (side.repartition(tasks, "shard").groupBy("shard") for side in (documents, answers))
     shards = own.cogroup(returned).applyInArrow(compress, sparse.schema.toNullable())
-    return TermMatrix(shards, by_bucket.applyInArrow(spell, "term_id bigint, word string"))
+    return TermMatrix(shards, by_bucket.mapInArrow(spell, "term_id bigint, word string"))
 
 
 def _local_shard(shard: int, batch: pa.RecordBatch, buckets: int) -> Iterator[pa.RecordBatch]:
@@ -135,11 +138,33 @@ def _local_shard(shard: int, batch: pa.RecordBatch, buckets: int) -> Iterator[pa
     yield from both.select(["shard", "position", "gaps", "bucket", "words", "row"]).to_batches()
 
 
-def _ranked_words(parcels: pa.Table) -> tuple[np.ndarray, pa.DictionaryArray, np.ndarray]:
-    """Where each parcel's words start, all those words, and the rank of each distinct one from 0."""
-    lists = pc.split_pattern(parcels["words"].combine_chunks(), " ")
-    words = lists.flatten().dictionary_encode()
-    return lists.offsets.to_numpy(), words, pc.rank(words.dictionary).to_numpy().astype(np.int64) - 1
+def _ranked_parcels(batches: Batches) -> Iterator[tuple[pa.RecordBatch, pa.Array, int, pa.Array]]:
+    """Sorted parcels, some of one bucket at a time: their packed ranks, the first new rank, and the new words."""
+    runs = (
+        batch[start:end]
+        for batch in batches
+        for start, end in pairwise([*np.flatnonzero(run_starts(batch["bucket"].to_numpy())), batch.num_rows])
+    )
+    for _, own in groupby(runs, key=lambda run: run["bucket"][0].as_py()):
+        known = pa.array([], pa.string())
+        for parcels in _in_steps(own):
+            lists = pc.split_pattern(parcels["words"].cast(pa.string()), " ")
+            words = pa.concat_arrays([known, lists.flatten()]).dictionary_encode()
+            ranks = _packed(words.indices[len(known) :].to_numpy(), lists.offsets.to_numpy())
+            yield parcels, ranks, len(known), words.dictionary[len(known) :]
+            known = words.dictionary
+
+
+def _in_steps(runs: Iterable[pa.RecordBatch]) -> Batches:
+    """Join short runs of parcels, since each step hashes the known words again."""
+    waiting, size = [], 0
+    for run in runs:
+        waiting.append(run)
+        if (size := size + run.nbytes) >= PARCEL_BYTES_PER_STEP:
+            yield pa.concat_batches(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
 
 
 def _sparse_rows(documents: pa.Table, answers: pa.Table, buckets: int) -> pa.Table:

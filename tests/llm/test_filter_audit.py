@@ -2,6 +2,8 @@ import re
 from collections import Counter, defaultdict
 from itertools import pairwise, permutations
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 from migration_lens.errors import InputError
 from migration_lens.llm import queries
 from migration_lens.llm.filter_audit import audit_orders, failed_filters
-from migration_lens.llm.term_matrix import term_matrix
+from migration_lens.llm.term_matrix import PARCEL_BYTES_PER_STEP, _ranked_parcels, term_matrix
 from migration_lens.scratch import Workspace
 from tests.llm.support import ODD_TEXTS, defined_for_corpus, documents, scrambled_texts
 from tests.support import bag, frame, records, session_settings
@@ -121,3 +123,19 @@ def test_other_filters_can_be_audited(spark):
 def test_no_documents_or_no_words(spark, rows):
     audit = audit_orders(failed_filters(documents(spark, rows, "lang")), frame(spark, LABELS, []))
     assert bag(audit) == bag(brute_force([(*row, "extra") for row in rows], []))
+
+
+def test_a_word_of_a_million_shards_is_ranked_in_bounded_steps():
+    def parcels(bucket, words, size):
+        return pa.record_batch({"shard": np.arange(size), "bucket": np.full(size, bucket), "words": [words] * size})
+
+    hot = (parcels(0, f"w{number} the", 10_000) for number in range(100))
+    last = pa.concat_batches([parcels(0, "w1", 1), parcels(1, "other", 1)])
+    ranks, dictionary = Counter(), []
+    for step, packed, first_rank, words in _ranked_parcels(iter([*hot, last])):
+        assert step.nbytes < 2 * PARCEL_BYTES_PER_STEP
+        ranks.update(packed.to_pylist())
+        dictionary += enumerate(words.to_pylist(), first_rank)
+    assert dictionary == [*enumerate(["w0", "the", *(f"w{number}" for number in range(1, 100))]), (0, "other")]
+    expected = {**{(rank, 1): 10_000 for rank in (0, *range(2, 101))}, (2,): 1, (0,): 1}
+    assert {tuple(np.frombuffer(run, "<i4")): size for run, size in ranks.items()} == expected
