@@ -14,12 +14,13 @@ import math
 import re
 import struct
 import zlib
+from array import array
 from bisect import bisect_right
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby, product
+from itertools import chain, groupby, product
 
 from pyspark import RDD
 from pyspark.sql import DataFrame
@@ -49,7 +50,7 @@ class MiddleRule:
         percent: how many of a hundred texts are rearranged.
         suffix_first_percent: how many of a hundred rearranged texts start with their suffix.
         markers: those of prefix, middle and suffix.
-        unit: a pattern whose matches end where a text may be cut.
+        unit: a pattern whose matches end where a text may be cut. A match may be empty, but no unit is.
         piece_chars: the longest piece, but for a single unit that is longer. It does not affect results.
     """
 
@@ -67,12 +68,18 @@ class MiddleRule:
         )
         if overlapping or len(set(self.markers)) != 3:
             raise InputError("there must be three markers, and none may contain or overlap itself or another")
+        if not (0 <= self.percent <= 100 and 0 <= self.suffix_first_percent <= 100):
+            raise InputError("percentages lie from 0 to 100")
+        try:
+            re.compile(self.unit)
+        except re.error as error:
+            raise InputError(f"the pattern of the units does not compile: {error}") from error
 
     def cut(self, doc_id: int | None, text: str) -> tuple[tuple, Iterator[tuple[int, str]]]:
         """A text's ``FACTS``, and its pieces in the text's order, each with its position in the output."""
-        edges = [0, *(unit.end() for unit in re.finditer(self.unit, text))]
-        if edges[-1] < len(text):
-            edges.append(len(text))
+        ends = chain([0], map(re.Match.end, re.finditer(self.unit, text)), [len(text)])
+        # Eight bytes a unit, which the sections share: a text may be nothing but line feeds.
+        edges = memoryview(array("q", (end for end, _ in groupby(ends))))
         units = len(edges) - 1
         digest = hashlib.sha256(f"{self.seed}:{'' if doc_id is None else doc_id}".encode()).digest()
         one_cut, other_cut, chosen, shape = struct.unpack_from(">4I", digest)
@@ -105,7 +112,7 @@ class MiddleRule:
             yield start, marker + next(chunks, (0, ""))[1]
             yield from ((start + len(marker) + offset, chunk) for offset, chunk in chunks)
 
-    def _chunks(self, text: str, edges: list[int]) -> Iterator[tuple[int, str]]:
+    def _chunks(self, text: str, edges: Sequence[int]) -> Iterator[tuple[int, str]]:
         """The text between the first and the last edge in runs of whole units, each with its offset there."""
         at = 0
         while at < len(edges) - 1:
@@ -120,7 +127,7 @@ def rearrange(docs: DataFrame, rule: MiddleRule = MiddleRule()) -> DataFrame:
     A text stays plain, and has no section sizes, if it is empty or holds a marker. Null counts as empty.
     Equal cuts give an empty middle. A null doc_id draws like an empty one, and repeated rows each give the
     same example. Other columns are ignored, and no rows give no rows. A task holds its longest text a few
-    times, and its sorts spill to disk.
+    times and eight bytes for each of its units, and its sorts spill to disk.
     """
 
     def joined(records: Iterable[Record]) -> Iterator[tuple]:

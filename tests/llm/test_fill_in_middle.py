@@ -1,6 +1,7 @@
 import hashlib
 import random
 import re
+import tracemalloc
 
 import pytest
 from pyspark.sql import functions as F
@@ -94,6 +95,34 @@ def test_markers_that_a_text_could_complete_are_refused(markers):
         MiddleRule(markers=markers)
 
 
+@pytest.mark.parametrize("options", [{"percent": 101}, {"suffix_first_percent": -1}, {"unit": "("}])
+def test_an_unusable_rule_is_refused_before_any_task_runs(options):
+    with pytest.raises(InputError):
+        MiddleRule(**options)
+
+
+@pytest.mark.parametrize(("unit", "units"), [("", 6), (r"\S*", 2), (r"(?<=\.)", 2), ("absent", 1)])
+def test_empty_matches_make_no_empty_units(unit, units):
+    assert [MiddleRule(unit=unit).cut(1, text)[0][1] for text in ("ab. c.", "")] == [units, 0]
+
+
+def test_a_text_of_line_feeds_is_cut_in_bounded_memory():
+    text = "\n" * 500_000
+    tracemalloc.start()
+    try:
+        facts, pieces = MiddleRule().cut(1, text)
+        size, peak = sum(len(piece) for _, piece in pieces), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert (facts, size) == (example(1, text)[:-1], len(text) + 9) and peak < 12 * len(text)
+
+
+def test_a_task_that_meets_its_rows_in_another_order_emits_the_same_records(odd_rows):
+    rows = [(doc_id, text or "") for doc_id, text in odd_rows]
+    first, again = (bag(fill_in_middle._emit(MiddleRule(), 3, order)) for order in (rows, reversed(rows)))
+    assert first == again and max(first.values()) == 1
+
+
 def test_no_documents(spark):
     assert round_trip_digests(documents(spark, [])).collect() == []
     assert restore(rearrange(documents(spark, []))).collect() == []
