@@ -4,6 +4,8 @@ Both libraries keep merging the leftmost of the best adjacent pairs whose concat
 A rank file therefore becomes a SentencePiece BPE model without any training: each byte is mapped to a letter
 of its own, each token is a piece that scores its negative rank, and normalisation is the identity. A text is
 split into pre-tokens by a pattern, and the model encodes each of those on its own.
+
+Special tokens, such as the markers of fill-in-the-middle examples, are control pieces, which no merge can reach.
 """
 
 import base64
@@ -38,6 +40,12 @@ LETTER_BYTES = np.frombuffer(LETTERS.encode(), np.uint16)
 # Scores are single-precision numbers, which tell no higher ranks apart.
 RANK_LIMIT = 1 << 24
 PRE_TOKENS_PER_CALL = 10_000
+# Keeps the piece of a special token apart from that of an ordinary one with the same bytes.
+SPECIAL_MARK = "<special>"
+
+# The id of each special string.
+Special = Mapping[str, int] | None
+Encoder = Callable[[pa.Array], pa.ListArray]
 
 
 def encode(
@@ -47,15 +55,18 @@ def encode(
     output: str = "token_ids",
     pattern: str = SPLIT_PATTERN,
     decoded: str | None = None,
+    special: Special = None,
 ) -> DataFrame:
-    """Add the ids of each whole text. The strings of special tokens are ordinary text.
+    """Add the ids of each whole text. Only the strings named in ``special`` are special tokens.
+
+    Each of those becomes its one id, the longest where several start together, and no merge reaches across it.
 
     A null or empty text has no ids. Of equal pairs the leftmost merges first. With ``decoded``, a column of
     that name holds what ``decode`` makes of the ids, from the same pass. Columns named like the new ones are
     replaced. Rows are independent, repeated ones too, nothing is shuffled, and no rows give no rows. A task
     holds some thirty times its longest text. ``ranks_path`` is read where the job is submitted.
     """
-    model = docs.sparkSession.sparkContext.broadcast(serialise(read_ranks(ranks_path)))
+    model = docs.sparkSession.sparkContext.broadcast(serialise(read_ranks(ranks_path), special))
     unknown = _unknown_characters()
 
     def prepare() -> Callable[[pa.Array], pa.Array]:
@@ -73,13 +84,15 @@ def encode(
     return docs.withColumns({output: result["ids"], **({decoded: result["bytes"]} if decoded else {})})
 
 
-def decode(docs: DataFrame, ranks_path: str, ids: str = "token_ids", output: str = "decoded") -> DataFrame:
+def decode(
+    docs: DataFrame, ranks_path: str, ids: str = "token_ids", output: str = "decoded", special: Special = None
+) -> DataFrame:
     """Add the bytes that each list of ids spells. They are UTF-8 if the ids are those of a whole text.
 
     A list that is null, or holds a null or an id outside the vocabulary, gives null. A column named like
     ``output`` is replaced.
     """
-    model = docs.sparkSession.sparkContext.broadcast(serialise(read_ranks(ranks_path)))
+    model = docs.sparkSession.sparkContext.broadcast(serialise(read_ranks(ranks_path), special))
     known = F.coalesce(F.col(ids).try_cast("array<int>"), F.array(F.lit(-1)))
     spelled = sliced_udf(lambda: decoder(SentencePieceProcessor(model_proto=model.value)), "binary", known)
     return docs.withColumn(output, spelled)
@@ -95,16 +108,20 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {token: rank for token, rank in ranks.items() if token}
 
 
-def serialise(ranks: Mapping[bytes, int]) -> bytes:
+def serialise(ranks: Mapping[bytes, int], special: Special = None) -> bytes:
     """The SentencePiece model in which the id of each token's piece is its rank."""
     tokens = {rank: token for token, rank in ranks.items()}
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise InputError("a byte-level vocabulary must hold every single byte")
     if len(tokens) < len(ranks) or min(tokens) < 0 or max(tokens) >= RANK_LIMIT:
         raise InputError(f"ranks must be distinct and lie from 0 to {RANK_LIMIT - 1}")
+    controls = {number: string.encode() for string, number in (special or {}).items() if string}
+    if len(controls) < len(special or {}) or any(n in tokens or not 0 <= n < RANK_LIMIT for n in controls):
+        raise InputError(f"each special token needs a string and an id of its own, from 0 to {RANK_LIMIT - 1}")
+    size = max(tokens.keys() | controls.keys()) + 1
 
     model = ModelProto(
-        trainer_spec={"model_type": TrainerSpec.BPE, "unk_id": max(tokens) + 1, "bos_id": -1, "eos_id": -1},
+        trainer_spec={"model_type": TrainerSpec.BPE, "unk_id": size, "bos_id": -1, "eos_id": -1},
         normalizer_spec={
             "name": "identity",
             "add_dummy_prefix": False,
@@ -112,9 +129,12 @@ def serialise(ranks: Mapping[bytes, int]) -> bytes:
             "escape_whitespaces": False,
         },
     )
-    for rank in range(max(tokens) + 1):
+    for rank in range(size):
         if rank in tokens:
             model.pieces.add(piece=tokens[rank].decode("latin-1").translate(TO_LETTERS), score=-rank)
+        elif rank in controls:
+            spelled = controls[rank].decode("latin-1").translate(TO_LETTERS)
+            model.pieces.add(piece=SPECIAL_MARK + spelled, type=Piece.CONTROL)
         else:
             model.pieces.add(piece=f"<free {rank}>", type=Piece.CONTROL)
     # A model must have this piece, though no text can lead to it.
@@ -124,9 +144,10 @@ def serialise(ranks: Mapping[bytes, int]) -> bytes:
 
 def text_encoder(
     processor: SentencePieceProcessor, pattern: str = SPLIT_PATTERN, unknown: str | None = None
-) -> Callable[[pa.Array], pa.ListArray]:
+) -> Encoder:
     """A function from texts that are not null to their ids."""
-    split, merge = _splitter(pattern, unknown or _unknown_characters()), _pre_token_encoder(processor)
+    pieces = _pieces(processor)
+    split, merge = _splitter(pattern, unknown or _unknown_characters()), _pre_token_encoder(processor, pieces)
 
     def encoded(texts: pa.Array) -> pa.ListArray:
         pre_tokens = split(texts)
@@ -135,13 +156,13 @@ def text_encoder(
         return lists_of(ids.values, ids.offsets.to_numpy()[pre_tokens.offsets])
 
     # No match of the usual pattern reaches from a word into the space behind it, so each word is split only once.
-    return ChunkEncoder(may_cut, encoded) if pattern == SPLIT_PATTERN else encoded
+    ordinary = ChunkEncoder(may_cut, encoded) if pattern == SPLIT_PATTERN else encoded
+    return _with_special_tokens(ordinary, pieces)
 
 
 def decoder(processor: SentencePieceProcessor) -> Callable[[pa.ListArray], pa.Array]:
     """A function from lists of ids to bytes, which maps the letters of each piece back."""
-    spelled = [piece and piece.translate(FROM_LETTERS).encode("latin-1") for piece in _pieces(processor)]
-    spellings, unknown = pa.array(spelled, pa.binary()), processor.unk_id()
+    spellings, unknown = pa.array(map(_bytes_of, _pieces(processor)), pa.binary()), processor.unk_id()
 
     def decoded(lists: pa.ListArray) -> pa.Array:
         ids = lists.flatten().fill_null(unknown).to_numpy()
@@ -151,14 +172,35 @@ def decoder(processor: SentencePieceProcessor) -> Callable[[pa.ListArray], pa.Ar
     return decoded
 
 
-def _pieces(processor: SentencePieceProcessor) -> list[str | None]:
-    """The piece of each id; none for those that stand for no token."""
-    pieces = processor.id_to_piece(list(range(processor.get_piece_size())))
-    return [piece if piece[0] in LETTERS else None for piece in pieces]
+def _pieces(processor: SentencePieceProcessor) -> list[str]:
+    return processor.id_to_piece(list(range(processor.get_piece_size())))
+
+
+def _bytes_of(piece: str) -> bytes | None:
+    """What a piece spells; nothing if it stands for no token."""
+    letters = piece.removeprefix(SPECIAL_MARK)
+    return letters.translate(FROM_LETTERS).encode("latin-1") if letters[0] in LETTERS else None
+
+
+def _with_special_tokens(ordinary: Encoder, pieces: list[str]) -> Encoder:
+    """Cut texts at the special tokens among ``pieces``, and leave what lies between them to the ordinary encoder."""
+    special = {_bytes_of(piece).decode(): [n] for n, piece in enumerate(pieces) if piece.startswith(SPECIAL_MARK)}
+    if not special:
+        return ordinary
+    split = regex.compile(f"({'|'.join(map(regex.escape, sorted(special, key=len, reverse=True)))})").split
+    strings, own_ids = pa.array(list(special)), pa.array(list(special.values()), pa.list_(pa.int32()))
+
+    def encoded(texts: pa.Array) -> pa.ListArray:
+        parts = pa.array(map(split, texts.to_pylist()), pa.list_(pa.string()))
+        which = pc.index_in(parts.values, strings)
+        ids = pc.if_else(which.is_valid(), own_ids.take(which), ordinary(parts.values))
+        return lists_of(ids.values, ids.offsets.to_numpy()[parts.offsets])
+
+    return encoded
 
 
-def _pre_token_encoder(processor: SentencePieceProcessor) -> Callable[[pa.Array], pa.ListArray]:
-    pieces = pa.array(_pieces(processor), pa.large_string())
+def _pre_token_encoder(processor: SentencePieceProcessor, pieces: list[str]) -> Encoder:
+    vocabulary = pa.array(pieces, pa.large_string())
 
     def merged(spelled: pa.Array, whole: np.ndarray) -> pa.ListArray:
         ids = processor.encode(spelled.to_numpy(zero_copy_only=False).tolist(), num_threads=1)
@@ -170,7 +212,7 @@ def _pre_token_encoder(processor: SentencePieceProcessor) -> Callable[[pa.Array]
     def encoded(pre_tokens: pa.Array) -> pa.ListArray:
         data, offsets = utf8_bytes(pre_tokens)
         spelled = cut_at(LETTER_BYTES[data], 2 * offsets)
-        whole = pc.index_in(spelled, pieces).fill_null(-1).to_numpy()
+        whole = pc.index_in(spelled, vocabulary).fill_null(-1).to_numpy()
         calls = (slice(at, at + PRE_TOKENS_PER_CALL) for at in range(0, len(spelled) or 1, PRE_TOKENS_PER_CALL))
         return pa.concat_arrays([merged(spelled[call], whole[call]) for call in calls])
 

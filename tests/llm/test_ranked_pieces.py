@@ -74,6 +74,28 @@ def test_odd_rows(spark, path):
     assert ranked_pieces.decode(ranked_pieces.encode(documents(spark, []), path), path).collect() == []
 
 
+def test_special_tokens_take_one_id_each_and_decode_to_their_strings(spark, path):
+    # One of them is also an ordinary token, and one leaves a gap in the ids.
+    special = {"<P>": 50256, "<M>": 50257, "<S>": 50258, "the": 50259, "<|ende ü|>": 50300}
+    marked = ["<P>a b <S> c\n<M>", "<S><P><M>", "<<P>>  <P <|ende ü|>other", "<|endoftext|>"]
+    rows = [*enumerate([*marked, *ODD_TEXTS, *("<M>".join(text) for text in scrambled_texts(2, 100))])]
+    own = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(path), special_tokens=special)
+    encoded = ranked_pieces.encode(documents(spark, rows), path, special=special)
+    expected = [(n, own.encode(text or "", allowed_special="all"), (text or "").encode()) for n, text in rows]
+    assert bag(ranked_pieces.decode(encoded, path, special=special).drop("text")) == bag(expected)
+
+
+def test_the_longest_of_the_special_tokens_that_start_together_counts():
+    encode = text_encoder(SentencePieceProcessor(model_proto=serialise(SINGLE_BYTES, {"<a": 256, "<ab": 257})))
+    assert encode(pa.array(["<ab<a", ""])).to_pylist() == [[257, 256], []]
+
+
+@pytest.mark.parametrize("special", [{"": 256}, {"<a>": 5}, {"<a>": -1}, {"<a>": 256, "<b>": 256}])
+def test_unusable_special_tokens_are_refused(special):
+    with pytest.raises(InputError, match="special token"):
+        serialise(SINGLE_BYTES, special)
+
+
 def test_ids_that_spell_no_text(spark, path):
     half = read_ranks(path)[b"\xc3"]
     cases = [([], b""), ([half], b"\xc3"), *((ids, None) for ids in (None, [1, None], [-1], [50256], [2**40]))]
