@@ -107,6 +107,11 @@ class Mapping:
     def node_maps(self) -> dict[str, NodeMap]:
         return {"area": self.areas, "iteration": self.iterations}
 
+    @property
+    def revision_limit(self) -> int:
+        """How many of an item's highest revisions move; 0 means all."""
+        return 1 if self.collapse_revisions else self.max_revisions
+
     @property
     def checks_nodes(self) -> bool:
         """Whether a move makes sure that the target has every path that it writes."""

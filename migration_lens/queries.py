@@ -15,7 +15,7 @@ from migration_lens.plans.crawl import gaps, health
 from migration_lens.plans.git import history as git_history
 from migration_lens.plans.git import sheets as git_sheets
 from migration_lens.plans.git import storage
-from migration_lens.plans.reconciliation import contents
+from migration_lens.plans.reconciliation import contents, histories
 from migration_lens.plans.scope import entries, expansion
 from migration_lens.plans.sizing import volumes
 from migration_lens.plans.tfvc import history as tfvc_history
@@ -307,6 +307,12 @@ def reconcile_work_items(spark: SparkSession, source: Source) -> DataFrame:
     return contents.work_items(Estate.open(spark, source))
 
 
+def reconcile_work_item_revisions(spark: SparkSession, source: Source, settings: Settings = "unchanged") -> DataFrame:
+    """Per revision of each copied item and of its copy, whether it has arrived as the move's settings map it."""
+    mapping, estate = load_mapping(spark, settings), Estate.open(spark, source)
+    return histories.revision_fates(estate, mapping, histories.copied_items(estate))
+
+
 def estate_sizing(spark: SparkSession, source: Source) -> DataFrame:
     """Git, TFVC and work-item volumes per project, per collection and in total."""
     return volumes.volumes(Estate.open(spark, source))
