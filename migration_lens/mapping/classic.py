@@ -4,9 +4,9 @@ Such a document spells its members in PascalCase and spreads the rules over tool
 varying depths. Sections are therefore recognised by their members, wherever they stand, and sections
 that are switched off are passed over. Addresses and credentials are never read.
 
-Every member of an enabled processor is accounted for. It is read, or is known to change no data (see ``members``),
-or the document is refused with its name. So is a processor whose work no job does. A top-level list ``ignore`` of
-such names accepts that they have no effect.
+Every member of an enabled processor, tool or field map is accounted for. It is read, or is known to change no data
+(see ``members``), or the document is refused with its name. So is a processor or tool whose work no job does. A
+top-level list ``ignore`` of such names accepts that they have no effect.
 """
 
 import re
@@ -61,6 +61,7 @@ SWITCHES = {
     "attachrevisionhistory": "attach_history",
     "generatemigrationcomment": "migration_comment",
     "filterworkitemsthatalreadyexistintarget": "skip_existing",
+    "replicateallexistingnodes": "all_nodes",
 }
 # The kinds of processor whose work a job does, as configurations spell them, and the switches that each implies.
 PROCESSORS = {
@@ -69,6 +70,11 @@ PROCESSORS = {
     **dict.fromkeys(("attachementexportmigration", "attachementimportmigration"), {"attachments": True}),
     "linkmigration": {"links": True},
 }
+# The kinds of tool whose work the jobs do, as configurations spell them.
+TOOL_KINDS = frozenset(
+    """attachment changesetmapping fieldmapping gitrepository nodestructure revisionmanager stringmanipulator
+    usermapping workitemfieldmapping workitemgitrepomapping workitemlink workitemtypemapping""".split()
+)
 # The ends of the names of the tools that a move does without if they are switched off.
 TOOLS = {"attachmenttool": "attachments", "workitemlinktool": "links"}
 SKIP_MEMBERS = ("skiprevisionwithinvalidareapath", "skiprevisionwithinvaliditerationpath")
@@ -97,7 +103,7 @@ def from_classic(document: dict) -> dict:
 
 
 def read_classic(document: dict) -> tuple[dict, list[Finding]]:
-    """The document's rules, and what became of each member of its enabled processors."""
+    """The document's rules, and what became of each member of its enabled processors, tools and field maps."""
     if mixed := sorted(document.keys() & {option.name for option in fields(Mapping)} - {"select"}):
         capitalised = ", ".join(name for name in document if name[:1].isupper())
         raise InvalidSettings(f"the settings mix two layouts: {capitalised} stands beside {', '.join(mixed)}")
@@ -106,14 +112,16 @@ def read_classic(document: dict) -> tuple[dict, list[Finding]]:
         is_processor = section.name == "processors"
         if not section.enabled:
             _set(own, {switch: False for end, switch in TOOLS.items() if section.name.endswith(end)}, section)
-        elif is_processor and section.kind not in PROCESSORS:
+        elif (is_processor and section.kind not in PROCESSORS) or (section.is_tool and section.kind not in TOOL_KINDS):
             findings.append(Finding(section.place, section.declared_kind, REFUSED))
         else:
             if any([section.get(member) for member in QUERY_MEMBERS]) and "select" not in document:
                 raise InvalidSettings("query text and base paths are not read; state the conditions under 'select'")
             _take_rules(own, section)
             _set(own, _switches(section) | (PROCESSORS[section.kind] if is_processor else {}), section)
-            findings += _other_markers(section) + (list(section.findings()) if is_processor else [])
+            findings += _unusual_members(section)
+            if is_processor or section.is_tool or section.name == "fieldmaps":
+                findings += section.findings()
     return own, findings
 
 
@@ -122,11 +130,14 @@ def _take_rules(own: dict, section: Section) -> None:
         own.setdefault("field_maps", []).append(_field_map(section))
     elif section.name in ("areas", "iterations"):
         own[section.name] = _node_map(section.get("mappings"), section.get("filters"))
-    elif section.name.endswith("typemappingtool"):
+    elif section.kind == "workitemtypemapping":
         own["type_map"] = section.get("mappings") or {}
-    elif section.name.endswith("repositorytool"):
+    elif section.kind in ("gitrepository", "workitemgitrepomapping"):
         own["repository_map"] = section.get("mappings") or {}
 
+    for inner in ("fieldmaps", "areas", "iterations"):
+        # These count as read, since they are sections of their own.
+        section.get(inner)
     if types := section.get("workitemtypedefinition"):
         own["type_map"] = types
     if repositories := section.get("gitrepomapping"):
@@ -149,6 +160,8 @@ def _switches(section: Section) -> dict:
     stops, *skips = map(section.get, ("stopmigrationonmissingareaiterationnodes", *SKIP_MEMBERS))
     if stops is not None or any(skips):
         switches["on_missing_node"] = "stop" if stops else "skip"
+    if section.get("shouldcreatemissingrevisionpaths"):
+        _set(switches, {"on_missing_node": "create"}, section)
     limit = section.get("maxrevisions")
     if section.get("replayrevisions") is False:
         switches["max_revisions"] = 1
@@ -164,10 +177,15 @@ def _set(own: dict, switches: dict, section: Section) -> None:
             raise InvalidSettings(f"{section.place} sets {name} to {value}, but another section to {own[name]}")
 
 
-def _other_markers(section: Section) -> list[Finding]:
-    """Copies are recognised by one field. Under another, the earlier ones would be moved a second time."""
-    usual = (None, REFLECTED_ID, REFLECTED_ID.rpartition(".")[2])
-    return [Finding(section.place, name, REFUSED) for name in MARKER_MEMBERS if section.get(name.lower()) not in usual]
+def _unusual_members(section: Section) -> list[Finding]:
+    """What is refused wherever it stands.
+
+    Copies are recognised by one field; under another, the earlier ones would be moved a second time. Links to
+    changesets are not translated by a file.
+    """
+    markers = dict.fromkeys(MARKER_MEMBERS, (None, REFLECTED_ID, REFLECTED_ID.rpartition(".")[2]))
+    usual = {**markers, "ChangeSetMappingFile": (None, "")}
+    return [Finding(section.place, name, REFUSED) for name in usual if section.get(name.lower()) not in usual[name]]
 
 
 def _field_map(section: Section) -> dict:

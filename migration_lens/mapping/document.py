@@ -62,7 +62,8 @@ class Mapping:
         collapse_revisions: move only the last revision.
         final_type: give every moved revision the type of the item's last one.
         on_missing_node: where the target lacks an area or iteration path, ``stop`` the pair, ``skip``
-            the item or revision, or ``ignore`` it.
+            the item or revision, ``create`` the node, or ``ignore`` it.
+        all_nodes: with ``create``, also create the source's nodes that no item uses.
         links, attachments, repair_addresses: whether links and attached files move with their items, and
             whether embedded attachments are pointed at the target. These and ``on_missing_node`` are up
             to the job unless they are set.
@@ -85,6 +86,7 @@ class Mapping:
     collapse_revisions: bool = False
     final_type: bool = True
     on_missing_node: str | None = None
+    all_nodes: bool = option(default=False, repr=False)
     links: bool | None = None
     attachments: bool | None = None
     repair_addresses: bool | None = None
@@ -96,8 +98,8 @@ class Mapping:
     def __post_init__(self) -> None:
         if min(self.max_revisions, self.max_attachment_bytes) < 0:
             raise ValueError("max_revisions and max_attachment_bytes cannot be negative")
-        if self.on_missing_node not in (None, "stop", "skip", "ignore"):
-            raise ValueError("on_missing_node must be stop, skip or ignore")
+        if self.on_missing_node not in (None, "stop", "skip", "create", "ignore"):
+            raise ValueError("on_missing_node must be stop, skip, create or ignore")
 
     def with_defaults(self, **defaults: object) -> "Mapping":
         """The mapping with a job's own choices for the options that it leaves open."""
@@ -115,7 +117,7 @@ class Mapping:
     @property
     def checks_nodes(self) -> bool:
         """Whether a move makes sure that the target has every path that it writes."""
-        return self.on_missing_node in ("stop", "skip")
+        return self.on_missing_node in ("stop", "skip", "create")
 
     def selects(self) -> Column:
         """Whether an item meets the selection and its paths pass the node filters."""

@@ -7,13 +7,14 @@ from dataclasses import dataclass
 KIND_MEMBERS = ("fieldmaptype", "processortype", "$type", "objecttype")
 READ, WITHOUT_EFFECT, REFUSED = "read", "without effect", "refused"
 
-# The members of a processor that concern only connections, retries and the console, in lower case.
+# The members that concern only connections, retries and the console, in lower case.
 HARMLESS = frozenset(
-    """attachmentworkingpath description linkmigrationsaveeachasadded maxgracefulfailures pauseaftereachworkitem
-    refname sourcename targetname workitemcreateretrylimit""".split()
+    """attachmentworkingpath description exportbasepath linkmigrationsaveeachasadded maxgracefulfailures
+    pauseaftereachworkitem refname sourcename targetname workitemcreateretrylimit""".split()
 )
-# The members of a processor that the jobs honour at one value only, in lower case, and that value.
+# The members that the jobs honour at one value only, in lower case, and that value.
 FIXED = {
+    "timetravel": 1,
     "updatecreatedby": True,
     "updatecreateddate": True,
     "updatelastchangeddate": True,
@@ -27,7 +28,7 @@ FIXED = {
 
 @dataclass(frozen=True)
 class Finding:
-    """What became of a member, or of a whole processor: it was 'read', is 'without effect' or is 'refused'."""
+    """What became of a member, or of a whole processor or tool: it was 'read', is 'without effect' or is 'refused'."""
 
     place: str
     name: str
@@ -56,15 +57,21 @@ class Section:
     def enabled(self) -> bool:
         return self.get("enabled") is not False
 
+    @property
+    def is_tool(self) -> bool:
+        """Whether this configures a helper that all processors share."""
+        return self.name.endswith("tool") or self.name == "commonenrichersconfig"
+
     @property
     def declared_kind(self) -> str:
+        """What the section says it is. A tool may say so by its name alone."""
         declared = [self.get(member) for member in KIND_MEMBERS if member in self]
-        return str(declared[0]) if declared else ""
+        return str(declared[0]) if declared else self.place.rpartition(".")[2] if self.is_tool else ""
 
     @property
     def kind(self) -> str:
         """The declared kind in lower case, without its namespace and decorations."""
-        return re.sub(r"^(.*\.)?(tfs)?|(map|processor)?(config|options)?$", "", self.declared_kind.lower())
+        return re.sub(r"^(.*\.)?(tfs)?|(map|processor|tool)?(config|options)?$", "", self.declared_kind.lower())
 
     def findings(self) -> Iterator[Finding]:
         """The fate of each member. One that nothing asked for is refused, unless it is known to change no data."""

@@ -216,7 +216,7 @@ def test_every_member_of_an_enabled_processor_is_accounted_for(spark):
         ],
     }
     assert {finding.name: finding.fate for finding in read_classic(classic)[1]} == {
-        **dict.fromkeys(move, "read"),
+        **dict.fromkeys([*move, "MaxRevisions"], "read"),
         **dict.fromkeys(idle, "without effect"),
         **dict.fromkeys(["Novelty", "TeamMigrationConfig"], "refused"),
     }
@@ -225,6 +225,33 @@ def test_every_member_of_an_enabled_processor_is_accounted_for(spark):
     assert accepted == load_mapping(spark, {**own, "links": False, "max_attachment_bytes": 7})
 
 
+@pytest.mark.parametrize(
+    ("tools", "name"),
+    [
+        ({"TfsTeamSettingsTool": {"Enabled": True}}, "TfsTeamSettingsTool"),
+        ({"TfsUserMappingTool": {"UserMappingFile": "users.json"}}, "UserMappingFile"),
+        ({"TfsChangeSetMappingTool": {"ChangeSetMappingFile": "changesets.csv"}}, "ChangeSetMappingFile"),
+        ({"CommonEnrichersConfig": [{"$type": "TfsNodeStructureOptions", "Novelty": 1}]}, "Novelty"),
+        ({"FieldMappingTool": {"FieldMaps": [{"$type": "FieldSkipMap", "targetField": "a", "AplyTo": "B"}]}}, "AplyTo"),
+    ],
+)
+def test_unread_members_of_tools_and_field_maps_are_refused_by_name(spark, tools, name):
+    classic = {"CommonTools": tools, "Processors": [{"MaxRevisions": 2}]}
+    with pytest.raises(InvalidSettings, match=f"no job honours {name} in"):
+        load_mapping(spark, classic)
+    assert load_mapping(spark, {**classic, "ignore": [name]}).max_revisions == 2
+
+
+def test_tools_are_known_by_name_or_by_declared_kind(spark):
+    nodes = {"Areas": {"Filters": ["A"]}, "ShouldCreateMissingRevisionPaths": True, "ReplicateAllExistingNodes": True}
+    classic = {
+        "CommonTools": {"TfsNodeStructureTool": nodes, "WorkItemGitRepoMappingTool": {"Mappings": {"a": "b"}}},
+        "CommonEnrichersConfig": [{"$type": "WorkItemTypeMappingToolOptions", "Mappings": {"Bug": "Defect"}}],
+    }
+    maps = {"areas": {"filters": ["A"]}, "repository_map": {"a": "b"}, "type_map": {"Bug": "Defect"}}
+    assert load_mapping(spark, classic) == load_mapping(spark, {**maps, "on_missing_node": "create", "all_nodes": True})
+
+
 def test_rules_that_never_act_show_with_a_count_of_zero(spark, estate_of):
     pair = {"row_id": 1, "form": "workitem_migration", "server_url": "h/C", "project_name": "P", "target_url": "h/T"}
     items = [item(1, WorkItemType="Bug", Title="a", AreaPath="P"), item(2, Title="b"), item(3, "Unpaired", Title="c")]
