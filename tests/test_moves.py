@@ -76,8 +76,8 @@ def test_a_cutover_skips_and_follows_its_switches(spark, estate_of, tmp_path):
 
 
 def test_what_cannot_be_honoured_is_refused_before_anything_is_written(spark, odd_estate, tmp_path):
-    with pytest.raises(InvalidSettings, match="stop, skip or ignore"):
-        moves.work_item_cutover_job(spark, odd_estate, tmp_path, {"on_missing_node": "create"})
+    with pytest.raises(InvalidSettings, match="stop, skip, create or ignore"):
+        moves.work_item_cutover_job(spark, odd_estate, tmp_path, {"on_missing_node": "rename"})
     with pytest.raises(InvalidSettings, match="cannot honour links"):
         moves.work_item_migration_job(spark, odd_estate, tmp_path, {"links": True})
     whole = Estate(spark, odd_estate)
