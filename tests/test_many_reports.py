@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import DataFrameReader
 
 from migration_lens.jobs import reconciliation
-from migration_lens.sources import file_tree, reports
+from migration_lens.plans.reconciliation import runs
+from migration_lens.sources import file_tree, reports, staging
 from migration_lens.sources.staging import StagingStore
 from tests.rows import in_order
 from tests.support import bag, session_settings
@@ -49,3 +50,28 @@ def test_each_path_gets_one_whole_file_that_a_later_write_replaces(spark, tmp_pa
         write(1)
     files = {file.parent.name: bag(pq.read_table(file)) for file in tmp_path.glob("*/*")}
     assert files == {"0": bag([(0,)]), **{str(n): bag(zip(range(n, 30, 3))) for n in (1, 2)}}
+
+
+def test_a_sheet_that_many_form_rows_share_is_read_once(staged, tmp_path, monkeypatch):
+    run = write_sheet(tmp_path / "run", "commits", *"abcdef", repo=list("abcdef"))
+    fetch, calls = runs.report_rows, []
+
+    def counted(loads):
+        calls.append(loads.count())
+        return fetch(loads)
+
+    monkeypatch.setattr(staging, "LOADS_PER_BATCH", 2)
+    monkeypatch.setattr(runs, "report_rows", counted)
+    rows = staged(*[side(repo, "Source", run, repo_name=repo) for repo in "abcdef"])
+    assert bag(rows) == bag((f"commits_{repo}", repo, repo) for repo in "abcdef")
+    assert calls == [6]
+
+
+@pytest.mark.parametrize(("in_tasks", "count"), [(True, 4), (False, 6)])
+def test_only_folders_that_the_driver_lists_make_ever_more_batches(spark, monkeypatch, in_tasks, count):
+    monkeypatch.setattr(staging, "LOADS_PER_BATCH", 2)
+    loads = spark.range(24).selectExpr("id AS row_id", "string(id % 12) AS version", f"{in_tasks} AS read_in_tasks")
+    batches = [batch.collect() for batch in staging._batches(loads)]
+    assert len(batches) == count
+    assert sorted(row.row_id for batch in batches for row in batch) == list(range(24))
+    assert sum(len({row.version for row in batch}) for batch in batches) == 12
