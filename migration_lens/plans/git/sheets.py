@@ -14,7 +14,6 @@ from migration_lens.operators.short_keys import key_number, packed_id
 from migration_lens.sources.estate import IS_GIT_FOLDER, Estate, first_seen
 
 COMMIT = (*REPOSITORY, "commit_id")
-FILE = (*REPOSITORY, "path")
 
 
 def source_code(estate: Estate) -> DataFrame:
@@ -42,7 +41,8 @@ def source_code(estate: Estate) -> DataFrame:
     items = lookup(first_seen(slim, ["repository", "branch"], "path"), sizes, ["content"], "left")
     # Spark's estimate of the touches leaves the explode out, and would have millions of them broadcast.
     items = lookup(items, touches.hint("merge"), ["repository", "path"], "left")
-    return lookup(items, latest, ["repository", "branch"]).select(
+    # A merge leaves the rows of a branch together, so what they repeat compresses away when the sheet is written.
+    return lookup(items, latest.hint("merge"), ["repository", "branch"]).select(
         *BRANCH,
         last_segment("path").alias("file_name"),
         F.expr("IF(is_folder, 'Folder', 'File') AS file_type"),

@@ -1,5 +1,7 @@
 """Short stand-ins for keys, and what they spare the shuffles of the source-code sheet."""
 
+from itertools import groupby
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,3 +63,10 @@ def test_the_names_of_a_repository_are_not_shuffled_with_each_file(spark, long_n
     sheet = queries.git_source_code_sheet(spark, long_names)
     assert shuffled_bytes(spark, sheet) < 500 * ITEMS
     assert tuple(sheet.agg(F.count("*"), F.sum("commit_count"), F.min("repo")).first()) == (ITEMS, 1, "r" * 500)
+
+
+def test_the_rows_of_a_branch_reach_the_writer_together(spark, long_names):
+    branch = F.explode(F.lit(list("abcde")))
+    tables = {name: long_names.table(name).withColumn("branch", branch) for name in ("git_items", "git_commits")}
+    sheet = queries.git_source_code_sheet(spark, long_names.replace(**tables))
+    assert sorted(name for name, _ in groupby(sheet.toArrow()["branch"].to_pylist())) == list("abcde")
