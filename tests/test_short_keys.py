@@ -70,3 +70,10 @@ def test_the_rows_of_a_branch_reach_the_writer_together(spark, long_names):
     tables = {name: long_names.table(name).withColumn("branch", branch) for name in ("git_items", "git_commits")}
     sheet = queries.git_source_code_sheet(spark, long_names.replace(**tables))
     assert sorted(name for name, _ in groupby(sheet.toArrow()["branch"].to_pylist())) == list("abcde")
+
+
+def test_the_column_profile_sees_whole_names_without_shuffling_them(spark, long_names):
+    profile = queries.sheet_column_profile(spark, long_names)
+    assert shuffled_bytes(spark, profile) < 500 * ITEMS
+    lengths = {row.column_name: row.max_length for row in profile.collect()}
+    assert (len(lengths), lengths["repo"], lengths["path"]) == (14, 500, 6)
