@@ -11,6 +11,7 @@ from migration_lens.labels import NOT_TAGGED, TAG_REFS
 from migration_lens.operators.dedup import first_row
 from migration_lens.operators.joins import lookup
 from migration_lens.operators.short_keys import key_number, packed_id
+from migration_lens.scratch import materialize
 from migration_lens.sources.estate import IS_GIT_FOLDER, Estate, first_seen
 
 COMMIT = (*REPOSITORY, "commit_id")
@@ -22,8 +23,8 @@ def source_code(estate: Estate) -> DataFrame:
     The date, author and comment are those of the branch's latest commit; ``history.file_last_change``
     gives them per file.
 
-    Items are shuffled once for their repeats and once for each lookup. They travel with a number for their
-    repository and lose their object id at the first lookup; the names come back with the latest commit.
+    Items are shuffled once for each lookup; their repeats are found through digests. They travel with a number for
+    their repository and lose their object id at the first lookup; the names come back with the latest commit.
     """
     listed, commits = estate.table("git_items"), estate.table("git_commits").where("commit_id != ''")
     repository = key_number(REPOSITORY, listed, estate.table("git_commits")).alias("repository")
@@ -38,7 +39,11 @@ def source_code(estate: Estate) -> DataFrame:
     )
     sizes = estate.table("git_blobs").groupBy(content).agg(F.max("size").alias("size_bytes"))
     slim = listed.select(repository, "branch", "path", content, F.expr(f"{IS_GIT_FOLDER} AS is_folder"), *LISTING_ORDER)
-    items = lookup(first_seen(slim, ["repository", "branch"], "path"), sizes, ["content"], "left")
+    if estate.is_given("git_items"):
+        slim = materialize(slim)
+    items = first_seen(slim, ["repository", "branch"], "path", sift=True)
+    # A merge leaves a file's rows from all its branches together, so the next shuffle compresses their path away.
+    items = lookup(items, sizes.hint("merge"), ["content"], "left")
     # Spark's estimate of the touches leaves the explode out, and would have millions of them broadcast.
     items = lookup(items, touches.hint("merge"), ["repository", "path"], "left")
     # A merge leaves the rows of a branch together, so what they repeat compresses away when the sheet is written.
