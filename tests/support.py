@@ -89,11 +89,16 @@ def executed_plan(result: DataFrame) -> str:
 
 def shuffled_rows(result: DataFrame) -> list[int]:
     """How many rows went into each shuffle of the plan that Spark ended up running."""
+    return plan_metrics(result, "Exchange", "shuffleRecordsWritten")
+
+
+def plan_metrics(result: DataFrame, step: str, metric: str) -> list[int]:
+    """A metric of each step of one kind in the plan that Spark ended up running."""
 
     def below(node: object) -> list[int]:
         if node.nodeName().endswith("QueryStage"):
             return below(node.plan())
-        own = [node.metrics().apply("shuffleRecordsWritten").value()] if node.nodeName() == "Exchange" else []
+        own = [node.metrics().apply(metric).value()] if node.nodeName().strip() == step else []
         return own + [rows for place in range(node.children().size()) for rows in below(node.children().apply(place))]
 
     result.collect()
