user_match_suggestions: drop hopeless spellings before the join

Symptom: Suggesting users shuffled many times more data than it read.
Evidence: On ten times sf0.1, 416 of 440 MB came from one stage that turned 23,010 target users into 37,116,960 rows: every deletion variant of every name, copied for 16 salts.
Fix: Semi-joins keep only the names and users that share a piece, and then only the variants that some name has, before the salted join copies them. Names within two edits always pass both.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 664 -> 420 s, shuffle 8.16 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.23 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 212 -> 235 MB; at 6 GB of input CPU 2836 -> 747 s, shuffle 48.92 -> 3.29 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.37 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 457 -> 457 MB; with hot keys, at 1 GB of input CPU 643 -> 391 s, shuffle 8.13 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.23 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 212 -> 235 MB.

@@ -1,11 +1,13 @@
 """Exact search for names within a few edits of each other, without comparing all pairs."""
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from migration_lens.operators.joins import salted_join, shuffle_partitions
+from migration_lens.operators.joins import lookup, salted_join, shuffle_partitions
+from migration_lens.scratch import materialize
 
 MAX_EDITS = 2
 # A name has about half its length squared deletion variants, so longer names are matched by pieces.
@@ -16,26 +18,47 @@ def near_spellings(names: DataFrame, candidates: DataFrame, keys: Sequence[str])
     """All ``(keys, name, candidate, distance)`` within two edits of each other, ignoring case.
 
     Only names that share a signature are compared, and near names always share one. Deleting up to two
-    characters from each of two short names gives a common text. Of the three pieces of a long candidate
+    characters from each of two short names gives a common text. Of the three pieces of any candidate
     one is untouched and occurs in the name at most two places away.
+
+    Pieces are few, but many short names may have the same one. For those they only decide who gets
+    deletion variants, and never make pairs.
     """
+    names, candidates = _sharing_a_piece(names, candidates, keys)
     name, candidate = F.col("_name"), F.col("_candidate")
     no_signatures = F.array().cast("array<bigint>")
     probes = F.concat(
         F.when(F.length(name) <= SHORT_NAME + MAX_EDITS, _deletions(name)).otherwise(no_signatures),
         F.when(F.length(name) > SHORT_NAME - MAX_EDITS, _shifted_pieces(name)).otherwise(no_signatures),
     )
-    length = F.length(candidate)
-    signatures = F.when(length <= SHORT_NAME, _deletions(candidate)).otherwise(_pieces(candidate, length, F.lit(0)))
-    wanted, offered = _signed(names, "name", probes), _signed(candidates, "candidate", signatures)
+    signatures = F.when(F.length(candidate) <= SHORT_NAME, _deletions(candidate)).otherwise(_pieces(candidate))
+    wanted, offered = materialize(_signed(names, "name", probes)), _signed(candidates, "candidate", signatures)
+    # The salted join copies its right side, so the signatures that no name asks for go first.
+    asked_for = offered.join(wanted, [*keys, "signature"], "semi")
     return (
-        salted_join(wanted, offered, [*keys, "signature"])
+        salted_join(wanted, asked_for, [*keys, "signature"])
         .select(*keys, "name", "candidate", F.levenshtein(name, candidate, MAX_EDITS).alias("distance"))
         .where("distance >= 0")
         .distinct()
     )
 
 
+def _sharing_a_piece(names: DataFrame, candidates: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The names that hold a piece of some candidate, and the candidates that have a piece in some name."""
+    shared, folded = [*keys, "piece"], F.col("_folded")
+
+    def cut(rows: DataFrame, text: str, pieces: Column) -> DataFrame:
+        return rows.withColumn("_folded", F.lower(text)).select(*keys, text, F.explode(pieces).alias("piece"))
+
+    def met(rows: DataFrame, others: DataFrame) -> DataFrame:
+        # Spark's estimate of the pieces leaves the explode out, and would have millions of them broadcast.
+        pieces = others.select(shared).distinct().hint("merge")
+        return lookup(rows, pieces, shared, "semi").drop("piece").distinct()
+
+    wanted, offered = cut(names, "name", _shifted_pieces(folded)), cut(candidates, "candidate", _pieces(folded))
+    return met(wanted, offered), met(offered, wanted)
+
+
 def _signed(rows: DataFrame, text: str, signatures: Column) -> DataFrame:
     """One row per signature. Few bytes become many here, so the rows are first spread over all tasks."""
     spread = rows.repartition(shuffle_partitions(rows))
@@ -53,18 +76,25 @@ def _deletions(text: Column) -> Column:
     return F.array_distinct(F.transform(variants, lambda variant: F.xxhash64(variant)))
 
 
-def _pieces(text: Column, candidate_length: Column, shift: Column) -> Column:
-    size = (candidate_length / (MAX_EDITS + 1)).cast("int")
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(MAX_EDITS)),
-        lambda piece: F.xxhash64(candidate_length, piece, F.substr(text, piece * size + shift + 1, size)),
-    )
+def _pieces(text: Column) -> Column:
+    return F.array(*[_piece(text, F.length(text), piece, 0) for piece in range(MAX_EDITS + 1)])
 
 
 def _shifted_pieces(text: Column) -> Column:
-    slack = F.sequence(F.lit(-MAX_EDITS), F.lit(MAX_EDITS))
-    pieces = F.transform(
-        slack,
-        lambda longer: F.flatten(F.transform(slack, lambda shift: _pieces(text, F.length(text) + longer, shift))),
+    """What the text has in the places of the pieces of a near candidate.
+
+    Some untouched piece has no more edits than pieces on either side of it, and each edit moves it by one at most.
+    """
+    slack = range(-MAX_EDITS, MAX_EDITS + 1)
+    return F.array(
+        *[
+            _piece(text, F.length(text) - longer, piece, shift)
+            for piece, longer, shift in product(range(MAX_EDITS + 1), slack, slack)
+            if abs(shift) <= piece and abs(longer - shift) <= MAX_EDITS - piece
+        ]
     )
-    return F.array_distinct(F.flatten(pieces))
+
+
+def _piece(text: Column, candidate_length: Column, piece: int, shift: int) -> Column:
+    size = (candidate_length / (MAX_EDITS + 1)).cast("int")
+    return F.xxhash64(candidate_length, F.lit(piece), F.substr(text, piece * size + shift + 1, size))
