tfvc_file_tree_scan: give each task its own staging folder

Symptom: Exporting the snapshots took far more Python CPU than writing small files needs.
Evidence: On ten times sf0.1, writing 84,325 files was the costliest stage at 8 task seconds, with next to no JVM time. All tasks created and renamed their files in one shared folder and contended for it.
Fix: Each task stages its files in a folder that it makes and removes itself. A file still gets its name only once it is whole.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 831 -> 619 s, shuffle 0.64 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.41 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 143 -> 101 MB; at 6 GB of input CPU 3716 -> 2607 s, shuffle 3.85 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 2.27 -> 2.45 GB, longest task 34 -> 52 s, peak JVM execution memory of a task 373 -> 218 MB; with hot keys, at 1 GB of input CPU 776 -> 588 s, shuffle 0.58 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.38 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 141 -> 101 MB.

@@ -46,13 +46,15 @@ def write_tree(files: DataFrame, folder: str) -> str:
     """Write ``(path, content)`` rows below ``<folder>/files``, and return that root.
 
     Each file is written aside and then moved into place, so that a repeated task never leaves half of one.
+    Each task has a folder of its own for that, since a file system lets one writer at a time change a folder.
     """
     address = _address(files.sparkSession, folder)
 
     def write(batches: Batches) -> Batches:
         storage, base = pafs.FileSystem.from_uri(address)
-        storage.create_dir(f"{base}/_incoming")
-        incoming = f"{base}/_incoming/{uuid.uuid4().hex}"
+        own = f"{base}/_incoming/{uuid.uuid4().hex}"
+        storage.create_dir(own)
+        incoming = f"{own}/file"
         for batch in batches:
             for path, content in zip(batch["path"].to_pylist(), batch["content"].to_pylist()):
                 destination = _below(f"{base}/files", path)
@@ -61,6 +63,7 @@ def write_tree(files: DataFrame, folder: str) -> str:
                     stream.write(content)
                 storage.move(incoming, destination)
             yield pa.record_batch({"written": [batch.num_rows]})
+        storage.delete_dir(own)
 
     system, root = file_system(files.sparkSession, f"{folder}/files")
     system.mkdirs(root)
