tfvc_file_tree_scan: match projects once per top folder

Symptom: Folding the change log into each project's paths took the largest share of the JVM's time.
Evidence: On ten times sf0.1 the costliest JVM stage (3 CPU seconds, 69 MB in a task) cut 153,325 paths at every length of a project name, then sorted them again to fold almost nothing.
Fix: Try the prefixes on the distinct top folders only, look each path up once, and sort the matched paths just once, after their shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 831 -> 619 s, shuffle 0.64 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.41 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 143 -> 101 MB; at 6 GB of input CPU 3716 -> 2607 s, shuffle 3.85 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 2.27 -> 2.45 GB, longest task 34 -> 52 s, peak JVM execution memory of a task 373 -> 218 MB; with hot keys, at 1 GB of input CPU 776 -> 588 s, shuffle 0.58 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.38 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 141 -> 101 MB.

@@ -17,6 +17,7 @@ from migration_lens.keys import PROJECT, TARGET_PROJECT
 from migration_lens.operators.dedup import first_row
 from migration_lens.operators.joins import lookup, prefix_join, probably_in, shuffle_partitions, union_all
 from migration_lens.operators.sequence import scan_in_order
+from migration_lens.scratch import materialize
 from migration_lens.sources.estate import Estate
 
 FILE = (*PROJECT, "relative_path")
@@ -53,12 +54,16 @@ def folded_paths(estate: Estate, boundary: bool = False) -> DataFrame:
     )
     fold = (F.min("version").alias("version"), F.max("newest").alias("newest"))
     roots = estate.pairs("tfvc_migration").select(*PROJECT, *TARGET_PROJECT, project_root("project").alias("root"))
-    owned = prefix_join(changes.groupBy("collection", "path").agg(*fold), roots, ["collection"], "path", "root")
+    paths = changes.groupBy("collection", "path").agg(*fold).withColumn("top", _top_folder("path"))
+    owned = lookup(paths, _possible_roots(changes, roots), ["collection", "top"]).where(F.startswith("path", "root"))
     if boundary:
         owned = owned.where(lies_in("path", "root"))
     target_path = F.translate(F.concat_ws("/", project_root("target_project"), "relative_path"), "\\", "/")
     return (
-        owned.groupBy(*PROJECT, *TARGET_PROJECT, relative_to("path", "root").alias("relative_path"))
+        owned.withColumn("relative_path", relative_to("path", "root"))
+        # Only paths that differ in slashes are left to fold, which is not worth a sort before the shuffle as well.
+        .repartition(*FILE)
+        .groupBy(*FILE, *TARGET_PROJECT)
         .agg(*fold)
         .where("relative_path != ''")
         .select(
@@ -165,3 +170,20 @@ def request_totals(requests: DataFrame, pair: Sequence[str]) -> DataFrame:
             F.max("comment").alias("comment"),
         )
     )
+
+
+def _possible_roots(changes: DataFrame, roots: DataFrame) -> DataFrame:
+    """Each ``top`` folder of the changes, with every root that a path in it may start with.
+
+    If a path starts with a root, its top folder starts with that of the root. Prefixes are therefore tried on the
+    few top folders, and not on every path.
+    """
+    tops = changes.select("collection", _top_folder("path").alias("top")).distinct()
+    found = prefix_join(tops, roots.withColumn("root_top", _top_folder("root")), ["collection"], "top", "root_top")
+    # Stored, so that Spark knows the size before it decides to shuffle the paths.
+    return materialize(found)
+
+
+def _top_folder(path: str) -> Column:
+    """What precedes the second slash, such as ``$/P``."""
+    return F.substring_index(path, "/", 2)
